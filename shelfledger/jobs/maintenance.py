@@ -1,0 +1,187 @@
+"""Setting up the product and price tables, checking them, and keeping them tidy."""
+
+from datetime import date, timedelta
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfledger.functions import named
+from shelfledger.functions.barcodes import barcode_verdict
+from shelfledger.functions.text import clean_text
+from shelfledger.operators import offers
+from shelfledger.operators.cleaning import observations
+from shelfledger.operators.picking import last_per_key
+from shelfledger.operators.rollup import PRICE_KEY
+from shelfledger.settings import RETENTION_DAYS
+from shelfledger.storage.scratch import materialize, staging
+from shelfledger.storage.table import TableSpec, days_of
+from shelfledger.storage.warehouse import PRICES, Warehouse
+
+# The columns that loads and views rely on. A table may have more.
+REQUIRED_COLUMNS = {
+    "master_products": "barcode name brand category unit quantity image_url created_at updated_at",
+    "store_prices": (
+        "id barcode store price_date current_price regular_price sale_price is_on_sale created_at"
+    ),
+}
+
+REJECTED_PRICES = TableSpec("rejected_prices", f"{PRICES.schema}, reason string")
+
+CHECKS = (
+    "product_key",
+    "product_name",
+    "price_key",
+    "price_product",
+    "incoming_key",
+    "incoming_name",
+    "incoming_product",
+)
+
+
+def define_views(warehouse: Warehouse, today: date) -> None:
+    """Define the SQL views `today_prices` and `cheapest_today` over the tables as they are now."""
+    products, prices = warehouse.products.read(), warehouse.prices.read([today])
+    offers.prices_on(products, prices, today).createOrReplaceTempView("today_prices")
+    offers.cheapest_on(prices, today).createOrReplaceTempView("cheapest_today")
+
+
+def import_prices(prices: DataFrame, warehouse: Warehouse) -> None:
+    """Write a whole price history as the price table, in few and even files per day."""
+    warehouse.prices.replace(prices.hint("rebalance", "price_date"))
+
+
+def set_up_tables(products: DataFrame, prices: DataFrame, warehouse: Warehouse, today: date) -> None:
+    """Create each absent table from its export, and define the views. Existing tables stay.
+
+    Products need a barcode and a name, and the latest of a barcode is kept. Prices need a product
+    and a key of their own; the others go to `rejected_prices` with the reason.
+    """
+    if not warehouse.products.exists():
+        named_products = products.where("barcode IS NOT NULL AND name IS NOT NULL")
+        warehouse.products.replace(last_per_key(named_products, ["barcode"], ["updated_at", "name"]))
+    if not warehouse.prices.exists():
+        known = warehouse.products.read().selectExpr("barcode", "true AS is_known")
+        first_ids = prices.groupBy(*PRICE_KEY).agg(*named(id="min(id)")).selectExpr("id", "true AS is_first")
+        reason = "CASE WHEN is_known IS NULL THEN 'unknown barcode' WHEN is_first IS NULL THEN 'repeated key' END"
+        with staging(warehouse.spark) as stage:
+            judged = stage(
+                prices.join(known, "barcode", "left").join(first_ids, "id", "left").withColumn("reason", F.expr(reason))
+            )
+            # The price table comes last: once it exists, the setup is complete.
+            warehouse.table(REJECTED_PRICES).replace(judged.where("reason IS NOT NULL"))
+            import_prices(judged.where("reason IS NULL").fillna({"is_on_sale": False}), warehouse)
+    define_views(warehouse, today)
+
+
+def setup_report(warehouse: Warehouse) -> DataFrame:
+    """For each day, the rows that the price table holds and those that the setup rejected."""
+    stored = warehouse.prices.read().selectExpr("price_date", "is_on_sale", "true AS is_stored")
+    rejected = warehouse.table(REJECTED_PRICES).read().selectExpr("price_date", "NULL", "false")
+    return (
+        stored.union(rejected)
+        .groupBy("price_date")
+        .agg(
+            *named(
+                stored_rows="count_if(is_stored)",
+                not_on_sale="count_if(NOT is_on_sale)",
+                rejected_rows="count_if(NOT is_stored)",
+            )
+        )
+    )
+
+
+def table_health(spark: SparkSession, open_table) -> DataFrame:
+    """Whether each required table can be read and has its columns. A bad table is a row, not an error.
+
+    `open_table` takes a table's name and returns it with the columns it really has.
+    """
+    reports = []
+    for name, required in REQUIRED_COLUMNS.items():
+        try:
+            table = open_table(name)
+            table.first()
+            row_count, present = table.count(), table.columns
+        except (PySparkException, Py4JJavaError, FileNotFoundError):
+            row_count, present = "NULL", []
+        missing = len(set(required.split()) - set(present))
+        reports.append(f"('{name}', bigint({row_count}), {missing})")
+    return spark.sql(
+        f"""SELECT table_name, row_count IS NOT NULL AS readable, row_count, missing_columns,
+            missing_columns = 0 AS passed
+        FROM VALUES {", ".join(reports)} AS reports(table_name, row_count, missing_columns)"""
+    )
+
+
+def apply_retention(warehouse: Warehouse, today: date, days: int = RETENTION_DAYS) -> None:
+    """Remove the prices that are more than `days` old. Products stay."""
+    warehouse.prices.expire(today - timedelta(days=days))
+
+
+def _tally(groups: DataFrame, key: list[str], **violations: str) -> DataFrame:
+    """One row per check and group; groups that pass lose their key, and so add up to one row."""
+    checks = ", ".join(f"'{check}', bigint({count})" for check, count in violations.items())
+    stacked = groups.selectExpr("*", f"stack({len(violations)}, {checks}) AS (check_name, violations)")
+    return stacked.selectExpr(
+        "check_name", f"if(violations > 0, to_json(struct({', '.join(key)})), NULL) AS key", "checked", "violations"
+    )
+
+
+def audit_constraints(
+    products: DataFrame, prices: DataFrame, price_rows: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Count what breaks the tables' constraints, in the stored rows and in lines yet to be loaded.
+
+    The violating keys of each check go to `constraint_violations`. No audited table is changed.
+    """
+    is_nameless = clean_text("name").isNull().alias("is_nameless")
+    counts = named(checked="count(*)", nameless="count_if(is_nameless)")
+    product_keys = products.select("barcode", is_nameless).groupBy("barcode").agg(*counts)
+    stored_keys = prices.groupBy(*PRICE_KEY).agg(*named(checked="count(*)"))
+    incoming_keys = (
+        observations(price_rows.select("*", is_nameless), "chain AS store", "price_date", "is_nameless")
+        .groupBy(*PRICE_KEY)
+        .agg(*counts)
+    )
+    with staging(warehouse.spark) as stage:
+        product_keys = stage(product_keys)
+        known = product_keys.selectExpr("barcode", "true AS is_known")
+        repeats, orphans = "checked - 1", "if(is_known, 0, checked)"
+        tallies = [
+            _tally(product_keys, ["barcode"], product_key=repeats, product_name="nameless"),
+            _tally(stored_keys.join(known, "barcode", "left"), list(PRICE_KEY), price_key=repeats, price_product=orphans),
+            _tally(
+                incoming_keys.join(known, "barcode", "left"),
+                list(PRICE_KEY),
+                incoming_key=repeats,
+                incoming_name="nameless",
+                incoming_product=orphans,
+            ),
+        ]
+        sums = named(checked="sum(checked)", violations="sum(violations)")
+        by_key = materialize(reduce(DataFrame.union, tallies).groupBy("check_name", "key").agg(*sums))
+    warehouse.save("constraint_violations", by_key.where("violations > 0"))
+    every_check = warehouse.spark.range(1).select(
+        F.explode(F.lit(list(CHECKS))).alias("check_name"), *named(checked="0L", violations="0L")
+    )
+    return every_check.unionByName(by_key.drop("key")).groupBy("check_name").agg(*sums)
+
+
+def delete_malformed_products(warehouse: Warehouse) -> DataFrame:
+    """Delete the products whose barcode is no valid GTIN, with all their prices; report each.
+
+    Prices go first, so a stop in between leaves no price without its product, and a second run
+    finishes the work. Only days that lose a price are rewritten.
+    """
+    products = warehouse.products.read().withColumn("verdict", barcode_verdict("barcode"))
+    doomed = materialize(products.where("verdict != 'valid'").select("barcode", "name", "verdict"))
+    lost_prices = warehouse.prices.read().join(doomed, "barcode", "left_semi")
+    days = days_of(lost_prices)
+    if days:
+        remaining = warehouse.prices.read(days).join(doomed, "barcode", "left_anti")
+        warehouse.prices.replace(remaining.hint("rebalance", "price_date"), days)
+    warehouse.products.replace(products.where("verdict = 'valid'"))
+    counts = lost_prices.groupBy("barcode").agg(*named(prices_deleted="count(*)"))
+    return doomed.join(counts, "barcode", "left").fillna({"prices_deleted": 0})

@@ -1,0 +1,131 @@
+"""The two codecs that Spark lacks: ZIP archives, and XML whose item tags are not known beforehand.
+
+Python only takes files apart here. Headers, values and all rules are dealt with in Spark.
+"""
+
+import io
+import lzma
+import zipfile
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# What the standard library raises for a damaged, encrypted or exotic archive.
+ZIP_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+# Spark holds no value of 2 GiB or more, and decoding may double a text.
+MAX_MEMBER_BYTES = 2**30
+
+# Unpacked documents are handed to Spark in batches of about this size, so that a task never holds
+# a whole unpacked archive.
+BATCH_BYTES = 16 * 2**20
+
+
+def expand(
+    files: DataFrame, parts_of: Callable[..., Iterable[dict]], arguments: Sequence[str], schema: str
+) -> DataFrame:
+    """One row for each part that `parts_of(*arguments)` yields; other columns are carried along."""
+    carried = files.drop(*arguments).schema
+    added = StructType.fromDDL(schema)
+    carried_names, added_in_arrow = carried.names, to_arrow_schema(added)
+
+    def joined(batch: pa.RecordBatch, rows: list[int], parts: list[dict]) -> pa.RecordBatch:
+        old = batch.select(carried_names).take(rows)
+        new = pa.RecordBatch.from_pylist(parts, added_in_arrow)
+        return pa.record_batch(old.columns + new.columns, carried_names + new.schema.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, parts, size = [], [], 0
+            for row, values in enumerate(zip(*batch.select(arguments).columns)):
+                for part in parts_of(*(value.as_py() for value in values)):
+                    rows.append(row)
+                    parts.append(part)
+                    size += part.get("size_bytes", 0)
+                    if size >= BATCH_BYTES:
+                        yield joined(batch, rows, parts)
+                        rows, parts, size = [], [], 0
+            if parts:
+                yield joined(batch, rows, parts)
+
+    return files.mapInArrow(run, StructType(carried.fields + added.fields))
+
+
+def zip_members(
+    archive: bytes, listed: Callable[[str], bool], unpacked: Callable[[str], bool] | None = None
+) -> Iterator[dict]:
+    """The `listed` members in archive order, numbered from 1, with the content of `unpacked` ones.
+
+    A member that cannot be unpacked has an `error`. An archive without listed members gives a
+    single member 0 without a size, which has an error if the archive does not open.
+    """
+    try:
+        opened = zipfile.ZipFile(io.BytesIO(archive))
+    except ZIP_ERRORS as error:
+        yield {"member_no": 0, "error": f"unreadable archive: {error}"}
+        return
+    members = [member for member in opened.infolist() if listed(member.filename)]
+    if not members:
+        yield {"member_no": 0}
+    for number, member in enumerate(members, 1):
+        part = {"member_no": number, "member": member.filename, "size_bytes": member.file_size}
+        if member.file_size > MAX_MEMBER_BYTES:
+            part["error"] = f"member is larger than {MAX_MEMBER_BYTES} bytes"
+        elif unpacked is None or unpacked(member.filename):
+            try:
+                part["content"] = opened.read(member)
+            except ZIP_ERRORS as error:
+                part["error"] = f"unreadable member: {error}"
+        yield part
+
+
+@dataclass(frozen=True)
+class XmlLayout:
+    """Where the items of an XML list are, and which of their children may hold each field.
+
+    A root with `shop_tag` children has its items at `shop_item_path` below them. Otherwise the
+    first of `item_tags` that occurs at any depth marks the items. A `strict` layout refuses bad
+    bytes and looks past children that hold only white space.
+    """
+
+    item_tags: tuple[str, ...]
+    field_tags: Mapping[str, tuple[str, ...]]
+    shop_tag: str | None = None
+    shop_item_path: str | None = None
+    strict: bool = False
+
+    def read(self, content: bytes, fields: Sequence[str]) -> dict:
+        """The document's `items`, each a list of the given fields' texts, or its `error`."""
+        try:
+            root = ElementTree.fromstring(content if self.strict else content.decode(errors="replace"))
+        except (ElementTree.ParseError, LookupError, ValueError) as error:
+            return {"error": f"malformed XML: {error}"}
+        if self.shop_tag and root.find(self.shop_tag) is not None:
+            items = root.findall(f"{self.shop_tag}/{self.shop_item_path}")
+        else:
+            items = next(filter(None, (root.findall(f".//{tag}") for tag in self.item_tags)), [])
+        if not items:
+            return {"error": f"no product elements under <{root.tag}>"}
+        has_text = (lambda text: text and text.strip()) if self.strict else None
+        tags_by_field = [self.field_tags.get(field, ()) for field in fields]
+        return {
+            "items": [
+                [next(filter(has_text, map(item.findtext, tags)), None) for tags in tags_by_field]
+                for item in items
+            ]
+        }
