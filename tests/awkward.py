@@ -197,7 +197,7 @@ def _listed_sites():
     add("dravel", 4, "index", 0, ["a.csv"], {}, url="u", http_status=None)
     labels = [{"label": "01042026", "path": "/a.csv"}, {"label": "x02042026", "path": "/b.csv"}, {"path": "/c.csv"}]
     add("jantor", 1, "labels", 0, labels, {"/a.csv": _list(1, "\t"), "/b.csv": _list("2č", "\t").encode("cp1250")})
-    add("jantor", 2, "labels", 5, labels[::2] * 2, {"/a.csv": "\ufeff" + _list("3;;;;", "\t"), "/c.csv": _list(4, "\t")})
+    add("jantor", 2, "labels", 5, labels[::2] * 2, {"/a.csv": "\ufeff;;;;" + _list(3, "\t"), "/c.csv": _list(4, "\t")})
     link = '<a href="/cjenici/download?title={}">'.format
     listing = {1: link("b.csv") + link("a.csv") + "page=20", 2: link("a.csv") + link("x?title=c.CSV") + "page=3", 3: "page=4", 4: link("d.csv")}
     downloads = {f"/cjenici/download?title={name}.csv": _list(no) for no, name in enumerate("abd", 1)}
