@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfledger.discovery.listings import walked_links
 from shelfledger.discovery.manifests import manifest_entries
-from shelfledger.functions import named
+from shelfledger.functions import looked_up, named
 from shelfledger.functions.file_names import city_slug, file_date
-from shelfledger.operators.picking import last_per_key, with_group_minimum
-from shelfledger.operators.skew import salted_join
+from shelfledger.operators.picking import last_per_key
+from shelfledger.operators.skew import salted_join, with_group_values
 from shelfledger.settings import GRACE_DAYS
 from shelfledger.sources.tables import Chain, names_of
 
@@ -37,12 +37,10 @@ def newest_downloads(price_files: DataFrame) -> DataFrame:
 
 def recent_downloads(price_files: DataFrame, chains: list[Chain], today: date) -> DataFrame:
     """The sites' newest downloads whose name has a day within their chain's lookback."""
-    lookback = F.lit(None)
-    for chain in chains:
-        if chain.lookback_days is not None:
-            lookback = F.when(F.col("chain") == chain.name, chain.lookback_days).otherwise(lookback)
+    lookback = looked_up("chain", {chain.name: chain.lookback_days for chain in chains}, "int")
+    dated = price_files.where("site IS NOT NULL").withColumn("file_date", file_date("file_name"))
     return (
-        newest_downloads(price_files.where("site IS NOT NULL").withColumn("file_date", file_date("file_name")))
+        newest_downloads(dated)
         .withColumn("days_back", F.datediff(F.lit(today), "file_date"))
         .where(F.col("days_back").between(0, lookback))
     )
@@ -52,7 +50,7 @@ def latest_available_files(price_files: DataFrame, chains: list[Chain], today: d
     """For each site, all files of the latest day on which it published within its lookback."""
     recent = recent_downloads(price_files, chains, today)
     return (
-        with_group_minimum(recent, ["chain", "site"], "days_back", "latest", ["file_id"])
+        with_group_values(recent, ["chain", "site"], ["file_id"], latest="min(days_back)")
         .where("days_back = latest")
         .select("file_id", "chain", "site", "url", "file_date", "days_back")
     )
@@ -89,7 +87,9 @@ def file_availability(
     )
 
 
-def listed_file_gaps(site_pages: DataFrame, price_files: DataFrame, chains: list[Chain]) -> DataFrame:
+def listed_file_gaps(
+    site_pages: DataFrame, price_files: DataFrame, chains: list[Chain]
+) -> DataFrame:
     """Each url that a site listed or that landed for one of the chains, and which of the two."""
     listed = (
         manifest_entries(site_pages)
@@ -116,7 +116,8 @@ def shop_deliveries(shops: DataFrame, price_rows: DataFrame, first: date, last:
     delivered = (
         price_rows.where(F.col("price_date").between(first, last) & F.col("shop_id").isNotNull())
         .groupBy("shop_id", "price_date")
-        .agg(*named(files="count(DISTINCT file_id)", delay_days="datediff(min(landed_at), price_date)"))
+        .agg(*named(files="count(DISTINCT file_id)", first_landed="min(landed_at)"))
+        .withColumn("delay_days", F.datediff("first_landed", "price_date"))
     )
     due = shops.select("shop_id", "chain", _each_day(first, last).alias("price_date"))
     outcome = f"""CASE WHEN delay_days IS NULL THEN 'missing' WHEN delay_days <= 0 THEN 'on_time'

@@ -1,18 +1,17 @@
 """Everything that a scan of the chains' sites turns up, in one list."""
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.discovery.availability import file_availability
-from shelfledger.discovery.locations import location_options
-from shelfledger.discovery.pages import current_pages
-from shelfledger.discovery.sitemaps import sitemap_csv_links
+from shelfledger.discovery.locations import menu_locations
+from shelfledger.discovery.sitemaps import csv_locs
 from shelfledger.functions import named
 from shelfledger.functions.urls import is_absolute
-from shelfledger.sources.tables import Tables
+
+# The kinds of pages that a scan looks at.
+SCANNED_KINDS = ("main", "folder", "sitemap")
 
 # A link to a price file on a price page or in a folder's index.
 CSV_LINK = r'href="([^"]+\.csv)"'
@@ -24,23 +23,25 @@ def _linked_files(pages: DataFrame) -> DataFrame:
         .when(is_absolute("link"), "")
         .otherwise(F.col("site"))
     )
-    links = F.explode(F.regexp_extract_all("body", F.lit(CSV_LINK), 1))
-    return pages.withColumn("link", links).select("site", F.concat(prefix, "link").alias("file_url"))
+    return (
+        pages.where("kind IN ('main', 'folder')")
+        .withColumn("link", F.explode(F.regexp_extract_all("body", F.lit(CSV_LINK), 1)))
+        .select("site", F.concat(prefix, "link").alias("file_url"))
+    )
 
 
-def site_findings(tables: Tables, today: date) -> DataFrame:
-    """Each site's locations, price files and upload folders, with how often each was found."""
-    site_pages = tables["site_pages"]
-    pages = current_pages(site_pages, "main", "folder")
-    by_pattern = file_availability(
-        tables["shops"], tables["price_files"], tables.chains_loaded_by("pattern_csv"), today
-    )
+def site_findings(pages: DataFrame, expected_files: DataFrame) -> DataFrame:
+    """Each site's locations, price files and upload folders, with how often each was found.
+
+    Takes the current pages of the `SCANNED_KINDS`, and the rows of `file_availability`.
+    """
+    by_name_pattern = expected_files.where("found").select("site", "found_url").distinct()
     sources = [
-        ("location", location_options(site_pages), "location_name"),
+        ("location", menu_locations(pages), "location_name"),
         ("upload_folder", pages.where("kind = 'folder'"), "url"),
         ("csv_file", _linked_files(pages), "file_url"),
-        ("csv_file", sitemap_csv_links(site_pages), "file_url"),
-        ("csv_file", by_pattern.where("found").select("site", "found_url").distinct(), "found_url"),
+        ("csv_file", csv_locs(pages), "file_url"),
+        ("csv_file", by_name_pattern, "found_url"),
     ]
     found = [
         rows.selectExpr("site", f"'{finding}' AS finding", f"{column} AS found_value")
@@ -55,4 +56,5 @@ def site_findings(tables: Tables, today: date) -> DataFrame:
 
 def findings_summary(findings: DataFrame) -> DataFrame:
     """How many findings of each kind every site has, with and without repeats."""
-    return findings.groupBy("site", "finding").agg(*named(found="sum(times)", different="count(*)"))
+    counts = named(found="sum(times)", different="count(*)")
+    return findings.groupBy("site", "finding").agg(*counts)

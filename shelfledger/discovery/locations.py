@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfledger.discovery.pages import current_pages
 from shelfledger.functions import markup, named
 from shelfledger.functions.text import trimmed
-from shelfledger.operators.cleaning import keep_computed
+from shelfledger.operators.picking import where_computed
 
 # The name of the location menu, and the text of its "choose one" entry.
 MENU_NAME = "lokacija"
@@ -25,11 +25,16 @@ def _any_of(words: tuple[str, ...]) -> str:
 
 
 def location_options(site_pages: DataFrame) -> DataFrame:
-    """The entries of each price page's location menu, without blanks and the prompt."""
+    """The entries of each current price page's location menu, without blanks and the prompt."""
+    return menu_locations(current_pages(site_pages, "main"))
+
+
+def menu_locations(pages: DataFrame) -> DataFrame:
+    """Like `location_options`, for pages that are known to be current."""
     location_menus = F.filter(
         markup.menus("body"), lambda menu: markup.attribute(menu, "name") == MENU_NAME
     )
-    options = current_pages(site_pages, "main").select(
+    options = pages.where("kind = 'main'").select(
         "fetch_id",
         "site",
         F.posexplode(markup.options(F.get(location_menus, 0))).alias("place", "option"),
@@ -41,7 +46,7 @@ def location_options(site_pages: DataFrame) -> DataFrame:
         trimmed(markup.entities_decoded(markup.without_tags("option"))).alias("location_name"),
         markup.entities_decoded(markup.attribute("option", "value")).alias("option_value"),
     )
-    return keep_computed(entries, f"location_name NOT IN ('', '{MENU_PROMPT}')")
+    return where_computed(entries, f"location_name NOT IN ('', '{MENU_PROMPT}')")
 
 
 def script_locations(site_pages: DataFrame, cities: tuple[str, ...] = CITIES) -> DataFrame:

@@ -8,6 +8,7 @@ from shelfledger.functions import named
 from shelfledger.functions.markup import sitemap_locs
 from shelfledger.functions.text import SPACE, trimmed
 from shelfledger.operators.graphs import reachable
+from shelfledger.operators.picking import where_computed
 from shelfledger.storage.scratch import materialize, staging
 
 # How a robots file names a sitemap.
@@ -26,23 +27,27 @@ def robots_sitemaps(site_pages: DataFrame) -> DataFrame:
     )
 
 
-def readable_sitemaps(site_pages: DataFrame) -> DataFrame:
-    """The current sitemaps that are served as XML and are well-formed, with their `locs`."""
-    return (
-        current_pages(site_pages, "sitemap")
-        .where("contains(content_type, 'xml')")
-        .select("fetch_id", "site", "url", sitemap_locs("body").alias("locs"))
-        .where("locs IS NOT NULL")
+def _readable_sitemaps(pages: DataFrame) -> DataFrame:
+    """The sitemaps that are served as XML and are well-formed, with their `locs`."""
+    parsed = pages.where("kind = 'sitemap' AND contains(content_type, 'xml')").select(
+        "fetch_id", "site", "url", sitemap_locs("body").alias("locs")
     )
+    return where_computed(parsed, "locs IS NOT NULL")
 
 
 def sitemap_csv_links(site_pages: DataFrame) -> DataFrame:
-    """The price files that readable sitemaps mention, with their place among all locs."""
+    """The price files that current, readable sitemaps mention, with their place among all locs."""
+    return csv_locs(current_pages(site_pages, "sitemap"))
+
+
+def csv_locs(pages: DataFrame) -> DataFrame:
+    """Like `sitemap_csv_links`, for pages that are known to be current."""
+    file_url = trimmed("loc.text").alias("file_url")
     return (
-        readable_sitemaps(site_pages)
+        _readable_sitemaps(pages)
         .selectExpr("fetch_id", "site", "posexplode(locs) AS (place, loc)")
         .where(_IS_PRICE_FILE)
-        .select("fetch_id", *named(loc_no="place + 1"), "site", trimmed("loc.text").alias("file_url"))
+        .select("fetch_id", *named(loc_no="place + 1"), "site", file_url)
     )
 
 
@@ -51,7 +56,7 @@ def sitemap_crawl(site_pages: DataFrame) -> DataFrame:
     with staging(site_pages.sparkSession) as stage:
         nested = F.expr("filter(locs, loc -> loc.parent = 'sitemap')")
         sitemaps = stage(
-            readable_sitemaps(site_pages).select(
+            _readable_sitemaps(current_pages(site_pages, "sitemap")).select(
                 *named(node="url", csv_links=f"size(filter(locs, loc -> {_IS_PRICE_FILE}))"),
                 F.transform(nested, lambda loc: trimmed(loc["text"])).alias("targets"),
             )
@@ -60,13 +65,11 @@ def sitemap_crawl(site_pages: DataFrame) -> DataFrame:
         starts = robots_sitemaps(site_pages).selectExpr("site AS origin", "sitemap_url AS node")
         reached = reachable(starts, links, stage).join(sitemaps, "node", "left")
         return materialize(
-            reached.select(
-                *named(
-                    site="origin",
-                    sitemap_url="node",
-                    depth="depth",
-                    readable="csv_links IS NOT NULL",
-                    csv_links="bigint(coalesce(csv_links, 0))",
-                )
+            reached.selectExpr(
+                "origin AS site",
+                "node AS sitemap_url",
+                "depth",
+                "csv_links IS NOT NULL AS readable",
+                "bigint(coalesce(csv_links, 0)) AS csv_links",
             )
         )

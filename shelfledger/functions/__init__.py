@@ -1,4 +1,7 @@
-"""Column expressions: each function takes columns and returns a column."""
+"""Column expressions: each function takes columns, or their names, and returns a column."""
+
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,3 +10,18 @@ from pyspark.sql import functions as F
 def named(**expressions: str) -> list[Column]:
     """Turn `name="SQL expression"` arguments into columns for `select` or `agg`."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def as_column(column: Column | str) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
+def constant(value: list | Mapping, data_type: str) -> Column:
+    """A list or mapping as a constant of the given type, even if it is empty or nested."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def looked_up(key: Column | str, values: Mapping[str, object], data_type: str = "string") -> Column:
+    """What a small mapping from the configuration holds for the key, or null."""
+    return F.try_element_at(constant(values, f"map<string, {data_type}>"), key)

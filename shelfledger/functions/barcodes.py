@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfledger.functions import as_column
 from shelfledger.functions.text import SPACE, non_empty, trimmed
 
 # What spreadsheet exports write into an empty cell.
@@ -18,7 +19,9 @@ def _filled(text: Column) -> Column:
 
 def clean_barcode(text: Column | str) -> Column:
     """The barcode without any white space, or null if it is unusable."""
-    return _filled(without_space(text))
+    text = as_column(text)
+    # Nearly all barcodes are plain digits, and testing for that is far cheaper than replacing.
+    return F.when(text.rlike(r"\A[0-9]+\z"), text).otherwise(_filled(without_space(text)))
 
 
 def without_space(text: Column | str) -> Column:
@@ -36,6 +39,11 @@ def barcode_before_dot(text: Column | str) -> Column:
     return filled_cell(F.substring_index(text, ".", 1))
 
 
+def significant_digits(barcode: Column | str) -> Column:
+    """What survives when a barcode is stored as a number: '0385' and '385.0' both give '385'."""
+    return non_empty(F.regexp_extract(barcode, r"\A0*+([0-9]+)(?:\.0+)?\z", 1))
+
+
 def barcode_verdict(barcode: Column | str) -> Column:
     """'valid' for a well-formed GTIN, else 'not_digits', 'bad_length' or 'bad_check'."""
     digits = F.split(F.reverse(barcode), "")

@@ -7,6 +7,8 @@ every kind of file. These expressions take the separator as a column, so all fil
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfledger.functions import looked_up
+
 # The separators in use; a tie goes to the earlier one.
 SEPARATORS = {"semicolon": ";", "tab": "\t", "comma": ","}
 
@@ -39,10 +41,9 @@ def sniffed_separator(text: Column | str) -> Column:
     return F.greatest(*tallies)["separator"]
 
 
-def separator_name(separator: Column) -> Column:
+def separator_name(separator: Column | str) -> Column:
     """'semicolon', 'tab' or 'comma'."""
-    names = F.map_from_arrays(F.lit(list(SEPARATORS.values())), F.lit(list(SEPARATORS)))
-    return names[separator]
+    return looked_up(separator, {mark: name for name, mark in SEPARATORS.items()})
 
 
 def split_records(text: Column, separator: Column | str) -> Column:

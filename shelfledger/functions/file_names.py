@@ -43,6 +43,11 @@ def file_date(file_name: Column | str) -> Column:
     return F.coalesce(*(_date_written_as(file_name, each) for each in DATE_FORMATS))
 
 
+def list_day(file_name: Column | str, landed_at: Column | str) -> Column:
+    """The day that a list is for: the one in its name, else the day on which it landed."""
+    return F.coalesce(file_date(file_name), F.to_date(landed_at))
+
+
 def file_location(file_name: Column | str) -> Column:
     """The shop's place in the name: its last words before the date, without long numbers."""
     text = base_name(file_name)
@@ -54,7 +59,8 @@ def file_location(file_name: Column | str) -> Column:
         text = F.regexp_replace(text, noise, "")
     text = F.trim(F.regexp_replace(text, f"[-_{SPACE}]+", " "))
     words = F.regexp_extract_all(text, F.lit(f"[^ ]{{{SHORT_WORD_LENGTH + 1},}}"), 0)
-    place = F.substring_index(F.array_join(F.transform(words, capitalized), " "), " ", -LOCATION_WORDS)
+    all_words = F.array_join(F.transform(words, capitalized), " ")
+    place = F.substring_index(all_words, " ", -LOCATION_WORDS)
     return F.coalesce(non_empty(place), F.substring(text, 1, FALLBACK_LOCATION_LENGTH))
 
 

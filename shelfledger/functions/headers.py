@@ -4,11 +4,12 @@ A header is an array column, so every file is resolved where it is read. A place
 0 means that the file lacks the field.
 """
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfledger.functions import constant
+from shelfledger.functions.text import trimmed
+
 # The standard fields in the order they are resolved, each with the parts of a lower-case header
 # that point to it.
 HEADER_HINTS = {
@@ -30,6 +31,11 @@ def _leftmost(matches: Column) -> Column:
     return F.array_position(matches, True).cast("int")
 
 
+def trimmed_header(header: Column | str) -> Column:
+    """The header without white space around its names."""
+    return F.transform(header, lambda name: trimmed(name))
+
+
 def places_by_hints(header: Column | str) -> Column:
     """The place of each standard field: the leftmost free header that holds one of its hints."""
 
@@ -40,7 +46,7 @@ def places_by_hints(header: Column | str) -> Column:
 
         return F.concat(taken, F.array(_leftmost(F.transform(header, is_match))))
 
-    all_hints = F.from_json(F.lit(json.dumps(list(HEADER_HINTS.values()))), "array<array<string>>")
+    all_hints = constant(list(HEADER_HINTS.values()), "array<array<string>>")
     return F.aggregate(all_hints, F.array().cast("array<int>"), take_next)
 
 
@@ -57,5 +63,5 @@ def place_by_pattern(header: Column | str, pattern: str) -> Column:
 
 def fields_without_place(places: Column | str) -> Column:
     """The names of the standard fields that the file lacks."""
-    fields = F.split(F.lit(" ".join(STANDARD_FIELDS)), " ")
+    fields = constant(list(STANDARD_FIELDS), "array<string>")
     return F.filter(fields, lambda _, index: F.get(places, index) == 0)

@@ -72,6 +72,4 @@ def _locs(bodies: pa.Array) -> pa.Array:
 
 def sitemap_locs(body: Column | str) -> Column:
     """The text and parent tag of every loc element, or null if the XML is not well-formed."""
-    # Marked as non-deterministic so that a filter on the result does not parse the page again.
-    parse = F.arrow_udf(_locs, "array<struct<text string, parent string>>").asNondeterministic()
-    return parse(body)
+    return F.arrow_udf(_locs, "array<struct<text string, parent string>>")(body)

@@ -1,5 +1,7 @@
 """Reading numbers from published text, and rounding money. Nothing passes through a float."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,41 +16,50 @@ AMOUNT_LIMIT = 10**9
 # A whole text that is a decimal number of a magnitude below AMOUNT_LIMIT.
 _NUMBER = r"\A[-+]?(?:0*[0-9]{1,9}(?:\.[0-9]*)?|\.[0-9]+)\z"
 
+# The form that nearly all cells have. It needs no tidying, which is most of the cost of reading.
+_ORDINARY_NUMBER = r"\A[0-9]{1,9}(?:[.,][0-9]+)?\z"
+
 # A number inside other text; only one with a fraction keeps its sign.
 _EMBEDDED_NUMBER = r"[-+]?[0-9]*\.[0-9]+|[0-9]+"
 
 
-def _amount(text: Column) -> Column:
-    # Matching first is much cheaper than letting a cast fail on every dirty cell.
-    return F.regexp_substr(text, F.lit(_NUMBER)).cast(AMOUNT)
-
-
 def with_decimal_dot(text: Column | str) -> Column:
     """The text with every comma turned into a dot."""
     return F.replace(text, F.lit(","), F.lit("."))
 
 
+def _lenient_amount(text: Column | str, tidy: Callable[[Column], Column]) -> Column:
+    dotted = with_decimal_dot(text)
+    tidied = tidy(dotted)
+    # Matching first is much cheaper than letting a cast fail on every dirty cell.
+    return (
+        F.when(F.rlike(text, F.lit(_ORDINARY_NUMBER)), dotted)
+        .when(F.rlike(tidied, F.lit(_NUMBER)), tidied)
+        .cast(AMOUNT)
+    )
+
+
 def digits_only(text: Column | str) -> Column:
     """The usual reading: drop all but digits and the decimal mark, so '1,99 €' is 1.99.
 
     A text with two marks, such as '1.234,50', is ambiguous and gives null.
     """
-    return _amount(F.regexp_replace(with_decimal_dot(text), r"[^0-9.]+", ""))
+    return _lenient_amount(text, lambda dotted: F.regexp_replace(dotted, "[^0-9.]+", ""))
 
 
 def keep_minus(text: Column | str) -> Column:
     """Like `digits_only`, but a minus sign stays: '-3,5' is -3.5."""
-    return _amount(F.regexp_replace(with_decimal_dot(text), r"[^0-9.-]+", ""))
+    return _lenient_amount(text, lambda dotted: F.regexp_replace(dotted, "[^0-9.-]+", ""))
 
 
 def first_number(text: Column | str) -> Column:
     """The first number anywhere in the text: 'od 2,50 do 3' is 2.5."""
-    return _amount(F.regexp_extract(with_decimal_dot(text), _EMBEDDED_NUMBER, 0))
+    return _lenient_amount(text, lambda dotted: F.regexp_extract(dotted, _EMBEDDED_NUMBER, 0))
 
 
 def plain_number(text: Column | str) -> Column:
     """The strict reading: the trimmed text must be a number with a decimal dot, or else null."""
-    return _amount(trimmed(text))
+    return F.regexp_substr(trimmed(text), F.lit(_NUMBER)).cast(AMOUNT)
 
 
 def grouped_number(text: Column | str) -> Column:

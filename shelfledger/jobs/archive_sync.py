@@ -1,7 +1,7 @@
 """Syncing uploaded multi-chain archives into the product and price tables.
 
 All folders of all archives are joined at once. Ids belong to their folder, so every join is on the
-archive, the folder and the id.
+archive, the folder and the id. Each folder becomes an outcome of the run, under its chain's name.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +11,11 @@ from shelfledger.functions import named
 from shelfledger.functions.barcodes import EMPTY_CELL, barcode_before_dot
 from shelfledger.functions.prices import cents_sql, first_number, plain_number
 from shelfledger.functions.text import capitalized
-from shelfledger.jobs.run_log import Run, outcome_events
+from shelfledger.jobs.publishing import WAS_UPSERTED
+from shelfledger.jobs.run_log import Run, as_outcomes
+from shelfledger.operators.days import days_of
 from shelfledger.operators.pack_sizes import with_pack_size
-from shelfledger.operators.picking import last_per_key
+from shelfledger.operators.picking import last_per_key, where_computed
 from shelfledger.operators.products import DESCRIPTION, IS_PRODUCT
 from shelfledger.operators.rollup import PRICE_KEY
 from shelfledger.sources.archives import (
@@ -22,6 +24,7 @@ from shelfledger.sources.archives import (
     archive_members,
     folder_completeness,
     lines_of,
+    missing_files_sql,
 )
 from shelfledger.storage.scratch import staging
 from shelfledger.storage.warehouse import Warehouse
@@ -30,62 +33,9 @@ _POSITION = ("uploaded_at", "archive_id", "folder", "member_no", "line_no")
 _LATEST_ARCHIVE_FIRST_LINE = ("uploaded_at", "archive_id", "folder", "~member_no", "~line_no")
 _LATEST_ARCHIVE_LAST_LINE = _POSITION
 
-
-def _store_label(place: str) -> Column:
-    return F.concat(capitalized("folder"), F.lit(" - "), place).alias("store")
-
-
-def _star_join(lines: DataFrame, barcode: Column, *store_columns: str) -> DataFrame:
-    """Price lines with their folder's barcodes and stores; an incomplete folder joins to nothing."""
-    barcodes = lines_of(lines, "products.csv").select(*FOLDER, "product_id", barcode.alias("barcode"))
-    stores = lines_of(lines, "stores.csv").select(*FOLDER, "store_id", *store_columns)
-    return (
-        lines_of(lines, "prices.csv")
-        .join(stores.distinct(), [*FOLDER, "store_id"])
-        .join(barcodes.distinct(), [*FOLDER, "product_id"])
-        .withColumn("price_date", F.col("uploaded_at").cast("date"))
-    )
-
-
-def _sized_products(lines: DataFrame) -> DataFrame:
-    described = (
-        lines_of(lines, "products.csv")
-        .select(barcode_before_dot("barcode").alias("barcode"), *DESCRIPTION, "quantity", *_POSITION)
-        .where(IS_PRODUCT)
-    )
-    latest = last_per_key(described, ["barcode"], _LATEST_ARCHIVE_FIRST_LINE)
-    return with_pack_size(latest).selectExpr("barcode", *DESCRIPTION, "pack_size AS quantity")
-
-
-def _unreadable_events(members: DataFrame) -> DataFrame:
-    """A run event for each archive or member that could not be unpacked."""
-    return outcome_events(
-        members.where("error IS NOT NULL"), ["archive_id", "member_no"], chain="folder", file_name="file_name"
-    )
-
-
-def _folder_events(lines: DataFrame, counted_file: str, faults: DataFrame | None = None) -> DataFrame:
-    """Progress by chain: an event for each folder, with its lines or the `error` in `faults`."""
-    folders = (
-        lines.where("folder IS NOT NULL")
-        .groupBy(*FOLDER, "file_name")
-        .agg(*named(lines=f"count(line_no) FILTER (WHERE file = '{counted_file}')"))
-    )
-    events = outcome_events(
-        folders if faults is None else folders.join(faults, list(FOLDER), "left"),
-        FOLDER,
-        chain="folder",
-        file_name="file_name",
-        rows_read="lines",
-        error="string(NULL)" if faults is None else "error",
-        error_kind="chain_error",
-    )
-    return events.union(_unreadable_events(lines))
-
-
-def _incomplete_folders(lines: DataFrame) -> DataFrame:
-    incomplete = folder_completeness(lines).where("NOT complete")
-    return incomplete.selectExpr(*FOLDER, "concat('lacks ', array_join(missing, ', ')) AS error")
+_UPLOAD_DAY = "date(uploaded_at)"
+_HAS_WRITTEN_BARCODE = f"barcode != '{EMPTY_CELL}'"
+_INCOMPLETE = "if(size(missing) > 0, concat('lacks ', array_join(missing, ', ')), NULL)"
 
 
 def check_archives(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -95,19 +45,18 @@ def check_archives(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     with staging(warehouse.spark) as stage:
         members = stage(archive_members(archives))
-        unreadable = members.where("member_no = 0 AND error IS NOT NULL")
-        warehouse.save("unreadable_archives", unreadable.select("archive_id", "file_name", "error"))
+        unreadable = members.where("error IS NOT NULL").select("archive_id", "file_name", "error")
+        warehouse.save("unreadable_archives", unreadable)
         return warehouse.save("archive_folders", folder_completeness(members))
 
 
 def sync_products(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the archives' products with pack sizes from their names, and return those rows."""
-    run = Run(warehouse, [], "upload")
-    with staging(warehouse.spark) as stage:
+    with Run(warehouse, [], "upload") as run, staging(warehouse.spark) as stage:
         lines = stage(archive_lines(archives, ("products.csv",)))
         merged = warehouse.products.upsert(_sized_products(lines))
-        run.finish(_folder_events(lines, "products.csv"))
-    return merged.where("outcome != 'kept'")
+        run.record(_outcomes(lines, _folders(lines, "products.csv"), error="NULL"))
+    return merged.where(WAS_UPSERTED)
 
 
 def sync_by_city(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -115,28 +64,12 @@ def sync_by_city(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     The anchor price stands in as the regular price.
     """
-    run = Run(warehouse, [], "upload")
-    with staging(warehouse.spark) as stage:
+    with Run(warehouse, [], "upload") as run, staging(warehouse.spark) as stage:
         lines = stage(archive_lines(archives))
         warehouse.products.upsert(_sized_products(lines))
-        offers = (
-            _star_join(lines, barcode_before_dot("barcode"), "city")
-            .withColumns({name: first_number(name) for name in ("price", "anchor_price")})
-            .where("barcode IS NOT NULL AND city IS NOT NULL AND price != 0")
-            .select(
-                "barcode",
-                _store_label("city"),
-                "price_date",
-                *named(
-                    current_price=cents_sql("price"),
-                    regular_price=cents_sql("coalesce(nullif(anchor_price, 0), price)"),
-                ),
-                *_POSITION,
-            )
-        )
-        merged = warehouse.prices.upsert(stage(last_per_key(offers, PRICE_KEY, _LATEST_ARCHIVE_FIRST_LINE)))
-        run.finish(_folder_events(lines, "prices.csv", _incomplete_folders(lines)))
-    return merged.where("outcome != 'kept'")
+        merged = warehouse.prices.upsert(_city_prices(lines), days=days_of(archives, _UPLOAD_DAY))
+        run.record(_outcomes(lines, _folders(lines, "prices.csv"), error=_INCOMPLETE))
+    return merged.where(WAS_UPSERTED)
 
 
 def sync_by_shop(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -144,32 +77,95 @@ def sync_by_shop(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     A folder with a price that is no plain number gives no prices. Returns the upserted price rows.
     """
-    run = Run(warehouse, [], "upload")
-    has_barcode = f"barcode != '{EMPTY_CELL}'"
-    with staging(warehouse.spark) as stage:
+    with Run(warehouse, [], "upload") as run, staging(warehouse.spark) as stage:
         lines = stage(archive_lines(archives))
         joined = _star_join(lines, F.col("barcode")).withColumn("amount", plain_number("price"))
-        unreadable = joined.where("price IS NOT NULL AND amount IS NULL")
-        failed = stage(unreadable.groupBy(*FOLDER).agg(*named(error="concat('not a price: ', min(price))")))
-        incomplete = _incomplete_folders(lines)
+        unreadable = joined.where("price IS NOT NULL AND amount IS NULL").groupBy(*FOLDER)
+        faults = unreadable.agg(*named(fault="concat('not a price: ', min(price))"))
+        folders = stage(_folders(lines, "prices.csv").join(faults, list(FOLDER), "left"))
+
         described = (
             lines_of(lines, "products.csv")
-            .where(f"{has_barcode} AND name IS NOT NULL")
-            .join(incomplete, list(FOLDER), "left_anti")
+            .where(f"{_HAS_WRITTEN_BARCODE} AND name IS NOT NULL")
+            .join(folders.where("size(missing) = 0"), list(FOLDER), "left_semi")
             .select("barcode", "name", "brand", "category", *_POSITION)
         )
         warehouse.products.upsert(last_per_key(described, ["barcode"], _LATEST_ARCHIVE_LAST_LINE))
-        offers = (
-            joined.where(has_barcode)
-            .join(failed, list(FOLDER), "left_anti")
-            .select(
-                "barcode",
-                _store_label("store_id"),
-                "price_date",
-                *named(current_price=cents_sql("amount"), is_on_sale="special_price IS NOT NULL"),
-                *_POSITION,
-            )
-        )
-        merged = warehouse.prices.upsert(stage(last_per_key(offers, PRICE_KEY, _LATEST_ARCHIVE_LAST_LINE)))
-        run.finish(_folder_events(lines, "prices.csv", incomplete.union(failed)))
-    return merged.where("outcome != 'kept'")
+        sound = joined.join(folders.where("fault IS NULL"), list(FOLDER), "left_semi")
+        merged = warehouse.prices.upsert(_shop_prices(sound), days=days_of(archives, _UPLOAD_DAY))
+        run.record(_outcomes(lines, folders, error=f"coalesce({_INCOMPLETE}, fault)"))
+    return merged.where(WAS_UPSERTED)
+
+
+def _sized_products(lines: DataFrame) -> DataFrame:
+    described = (
+        lines_of(lines, "products.csv")
+        .withColumn("barcode", barcode_before_dot("barcode"))
+        .select("barcode", *DESCRIPTION, "quantity", *_POSITION)
+    )
+    candidates = where_computed(described, IS_PRODUCT)
+    latest = last_per_key(candidates, ["barcode"], _LATEST_ARCHIVE_FIRST_LINE)
+    return with_pack_size(latest).selectExpr("barcode", *DESCRIPTION, "pack_size AS quantity")
+
+
+def _star_join(lines: DataFrame, barcode: Column, *store_columns: str) -> DataFrame:
+    """Price lines with their folder's barcodes and stores; an incomplete folder gives none."""
+    products = lines_of(lines, "products.csv").withColumn("barcode", barcode)
+    stores = lines_of(lines, "stores.csv")
+    return (
+        lines_of(lines, "prices.csv")
+        .join(stores.select(*FOLDER, "store_id", *store_columns).distinct(), [*FOLDER, "store_id"])
+        .join(products.select(*FOLDER, "product_id", "barcode").distinct(), [*FOLDER, "product_id"])
+        .withColumn("price_date", F.expr(_UPLOAD_DAY))
+    )
+
+
+def _store_label(place: str) -> Column:
+    return F.concat(capitalized("folder"), F.lit(" - "), place).alias("store")
+
+
+def _city_prices(lines: DataFrame) -> DataFrame:
+    joined = (
+        _star_join(lines, barcode_before_dot("barcode"), "city")
+        .where("barcode IS NOT NULL AND city IS NOT NULL")
+        .withColumns({name: first_number(name) for name in ("price", "anchor_price")})
+    )
+    offers = where_computed(joined, "price != 0").select(
+        "barcode",
+        _store_label("city"),
+        "price_date",
+        *named(
+            current_price=cents_sql("price"),
+            regular_price=cents_sql("coalesce(nullif(anchor_price, 0), price)"),
+        ),
+        *_POSITION,
+    )
+    return last_per_key(offers, PRICE_KEY, _LATEST_ARCHIVE_FIRST_LINE)
+
+
+def _shop_prices(joined: DataFrame) -> DataFrame:
+    offers = joined.where(_HAS_WRITTEN_BARCODE).select(
+        "barcode",
+        _store_label("store_id"),
+        "price_date",
+        *named(current_price=cents_sql("amount"), is_on_sale="special_price IS NOT NULL"),
+        *_POSITION,
+    )
+    return last_per_key(offers, PRICE_KEY, _LATEST_ARCHIVE_LAST_LINE)
+
+
+def _folders(lines: DataFrame, counted_file: str) -> DataFrame:
+    """Each folder with the `lines` of one of its files, and the files that are `missing`."""
+    counted = f"count(line_no) FILTER (WHERE file = '{counted_file}')"
+    return (
+        lines.where("folder IS NOT NULL")
+        .groupBy(*FOLDER, "file_name")
+        .agg(*named(lines=counted, missing=missing_files_sql()))
+    )
+
+
+def _outcomes(lines: DataFrame, folders: DataFrame, error: str) -> DataFrame:
+    """An outcome for each folder, and an error for each archive or member that does not unpack."""
+    names = {"chain": "folder", "file_name": "file_name"}
+    read = as_outcomes(folders, **names, rows_read="lines", error=error, error_kind="chain_error")
+    return read.union(as_outcomes(lines.where("error IS NOT NULL"), **names))

@@ -3,27 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions import named
 from shelfledger.operators.cleaning import observations, rejected_lines
+from shelfledger.operators.days import days_of, on_days
 from shelfledger.operators.products import (
     DESCRIPTION,
     first_products,
     latest_products,
     product_candidates,
 )
-from shelfledger.operators.rollup import (
-    PRICE_KEY,
-    combined_totals,
-    daily_rollup,
-    prices_from_totals,
-    totals,
-)
-from shelfledger.storage.scratch import materialize, staging
-from shelfledger.storage.table import days_of
+from shelfledger.operators.rollup import daily_rollup
+from shelfledger.storage.scratch import staging
 from shelfledger.storage.warehouse import Warehouse
 
-PRICE_LIST = ["chain", "file_name", "price_date"]
-
 
 def quarantine_lines(price_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the lines that give no price or no product to `quarantine`, and return them."""
@@ -49,56 +40,5 @@ def upsert_prices(price_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         incoming = stage(daily_rollup(observations(price_rows, "chain", "price_date")))
         days = days_of(incoming)
         merged = warehouse.prices.upsert(incoming, days=days)
-    other_days = warehouse.prices.read().where(~F.col("price_date").isin(days))
+    other_days = warehouse.prices.read().where(~on_days(days))
     return merged.union(other_days.withColumn("outcome", F.lit("kept")))
-
-
-def _corrected_lists(price_rows: DataFrame) -> DataFrame:
-    """The lists that came in more than one file, with the `earliest` and `latest` of these."""
-    arrivals = price_rows.select(*PRICE_LIST, "landed_at", "file_id").distinct()
-    return (
-        arrivals.groupBy(*PRICE_LIST)
-        .agg(
-            *named(
-                earliest="min(struct(landed_at, file_id)).file_id",
-                latest="max(struct(landed_at, file_id)).file_id",
-                was_resent="min(file_id) < max(file_id)",
-            )
-        )
-        .where("was_resent")
-        .drop("was_resent")
-    )
-
-
-def restate_corrected_lists(price_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Restate the prices of chains and days with a corrected list, from the latest versions only.
-
-    Prices that only a superseded version had leave the price table. Returns the keys whose price
-    or count differs from what the earliest versions gave.
-    """
-    with staging(warehouse.spark) as stage:
-        corrected = stage(_corrected_lists(price_rows))
-        affected = corrected.select("chain", "price_date").distinct()
-        marked = (
-            price_rows.join(affected, ["chain", "price_date"], "left_semi")
-            .join(corrected, PRICE_LIST, "left")
-            .select(
-                "*",
-                *named(
-                    in_old="earliest IS NULL OR file_id = earliest",
-                    in_new="latest IS NULL OR file_id = latest",
-                ),
-            )
-        )
-        lines = observations(marked, "chain", "price_date", "in_old", "in_new")
-        parts = materialize(totals(lines, also_by=["in_old", "in_new"]))
-    old, new = (prices_from_totals(combined_totals(parts.where(side))) for side in ("in_old", "in_new"))
-    warehouse.prices.upsert(new, days=days_of(parts), withdrawn=parts.where("NOT in_new"))
-    before = old.selectExpr(*PRICE_KEY, "current_price AS old_price", "locations_count AS old_count")
-    after = new.selectExpr(*PRICE_KEY, "current_price AS new_price", "locations_count AS new_count")
-    return (
-        before.join(after, list(PRICE_KEY), "full")
-        .fillna({"old_count": 0, "new_count": 0})
-        .where("old_count != new_count OR old_price != new_price")
-        .select(*PRICE_KEY, "old_price", "new_price", "old_count", "new_count")
-    )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from shelfledger.functions import named
 from shelfledger.functions.prices import AMOUNT_LIMIT, cents_sql
-from shelfledger.jobs.run_log import Run, outcome_events
+from shelfledger.jobs.publishing import WAS_UPSERTED
+from shelfledger.jobs.run_log import Run, as_outcomes
 from shelfledger.operators.picking import last_per_key
 from shelfledger.operators.products import IS_PRODUCT
 from shelfledger.operators.rollup import PRICE_KEY
@@ -12,24 +13,9 @@ from shelfledger.sources.feed import feed_items
 from shelfledger.storage.scratch import staging
 from shelfledger.storage.warehouse import Warehouse
 
-_LAST_ITEM = ("fetched_at", "response_id", "item_no")
-
-
-def _upsert_products(items: DataFrame, warehouse: Warehouse) -> DataFrame:
-    described = items.where(IS_PRODUCT).select("barcode", "name", "brand", "category", *_LAST_ITEM)
-    merged = warehouse.products.upsert(last_per_key(described, ["barcode"], _LAST_ITEM))
-    return merged.where("outcome != 'kept'")
+REPORT_TABLE = "feed_sync_report"
 
-
-def _response_events(items: DataFrame) -> DataFrame:
-    responses = items.groupBy("response_id", "chain", "error").agg(*named(items="count(item_no)"))
-    return outcome_events(
-        responses, ["response_id"], file_name="concat('response ', response_id)", rows_read="items"
-    )
-
-
-def _product_total(products: DataFrame) -> DataFrame:
-    return products.agg(*named(upserted="'products'", chain="string(NULL)", row_count="count(*)"))
+_LAST_ITEM = ("fetched_at", "response_id", "item_no")
 
 
 def sync_products(feed_pages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -37,12 +23,11 @@ def sync_products(feed_pages: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Failed and malformed responses are logged and skipped. The total goes to `feed_sync_report`.
     """
-    run = Run(warehouse, [], "feed")
-    with staging(warehouse.spark) as stage:
+    with Run(warehouse, [], "feed") as run, staging(warehouse.spark) as stage:
         items = stage(feed_items(feed_pages).drop("store", "price"))
         products = _upsert_products(items, warehouse)
-        warehouse.save("feed_sync_report", _product_total(products))
-        run.finish(_response_events(items))
+        warehouse.save(REPORT_TABLE, _product_total(products))
+        run.record(_response_outcomes(items))
     return products
 
 
@@ -51,23 +36,40 @@ def sync_feed(feed_pages: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     `feed_sync_report` gets the upserted rows by chain, and in total under a null chain.
     """
-    run = Run(warehouse, [], "feed")
-    with staging(warehouse.spark) as stage:
+    with Run(warehouse, [], "feed") as run, staging(warehouse.spark) as stage:
         items = stage(feed_items(feed_pages))
         products = _upsert_products(items, warehouse)
-        offers = items.where(f"barcode IS NOT NULL AND price > 0 AND price < {AMOUNT_LIMIT}").select(
-            "barcode",
-            "chain",
-            *named(
-                store="concat(chain, ' - ', coalesce(store, chain))",
-                price_date="date(fetched_at)",
-                current_price=cents_sql("price"),
-            ),
-            *_LAST_ITEM,
-        )
-        prices = stage(last_per_key(offers, PRICE_KEY, _LAST_ITEM))
+        prices = stage(_last_prices(items))
         merged = warehouse.prices.upsert(prices)
         by_chain = prices.rollup("chain").agg(*named(upserted="'prices'", row_count="count(*)"))
-        warehouse.save("feed_sync_report", _product_total(products).unionByName(by_chain))
-        run.finish(_response_events(items))
-    return merged.where("outcome != 'kept'")
+        warehouse.save(REPORT_TABLE, _product_total(products).unionByName(by_chain))
+        run.record(_response_outcomes(items))
+    return merged.where(WAS_UPSERTED)
+
+
+def _upsert_products(items: DataFrame, warehouse: Warehouse) -> DataFrame:
+    described = items.where(IS_PRODUCT).select("barcode", "name", "brand", "category", *_LAST_ITEM)
+    merged = warehouse.products.upsert(last_per_key(described, ["barcode"], _LAST_ITEM))
+    return merged.where(WAS_UPSERTED)
+
+
+def _last_prices(items: DataFrame) -> DataFrame:
+    priced = items.where(f"barcode IS NOT NULL AND price > 0 AND price < {AMOUNT_LIMIT}")
+    offers = priced.selectExpr(
+        "barcode",
+        "chain",
+        "concat(chain, ' - ', coalesce(store, chain)) AS store",
+        "date(fetched_at) AS price_date",
+        f"{cents_sql('price')} AS current_price",
+        *_LAST_ITEM,
+    )
+    return last_per_key(offers, PRICE_KEY, _LAST_ITEM)
+
+
+def _product_total(products: DataFrame) -> DataFrame:
+    return products.agg(*named(upserted="'products'", chain="string(NULL)", row_count="count(*)"))
+
+
+def _response_outcomes(items: DataFrame) -> DataFrame:
+    responses = items.groupBy("response_id", "chain", "error").agg(*named(items="count(item_no)"))
+    return as_outcomes(responses, file_name="concat('response ', response_id)", rows_read="items")

@@ -1,28 +1,46 @@
-"""Reading landed files into one table of observations, with a log of how each file fared."""
+"""Reading landed files once, and keeping both what they gave and how each of them fared."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfledger.functions.file_names import file_location, list_day
 from shelfledger.operators.cleaning import CLEAN_FIELDS, IS_OBSERVATION
-from shelfledger.sources.price_lists import document_outcomes, file_outcomes
-from shelfledger.storage.scratch import staging
+from shelfledger.sources import price_lists
+from shelfledger.storage.scratch import materialize, staging
 from shelfledger.storage.warehouse import Warehouse
 
 
-def save_scan(lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Write the `observations` of freshly read lines and their `document_log`, and return both.
+def logged_observations(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The observations among freshly read lines, after writing their `document_log`.
 
     The log has each document's reason for failing, and the standard fields that it lacks.
     """
-    carried = [name for name in ("chain", "file_name", "file_format") if name in lines.columns]
-    with staging(warehouse.spark) as stage:
-        lines = stage(lines)
-        kept = lines.where(IS_OBSERVATION).select("file_id", "member_no", "line_no", "chain", *CLEAN_FIELDS)
-        return (
-            warehouse.save("observations", kept),
-            warehouse.save("document_log", document_outcomes(lines, *carried)),
-        )
+    lines = materialize(lines)
+    warehouse.save("document_log", price_lists.document_outcomes(lines, "chain", "file_name"))
+    return lines.where(IS_OBSERVATION).select("file_id", "line_no", "chain", *CLEAN_FIELDS)
+
+
+def located_lines(files: DataFrame, xml_chains: Sequence[str]) -> DataFrame:
+    """The lines of files of any format, with the shop's `location` and the list's `price_date`."""
+    from_names = {
+        "location": file_location(F.coalesce("member", "file_name")),
+        "price_date": list_day("file_name", "landed_at"),
+    }
+    documents = price_lists.documents_of(files.drop("site", "url"), xml_chains)
+    return price_lists.read_documents(documents.withColumns(from_names))
 
 
-def save_file_log(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write `file_log`, which sums a document log up per file, and return it."""
-    return warehouse.save("file_log", file_outcomes(documents))
+def scan_files(files: DataFrame, warehouse: Warehouse, xml_chains: Sequence[str]) -> DataFrame:
+    """Read files of any format into one table of `observations`, and return their `file_log`.
+
+    `document_log` has the detail behind it, for each member of an archive.
+    """
+    origin = ("file_id", "member_no", "line_no", "chain", "location", "price_date")
+    with staging(warehouse.spark) as stage:
+        lines = stage(located_lines(files, xml_chains))
+        warehouse.save("observations", lines.where(IS_OBSERVATION).select(*origin, *CLEAN_FIELDS))
+        outcomes = price_lists.document_outcomes(lines, "chain", "file_name", "file_format")
+        documents = warehouse.save("document_log", outcomes)
+    return warehouse.save("file_log", price_lists.file_outcomes(documents))

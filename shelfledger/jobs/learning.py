@@ -17,14 +17,18 @@ def _report(warehouse: Warehouse, name: str, one_row: DataFrame) -> None:
 
 
 def propose_categories(products: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write and return `category_predictions`; the held-out accuracy goes to `category_accuracy`."""
+    """Write and return `category_predictions`. Held-out accuracy goes to `category_accuracy`."""
     predictions = warehouse.save("category_predictions", predicted_categories(products))
     _report(warehouse, "category_accuracy", holdout_accuracy(products, predictions))
     return predictions
 
 
 def forecast_sales(prices: DataFrame, warehouse: Warehouse, last_training_day: date) -> DataFrame:
-    """Write and return `sale_forecasts`; their error and the constant's go to `sale_forecast_errors`."""
+    """Write and return `sale_forecasts`.
+
+    Their error, beside that of a constant forecast, goes to `sale_forecast_errors`.
+    """
     forecasts = warehouse.save("sale_forecasts", sale_forecasts(prices, last_training_day))
-    _report(warehouse, "sale_forecast_errors", forecast_errors(prices, forecasts, last_training_day))
+    errors = forecast_errors(prices, forecasts, last_training_day)
+    _report(warehouse, "sale_forecast_errors", errors)
     return forecasts

@@ -4,13 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfledger.jobs.run_log import outcome_events
+from shelfledger.jobs.run_log import as_outcomes
 from shelfledger.operators.cleaning import IS_OBSERVATION
 from shelfledger.operators.products import DESCRIPTION, IS_PRODUCT, latest_products
 from shelfledger.operators.rollup import daily_rollup
 from shelfledger.sources.price_lists import document_outcomes
 from shelfledger.storage.warehouse import Warehouse
 
+# Standard fields that reach neither table. Dropped before lines are staged, they are never read.
+UNPUBLISHED_FIELDS = ("quantity", "lowest_30d_price", "anchor_price")
+
+WAS_UPSERTED = "outcome != 'kept'"
+
 
 def publish_lines(warehouse: Warehouse, lines: DataFrame, expire_before: date | None) -> DataFrame:
     """Upsert the products of staged lines, then their daily prices; return the upserted prices.
@@ -18,20 +23,19 @@ def publish_lines(warehouse: Warehouse, lines: DataFrame, expire_before: date |
     Products go first, so that no reader sees a price before its product. New prices and retention
     are one change of the price table, so a run that stops has done both or neither.
     """
-    order = ("landed_at", "file_id", "member_no", "~line_no")
     described = lines.where(IS_PRODUCT).select(
         "barcode", *DESCRIPTION, "landed_at", "file_id", "member_no", "line_no"
     )
-    warehouse.products.upsert(latest_products(described, order))
+    latest_document_first_line = ("landed_at", "file_id", "member_no", "~line_no")
+    warehouse.products.upsert(latest_products(described, latest_document_first_line))
     prices = daily_rollup(lines.where(IS_OBSERVATION))
-    return warehouse.prices.upsert(prices, expire_before=expire_before).where("outcome != 'kept'")
+    return warehouse.prices.upsert(prices, expire_before=expire_before).where(WAS_UPSERTED)
 
 
-def document_events(lines: DataFrame) -> DataFrame:
-    """A run event for each file or archive member: what it gave, or why it failed."""
-    return outcome_events(
+def outcomes_of_documents(lines: DataFrame) -> DataFrame:
+    """A run's outcome for each file or archive member: what it gave, or why it failed."""
+    return as_outcomes(
         document_outcomes(lines, "chain", "file_name"),
-        ["file_id", "member_no"],
         file_name="concat_ws('/', file_name, member)",
         rows_read="observations",
     )

@@ -1,27 +1,22 @@
-"""The log of load runs: events that are only ever appended, and the ledger made from them."""
+"""The log of load runs: an entry for each run, and the outcome of everything that it read."""
 
+import json
 import logging
 import time
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfledger.functions import named
 from shelfledger.operators import runs
-from shelfledger.sources.tables import SCHEMAS
+from shelfledger.operators.picking import last_per_key
+from shelfledger.storage.files import Folder
 from shelfledger.storage.table import TableSpec
 from shelfledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RUN_EVENTS = TableSpec(
-    "run_events",
-    f"{SCHEMAS['run_events']}, event_date date",
-    day_column="event_date",
-    defaults={"event_at": "localtimestamp()", "event_date": "current_date()"},
-)
-
 RUN_LEDGER = TableSpec(
     "run_ledger",
     """run_id bigint, run_at timestamp_ntz, stores array<string>, notes string, status string,
@@ -29,43 +24,60 @@ RUN_LEDGER = TableSpec(
     key=("run_id",),
 )
 
+RUN_OUTCOMES = TableSpec(
+    "run_outcomes",
+    """run_id bigint, run_date date, kind string, chain string, file_name string, rows_read bigint,
+    message string""",
+    day_column="run_date",
+)
+
+_ENTRIES = "run_log"
+
 
 class Run:
-    """One run of a job. It is logged as started when it is made, and stays so if it never ends."""
+    """One run of a job, as a context manager.
+
+    Its entry is opened as 'started', and closed with the totals and the duration as 'done', as
+    'partial' if any file or chain failed, or as 'failed' if the job raised. A run that is killed
+    stays 'started'. Each state is a JSON file of its own, so runs never contend for the log.
+    """
 
     def __init__(self, warehouse: Warehouse, stores: Sequence[str], triggered_by: str):
         self.id = time.time_ns()
-        self._events = warehouse.table(RUN_EVENTS)
-        self._note(
-            "started",
-            stores=F.lit(list(stores)),
-            notes=F.lit(f"triggered_by={triggered_by}"),
-        )
-
-    def finish(self, outcomes: DataFrame) -> None:
-        """Record each of the `outcomes` (see `outcome_events`), then close the run's entry."""
-        totals = Observation()
-        self._append(outcomes.observe(totals, *named(**runs.RUN_TOTALS)))
-        status = "partial" if totals.get["errors"] else "done"
-        seconds = (time.time_ns() - self.id) // 10**9
-        summary = "{}: {files} files, {rows_read} rows, {errors} errors, {} s".format(
-            status, seconds, **totals.get
-        )
-        self._note("finished", message=F.lit(summary))
-        log.info("run %s %s", self.id, summary)
-
-    def _note(self, kind: str, **columns) -> None:
-        one_event = self._events.spark.sql(f"SELECT '{kind}' AS kind, 0L AS subject")
-        self._append(one_event.withColumns(columns))
-
-    def _append(self, events: DataFrame) -> None:
-        ids = named(run_id=f"{self.id}L", event_id=f"xxhash64({self.id}L, kind, subject)")
-        self._events.append(events.select("*", *ids))
-
-
-def outcome_events(
+        self._warehouse = warehouse
+        self._started_at = datetime.now()
+        self._totals = dict.fromkeys(runs.RUN_TOTALS, 0)
+        self._entry = {
+            "run_id": self.id,
+            "run_at": self._started_at.isoformat(),
+            "stores": list(stores),
+            "notes": f"triggered_by={triggered_by}",
+        }
+
+    def __enter__(self) -> "Run":
+        self._publish("started")
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        status = "failed" if error_type else "partial" if self._totals["errors"] else "done"
+        self._publish(status, **self._totals, duration_s=(time.time_ns() - self.id) // 10**9)
+
+    def record(self, outcomes: DataFrame) -> None:
+        """Append rows made by `as_outcomes` to `run_outcomes`, and add them to the run's totals."""
+        stamp = named(run_id=f"{self.id}L", run_date=f"DATE '{self._started_at.date()}'")
+        written = self._warehouse.table(RUN_OUTCOMES).append(outcomes.select("*", *stamp))
+        for name, total in written.agg(*named(**runs.RUN_TOTALS)).first().asDict().items():
+            self._totals[name] += total
+
+    def _publish(self, status: str, **figures: int) -> None:
+        entries = Folder(self._warehouse.spark, f"{self._warehouse.root}/{_ENTRIES}")
+        entry = {**self._entry, "status": status, **figures}
+        entries.publish_text(f"{self.id}-{status}.json", json.dumps(entry))
+        log.info("run %s %s %s", self.id, status, figures or entry["stores"])
+
+
+def as_outcomes(
     rows: DataFrame,
-    subject: Sequence[str],
     *,
     chain: str = "chain",
     file_name: str = "NULL",
@@ -73,29 +85,35 @@ def outcome_events(
     error: str = "error",
     error_kind: str = "file_error",
 ) -> DataFrame:
-    """Rows as the events of a run: `file_ok`, or `error_kind` where `error` is not null.
+    """Rows as the outcomes of a run: `file_ok`, or `error_kind` where `error` is not null.
 
-    `subject` names the columns that tell the rows apart; the other arguments are SQL.
+    The other arguments are SQL expressions over the rows.
     """
-    return rows.select(
-        *named(
-            subject=f"xxhash64({', '.join(subject)}, {error})",
-            kind=f"if({error} IS NULL, 'file_ok', '{error_kind}')",
-            chain=f"string({chain})",
-            file_name=f"string({file_name})",
-            rows_read=f"if({error} IS NULL, bigint({rows_read}), NULL)",
-            message=error,
-        )
+    return rows.selectExpr(
+        f"if({error} IS NULL, 'file_ok', '{error_kind}') AS kind",
+        f"string({chain}) AS chain",
+        f"string({file_name}) AS file_name",
+        f"if({error} IS NULL, bigint({rows_read}), NULL) AS rows_read",
+        f"string({error}) AS message",
     )
 
 
 def logged_runs(warehouse: Warehouse) -> DataFrame:
-    """The ledger of the warehouse's own runs: status, files, errors and duration of each."""
-    return runs.ledger(warehouse.table(RUN_EVENTS).read())
+    """One entry for each run on this warehouse, in its latest state."""
+    if not Folder(warehouse.spark, warehouse.root).has(_ENTRIES):
+        return warehouse.spark.createDataFrame([], RUN_LEDGER.schema)
+    states = warehouse.spark.read.schema(RUN_LEDGER.schema).json(f"{warehouse.root}/{_ENTRIES}")
+    return last_per_key(states, ["run_id"], ["status != 'started'"])
+
+
+def progress_by_chain(warehouse: Warehouse) -> DataFrame:
+    """The files, rows and errors of each chain in each run on this warehouse."""
+    outcomes = warehouse.table(RUN_OUTCOMES).read()
+    return outcomes.groupBy("run_id", "chain").agg(*named(**runs.RUN_TOTALS))
 
 
 def keep_ledger(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Bring the ledger table up to date with all events of some runs, and return the table.
+    """Bring `run_ledger` up to date with all reported events of some runs, and return the table.
 
     An open entry is completed in place. Entries of other runs stay, so old events may expire.
     """

@@ -5,10 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfledger.discovery.findings import findings_summary, site_findings
+from shelfledger.discovery.availability import file_availability
+from shelfledger.discovery.findings import SCANNED_KINDS, findings_summary, site_findings
+from shelfledger.discovery.pages import current_pages
 from shelfledger.sources.tables import Tables
+from shelfledger.storage.scratch import staging
 from shelfledger.storage.warehouse import Warehouse
 
+SUMMARY_TABLE = "site_findings_summary"
+
 
 def scan_sites(tables: Tables, warehouse: Warehouse, today: date) -> DataFrame:
     """Write what the fetched pages reveal as `site_findings`, and return it.
@@ -16,7 +21,11 @@ def scan_sites(tables: Tables, warehouse: Warehouse, today: date) -> DataFrame:
     The same findings go to a new folder under `discovery_reports` as JSON lines in UTF-8, and their
     counts per site and kind to `site_findings_summary`.
     """
-    findings = warehouse.save("site_findings", site_findings(tables, today))
+    patterned = tables.chains_loaded_by("pattern_csv")
+    expected_files = file_availability(tables["shops"], tables["price_files"], patterned, today)
+    with staging(warehouse.spark) as stage:
+        pages = stage(current_pages(tables["site_pages"], *SCANNED_KINDS))
+        findings = warehouse.save("site_findings", site_findings(pages, expected_files))
     findings.write.json(f"{warehouse.root}/discovery_reports/{today}-{time.time_ns()}")
-    warehouse.save("site_findings_summary", findings_summary(findings))
+    warehouse.save(SUMMARY_TABLE, findings_summary(findings))
     return findings

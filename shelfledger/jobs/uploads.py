@@ -6,17 +6,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions import named
 from shelfledger.functions.barcodes import filled_cell
 from shelfledger.functions.prices import cents_sql, digits_only
-from shelfledger.jobs.publishing import document_events, publish_lines
+from shelfledger.jobs.publishing import UNPUBLISHED_FIELDS, outcomes_of_documents, publish_lines
 from shelfledger.jobs.run_log import Run
-from shelfledger.operators import quality
+from shelfledger.operators import previews
 from shelfledger.operators.cleaning import LINE_KEY
 from shelfledger.operators.picking import last_per_key
 from shelfledger.operators.products import DESCRIPTION, IS_PRODUCT, latest_products
 from shelfledger.operators.rollup import PRICE_KEY
-from shelfledger.operators.skew import spread_if_few_files
 from shelfledger.settings import RETENTION_DAYS
 from shelfledger.sources.dialects import FLAT_XML, SEMICOLON_CSV
 from shelfledger.sources.price_lists import read_any, read_delimited, read_xml
@@ -27,21 +25,12 @@ from shelfledger.storage.warehouse import Warehouse
 # The chains whose lists have a declared schema, and its format.
 DECLARED_FORMATS = {"gorsin": "csv", "lumbrek": "xml"}
 
+# Takes a title and the rows to show under it.
 Show = Callable[[str, DataFrame], None]
 
 _LAST_LINE = ("landed_at", "file_id", "line_no")
 
 
-def _for_reading(files: DataFrame) -> DataFrame:
-    dated = files.drop("site", "url").withColumn("price_date", F.col("landed_at").cast("date"))
-    return spread_if_few_files(dated, "file_id")
-
-
-def _chains_of(files: DataFrame) -> list[str]:
-    """The chains to name in the run's log entry. Every file is loaded, named or not."""
-    return [chain for (chain,) in files.select("chain").distinct().sort("chain").take(MAX_CHAINS)]
-
-
 def ingest_uploads(
     files: DataFrame,
     warehouse: Warehouse,
@@ -53,44 +42,13 @@ def ingest_uploads(
 
     Returns the upserted price rows, each with its `outcome`: inserted or updated.
     """
-    run = Run(warehouse, _chains_of(files), "upload")
-    with staging(warehouse.spark) as stage:
-        lines = stage(read_any(_for_reading(files), xml_chains))
+    with Run(warehouse, _chains_of(files), "upload") as run, staging(warehouse.spark) as stage:
+        lines = stage(read_any(_dated(files), xml_chains).drop(*UNPUBLISHED_FIELDS))
         upserted = publish_lines(warehouse, lines, today - timedelta(days=retention_days))
-        run.finish(document_events(lines))
+        run.record(outcomes_of_documents(lines))
     return upserted
 
 
-def _declared_lines(files: DataFrame, file_format: str) -> DataFrame:
-    if file_format == "xml":
-        lines = read_xml(_for_reading(files), FLAT_XML, barcode=filled_cell)
-    else:
-        lines = read_delimited(_for_reading(files), [SEMICOLON_CSV])
-    # In a declared list, any sale price marks a sale, zero included.
-    return lines.withColumn("is_on_sale", F.col("sale_price").isNotNull())
-
-
-def _last_prices(lines: DataFrame) -> DataFrame:
-    money = ("current_price", "regular_price", "sale_price")
-    priced = lines.where("barcode IS NOT NULL").select(
-        "barcode",
-        *named(store="chain"),
-        "price_date",
-        "name",
-        *named(**{column: cents_sql(column) for column in money}),
-        "is_on_sale",
-        *_LAST_LINE,
-    )
-    return last_per_key(priced, PRICE_KEY, _LAST_LINE).drop(*_LAST_LINE)
-
-
-def _show_preview(lines: DataFrame, show: Show) -> None:
-    usable = lines.where("barcode IS NOT NULL").select(*LINE_KEY, *quality.PREVIEW_FIELDS)
-    show("First lines", quality.first_lines(usable))
-    show("Line counts", quality.profile(lines.where("line_no IS NOT NULL")))
-    show("Failed files", document_events(lines).where("kind = 'file_error'").select("file_name", "message"))
-
-
 def ingest_declared(
     files: DataFrame,
     file_format: str,
@@ -101,24 +59,63 @@ def ingest_declared(
     """Load semicolon CSV or flat XML lists by their declared schema, and return their price rows.
 
     Nothing is averaged: the last line of each barcode, chain and day counts, with or without a
-    price. `show` first gets a preview, the line counts and the failed files, each with a title.
-    With `preview_only`, nothing is written.
+    price. `show` first gets a preview, the line counts and the failed files. With `preview_only`,
+    nothing is written.
     """
     lines = _declared_lines(files, file_format)
     if preview_only:
-        if show:
-            _show_preview(lines, show)
+        _show_preview(lines, show)
         return _last_prices(lines)
-    with staging(warehouse.spark) as stage:
+    with Run(warehouse, _chains_of(files), "manual") as run, staging(warehouse.spark) as stage:
         lines = stage(lines)
-        if show:
-            _show_preview(lines, show)
-        run = Run(warehouse, _chains_of(files), "manual")
-        described = lines.where(IS_PRODUCT).select(
-            "barcode", *DESCRIPTION, digits_only("quantity").alias("quantity"), *_LAST_LINE
-        )
-        warehouse.products.upsert(latest_products(described, _LAST_LINE))
+        _show_preview(lines, show)
+        described = lines.where(IS_PRODUCT).select("barcode", *DESCRIPTION, "quantity", *_LAST_LINE)
+        products = latest_products(described, _LAST_LINE)
+        warehouse.products.upsert(products.withColumn("quantity", digits_only("quantity")))
         prices = materialize(_last_prices(lines))
         warehouse.prices.upsert(prices)
-        run.finish(document_events(lines))
+        run.record(outcomes_of_documents(lines))
     return prices
+
+
+def _dated(files: DataFrame) -> DataFrame:
+    return files.selectExpr("* EXCEPT (site, url)", "date(landed_at) AS price_date")
+
+
+def _chains_of(files: DataFrame) -> list[str]:
+    """The chains to name in the run's log entry. Every file is loaded, named there or not."""
+    return [chain for (chain,) in files.select("chain").distinct().sort("chain").take(MAX_CHAINS)]
+
+
+def _declared_lines(files: DataFrame, file_format: str) -> DataFrame:
+    if file_format == "xml":
+        lines = read_xml(_dated(files), FLAT_XML, barcode=filled_cell)
+    else:
+        lines = read_delimited(_dated(files), [SEMICOLON_CSV])
+    # In a declared list, any sale price marks a sale, zero included.
+    flagged = lines.withColumn("is_on_sale", F.isnotnull("sale_price"))
+    return flagged.drop("lowest_30d_price", "anchor_price")
+
+
+def _last_prices(lines: DataFrame) -> DataFrame:
+    money = ("current_price", "regular_price", "sale_price")
+    priced = lines.where("barcode IS NOT NULL").selectExpr(
+        "barcode",
+        "chain AS store",
+        "price_date",
+        "name",
+        *(f"{cents_sql(column)} AS {column}" for column in money),
+        "is_on_sale",
+        *_LAST_LINE,
+    )
+    return last_per_key(priced, PRICE_KEY, _LAST_LINE).drop(*_LAST_LINE)
+
+
+def _show_preview(lines: DataFrame, show: Show | None) -> None:
+    if show is None:
+        return
+    usable = lines.where("barcode IS NOT NULL").select(*LINE_KEY, *previews.PREVIEW_FIELDS)
+    failed = outcomes_of_documents(lines).where("kind = 'file_error'")
+    show("First lines", previews.first_lines(usable).orderBy(*LINE_KEY))
+    show("Line counts", previews.profile(lines.where("line_no IS NOT NULL")))
+    show("Failed files", failed.select("file_name", "message"))

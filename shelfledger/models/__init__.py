@@ -1 +1 @@
-"""Small models that are learnt by counting, so that training is an aggregate and is repeatable."""
+"""Small models that are fitted by aggregates, so that training is distributed and repeatable."""

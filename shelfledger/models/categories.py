@@ -26,9 +26,13 @@ DATA_SPLIT = """CASE WHEN category IS NULL OR category = '' THEN 'unlabelled'
 def _features(products: DataFrame) -> DataFrame:
     """One row per product and word. Every product has the empty word, which carries the shares."""
     words = word_set(without_accents(F.concat_ws(" ", "name", "brand")))
-    stems = f"transform(filter(words, word -> length(word) > {STEM_LENGTH}), word -> left(word, {STEM_LENGTH}))"
+    long_words = f"filter(words, word -> length(word) > {STEM_LENGTH})"
+    stems = f"transform({long_words}, word -> left(word, {STEM_LENGTH}))"
     return products.withColumn("words", words).selectExpr(
-        "barcode", "data_split", "category", f"explode(array_distinct(concat(array(''), words, {stems}))) AS word"
+        "barcode",
+        "data_split",
+        "category",
+        f"explode(array_distinct(concat(array(''), words, {stems}))) AS word",
     )
 
 
@@ -42,7 +46,7 @@ def _weights(training: DataFrame, products: int) -> DataFrame:
 
 def predicted_categories(products: DataFrame) -> DataFrame:
     """Each product's `data_split`, its likeliest category, and that category's probability."""
-    products = products.select("barcode", "name", "brand", "category", *named(data_split=DATA_SPLIT))
+    products = products.withColumn("data_split", F.expr(DATA_SPLIT))
     training = products.where("data_split = 'train'")
     weights = _weights(training, training.count())
     scores = (
@@ -55,7 +59,12 @@ def predicted_categories(products: DataFrame) -> DataFrame:
     return (
         scores.withColumn("odds", odds)
         .groupBy("barcode", "data_split")
-        .agg(*named(predicted_category="max(struct(score, category)).category", confidence="1 / sum(odds)"))
+        .agg(
+            *named(
+                predicted_category="max_by(category, struct(score, category))",
+                confidence="1 / sum(odds)",
+            )
+        )
     )
 
 

@@ -21,6 +21,21 @@ MIN_SHOPS = 3
 PREMIUM_BIN = "floor(ln(premium) * 100000)"
 
 
+def _usual_prices(lines: DataFrame) -> DataFrame:
+    """The median regular price of each article and day that enough of a chain's shops sell."""
+    widely_sold = (
+        lines.groupBy(*ARTICLE_DAY)
+        .agg(*named(shops="count(DISTINCT shop_id)"))
+        .where(f"shops >= {MIN_SHOPS}")
+    )
+    return (
+        histogram(lines, ARTICLE_DAY, "regular_price")
+        .groupBy(*ARTICLE_DAY)
+        .agg(*named(usual_price=f"double({median_sql('regular_price')})"))
+        .join(widely_sold, ARTICLE_DAY, "left_semi")
+    )
+
+
 def shop_premiums(price_rows: DataFrame) -> DataFrame:
     """Each shop's median ratio of its regular prices to its chain's median, or 1 without any."""
     priced = observations(price_rows.where("shop_id IS NOT NULL"), *SHOP, "price_date").where(
@@ -28,22 +43,17 @@ def shop_premiums(price_rows: DataFrame) -> DataFrame:
     )
     with staging(price_rows.sparkSession) as stage:
         lines = stage(priced.select(*ARTICLE_DAY, "shop_id", "regular_price"))
-        widely_sold = (
-            lines.groupBy(*ARTICLE_DAY).agg(*named(shops="count(DISTINCT shop_id)")).where(f"shops >= {MIN_SHOPS}")
-        )
-        usual = stage(
-            histogram(lines, ARTICLE_DAY, "regular_price")
-            .groupBy(*ARTICLE_DAY)
-            .agg(*named(usual_price=f"double({median_sql('regular_price')})"))
-            .join(widely_sold, ARTICLE_DAY, "left_semi")
+        # With both sides staged, adaptive execution can split the join for a hot article.
+        ratios = lines.join(stage(_usual_prices(lines)), ARTICLE_DAY).selectExpr(
+            *SHOP, "double(regular_price) / usual_price AS ratio"
         )
-        ratios = lines.join(usual, ARTICLE_DAY).selectExpr(*SHOP, "double(regular_price) / usual_price AS ratio")
         medians = (
             histogram(ratios, SHOP, "ratio", block="floor(ln(ratio) * 1000)")
             .groupBy(*SHOP)
             .agg(*named(premium=median_sql("ratio")))
         )
-        return materialize(lines.select(*SHOP).distinct().join(medians, SHOP, "left").fillna({"premium": 1.0}))
+        shops = lines.select(*SHOP).distinct()
+        return materialize(shops.join(medians, SHOP, "left").fillna({"premium": 1.0}))
 
 
 def best_cuts(weights: np.ndarray, sums: np.ndarray) -> list[int]:
@@ -70,7 +80,8 @@ def best_cuts(weights: np.ndarray, sums: np.ndarray) -> list[int]:
             gains = explained(first, seconds) + explained(seconds, bins)
             second = int(seconds[gains.argmax()])
             results.append((explained(0, first) + gains.max(), first, second))
-            pending += [(low, first - 1, second_low, second), (first + 1, high, second, second_high)]
+            pending.append((low, first - 1, second_low, second))
+            pending.append((first + 1, high, second, second_high))
     return list(max(results)[1:])
 
 

@@ -58,7 +58,7 @@ def _cell_forecasts(training: DataFrame) -> list[float]:
 
 
 def sale_forecasts(prices: DataFrame, last_training_day: date) -> DataFrame:
-    """Each row after the training period with its true flag and the forecast made the day before."""
+    """Each row after the training period with its true flag, and the forecast for it."""
     in_training = F.col("price_date") <= last_training_day
     forecasts = _cell_forecasts(_with_features(prices.where(in_training)))
     cell_number = "0"

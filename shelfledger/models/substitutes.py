@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions import named
+from shelfledger.functions.barcodes import clean_barcode
 from shelfledger.functions.prices import AMOUNT
 from shelfledger.functions.text import clean_text, without_accents
-from shelfledger.operators.cleaning import observations
+from shelfledger.operators.cleaning import TEXT_FIELDS, observations
 from shelfledger.operators.offers import BASE_UNITS
 from shelfledger.operators.pack_sizes import with_pack_size
 from shelfledger.operators.picking import last_per_key
@@ -37,10 +38,23 @@ _WORD = r"(?<![\p{L}0-9])(?<![0-9] )\p{L}{3,}+\.?"
 
 GROUP = ["kind", "category", "unit", "size_class"]
 
+_IS_ONE_PRODUCT = f"barcode != '{IN_STORE_BARCODE}'"
 
-def _descriptions(rows: DataFrame) -> DataFrame:
+
+def _descriptions(products: DataFrame, price_rows: DataFrame) -> DataFrame:
+    """The stored description of each barcode, and each different one that a chain publishes."""
+    stored = products.withColumn("quantity", F.expr("string(quantity)"))
+    published = (
+        price_rows.select("barcode", *TEXT_FIELDS)
+        .distinct()
+        .withColumn("barcode", clean_barcode("barcode"))
+        .where(_IS_ONE_PRODUCT)
+    )
+    versions = stored.selectExpr("barcode", *TEXT_FIELDS, "true AS is_stored").union(
+        published.selectExpr("*", "false")
+    )
     unit = F.lower(clean_text("unit"))
-    return with_pack_size(rows).select(
+    return with_pack_size(versions).select(
         "barcode",
         F.regexp_extract_all(without_accents("name"), F.lit(_WORD), 0).alias("words"),
         without_accents(clean_text("brand")).alias("brand"),
@@ -53,9 +67,11 @@ def _descriptions(rows: DataFrame) -> DataFrame:
 
 def _profiles(descriptions: DataFrame) -> DataFrame:
     """Each barcode's stored attributes, with the gaps filled from what the chains publish."""
-    best = "max(struct(is_stored, {0})) FILTER (WHERE {0} IS NOT NULL).{0}".format
-    attributes = ("brand", "category", "unit", "pack_size")
-    return descriptions.groupBy("barcode").agg(*named(**{name: best(name) for name in attributes}))
+    best = {
+        name: f"max_by({name}, struct(is_stored, {name})) FILTER (WHERE {name} IS NOT NULL)"
+        for name in ("brand", "category", "unit", "pack_size")
+    }
+    return descriptions.groupBy("barcode").agg(*named(**best))
 
 
 def kind_words(product_words: DataFrame) -> DataFrame:
@@ -68,32 +84,43 @@ def kind_words(product_words: DataFrame) -> DataFrame:
         .select("word", "category", "brand")
         .distinct()
     )
-    counts = usage.groupBy("word", "category").agg(*named(brands="count(*)"))
-    overall = usage.groupBy("category").agg(*named(overall_share=f"count(*) / {max(usage.count(), 1)}"))
-    shared = usage.groupBy("word").agg(*named(users="count(DISTINCT brand)")).where(f"users >= {MIN_BRANDS}")
+    overall_share = f"count(*) / {max(usage.count(), 1)}"
+    overall = usage.groupBy("category").agg(*named(overall_share=overall_share))
+    users = usage.groupBy("word").agg(*named(users="count(DISTINCT brand)"))
     # The divergence from the overall shares, discounted while few brands vouch for it.
-    information = "sum(share * ln(share / overall_share)) OVER (PARTITION BY word) * users / (users + 2)"
+    divergence = "sum(share * ln(share / overall_share)) OVER (PARTITION BY word)"
     return (
-        counts.join(shared, "word")
+        usage.groupBy("word", "category")
+        .agg(*named(brands="count(*)"))
         .join(overall, "category")
+        .join(users.where(f"users >= {MIN_BRANDS}"), "word")
         .withColumn("share", F.expr("brands / sum(brands) OVER (PARTITION BY word)"))
-        .withColumn("information", F.expr(f"round({information}, 9)"))
+        .withColumn("information", F.expr(f"round({divergence} * users / (users + 2), 9)"))
         .where(f"information >= {MIN_INFORMATION} AND share >= {MIN_CATEGORY_SHARE}")
         .selectExpr("word AS kind", "category AS kind_category", "information", "brands")
     )
 
 
 def _kinds(product_words: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Each product's most telling kind word, spelt out or shortened; its own category has priority."""
-    spellings = f"array_distinct(array(kind, kind || '.', left(kind, {ABBREVIATION_LENGTH}) || '.'))"
-    matches = product_words.join(kinds.withColumn("word", F.expr(f"explode({spellings})")), "word").selectExpr(
+    """Each product's most telling kind word; one spelt out or of its own category has priority."""
+    shortened = f"left(kind, {ABBREVIATION_LENGTH}) || '.'"
+    spellings = F.expr(f"explode(array_distinct(array(kind, kind || '.', {shortened})))")
+    matches = product_words.join(kinds.withColumn("word", spellings), "word").selectExpr(
         "barcode",
         "kind",
         "kind_category AS category",
         "information + if(category = kind_category, 1, 0) + if(word = kind, 0.5, 0) AS fit",
         "brands",
     )
-    return last_per_key(matches, ["barcode"], ["fit", "brands", "kind", "category"]).drop("fit", "brands")
+    best = last_per_key(matches, ["barcode"], ["fit", "brands", "kind", "category"])
+    return best.drop("fit", "brands")
+
+
+def _typical_prices(price_rows: DataFrame) -> DataFrame:
+    """The median of each barcode's positive published prices."""
+    paid = observations(price_rows).where(f"current_price > 0 AND {_IS_ONE_PRODUCT}")
+    levels = histogram(paid, ["barcode"], "current_price")
+    return levels.groupBy("barcode").agg(*named(price=median_sql("current_price")))
 
 
 def substitute_groups(products: DataFrame, price_rows: DataFrame) -> DataFrame:
@@ -103,39 +130,30 @@ def substitute_groups(products: DataFrame, price_rows: DataFrame) -> DataFrame:
     of its own. `unit_price` is the median published price per kilogram, litre or piece, and
     `above_best` is how much more that is than the group's lowest.
     """
-    described = ("name", "brand", "category", "unit", "quantity")
-    published = observations(price_rows, *described).where(f"barcode != '{IN_STORE_BARCODE}'")
     with staging(products.sparkSession) as stage:
-        versions = products.selectExpr("barcode", *described[:-1], "string(quantity)", "true AS is_stored").union(
-            published.selectExpr("barcode", *described, "false").distinct()
-        )
-        descriptions = stage(_descriptions(versions))
-        profiles = _profiles(descriptions)
+        descriptions = stage(_descriptions(products, price_rows))
+        profiles = stage(_profiles(descriptions))
         words = descriptions.selectExpr("barcode", "explode(words) AS word").distinct()
-        product_words = stage(words.join(profiles, "barcode"))
-        typical = (
-            histogram(published.where("current_price > 0"), ["barcode"], "current_price")
-            .groupBy("barcode")
-            .agg(*named(price=median_sql("current_price")))
-        )
+        product_words = stage(words.join(profiles.drop("unit", "pack_size"), "barcode"))
+        kinds = _kinds(product_words, stage(kind_words(product_words)))
+        group_id = f"if(kind IS NULL, barcode, concat_ws(' | ', {', '.join(GROUP)}))"
         members = materialize(
             products.select("barcode", "name")
             .join(profiles.drop("category"), "barcode")
-            .join(_kinds(product_words, stage(kind_words(product_words))), "barcode", "left")
-            .join(typical, "barcode", "left")
-            .select(
-                "*",
-                *named(
-                    size_class="pow(2, round(log2(pack_size)))",
-                    unit_price=f"try_cast(price / pack_size AS {AMOUNT})",
-                ),
-            )
-            .withColumn("group_id", F.expr(f"if(kind IS NULL, barcode, concat_ws(' | ', {', '.join(GROUP)}))"))
+            .join(kinds, "barcode", "left")
+            .join(_typical_prices(price_rows), "barcode", "left")
+            .withColumn("size_class", F.expr("pow(2, round(log2(pack_size)))"))
+            .withColumn("unit_price", F.expr(f"try_cast(price / pack_size AS {AMOUNT})"))
+            .withColumn("group_id", F.expr(group_id))
         )
     groups = members.groupBy("group_id").agg(
-        *named(group_products="count(*)", group_brands="count(DISTINCT brand)", best="min(unit_price)")
+        *named(
+            group_products="count(*)",
+            group_brands="count(DISTINCT brand)",
+            best="min(unit_price)",
+        )
     )
-    return salted_join(members, groups, ["group_id"], ["barcode"]).select(
+    return salted_join(members, groups, ["group_id"], ["barcode"]).selectExpr(
         "barcode",
         "name",
         "group_id",
@@ -143,5 +161,5 @@ def substitute_groups(products: DataFrame, price_rows: DataFrame) -> DataFrame:
         "group_products",
         "group_brands",
         "unit_price",
-        *named(above_best="try_divide(double(unit_price), double(best)) - 1"),
+        "try_divide(double(unit_price), double(best)) - 1 AS above_best",
     )

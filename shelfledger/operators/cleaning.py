@@ -12,6 +12,7 @@ from shelfledger.functions import named
 from shelfledger.functions.barcodes import clean_barcode
 from shelfledger.functions.prices import digits_only, first_number, keep_minus, plain_number
 from shelfledger.functions.text import clean_text
+from shelfledger.operators.picking import where_computed
 
 LINE_KEY = ("file_id", "line_no")
 TEXT_FIELDS = ("name", "brand", "category", "unit", "quantity")
@@ -20,14 +21,24 @@ CLEAN_FIELDS = ("barcode", *TEXT_FIELDS, *PRICE_FIELDS, "current_price", "is_on_
 
 IS_OBSERVATION = "barcode IS NOT NULL AND current_price IS NOT NULL"
 
-Rule = Callable[[str], Column]
+# A set of lines as bits, one long per file and block of 64 lines. Copies set the same bit.
+LINE_BLOCK = "shiftright(line_no, 6)"
+LINE_BIT = "shiftleft(1L, line_no & 63)"
 
+# Reads a published cell, such as `digits_only` or `clean_barcode`.
+Rule = Callable[[Column | str], Column]
 
-def cleaned(lines: DataFrame, price: Rule = digits_only, barcode: Rule = clean_barcode) -> DataFrame:
+
+def cleaned(
+    lines: DataFrame,
+    price: Rule = digits_only,
+    barcode: Rule = clean_barcode,
+    zero_sale_is_price: bool = True,
+) -> DataFrame:
     """The lines with whichever standard fields they have cleaned; none is dropped.
 
-    Lines with prices also get `current_price`, the price to pay, and `is_on_sale`. A sale
-    price of zero is a price to pay, but no sale.
+    Lines with prices also get `current_price`, the price to pay, and `is_on_sale`. A sale price of
+    zero is no sale. It is still the price to pay, unless `zero_sale_is_price` is false.
     """
     rules = {"barcode": barcode}
     rules.update(dict.fromkeys(TEXT_FIELDS, clean_text))
@@ -37,25 +48,18 @@ def cleaned(lines: DataFrame, price: Rule = digits_only, barcode: Rule = clean_b
     derived = {}
     if "sale_price" in present:
         if "regular_price" in present:
-            derived["current_price"] = "coalesce(sale_price, regular_price)"
+            sale_price = "sale_price" if zero_sale_is_price else "nullif(sale_price, 0)"
+            derived["current_price"] = f"coalesce({sale_price}, regular_price)"
         derived["is_on_sale"] = "coalesce(sale_price > 0, false)"
     return lines.select("*", *named(**derived))
 
 
-def keep_computed(rows: DataFrame, condition: str) -> DataFrame:
-    """Filter on columns that are costly to compute.
-
-    A plain filter is pushed below the projection that computes them, which then runs every pattern
-    twice. Emitting each row or none stays in the same generated code and computes them once.
-    """
-    return rows.selectExpr(f"inline(if({condition}, array(struct(*)), NULL))")
-
-
 def distinct_lines(price_rows: DataFrame, *columns: str) -> DataFrame:
     """Each delivered line once, as published, with its key and the given columns.
 
     Rows with the same key are copies, so comparing just the needed columns is enough. That keeps
-    the shuffle narrow, and lets Spark hash where `dropDuplicates` would sort.
+    the shuffle narrow, and lets Spark hash where `dropDuplicates` would sort. The shuffle is by
+    line, so it is even however hot a file, chain or barcode is.
     """
     return price_rows.selectExpr(*dict.fromkeys((*LINE_KEY, *columns))).distinct()
 
@@ -63,13 +67,13 @@ def distinct_lines(price_rows: DataFrame, *columns: str) -> DataFrame:
 def observations(price_rows: DataFrame, *columns: str) -> DataFrame:
     """Each observation once, with its key, barcode, prices and the given further columns."""
     lines = distinct_lines(price_rows, "barcode", "regular_price", "sale_price", *columns)
-    return keep_computed(cleaned(lines), IS_OBSERVATION)
+    return where_computed(cleaned(lines), IS_OBSERVATION)
 
 
 def observations_with_copies(price_rows: DataFrame, *columns: str) -> DataFrame:
     """Like `observations` but without a shuffle, for results that copies cannot change."""
     lines = price_rows.selectExpr("barcode", "regular_price", "sale_price", *columns)
-    return keep_computed(cleaned(lines), IS_OBSERVATION)
+    return where_computed(cleaned(lines), IS_OBSERVATION)
 
 
 def rejected_lines(price_rows: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def rejected_lines(price_rows: DataFrame) -> DataFrame:
            WHEN name IS NULL THEN 'no_name' END AS reason""",
         *raw,
     )
-    return keep_computed(judged, "reason IS NOT NULL").distinct()
+    return where_computed(judged, "reason IS NOT NULL").distinct()
 
 
 def price_text_readings(price_rows: DataFrame) -> DataFrame:

@@ -1,27 +1,27 @@
-"""Comparing stores and chains on the products they have in common."""
+"""Comparing stores, chains and shop locations on the products they have in common."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions import named
-from shelfledger.operators.offers import PRODUCT_DAY
+from shelfledger.functions import constant, named
+from shelfledger.operators.picking import last_per_key
 from shelfledger.operators.ranks import histogram, median_sql
-from shelfledger.operators.skew import hot_keys, with_salts
-from shelfledger.storage.scratch import materialize, staging
-
-STORE_DAY = ["store", "price_date"]
+from shelfledger.operators.rollup import PRODUCT_DAY
 
-# Sweeps that are planned as one query before their result is staged.
-SWEEPS_PER_STAGING = 2
+_PAIR_TOTALS = """price_date date, a int, b int, shared bigint, either bigint, a_cheaper bigint,
+    b_cheaper bigint, log_ratios double"""
 
 
 def across_stores(products: DataFrame, prices: DataFrame) -> DataFrame:
     """The range, median and possible saving of each product's price on each day."""
-    levels = histogram(
-        prices.where("current_price > 0"), PRODUCT_DAY, "current_price", on_sale="count_if(is_on_sale)"
-    )
+    offers = prices.where("current_price > 0")
     summary = (
-        levels.groupBy(*PRODUCT_DAY)
+        histogram(offers, PRODUCT_DAY, "current_price", on_sale="count_if(is_on_sale)")
+        .groupBy(*PRODUCT_DAY)
         .agg(
             *named(
                 store_count="sum(times)",
@@ -46,93 +46,84 @@ def across_stores(products: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def between_chains(prices: DataFrame, chains: list[str]) -> DataFrame:
-    """Every two chains on every day: how much of their range they share, and who is cheaper.
+def across_locations(observations: DataFrame) -> DataFrame:
+    """Within each chain and day, at which `location` a product is cheapest and dearest.
 
-    A product's prices on one day form one short array, with at most one entry per configured
-    chain. It is added into the totals of the chain pairs within the same task, so only those
-    totals are shuffled.
+    A location's price is its latest line, so a corrected list overrides the one before it.
     """
-    names = sorted(chains)
-    numbered = prices.where(F.col("store").isin(names) & (F.col("current_price") > 0)).select(
-        *PRODUCT_DAY,
-        (F.array_position(F.lit(names).cast("array<string>"), F.col("store")) - 1).alias("chain"),
-        *named(price="current_price", log_price="ln(current_price)"),
-    )
-    matches = (
-        numbered.groupBy(*PRODUCT_DAY)
-        .agg(*named(offers="sort_array(collect_list(struct(chain, price, log_price)))"))
-        .selectExpr("price_date", "offers", "posexplode(offers) AS (place, a)")
-        .selectExpr("price_date", "a", "explode(slice(offers, place + 1, size(offers))) AS b")
-    )
-    totals = matches.groupBy("price_date", *named(a="a.chain", b="b.chain")).agg(
-        *named(
-            shared="count(*)",
-            a_cheaper="count_if(a.price < b.price)",
-            b_cheaper="count_if(b.price < a.price)",
-            price_ratio="exp(avg(a.log_price - b.log_price))",
-        )
-    )
-    # A chain matched with itself counts its whole range.
-    range_of = "max(if(a = b, shared, NULL)) OVER (PARTITION BY price_date, {})".format
-    name_of = F.lit(names).cast("array<string>")
+    product = ("barcode", "chain", "price_date")
+    order = ("landed_at", "file_id", "member_no", "line_no")
+    lines = observations.select(*product, "location", "current_price", *order)
     return (
-        totals.withColumn("overlap", F.expr(f"shared / ({range_of('a')} + {range_of('b')} - shared)"))
-        .where("a < b")
-        .select(
-            "price_date",
-            name_of[F.col("a")].alias("chain_a"),
-            name_of[F.col("b")].alias("chain_b"),
-            "shared",
-            "overlap",
-            "a_cheaper",
-            "b_cheaper",
-            "price_ratio",
+        last_per_key(lines, [*product, "location"], order)
+        .groupBy(*product)
+        .agg(
+            *named(
+                locations="count(*)",
+                low_price="min(current_price)",
+                high_price="max(current_price)",
+                cheapest_location="min_by(location, struct(current_price, location))",
+                dearest_location="min_by(location, struct(-current_price, location))",
+            )
         )
     )
 
 
-def _salted(rows: DataFrame, source: DataFrame, side: str, other_side: str) -> DataFrame:
-    key = [side, "price_date"]
-    return with_salts(rows, hot_keys(source, key), key).selectExpr(
-        "* EXCEPT (salts)",
-        f"salts AS {side}_salts",
-        f"int(pmod(xxhash64({other_side}), salts)) AS {side}_salt",
-    )
-
-
-def _joined_on(rows: DataFrame, per_key: DataFrame, side: str) -> DataFrame:
-    repeated = per_key.withColumn(f"{side}_salt", F.expr("explode(sequence(0, salts - 1))"))
-    return rows.join(repeated, [side, "price_date", f"{side}_salt"])
-
-
-def _effects(rows: DataFrame, side: str, residual: str) -> DataFrame:
-    return rows.groupBy(side, "price_date").agg(
-        *named(effect=f"avg({residual})", prices="count(*)", salts=f"max({side}_salts)")
-    )
+def _pair_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce batches with a price column per chain to one total per day and pair of chains."""
+    for batch in batches:
+        for day, products in batch.groupby("price_date"):
+            prices = products.drop(columns="price_date").to_numpy(float)
+            sold = np.isfinite(prices).astype(float)
+            shared = (sold.T @ sold).astype(int)
+            log_sums = np.nan_to_num(np.log(prices)).T @ sold
+            cheaper = np.array([(own[:, None] < prices).sum(axis=0) for own in prices.T])
+            a, b = np.triu_indices(len(shared), 1)
+            yield pd.DataFrame(
+                {
+                    "price_date": day,
+                    "a": a,
+                    "b": b,
+                    "shared": shared[a, b],
+                    "either": shared[a, a] + shared[b, b] - shared[a, b],
+                    "a_cheaper": cheaper[a, b],
+                    "b_cheaper": cheaper[b, a],
+                    "log_ratios": log_sums[a, b] - log_sums[b, a],
+                }
+            )
 
 
-def store_price_levels(prices: DataFrame, sweeps: int = 10) -> DataFrame:
-    """How dear each store is on each day, allowing for the products that it happens to sell.
+def between_chains(prices: DataFrame, chains: list[str]) -> DataFrame:
+    """Every two chains on every day: how much of their range they share, and who is cheaper.
 
-    A log price is taken as a product's effect plus a store's. Each sweep fits the one given the
-    other. Rows are salted once on both sides, so neither a product that is sold everywhere nor a
-    store that sells everything burdens a single task.
+    No product is ever paired with itself at another chain. Its prices of a day become one row with
+    a column per configured chain, and each task reduces its rows by matrix products.
     """
-    offers = prices.where("current_price > 0").selectExpr(
-        "barcode", "store", "price_date", "ln(current_price) AS log_price"
+    names = constant(sorted(chains), "array<string>")
+    columns = {
+        f"chain_{number}": f"min(if(chain_no = {number + 1}, double(current_price), NULL))"
+        for number in range(max(len(chains), 2))
+    }
+    by_chain = (
+        prices.where(F.col("store").isin(chains) & F.expr("current_price > 0"))
+        .withColumn("chain_no", F.array_position(names, F.col("store")))
+        .groupBy(*PRODUCT_DAY)
+        .agg(*named(**columns))
+        .drop("barcode")
+        .sortWithinPartitions("price_date")
     )
-    salted = _salted(_salted(offers, offers, "barcode", "store"), offers, "store", "barcode")
-    compared = _effects(salted, "barcode", "log_price").where("prices >= 2")
-    with staging(prices.sparkSession) as stage:
-        with_first_effects = stage(_joined_on(salted, compared, "barcode").drop("prices", "salts"))
-        rows = with_first_effects.drop("effect")
-        stores = _effects(with_first_effects, "store", "log_price - effect")
-        for sweep in range(1, sweeps):
-            if sweep % SWEEPS_PER_STAGING == 0:
-                stores = stage(stores)
-            barcodes = _effects(_joined_on(rows, stores, "store"), "barcode", "log_price - effect")
-            stores = _effects(_joined_on(rows, barcodes, "barcode"), "store", "log_price - effect")
-        return materialize(
-            stores.selectExpr("price_date", "store", "prices AS products", "exp(effect) AS price_level")
+    chain_a, chain_b = (F.get(names, side).alias(f"chain_{side}") for side in "ab")
+    return (
+        by_chain.mapInPandas(_pair_totals, _PAIR_TOTALS)
+        .groupBy("price_date", chain_a, chain_b)
+        .agg(
+            *named(
+                shared="sum(shared)",
+                overlap="try_divide(sum(shared), sum(either))",
+                a_cheaper="sum(a_cheaper)",
+                b_cheaper="sum(b_cheaper)",
+                price_ratio="exp(try_divide(sum(log_ratios), sum(shared)))",
+            )
         )
+        .where("shared > 0")
+    )

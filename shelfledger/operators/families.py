@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from shelfledger.functions import named
 from shelfledger.functions.barcodes import barcode_before_dot
 from shelfledger.operators.graphs import smallest_connected
-from shelfledger.operators.picking import with_group_minimum
-from shelfledger.operators.skew import salted_join
+from shelfledger.operators.skew import with_group_values
 from shelfledger.settings import IN_STORE_BARCODE
 from shelfledger.storage.scratch import materialize, staging
 
@@ -18,20 +17,19 @@ def barcode_families(product_lines: DataFrame) -> DataFrame:
     any number of such links. Each is linked only to its product id's smallest barcode, so an id
     with many barcodes gives as many links and not their square.
     """
+    product_id = ["folder", "product_id"]
     with staging(product_lines.sparkSession) as stage:
         carried = stage(
-            product_lines.select("folder", "product_id", barcode_before_dot("barcode").alias("barcode"))
+            product_lines.select(*product_id, barcode_before_dot("barcode").alias("barcode"))
             .where(f"product_id IS NOT NULL AND barcode != '{IN_STORE_BARCODE}'")
             .distinct()
         )
-        links = with_group_minimum(carried, ["folder", "product_id"], "barcode", "b", ["barcode"])
-        roots = smallest_connected(links.withColumnRenamed("barcode", "a"), stage)
-        members = (
+        links = with_group_values(carried, product_id, ["barcode"], smallest="min(barcode)")
+        roots = smallest_connected(links.selectExpr("barcode AS a", "smallest AS b"), stage)
+        members = materialize(
             carried.selectExpr("barcode", "barcode AS family")
             .union(roots)
             .groupBy("barcode")
             .agg(*named(family="min(family)"))
         )
-        sizes = members.groupBy("family").agg(*named(family_size="count(*)"))
-        sized = salted_join(members, sizes, ["family"], ["barcode"])
-        return materialize(sized.select("barcode", "family", "family_size"))
+    return with_group_values(members, ["family"], ["barcode"], family_size="count(*)")

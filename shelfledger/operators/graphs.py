@@ -28,11 +28,13 @@ def reachable(starts: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
             depth += 1
             frontier = onward.distinct().selectExpr("origin", "node", f"{depth} AS depth")
             steps.append(frontier)
-        nearest = (
-            reduce(DataFrame.unionByName, steps).groupBy("origin", "node").agg(*named(depth="min(depth)"))
+        new = stage(
+            reduce(DataFrame.union, steps)
+            .groupBy("origin", "node")
+            .agg(*named(depth="min(depth)"))
+            .join(reached, ["origin", "node"], "left_anti")
         )
-        new = stage(nearest.join(reached, ["origin", "node"], "left_anti"))
-        reached = reached.unionByName(new)
+        reached = reached.union(new)
         frontier = new.where(f"depth = {depth}")
     return reached
 
@@ -63,13 +65,14 @@ def smallest_connected(pairs: DataFrame, stage: Stage) -> DataFrame:
     ordered = pairs.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = stage(ordered.distinct())
     while True:
-        nodes = (
+        # In a forest of stars, a node that points down has no other edge.
+        unsettled, top_degree = (
             edges.selectExpr("stack(2, high, 1, low, 0) AS (node, points_down)")
             .groupBy("node")
             .agg(*named(degree="count(*)", down="sum(points_down)"))
+            .selectExpr("count_if(down > 0 AND degree > 1)", "max(degree)")
+            .first()
         )
-        # In a forest of stars, a node that points down has no other edge.
-        unsettled, top_degree = nodes.selectExpr("count_if(down > 0 AND degree > 1)", "max(degree)").first()
         if not unsettled:
             return edges.selectExpr("high AS node", "low AS root")
         edges = stage(_star_pass(edges, has_hub=top_degree > skew.ROWS_PER_SALT))

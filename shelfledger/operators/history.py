@@ -5,6 +5,8 @@ as long as the calendar, however hot its barcode or store is. Windows over whole
 see rows that were first counted per day.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,23 +45,45 @@ def price_changes(prices: DataFrame) -> DataFrame:
     )
 
 
-def price_periods(prices: DataFrame) -> DataFrame:
-    """Runs of consecutive days with the same price and sale flag. They expand back without loss."""
-    continues = f"""datediff(price_date, lag(price_date) {ALONG_SERIES}) = 1
-        AND current_price = lag(current_price) {ALONG_SERIES}
-        AND is_on_sale = lag(is_on_sale) {ALONG_SERIES}"""
-    marked = _series(prices, "current_price IS NOT NULL").select(
-        "*",
-        *named(starts=f"if({continues}, 0, 1)", is_last=f"lead(price_date) {ALONG_SERIES} IS NULL"),
+def _days_as_periods(prices: DataFrame) -> DataFrame:
+    return _series(prices, "current_price IS NOT NULL").selectExpr(
+        "* EXCEPT (price_date)", "price_date AS valid_from", "price_date AS valid_to"
     )
+
+
+def _joined_periods(periods: DataFrame) -> DataFrame:
+    """Adjoining periods of a series with the same price and sale flag, joined into one."""
+    along = "OVER (PARTITION BY barcode, store ORDER BY valid_from)"
+    continues = f"""datediff(valid_from, lag(valid_to) {along}) = 1
+        AND current_price = lag(current_price) {along} AND is_on_sale = lag(is_on_sale) {along}"""
+    marks = named(starts=f"if({continues}, 0, 1)", is_last=f"lead(valid_from) {along} IS NULL")
+    bounds = named(valid_from="min(valid_from)", valid_to="max(valid_to)")
     return (
-        marked.withColumn("period", F.expr(f"sum(starts) {ALONG_SERIES}"))
+        periods.select("*", *marks)
+        .withColumn("period", F.expr(f"sum(starts) {along}"))
         .groupBy(*SERIES, "period", "current_price", "is_on_sale")
-        .agg(*named(valid_from="min(price_date)", valid_to="max(price_date)", is_latest="bool_or(is_last)"))
+        .agg(*bounds, *named(is_latest="bool_or(is_last)"))
         .select(*SERIES, "valid_from", "valid_to", "current_price", "is_on_sale", "is_latest")
     )
 
 
+def price_periods(prices: DataFrame) -> DataFrame:
+    """Runs of consecutive days with the same price and sale flag. They expand back without loss."""
+    return _joined_periods(_days_as_periods(prices))
+
+
+def extended_periods(periods: DataFrame, prices: DataFrame, first_day: date) -> DataFrame:
+    """Earlier `price_periods`, continued with daily prices that cover all days from `first_day`.
+
+    The daily prices replace whatever the periods say about those days.
+    """
+    last_old_day = f"least(valid_to, date_sub(DATE '{first_day}', 1))"
+    old = periods.where(f"valid_from < DATE '{first_day}'").selectExpr(
+        *SERIES, "valid_from", f"{last_old_day} AS valid_to", "current_price", "is_on_sale"
+    )
+    return _joined_periods(old.unionByName(_days_as_periods(prices)))
+
+
 def sale_episodes(prices: DataFrame) -> DataFrame:
     """Each run of sale prices in a series, with the prices just before and after it."""
     with_neighbours = _series(prices).select(
@@ -83,7 +107,8 @@ def sale_episodes(prices: DataFrame) -> DataFrame:
                 price_after="max_by(after, price_date)",
             )
         )
-        .selectExpr("* EXCEPT (episode)", "double(lowest_price) / double(price_before) AS paid_share")
+        .withColumn("paid_share", F.expr("double(lowest_price) / double(price_before)"))
+        .drop("episode")
     )
 
 
@@ -115,8 +140,9 @@ def checked_lowest_price_claims(price_rows: DataFrame, prices: DataFrame) -> Dat
 
 def anchor_price_drift(price_rows: DataFrame) -> DataFrame:
     """How regular prices stand to the published anchor prices, by chain, category and day."""
+    anchored = price_rows.where("anchor_price IS NOT NULL")
     return (
-        observations(price_rows.where("anchor_price IS NOT NULL"), "chain", "price_date", "category", "anchor_price")
+        observations(anchored, "chain", "price_date", "category", "anchor_price")
         .where("regular_price > 0 AND anchor_price > 0")
         .groupBy("chain", *named(category="coalesce(lower(category), '')"), "price_date")
         .agg(
@@ -132,8 +158,9 @@ def anchor_price_drift(price_rows: DataFrame) -> DataFrame:
 
 
 def _day_before(group: str) -> str:
-    frame = f"PARTITION BY {group} ORDER BY price_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"max(price_date) OVER ({frame})"
+    """SQL for the group's latest earlier day that has any row."""
+    earlier_days = "ORDER BY price_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"max(price_date) OVER (PARTITION BY {group} {earlier_days})"
 
 
 def chained_price_index(products: DataFrame, prices: DataFrame) -> DataFrame:

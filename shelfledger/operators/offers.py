@@ -1,4 +1,4 @@
-"""What shoppers ask: what does it cost, and where is it cheapest? Ties go to the first store."""
+"""What does it cost, and where is it cheapest? Ties go to the first store by name."""
 
 from datetime import date
 
@@ -6,32 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions import named
-from shelfledger.functions.barcodes import without_space
 from shelfledger.functions.prices import AMOUNT
 from shelfledger.functions.text import trimmed
-from shelfledger.operators.picking import first_per_key, last_per_key
-from shelfledger.operators.skew import salted_join
+from shelfledger.operators.days import on_days
+from shelfledger.operators.picking import first_per_key
+from shelfledger.operators.rollup import PRODUCT_DAY
 
 OFFER_PRICES = ("current_price", "regular_price", "sale_price", "is_on_sale")
-PRODUCT_DAY = ["barcode", "price_date"]
 
 # The units in which prices can be compared.
 BASE_UNITS = ("kg", "l", "kom")
 
-# A basket line fans out into one row per store, so few of them fill a task.
-BASKET_LINES_PER_SALT = 2_000
-
 
 def prices_on(products: DataFrame, prices: DataFrame, day: date) -> DataFrame:
     """The day's price of every product at every store, with the product's details."""
-    return products.join(prices.where(F.col("price_date") == day), "barcode").select(
+    return products.join(prices.where(on_days([day])), "barcode").select(
         "barcode", "name", "brand", "image_url", "category", "store", *OFFER_PRICES
     )
 
 
 def cheapest_on(prices: DataFrame, day: date) -> DataFrame:
     """For every barcode, the store with the day's lowest price."""
-    offers = prices.where((F.col("price_date") == day) & F.col("current_price").isNotNull())
+    offers = prices.where(on_days([day])).where("current_price IS NOT NULL")
     return first_per_key(
         offers.select("barcode", "store", "current_price"), ["barcode"], ["current_price", "store"]
     )
@@ -39,136 +35,38 @@ def cheapest_on(prices: DataFrame, day: date) -> DataFrame:
 
 def latest_prices(products: DataFrame, prices: DataFrame, day: date) -> DataFrame:
     """The last price known on `day` of every barcode at every store, however old."""
-    known = prices.where((F.col("price_date") <= day) & F.col("current_price").isNotNull())
-    latest = last_per_key(
-        known.select("barcode", "store", "price_date", *OFFER_PRICES),
-        ["barcode", "store"],
-        ["price_date"],
-    )
-    age = F.datediff(F.lit(day), "price_date").alias("age_days")
-    return latest.join(products, "barcode", "left").select(
+    # Picked column by column, the values fit a hash aggregate, and the history is never sorted.
+    newest = {name: f"max_by({name}, price_date)" for name in OFFER_PRICES}
+    latest = (
+        prices.where(f"price_date <= DATE '{day}' AND current_price IS NOT NULL")
+        .groupBy("barcode", "store")
+        .agg(*named(price_date="max(price_date)", **newest))
+    )
+    age = f"datediff(DATE '{day}', price_date) AS age_days"
+    return latest.join(products, "barcode", "left").selectExpr(
         "barcode", "store", "name", "price_date", age, *OFFER_PRICES
     )
 
 
-def cheapest_by_day(prices: DataFrame) -> DataFrame:
-    """For every barcode and day: the cheapest store, how many tie with it, and the next price."""
-    levels = prices.groupBy(*PRODUCT_DAY, "current_price").agg(
-        *named(store="min(store)", tied_stores="count(*)")
-    )
-    by_price = "PARTITION BY barcode, price_date ORDER BY current_price"
-    return (
-        levels.select(
-            "*",
-            *named(
-                level=f"row_number() OVER ({by_price})",
-                next_price=f"lead(current_price) OVER ({by_price})",
-                store_count=f"""sum(tied_stores) OVER ({by_price}
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)""",
-            ),
-        )
-        .where("level = 1")
-        .select(*PRODUCT_DAY, "store", "current_price", "store_count", "tied_stores", "next_price")
-    )
-
-
-def scans_with_copies(lookups: DataFrame) -> DataFrame:
-    """The lookups that are barcode scans, with the cleaned barcode and the day of the scan."""
-    return lookups.where("barcode IS NOT NULL").select(
-        "lookup_id",
-        "visit_id",
-        "asked_at",
-        without_space("barcode").alias("barcode"),
-        *named(price_date="date(asked_at)"),
-    )
-
-
-def _price_ranges(offers: DataFrame) -> DataFrame:
-    return offers.groupBy(*PRODUCT_DAY).agg(
-        *named(
-            offers="count(*)",
-            best_price="min(current_price)",
-            worst_price="max(current_price)",
-            best_store="min_by(store, struct(current_price, store))",
-        )
-    )
-
-
-def answered_scans(lookups: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every scan with its product and the range of prices on the day of the scan.
-
-    Each barcode and day is answered once, however often it was scanned.
-    """
-    scans = scans_with_copies(lookups).select("lookup_id", *PRODUCT_DAY)
-    answers = (
-        scans.select(*PRODUCT_DAY)
-        .distinct()
-        .join(_price_ranges(prices.where("current_price IS NOT NULL")), PRODUCT_DAY, "left")
-        .join(products.select("barcode", "name"), "barcode", "left")
-    )
-    return salted_join(scans.distinct(), answers, PRODUCT_DAY, ["lookup_id"]).selectExpr(
-        "lookup_id",
-        "barcode",
-        "name",
-        "coalesce(offers, 0) AS offers",
-        "best_price",
-        "worst_price",
-        "best_store",
-    )
-
-
-def cheapest_baskets(lookups: DataFrame, prices: DataFrame) -> DataFrame:
-    """For each visit, the store that has most of its scanned products at the lowest total.
+def cheapest_chains(chain_prices: DataFrame) -> DataFrame:
+    """For every barcode and day: the cheapest chain, how many tie with it, and the next price.
 
-    A basket's most widely sold product, its staple, is never fanned out to all of its stores. The
-    best store either sells another product of the basket, or is where the staple is cheapest; only
-    those stores are looked at. So a product that every shopper scans and every store sells adds
-    one row per visit, not one per visit and store.
+    The prices are rolled up to one row per chain, so no window is longer than the list of chains.
     """
-    offers = prices.where("current_price > 0").select(*PRODUCT_DAY, "store", "current_price")
-    items = (
-        scans_with_copies(lookups)
-        .where("visit_id IS NOT NULL")
-        .groupBy("visit_id", "barcode")
-        .agg(*named(first_day="min(price_date)"))
-    )
-    days = items.groupBy("visit_id").agg(*named(price_date="min(first_day)"))
-    dated = items.drop("first_day").join(days, "visit_id")
-    visits = (
-        salted_join(dated, _price_ranges(offers), PRODUCT_DAY, ["visit_id"], "left")
-        .groupBy("visit_id")
+    over = "OVER (PARTITION BY barcode, price_date)"
+    return (
+        chain_prices.withColumn("lowest", F.expr(f"min(current_price) {over}"))
+        .groupBy(*PRODUCT_DAY)
         .agg(
             *named(
-                price_date="min(price_date)",
-                basket_size="count(*)",
-                split_total="CAST(sum(best_price) AS decimal(18,2))",
-                staple="max(struct(offers, barcode, best_store))",
+                store="min(store) FILTER (WHERE current_price = lowest)",
+                current_price="min(current_price)",
+                store_count="count(*)",
+                tied_stores="count_if(current_price = lowest)",
+                next_price="min(current_price) FILTER (WHERE current_price > lowest)",
             )
         )
     )
-    visit = ["visit_id", "price_date", "basket_size", "split_total"]
-    others = items.join(visits, "visit_id").where("barcode != staple.barcode")
-    other_offers = salted_join(
-        others, offers, PRODUCT_DAY, ["visit_id"], rows_per_salt=BASKET_LINES_PER_SALT
-    )
-    stores = (
-        other_offers.select(*visit, "staple.barcode", "store", "current_price")
-        .union(visits.selectExpr(*visit, "staple.barcode", "staple.best_store", "NULL"))
-        .groupBy(*visit, "barcode", "store")
-        .agg(*named(others="count(current_price)", others_total="sum(current_price)"))
-    )
-    baskets = stores.join(offers, [*PRODUCT_DAY, "store"], "left").select(
-        *visit,
-        "store",
-        *named(
-            covered="others + int(current_price IS NOT NULL)",
-            total="""CAST(coalesce(others_total + current_price, others_total, current_price)
-                AS decimal(18,2))""",
-        ),
-    )
-    return first_per_key(baskets, ["visit_id"], ["~covered", "total", "store"]).select(
-        "visit_id", "price_date", "basket_size", "covered", "store", "total", "split_total"
-    )
 
 
 def best_unit_prices(products: DataFrame, prices: DataFrame, day: date, top: int = 10) -> DataFrame:
@@ -178,7 +76,7 @@ def best_unit_prices(products: DataFrame, prices: DataFrame, day: date, top: int
         .where("quantity > 0 AND category != ''")
         .where(F.col("unit").isin(*BASE_UNITS))
     )
-    offers = prices.where((F.col("price_date") == day) & (F.col("current_price") > 0))
+    offers = prices.where(on_days([day])).where("current_price > 0")
     # Spark applies the rank limit in every task before the shuffle, so a large category is no load.
     rank = F.expr("rank() OVER (PARTITION BY category, unit ORDER BY unit_price)")
     return (

@@ -1,12 +1,10 @@
-"""Picking rows per key in an explicit order."""
+"""Choosing rows: one per key in an explicit order, or by a costly condition."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.skew import salted_join
-
 
 def _pick(function: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     payload = ", ".join(name for name in rows.columns if name not in key)
@@ -28,9 +26,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _pick("min_by", rows, key, order)
 
 
-def with_group_minimum(
-    rows: DataFrame, group: Sequence[str], value: str, name: str, spread_by: Sequence[str]
-) -> DataFrame:
-    """The rows with the least `value` of their group as a new column; no group is gathered."""
-    minima = rows.groupBy(*group).agg(F.expr(f"min({value}) AS {name}"))
-    return salted_join(rows, minima, group, spread_by)
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Like `rows.where(condition)`, for a condition on columns that are costly to compute.
+
+    Spark pushes a plain filter below the projection that computes them, and then runs every pattern
+    or Python function twice. Emitting each row or none computes them once.
+    """
+    return rows.selectExpr(f"inline(if({condition}, array(struct(*)), NULL))")

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfledger.functions.text import cut_to
-from shelfledger.operators.cleaning import cleaned, keep_computed
-from shelfledger.operators.picking import first_per_key, last_per_key
+from shelfledger.functions.barcodes import clean_barcode
+from shelfledger.functions.text import clean_text, cut_to
+from shelfledger.operators.picking import first_per_key, last_per_key, where_computed
 
 # The lengths, in characters, that the product table stores.
 STORED_LENGTHS = {"name": 300, "brand": 200, "category": 200, "unit": 50}
@@ -19,21 +19,28 @@ LATEST_DESCRIPTION = ("landed_at", "file_id", "~line_no")
 
 
 def product_candidates(price_rows: DataFrame) -> DataFrame:
-    """The cleaned lines that can describe a product. Copies stay, as they change no pick."""
+    """The lines with a usable barcode and a name.
+
+    Copies stay, as they change no pick, and the other texts are cleaned only once a line is picked.
+    """
     lines = price_rows.select("barcode", *DESCRIPTION, "chain", "file_id", "line_no", "landed_at")
-    return keep_computed(cleaned(lines), IS_PRODUCT)
+    keyed = lines.withColumns({"barcode": clean_barcode("barcode"), "name": clean_text("name")})
+    return where_computed(keyed, IS_PRODUCT)
 
 
-def cut_to_stored_lengths(products: DataFrame) -> DataFrame:
-    return products.withColumns({name: cut_to(name, size) for name, size in STORED_LENGTHS.items()})
+def with_stored_texts(products: DataFrame) -> DataFrame:
+    """The products with their texts cleaned and cut to the lengths that the table stores."""
+    return products.withColumns(
+        {name: cut_to(clean_text(name), length) for name, length in STORED_LENGTHS.items()}
+    )
 
 
 def latest_products(candidates: DataFrame, order: Sequence[str] = LATEST_DESCRIPTION) -> DataFrame:
     """Each barcode's latest description. All columns come from one line, nulls included."""
-    return cut_to_stored_lengths(last_per_key(candidates, ["barcode"], order))
+    return with_stored_texts(last_per_key(candidates, ["barcode"], order))
 
 
 def first_products(candidates: DataFrame) -> DataFrame:
     """Each barcode's earliest description."""
     order = ("landed_at", "file_id", "line_no")
-    return cut_to_stored_lengths(first_per_key(candidates, ["barcode"], order))
+    return with_stored_texts(first_per_key(candidates, ["barcode"], order))

@@ -1,73 +1,42 @@
-"""Looking at published lines before, or instead of, loading them."""
+"""Judging what the chains publish: their barcodes, their sale prices and their outliers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions import named
-from shelfledger.functions.barcodes import barcode_verdict, clean_barcode
+from shelfledger.functions.barcodes import barcode_verdict, significant_digits
 from shelfledger.operators.cleaning import (
     LINE_KEY,
     cleaned,
     distinct_lines,
-    keep_computed,
     observations,
     observations_with_copies,
 )
+from shelfledger.operators.picking import where_computed
 from shelfledger.operators.ranks import histogram, median_sql
 from shelfledger.settings import IN_STORE_BARCODE
 from shelfledger.storage.scratch import materialize
 
-PREVIEW_LINES = 5
-PREVIEW_FIELDS = (
-    "name",
-    "brand",
-    "barcode",
-    "current_price",
-    "regular_price",
-    "sale_price",
-    "is_on_sale",
-    "category",
-)
-
-
-def first_lines(lines: DataFrame, count: int = PREVIEW_LINES) -> DataFrame:
-    """The first lines of each file. Every task sends at most `count` per file into the shuffle."""
-    place = F.expr("row_number() OVER (PARTITION BY file_id ORDER BY line_no)")
-    return lines.withColumn("place", place).where(f"place <= {count}").drop("place")
 
+def _line_counts(price_rows: DataFrame, *columns: str) -> DataFrame:
+    """The `count` of lines per usable barcode and further columns, as these were published.
 
-def preview(price_rows: DataFrame) -> DataFrame:
-    """The first lines with a usable barcode of each file. Only these few are cleaned."""
-    published = [name for name in PREVIEW_FIELDS if name in price_rows.columns]
-    lines = distinct_lines(price_rows.where(clean_barcode("barcode").isNotNull()), *published)
-    return cleaned(first_lines(lines)).select(*LINE_KEY, *PREVIEW_FIELDS)
-
-
-def profile(clean_lines: DataFrame) -> DataFrame:
-    """For each file, how many of its cleaned lines are on sale and have or lack a barcode."""
-    return clean_lines.groupBy("file_id", "chain").agg(
-        *named(
-            total_rows="count(*)",
-            on_sale="count_if(is_on_sale)",
-            with_barcode="count(barcode)",
-            missing_barcode="count_if(barcode IS NULL)",
-            distinct_barcodes="count(DISTINCT barcode)",
-        )
-    )
+    Counting comes first, so that each spelling is cleaned once.
+    """
+    spellings = distinct_lines(price_rows, "barcode", *columns).groupBy("barcode", *columns).count()
+    return where_computed(cleaned(spellings), "barcode IS NOT NULL")
 
 
 def barcode_quality(price_rows: DataFrame, products: DataFrame) -> DataFrame:
     """Each published barcode: whether it is well-formed and known, and how many names share it."""
     usage = (
-        keep_computed(cleaned(distinct_lines(price_rows, "barcode", "chain", "name")), "barcode IS NOT NULL")
-        .groupBy("barcode", "chain", F.lower("name").alias("name"))
-        .count()
+        _line_counts(price_rows, "chain", "name")
         .groupBy("barcode")
         .agg(
             *named(
                 line_count="sum(count)",
                 chain_count="count(DISTINCT chain)",
-                name_count="count(DISTINCT name)",
+                name_count="count(DISTINCT lower(name))",
             )
         )
     )
@@ -81,6 +50,56 @@ def barcode_quality(price_rows: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def barcode_repairs(price_rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Unknown published barcodes that are a stored one but for leading zeros or a trailing '.0'.
+
+    Both are what a spreadsheet does to a barcode. `candidates` counts the stored barcodes with the
+    same significant digits, and `stored_barcode` is the first of them.
+    """
+    digits = significant_digits("barcode").alias("digits")
+    stored = products.groupBy(digits).agg(
+        *named(stored_barcode="min(barcode)", candidates="count(*)")
+    )
+    return (
+        _line_counts(price_rows)
+        .groupBy("barcode")
+        .agg(*named(line_count="sum(count)"))
+        .join(products, "barcode", "left_anti")
+        .select("*", digits)
+        .join(stored, "digits")
+        .selectExpr(
+            "barcode",
+            "stored_barcode",
+            "if(contains(barcode, '.'), 'float_suffix', 'leading_zeros') AS damage",
+            "candidates",
+            "line_count",
+        )
+    )
+
+
+def sale_price_audit(price_rows: DataFrame) -> DataFrame:
+    """By chain and day, the observations whose sale price the loaders' rules judge differently.
+
+    A zero sale price is a sale to the declared ingests and none to the daily run, and in both it
+    makes the product free. A sale price that is not below the regular one is a sale in name only.
+    """
+    return (
+        observations(price_rows, "chain", "price_date")
+        .groupBy("chain", "price_date")
+        .agg(
+            *named(
+                observations="count(*)",
+                with_sale_price="count(sale_price)",
+                on_sale="count_if(is_on_sale)",
+                zero_sale_price="count_if(sale_price = 0)",
+                not_below_regular="count_if(is_on_sale AND sale_price >= regular_price)",
+                without_regular="count_if(regular_price IS NULL)",
+                free_of_charge="count_if(current_price = 0)",
+            )
+        )
+    )
+
+
 def price_outliers(price_rows: DataFrame, factor: int = 5, min_observations: int = 5) -> DataFrame:
     """Observations more than `factor` times above or below their barcode's median of the day."""
     group = ["barcode", "price_date"]

@@ -22,10 +22,13 @@ def with_weight_before(
     For groups of any size, name a `block` column that does not fall as `order` rises. Rows are
     then sorted block by block, and only one total per block is summed along the group.
     """
-    group_weight = f"sum({{}}) OVER (PARTITION BY {', '.join(group)})"
+    over_group = f"OVER (PARTITION BY {', '.join(group)})"
     if block is None:
-        before = _weight_before(weight, group, order)
-        return rows.select("*", *named(weight_before=before, group_weight=group_weight.format(weight)))
+        return rows.selectExpr(
+            "*",
+            f"{_weight_before(weight, group, order)} AS weight_before",
+            f"sum({weight}) {over_group} AS group_weight",
+        )
     offsets = (
         rows.groupBy(*group, block)
         .agg(*named(block_weight=f"sum({weight})"))
@@ -34,7 +37,7 @@ def with_weight_before(
             block,
             *named(
                 block_offset=_weight_before("block_weight", group, block),
-                group_weight=group_weight.format("block_weight"),
+                group_weight=f"sum(block_weight) {over_group}",
             ),
         )
     )
@@ -74,7 +77,8 @@ def with_row_number(rows: DataFrame, order: str, name: str) -> DataFrame:
     ranges = materialize(
         rows.repartitionByRange(order)
         .sortWithinPartitions(order)
-        .select("*", *named(key_range="spark_partition_id()", serial="monotonically_increasing_id()"))
+        .withColumn("key_range", F.spark_partition_id())
+        .withColumn("serial", F.monotonically_increasing_id())
     )
     # One row per shuffle partition, whatever the size of the table.
     sizes = ranges.groupBy("key_range").agg(*named(first="min(serial)", size="count(*)")).collect()

@@ -12,6 +12,7 @@ from shelfledger.functions import named
 from shelfledger.functions.prices import cents_sql, mean_cents_sql
 
 PRICE_KEY = ("barcode", "store", "price_date")
+PRODUCT_DAY = ["barcode", "price_date"]
 DAILY_PRICE_COLUMNS = (
     *PRICE_KEY,
     "min_price",
@@ -66,12 +67,14 @@ def combined_totals(parts: DataFrame) -> DataFrame:
 
 def prices_from_totals(key_totals: DataFrame) -> DataFrame:
     """The published price rows: the mean as `current_price`, and all money in cents."""
+    # Most products cost the same in all of a chain's shops, which spares the decimal division.
+    mean = f"if(lowest = highest, {cents_sql('lowest')}, {mean_cents_sql('total', 'observations')})"
     return key_totals.select(
         *PRICE_KEY,
         *named(
             min_price=cents_sql("lowest"),
             max_price=cents_sql("highest"),
-            current_price=mean_cents_sql("total", "observations"),
+            current_price=mean,
             regular_price=cents_sql("regular_price"),
             sale_price=cents_sql("sale_price"),
             is_on_sale="is_on_sale",

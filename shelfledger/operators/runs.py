@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions import named
+from shelfledger.functions import constant, named
+from shelfledger.operators.days import on_days
 
 HISTORY_LENGTH = 20
 
@@ -18,17 +19,13 @@ RUN_TOTALS = {
 
 def ledger(events: DataFrame) -> DataFrame:
     """One entry per started run; a finished one has its status, totals and duration."""
+    first_start = "min(struct(event_at, event_id, stores, notes)) FILTER (WHERE kind = 'started')"
+    last_end = "max(event_at) FILTER (WHERE kind = 'finished')"
     runs = (
         events.select("event_id", "run_id", "kind", "event_at", "stores", "notes", "rows_read")
         .distinct()
         .groupBy("run_id")
-        .agg(
-            *named(
-                start="min(struct(event_at, event_id, stores, notes)) FILTER (WHERE kind = 'started')",
-                ended_at="max(event_at) FILTER (WHERE kind = 'finished')",
-                **RUN_TOTALS,
-            )
-        )
+        .agg(*named(start=first_start, ended_at=last_end, **RUN_TOTALS))
         .where("start IS NOT NULL")
     )
     return runs.select(
@@ -37,7 +34,7 @@ def ledger(events: DataFrame) -> DataFrame:
             run_at="start.event_at",
             stores="start.stores",
             notes="start.notes",
-            status="CASE WHEN ended_at IS NULL THEN 'started' WHEN errors = 0 THEN 'done' ELSE 'partial' END",
+            status="if(ended_at IS NULL, 'started', if(errors = 0, 'done', 'partial'))",
             **{total: f"if(ended_at IS NULL, NULL, {total})" for total in RUN_TOTALS},
             duration_s="bigint(ended_at - start.event_at)",
         ),
@@ -72,12 +69,12 @@ def progress(distinct_events: DataFrame) -> DataFrame:
 
 def loaded_chains(prices: DataFrame, chains: list[str], day: date) -> set[str]:
     """Those of the given chains that have a chain-wide price row on the day."""
-    loaded = prices.where((F.col("price_date") == day) & F.col("store").isin(chains))
+    loaded = prices.where(on_days([day]) & F.col("store").isin(chains))
     return {store for (store,) in loaded.select("store").distinct().collect()}
 
 
 def schedule_status(prices: DataFrame, scheduled: list[str], today: date) -> DataFrame:
-    """For every day up to today: the stores that are loaded, and the scheduled chains that are not."""
+    """For every day up to today: the loaded stores, and the scheduled chains that are missing."""
     loaded = prices.where(F.col("price_date") <= today).select("price_date", "store").distinct()
     calendar = loaded.agg(F.coalesce(F.min("price_date"), F.lit(today)).alias("first")).select(
         F.explode(F.sequence("first", F.lit(today))).alias("price_date")
@@ -86,6 +83,6 @@ def schedule_status(prices: DataFrame, scheduled: list[str], today: date) -> Dat
         loaded.unionByName(calendar, allowMissingColumns=True)
         .groupBy("price_date")
         .agg(*named(done="sort_array(collect_list(store))"))
-        .withColumn("missing", F.array_except(F.lit(scheduled), "done"))
+        .withColumn("missing", F.array_except(constant(scheduled, "array<string>"), "done"))
         .withColumn("all_complete", F.size("missing") == 0)
     )

@@ -12,8 +12,8 @@ from shelfledger.operators.skew import salted_join
 
 PAGE_SIZE = 500
 
-# A product meets every search that waits at its word, so few products fill a task.
-PRODUCTS_PER_SALT = 10_000
+# How many searches are expected to share a common word as their rarest.
+SEARCHES_PER_WORD = 10
 
 
 def answered_searches(lookups: DataFrame, products: DataFrame) -> DataFrame:
@@ -29,17 +29,22 @@ def answered_searches(lookups: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("wanted", word_set("search_text"))
     )
     postings = products.select("barcode", "name", word_set("name").alias("words")).withColumn(
-        "word", F.explode("words")
+        "word", F.explode_outer("words")
     )
     asked = with_word_frequency(searches.withColumn("word", F.explode("wanted")), postings)
     by_rarest_word = first_per_key(asked, ["search_text"], ["frequency", "word"])
     return (
-        salted_join(postings, by_rarest_word, ["word"], ["barcode"], rows_per_salt=PRODUCTS_PER_SALT)
+        salted_join(postings, by_rarest_word, ["word"], ["barcode"], fan_out=SEARCHES_PER_WORD)
         .where("size(array_except(wanted, words)) = 0")
         .select("search_text", "barcode", "name", "searches")
     )
 
 
+def one_page(products: DataFrame, offset: int, limit: int = PAGE_SIZE) -> DataFrame:
+    """One of the first pages in barcode order, without a shuffle. For deep pages, use `paged`."""
+    return products.orderBy("barcode").offset(offset).limit(limit)
+
+
 def paged(products: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Every product with the offset of its page, in barcode order, and its place on that page."""
     numbered = with_row_number(products.select("barcode", "name", "category"), "barcode", "number")

@@ -1,9 +1,10 @@
 """Exact joins on the similarity of names: shared words divided by the words that either has.
 
-Two names are similar enough exactly if they have a large enough subset of words in common. A name
-of ordinary length has few such subsets, so they serve as join keys, and every pair that meets is a
-result: no common word can flood the join. Long names have too many subsets. They meet on their
-rarest words instead (prefix filtering, Chaudhuri et al. 2006) and are then verified.
+Names with the same words, a wording, are handled as one. Two wordings are similar enough exactly if
+they have a large enough subset of words in common. A wording of ordinary length has few such
+subsets, so they serve as join keys, and every pair that meets is a result: no common word can flood
+the join. Long wordings have too many subsets. They meet on their rarest words instead (prefix
+filtering, Chaudhuri et al. 2006) and are then verified.
 """
 
 from fractions import Fraction
@@ -11,22 +12,23 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions import named
+from shelfledger.functions import constant, named
 from shelfledger.functions.barcodes import clean_barcode
 from shelfledger.functions.text import clean_text, word_set
 from shelfledger.operators.cleaning import distinct_lines
 from shelfledger.operators.picking import last_per_key
 from shelfledger.operators.skew import salted_join
+from shelfledger.storage.scratch import materialize
 
-# The most words that a name of ordinary length has.
+# The most words that a wording of ordinary length has.
 ORDINARY_WORDS = 10
 
 # Bounds the broadcast of word frequencies. All other words count as equally rare, which changes
 # how fast a result is found but never the result.
 COMMON_WORDS = 100_000
 
-# Rows that each meet many others, so that few of them fill a task.
-PAIRING_ROWS_PER_SALT = 500
+# How many partners a row with a much-used join key is expected to meet.
+PARTNERS_PER_ROW = 200
 
 
 def with_word_frequency(rows: DataFrame, postings: DataFrame) -> DataFrame:
@@ -40,16 +42,10 @@ def with_word_frequency(rows: DataFrame, postings: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(common), "word", "left").fillna({"frequency": 0})
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    """The rows with their name's sorted words as one text, `wording`; empty without words."""
-    return rows.withColumn("wording", F.array_join(word_set("name"), " "))
-
-
-def _with_words(wordings: DataFrame) -> DataFrame:
-    return (
-        wordings.where("wording != ''")
-        .withColumn("words", F.split("wording", " "))
-        .withColumn("size", F.size("words"))
+def _with_wording(rows: DataFrame) -> DataFrame:
+    """The rows with their name's sorted words as one text, `wording`, and its `size` in words."""
+    return rows.withColumn("words", word_set("name")).selectExpr(
+        "* EXCEPT (words)", "array_join(words, ' ') AS wording", "size(words) AS size"
     )
 
 
@@ -57,46 +53,53 @@ def _at_least(part: str, whole: str, share: Fraction) -> str:
     return f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}"
 
 
-def _subsets(names: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ordinary name with every `subset` of its words that a similar name could share."""
+def _subsets(wordings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ordinary wording with every `subset` that a similar one could have `shared` with it."""
+    masks_by_size = [
+        [mask for mask in range(1, 2**size) if mask.bit_count() >= threshold * size]
+        for size in range(ORDINARY_WORDS + 1)
+    ]
     chosen = (f"if(getbit(mask, {at}) = 1, get(words, {at}), NULL)" for at in range(ORDINARY_WORDS))
     return (
-        names.where(f"size <= {ORDINARY_WORDS}")
-        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size) - 1))"))
-        .withColumn("shared", F.bit_count("mask"))
-        .where(_at_least("shared", "size", threshold))
-        .withColumn("subset", F.expr(f"concat_ws(' ', {', '.join(chosen)})"))
-        .drop("mask", "words")
+        wordings.withColumn("words", F.split("wording", " "))
+        .withColumn("mask", F.explode(F.get(constant(masks_by_size, "array<array<int>>"), "size")))
+        .selectExpr(
+            "* EXCEPT (words, mask)",
+            "bit_count(mask) AS shared",
+            f"concat_ws(' ', {', '.join(chosen)}) AS subset",
+        )
     )
 
 
 def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs (wording, other) in which at least one name is longer than ordinary."""
+    """The similar pairs (wording, other) in which at least one is longer than ordinary."""
     could_match_long = _at_least("size", str(ORDINARY_WORDS + 1), threshold)
 
-    def postings(names: DataFrame) -> DataFrame:
-        return names.where(could_match_long).selectExpr("wording", "size", "explode(words) AS word")
+    def postings(wordings: DataFrame) -> DataFrame:
+        each_word = "explode(split(wording, ' ')) AS word"
+        return wordings.where(could_match_long).selectExpr("wording", "size", each_word)
 
-    def rarest_words(names: DataFrame) -> DataFrame:
+    def rarest_words(wordings: DataFrame) -> DataFrame:
         place = F.expr("row_number() OVER (PARTITION BY wording ORDER BY frequency, word)")
         return (
-            with_word_frequency(postings(names), postings(right))
+            with_word_frequency(postings(wordings), postings(right))
             .withColumn("place", place)
             .where(_at_least("size - place + 1", "size", threshold))
         )
 
-    # Long names wait at two doors, so that two ordinary names never meet here.
+    # The join key holds whether the left side is long. An ordinary right side offers itself only to
+    # long left sides, so two ordinary wordings never meet here.
     is_long = f"size > {ORDINARY_WORDS}"
-    lefts = rarest_words(left).selectExpr("word", "wording", "size", f"{is_long} AS door")
+    lefts = rarest_words(left).selectExpr("word", "wording", "size", f"{is_long} AS left_is_long")
     rights = rarest_words(right).selectExpr(
         "word",
         "wording AS other",
         "size AS other_size",
-        f"explode(if({is_long}, array(true, false), array(true))) AS door",
+        f"explode(if({is_long}, array(true, false), array(true))) AS left_is_long",
     )
     shared = "size(array_intersect(split(wording, ' '), split(other, ' ')))"
     return (
-        salted_join(lefts, rights, ["word", "door"], ["wording"], rows_per_salt=PAIRING_ROWS_PER_SALT)
+        salted_join(lefts, rights, ["word", "left_is_long"], ["wording"], fan_out=PARTNERS_PER_ROW)
         .where(_at_least("least(size, other_size)", "greatest(size, other_size)", threshold))
         .withColumn("shared", F.expr(shared))
         .where(_at_least("shared", "size + other_size - shared", threshold))
@@ -105,33 +108,40 @@ def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataF
     )
 
 
-def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """Every pair of products whose names reach the threshold; none is missed."""
-    members = _keyed(products).select("wording", "barcode")
-    names = _with_words(members.groupBy("wording").count())
-    subsets = _subsets(names.drop("count"), threshold)
-    largest_partner = f"int(shared * {threshold.denominator} div {threshold.numerator}) + shared - size"
-    seekers = subsets.where(f"{largest_partner} >= size").withColumn(
-        "other_size", F.expr(f"explode(sequence(size, {largest_partner}))")
+def _ordinary_pairs(wordings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs (wording, other) of ordinary wordings, each pair once.
+
+    The shorter one names the sizes that a partner may have, given the words they would share.
+    """
+    subsets = _subsets(wordings, threshold)
+    largest = f"int(shared * {threshold.denominator} div {threshold.numerator}) + shared - size"
+    shorter = subsets.where(f"{largest} >= size").selectExpr(
+        "*", f"explode(sequence(size, {largest})) AS other_size"
     )
     partners = subsets.selectExpr("subset", "size AS other_size", "wording AS other")
-    ordinary_pairs = (
-        salted_join(seekers, partners, ["subset", "other_size"], ["wording"], rows_per_salt=PAIRING_ROWS_PER_SALT)
+    key = ["subset", "other_size"]
+    return (
+        salted_join(shorter, partners, key, ["wording"], fan_out=PARTNERS_PER_ROW)
         .where("size < other_size OR wording < other")
         .groupBy("wording", "other")
         .agg(*named(similarity="max(shared / (size + other_size - shared))"))
     )
-    pairs = (
-        names.where("count > 1")
+
+
+def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+    """Every pair of products whose names reach the threshold; none is missed."""
+    members = materialize(_with_wording(products).select("barcode", "wording", "size"))
+    wordings = members.where("size > 0").groupBy("wording", "size").count()
+    pairs = materialize(
+        wordings.where("count > 1")
         .selectExpr("wording", "wording AS other", "1D AS similarity")
-        .union(ordinary_pairs)
-        .union(_long_pairs(names, names, threshold).where("wording < other"))
+        .union(_ordinary_pairs(wordings, threshold))
+        .union(_long_pairs(wordings, wordings, threshold).where("wording < other"))
     )
-    other_members = members.toDF("other", "other_barcode")
+    others = members.selectExpr("wording AS other", "barcode AS other_barcode")
+    paired = members.join(pairs, "wording")
     return (
-        salted_join(
-            members.join(pairs, "wording"), other_members, ["other"], ["barcode"], rows_per_salt=PAIRING_ROWS_PER_SALT
-        )
+        salted_join(paired, others, ["other"], ["barcode"], fan_out=PARTNERS_PER_ROW)
         .where("wording != other OR barcode < other_barcode")
         .selectExpr(
             "least(barcode, other_barcode) AS barcode_a",
@@ -141,29 +151,36 @@ def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5))
     )
 
 
-def best_matches(names: DataFrame, products: DataFrame, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
+def best_matches(
+    names: DataFrame, products: DataFrame, threshold: Fraction = Fraction(3, 5)
+) -> DataFrame:
     """Each `name` with its highest similarity to a product, and the products that reach it.
 
     Products are counted per subset before the join, so a name meets counts and not products. At its
     highest similarity a product shares exactly one subset with the name, and is counted once.
     """
-    keyed = _keyed(names)
-    asked = _with_words(keyed.select("wording").distinct())
     tally = named(candidates="sum(candidates)", barcode="min(barcode)")
-    known = _with_words(_keyed(products).withColumn("candidates", F.lit(1)).groupBy("wording").agg(*tally))
-    per_subset = _subsets(known, threshold).groupBy("subset", *named(other_size="size")).agg(*tally)
-    ordinary = _subsets(asked, threshold).join(per_subset, "subset").selectExpr(
-        "wording", "shared / (size + other_size - shared) AS similarity", "candidates", "barcode"
-    )
-    long = _long_pairs(asked, known, threshold).join(known.withColumnRenamed("wording", "other"), "other")
-    levels = (
-        ordinary.where(f"similarity >= {threshold.numerator} / {threshold.denominator}")
-        .union(long.select(*ordinary.columns))
-        .groupBy("wording", "similarity")
+    worded = materialize(_with_wording(names))
+    asked = worded.select("wording", "size").distinct()
+    known = materialize(
+        _with_wording(products.selectExpr("barcode", "name", "1 AS candidates"))
+        .groupBy("wording", "size")
         .agg(*tally)
     )
+    per_subset = _subsets(known, threshold).groupBy("subset", *named(other_size="size")).agg(*tally)
+    match = ("wording", "similarity", "candidates", "barcode")
+    ordinary = (
+        _subsets(asked, threshold)
+        .join(per_subset, "subset")
+        .where(_at_least("shared", "size + other_size - shared", threshold))
+        .withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
+    )
+    others = known.withColumnRenamed("wording", "other")
+    long = _long_pairs(asked, known, threshold).join(others, "other")
+    matches = ordinary.select(*match).union(long.select(*match))
+    levels = matches.groupBy("wording", "similarity").agg(*tally)
     best = last_per_key(levels, ["wording"], ["similarity"])
-    return keyed.join(best, "wording", "left").selectExpr(
+    return worded.join(best, "wording", "left").selectExpr(
         *names.columns, "barcode", "similarity", "coalesce(candidates, 0) AS candidates"
     )
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions import named
-from shelfledger.operators.cleaning import cleaned, keep_computed, observations, observations_with_copies
+from shelfledger.operators.cleaning import cleaned, observations, observations_with_copies
+from shelfledger.operators.picking import where_computed
 
 # A theta sketch of 2^14 entries is exact up to that many barcodes, and has a standard error of
 # 0.8% beyond. Unlike the estimate of an HLL sketch, it does not depend on the order of the rows.
@@ -24,12 +25,13 @@ def assortment_sizes(price_rows: DataFrame) -> DataFrame:
         .groupBy("chain", "price_date")
         .agg(F.theta_sketch_agg("barcode", SKETCH_SIZE_LOG2).alias("sketch"))
     )
-    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_SIZE_LOG2)).alias("barcodes")
+    merged = F.theta_union_agg("sketch", SKETCH_SIZE_LOG2)
+    estimate = F.theta_sketch_estimate(merged).alias("barcodes")
     grains = """stack(3, 'chain_day', chain, string(price_date), 'chain', chain, '',
         'day', '', string(price_date)) AS (grain, chain, price_day)"""
-    by_grain = sketches.selectExpr(grains, "sketch").groupBy("grain", "chain", "price_day").agg(estimate)
+    by_grain = sketches.selectExpr(grains, "sketch").groupBy("grain", "chain", "price_day")
     overall = sketches.agg(*named(grain="'all'", chain="''", price_day="''"), estimate)
-    return by_grain.unionByName(overall)
+    return by_grain.agg(estimate).unionByName(overall)
 
 
 def price_quantiles(price_rows: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def heavy_barcodes(price_rows: DataFrame, one_in: int = 100) -> DataFrame:
     """
     spellings = cleaned(price_rows.groupBy("chain", "barcode").count())
     counts = (
-        keep_computed(spellings, "barcode IS NOT NULL")
+        where_computed(spellings, "barcode IS NOT NULL")
         .groupBy("chain", "barcode")
         .agg(*named(estimated_rows="sum(count)"))
     )

@@ -1,8 +1,10 @@
 """Keeping tasks even when one key holds a large share of all rows.
 
-A plain join of two scans needs nothing from here: adaptive execution splits its hot partitions.
-It cannot do so when one side is an aggregate on the join key, or when few rows fan out into many.
-Those joins are salted.
+An aggregate needs nothing from here, as it is combined before the shuffle. Nor does a plain join of
+two scans, whose hot partitions adaptive execution splits. It cannot split a window, a join with an
+aggregate on the join key, or a join in which few rows fan out into many. Those are salted here.
+
+A salt is always the hash of columns, so a retried task sends every row the same way.
 """
 
 from collections.abc import Sequence
@@ -10,31 +12,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 200_000
+from shelfledger.functions import named
+
+ROWS_PER_SALT = 100_000
 MAX_SALTS = 4096
 
-# Bounds the broadcast. A key that is not among these has under 1/10,000 of the rows, and is joined
-# without salt.
+# Bounds the broadcast of hot keys. A key that is not among these has under 1/10,000 of the rows,
+# and is processed whole like any ordinary key.
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_salt: int | None = None) -> DataFrame:
-    """The keys with too many rows for one task, each with the number of `salts` it needs."""
-    rows_per_salt = rows_per_salt or ROWS_PER_SALT
+def hot_keys(
+    rows: DataFrame, key: Sequence[str], fan_out: int = 1, **aggregates: str
+) -> DataFrame:
+    """The keys with too many rows for one task, each with the number of `salts` it needs.
+
+    `fan_out` says how many rows each row is expected to turn into.
+    """
+    rows_per_salt = max(ROWS_PER_SALT // fan_out, 1)
+    salts = f"int(least(ceil(key_rows / {rows_per_salt}), {MAX_SALTS}))"
     return (
         rows.groupBy(*key)
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"), *key)
+        .agg(*named(key_rows="count(*)", **aggregates))
+        .where(f"key_rows > {rows_per_salt}")
+        .orderBy(F.desc("key_rows"), *key)
         .limit(MAX_HOT_KEYS)
-        .selectExpr(*key, f"int(least(ceil(count / {rows_per_salt}), {MAX_SALTS})) AS salts")
+        .selectExpr(*key, f"{salts} AS salts", *aggregates)
     )
 
 
-def with_salts(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows with the number of `salts` of their key, which is 1 unless the key is hot."""
-    joined = rows.join(F.broadcast(hot), list(key), "left")
-    return joined.withColumn("salts", F.expr("coalesce(salts, 1)"))
+def salted(
+    rows: DataFrame, hot: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """The rows with the columns of `hot` and a `salt`. Other keys have null `salts` and salt 0.
+
+    `spread_by` names columns that tell the rows of one key apart.
+    """
+    salt = f"if(salts IS NULL, 0, int(pmod(xxhash64({', '.join(spread_by)}), salts)))"
+    return rows.join(F.broadcast(hot), list(key), "left").selectExpr("*", f"{salt} AS salt")
 
 
 def salted_join(
@@ -43,28 +58,31 @@ def salted_join(
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int | None = None,
+    fan_out: int = 1,
 ) -> DataFrame:
-    """An inner or left join that spreads the rows of each hot key over many tasks.
+    """An inner or left join that spreads the `rows` of each hot key over many tasks.
 
-    `spread_by` names columns that tell the rows of one key apart. The salt is their hash, so a
-    retried task sends every row the same way. Only the hot keys of `lookup` are repeated.
+    Only the hot keys of `lookup` are repeated, once for each salt.
     """
-    hot = hot_keys(rows, key, rows_per_salt)
-    spread = with_salts(rows, hot, key).withColumn(
-        "salt", F.expr(f"int(pmod(xxhash64({', '.join(spread_by)}), salts))")
+    hot = hot_keys(rows, key, fan_out)
+    repeated = lookup.join(F.broadcast(hot), list(key), "left").selectExpr(
+        "* EXCEPT (salts)", "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
     )
-    repeated = with_salts(lookup, hot, key).withColumn(
-        "salt", F.expr("explode(sequence(0, salts - 1))")
-    )
-    return spread.drop("salts").join(repeated.drop("salts"), [*key, "salt"], how).drop("salt")
+    spread = salted(rows, hot, key, spread_by)
+    return spread.join(repeated, [*key, "salt"], how).drop("salt", "salts")
 
 
-def spread_if_few_files(rows: DataFrame, by: str, scan: DataFrame | None = None) -> DataFrame:
-    """Spread rows that are costly to process over all cores, if the scan they come from would not.
+def with_group_values(
+    rows: DataFrame, group: Sequence[str], spread_by: Sequence[str], **aggregates: str
+) -> DataFrame:
+    """The rows with SQL aggregates over their whole group as new columns.
 
-    A large table has more files than the cluster has cores, and is not shuffled.
+    Ordinary groups are gathered by a window. A hot group never is: its values are aggregated and
+    broadcast, while its rows stay spread over many tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = len((rows if scan is None else scan).inputFiles())
-    return rows.repartition(cores, by) if 0 < files < cores else rows
+    hot = hot_keys(rows, group, **{f"hot_{name}": sql for name, sql in aggregates.items()})
+    over = f"OVER (PARTITION BY {', '.join(group)}, salt)"
+    values = {
+        name: f"if(salts IS NULL, {sql} {over}, hot_{name})" for name, sql in aggregates.items()
+    }
+    return salted(rows, hot, group, spread_by).select(*rows.columns, *named(**values))

@@ -4,3 +4,22 @@ A query that changes tables works on its own warehouse in the shared checkpoint
 landed tables are never touched. Where plain SQL can say what a query returns, that SQL (for
 DuckDB, over views named like the tables) stands beside it, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by name: its public functions of `spark` and `data_dir`."""
+    modules = [import_module(f"{__name__}.{each.name}") for each in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -4,96 +4,117 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.file_names import file_date, file_location
-from shelfledger.jobs.file_scans import save_file_log, save_scan
+from shelfledger.jobs import file_scans
 from shelfledger.jobs.uploads import DECLARED_FORMATS
-from shelfledger.operators.skew import spread_if_few_files
+from shelfledger.operators.cleaning import IS_OBSERVATION
+from shelfledger.operators.comparison import across_locations
 from shelfledger.plans import sql_parts as sql
-from shelfledger.sources import price_lists
-from shelfledger.sources.tables import Tables, names_of
+from shelfledger.sources import delimited_files, price_lists
+from shelfledger.sources.tables import Tables
 from shelfledger.storage.warehouse import Warehouse
 
 
-def _contents(tables: Tables, file_format: str | None = None, *columns: str) -> DataFrame:
-    files = tables["price_files"]
-    if file_format:
-        files = price_lists.of_format(files, file_format)
-    return spread_if_few_files(files.select("file_id", "chain", "file_name", "content", *columns), "file_id")
+def _files(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
+    files = Tables(spark, data_dir).spread("price_files").drop("site", "url")
+    return price_lists.of_format(files, file_format)
 
 
 def file_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding and separator of every delimited list, and its size in fields and records."""
-    return price_lists.file_dialects(_contents(Tables(spark, data_dir), "csv"))
+    return delimited_files.file_dialects(_files(spark, data_dir, "csv"))
 
 
 def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header of each delimited list serves each of the ten standard fields."""
-    return price_lists.header_mapping(_contents(Tables(spark, data_dir), "csv"))
+    return delimited_files.header_mapping(_files(spark, data_dir, "csv"))
+
+
+def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each encoding, separator and header that a chain has used, to show when its export drifts."""
+    return delimited_files.header_layouts(_files(spark, data_dir, "csv"))
 
 
 def csv_price_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations in delimited lists of any encoding, separator and header."""
-    lines = price_lists.read_delimited(_contents(Tables(spark, data_dir), "csv"))
-    observations, _ = save_scan(lines, Warehouse.scratch(spark))
-    return observations.drop("member_no")
+    lines = price_lists.read_delimited(_files(spark, data_dir, "csv"))
+    return file_scans.logged_observations(lines, Warehouse.scratch(spark))
 
 
 def xml_price_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations in nested and flat XML lists."""
-    lines = price_lists.read_xml(_contents(Tables(spark, data_dir), "xml"))
-    observations, _ = save_scan(lines, Warehouse.scratch(spark))
-    return observations.drop("member_no")
+    lines = price_lists.read_xml(_files(spark, data_dir, "xml"))
+    return file_scans.logged_observations(lines, Warehouse.scratch(spark))
 
 
 def untyped_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cells of the lists of chains without a declared schema, under their own headers."""
-    files = _contents(Tables(spark, data_dir), "csv", "landed_at")
-    cells = price_lists.raw_cells(files.where(~F.col("chain").isin(*DECLARED_FORMATS)))
-    return cells.selectExpr(
-        "file_id", "line_no", "column_no", "header", "cell", "chain AS store", "date(landed_at) AS ingested_date"
+    files = _files(spark, data_dir, "csv").where(~F.col("chain").isin(*DECLARED_FORMATS))
+    tagged = files.selectExpr(
+        "file_id", "chain AS store", "date(landed_at) AS ingested_date", "content"
+    )
+    return delimited_files.raw_cells(tagged).select(
+        "file_id", "line_no", "column_no", "header", "cell", "store", "ingested_date"
     )
 
 
 def zip_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each wanted member of each ZIP archive gave; an unreadable archive is member 0."""
     tables = Tables(spark, data_dir)
-    lines = price_lists.read_any(_contents(tables, "zip"), names_of(tables.chains_loaded_by("zip_xml")))
-    members = price_lists.document_outcomes(lines).where("member_no > 0 OR error IS NOT NULL")
-    return members.selectExpr(
-        "file_id", "member_no", "member", "size_bytes", "error IS NOT NULL AS failed", "observations"
+    archives = price_lists.of_format(tables["price_files"], "zip").drop("site", "url")
+    members = price_lists.document_outcomes(price_lists.read_any(archives, tables.xml_chains))
+    return (
+        members.where("member_no > 0 OR error IS NOT NULL")
+        .withColumn("failed", F.isnotnull("error"))
+        .select("file_id", "member_no", "member", "size_bytes", "failed", "observations")
     )
 
 
 def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every landed file into one table of observations, and return the log of the files."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
-    lines = price_lists.read_any(_contents(tables), names_of(tables.chains_loaded_by("zip_xml")))
-    _, documents = save_scan(lines, warehouse)
-    return save_file_log(documents, warehouse)
+    tables = Tables(spark, data_dir)
+    return file_scans.scan_files(tables["price_files"], Warehouse.scratch(spark), tables.xml_chains)
+
+
+def location_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the landed files to each product's cheapest and dearest shop within a chain and day."""
+    tables = Tables(spark, data_dir)
+    lines = file_scans.located_lines(tables["price_files"], tables.xml_chains)
+    return across_locations(lines.where(IS_OBSERVATION))
 
 
 def file_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop location and the day that each landed file's name gives."""
     return Tables(spark, data_dir)["price_files"].select(
-        "file_id", file_location("file_name").alias("location"), file_date("file_name").alias("file_date")
+        "file_id",
+        file_location("file_name").alias("location"),
+        file_date("file_name").alias("file_date"),
     )
 
 
 def _date_sql(pattern: str, date_format: str) -> str:
-    day = rf"try_strptime(regexp_extract(file_name, '(?:^|\D)({pattern})(?:\D|$)', 1), '{date_format}')"
+    written = rf"regexp_extract(file_name, '(?:^|\D)({pattern})(?:\D|$)', 1)"
+    day = f"try_strptime({written}, '{date_format}')"
     return f"if(year({day}) BETWEEN 2000 AND 2099, {day}::DATE, NULL)"
 
 
 FILE_NAME_FIELDS_SQL = rf"""WITH texts AS (
     SELECT file_id, file_name,
-        trim(regexp_extract(file_name, '[^/]*$').regexp_replace('\.[^.]*$', '')
-            .regexp_replace('(?s)\d{{4}}[-_]\d\d[-_]\d\d.*', '').regexp_replace('(?s)\d{{8}}.*', '')
-            .regexp_replace('\d{{5,}}', '', 'g').regexp_replace('(?:[-_]|{sql.SPACE})+', ' ', 'g')) AS text,
+        trim(regexp_extract(file_name, '[^/]*$')
+            .regexp_replace('\.[^.]*$', '')
+            .regexp_replace('(?s)\d{{4}}[-_]\d\d[-_]\d\d.*', '')
+            .regexp_replace('(?s)\d{{8}}.*', '')
+            .regexp_replace('\d{{5,}}', '', 'g')
+            .regexp_replace('(?:[-_]|{sql.SPACE})+', ' ', 'g')) AS text,
         [upper(w[1]) || lower(w[2:]) FOR w IN string_split(text, ' ') IF length(w) > 2] AS words
     FROM price_files
 )
-SELECT file_id, if(len(words) > 0, array_to_string(words[greatest(len(words) - 3, 1):], ' '), text[:60])
+SELECT file_id,
+    if(len(words) > 0, array_to_string(words[greatest(len(words) - 3, 1):], ' '), text[:60])
         AS location,
-    coalesce({_date_sql(r"\d{4}-\d\d-\d\d", "%Y-%m-%d")}, {_date_sql(r"\d\d_\d\d_\d{4}", "%d_%m_%Y")},
-        {_date_sql(r"\d\d\.\d\d\.\d{4}", "%d.%m.%Y")}, {_date_sql(r"\d{8}", "%Y%m%d")},
+    coalesce(
+        {_date_sql(r"\d{4}-\d\d-\d\d", "%Y-%m-%d")},
+        {_date_sql(r"\d\d_\d\d_\d{4}", "%d_%m_%Y")},
+        {_date_sql(r"\d\d\.\d\d\.\d{4}", "%d.%m.%Y")},
+        {_date_sql(r"\d{8}", "%Y%m%d")},
         {_date_sql(r"\d{8}", "%d%m%Y")}) AS file_date
 FROM texts"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.jobs.batch_merge import quarantine_lines
-from shelfledger.operators import cleaning, quality, sketches
+from shelfledger.operators import cleaning, previews, quality, sketches
 from shelfledger.operators.cleaning import CLEAN_FIELDS, LINE_KEY, PRICE_FIELDS, TEXT_FIELDS
 from shelfledger.operators.pack_sizes import with_pack_size
 from shelfledger.plans import sql_parts as sql
@@ -20,8 +20,9 @@ def clean_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEAN_PRICE_ROWS_SQL = f"""{sql.WITH_LINES}
-SELECT file_id, line_no, chain, shop_id, price_date, landed_at, barcode, name, brand, category, unit,
-    quantity, regular_price, sale_price, lowest_30d_price, anchor_price, current_price, is_on_sale
+SELECT file_id, line_no, chain, shop_id, price_date, landed_at,
+    barcode, name, brand, category, unit, quantity,
+    regular_price, sale_price, lowest_30d_price, anchor_price, current_price, is_on_sale
 FROM observations"""
 
 
@@ -48,7 +49,8 @@ def price_text_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_TEXT_READINGS_SQL = f"""
 SELECT price_text, count(*) AS occurrences,
     {sql.digits_only("price_text")} AS digits_only,
-    {sql.number("regexp_replace(replace(price_text, ',', '.'), '[^0-9.-]', '', 'g')")} AS keep_minus,
+    {sql.number("regexp_replace(replace(price_text, ',', '.'), '[^0-9.-]', '', 'g')")}
+        AS keep_minus,
     {sql.first_number("price_text")} AS first_number,
     {sql.number(sql.trimmed("price_text"))} AS plain_number
 FROM (
@@ -66,7 +68,8 @@ def pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 PACK_SIZES_SQL = rf"""WITH found AS (
     SELECT DISTINCT file_id, line_no,
         regexp_extract(lower(name),
-            '([0-9]+(?:[.,][0-9]+)?){sql.SPACE}*(g|l|ml|kg|kom)(?:[^\pL\pN_]|$)', ['n', 'unit']) AS m,
+            '([0-9]+(?:[.,][0-9]+)?){sql.SPACE}*(g|l|ml|kg|kom)(?:[^\pL\pN_]|$)',
+            ['n', 'unit']) AS m,
         try_cast(replace(m['n'], ',', '.') AS DECIMAL(30,10)) AS measure,
         try_cast(regexp_extract(name, '([0-9]+)/1(?:[^\pL\pN_]|$)', 1) AS DECIMAL(24,0)) AS pieces,
         {sql.first_number("quantity")} AS stated
@@ -85,7 +88,7 @@ FROM sized"""
 
 def file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the first five cleaned lines with a barcode of every list."""
-    return quality.preview(Tables(spark, data_dir)["price_rows"])
+    return previews.preview(Tables(spark, data_dir)["price_rows"])
 
 
 FILE_PREVIEW_SQL = f"""{sql.WITH_LINES}
@@ -98,8 +101,8 @@ QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no) <= 5"""
 def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: how many lines every list has, on sale, and with or without a barcode."""
     rows = Tables(spark, data_dir)["price_rows"]
-    lines = cleaning.distinct_lines(rows, "chain", "barcode", "sale_price")
-    return quality.profile(cleaning.cleaned(lines))
+    lines = rows.select(*LINE_KEY, "chain", "barcode", "sale_price")
+    return previews.profile(cleaning.cleaned(lines))
 
 
 FILE_PROFILE_SQL = f"""{sql.WITH_LINES}
@@ -122,6 +125,42 @@ SELECT barcode, {sql.verdict("barcode")} AS verdict, count(*) AS line_count,
 FROM lines WHERE barcode IS NOT NULL GROUP BY barcode"""
 
 
+def barcode_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published barcodes that a spreadsheet has damaged, with the stored ones they stand for."""
+    tables = Tables(spark, data_dir)
+    return quality.barcode_repairs(tables["price_rows"], tables["master_products"])
+
+
+BARCODE_REPAIRS_SQL = rf"""{sql.WITH_LINES}, numbers AS (
+    SELECT barcode, ltrim(split_part(barcode, '.', 1), '0') AS digits
+    FROM (SELECT barcode FROM lines UNION SELECT barcode FROM master_products)
+    WHERE regexp_full_match(barcode, '[0-9]+(\.0+)?') AND digits != ''
+), unknown AS (
+    SELECT barcode, digits, count(*) AS line_count
+    FROM lines JOIN numbers USING (barcode) ANTI JOIN master_products USING (barcode) GROUP BY ALL
+)
+SELECT u.barcode, min(n.barcode) AS stored_barcode,
+    if(u.barcode LIKE '%.%', 'float_suffix', 'leading_zeros') AS damage,
+    count(*) AS candidates, line_count
+FROM unknown u JOIN numbers n USING (digits)
+WHERE n.barcode IN (SELECT barcode FROM master_products) GROUP BY u.barcode, line_count"""
+
+
+def sale_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By chain and day, the sale prices that are zero, no discount, or lack a regular price."""
+    return quality.sale_price_audit(Tables(spark, data_dir)["price_rows"])
+
+
+SALE_PRICE_AUDIT_SQL = f"""{sql.WITH_LINES}
+SELECT chain, price_date, count(*) AS observations, count(sale_price) AS with_sale_price,
+    count(*) FILTER (sale_price > 0) AS on_sale,
+    count(*) FILTER (sale_price = 0) AS zero_sale_price,
+    count(*) FILTER (sale_price > 0 AND sale_price >= regular_price) AS not_below_regular,
+    count(*) - count(regular_price) AS without_regular,
+    count(*) FILTER (current_price = 0) AS free_of_charge
+FROM observations GROUP BY chain, price_date"""
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published prices far from what all shops ask for the barcode that day."""
     return quality.price_outliers(Tables(spark, data_dir)["price_rows"])

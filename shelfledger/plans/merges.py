@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.jobs import batch_merge
+from shelfledger.jobs import batch_merge, restatement
 from shelfledger.operators.cleaning import LINE_KEY, observations
 from shelfledger.operators.products import DESCRIPTION, latest_products, product_candidates
 from shelfledger.operators.rollup import DAILY_PRICE_COLUMNS, daily_rollup
@@ -58,12 +58,13 @@ FROM master_products ANTI JOIN incoming USING (barcode)"""
 def insert_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after only new barcodes were added; the first description stays."""
     tables = Tables(spark, data_dir)
-    products = batch_merge.insert_new_products(tables["price_rows"], Warehouse.scratch(spark, tables))
-    return products.select(*_PRODUCT_COLUMNS, "is_new")
+    merged = batch_merge.insert_new_products(tables["price_rows"], Warehouse.scratch(spark, tables))
+    return merged.select(*_PRODUCT_COLUMNS, "is_new")
 
 
 INSERT_NEW_PRODUCTS_SQL = f"""
-SELECT barcode, name, brand, category, unit, quantity, image_url, false AS is_new FROM master_products
+SELECT barcode, name, brand, category, unit, quantity, image_url, false AS is_new
+FROM master_products
 UNION ALL
 SELECT barcode, name, brand, category, unit, NULL, NULL, true
 FROM ({_one_line_per_barcode_sql("landed_at, file_id, line_no")})
@@ -88,7 +89,7 @@ FROM store_prices ANTI JOIN incoming USING (barcode, store, price_date)"""
 def corrected_list_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices that change when corrected lists replace their earlier versions."""
     rows = Tables(spark, data_dir)["price_rows"]
-    return batch_merge.restate_corrected_lists(rows, Warehouse.scratch(spark))
+    return restatement.restate_corrected_lists(rows, Warehouse.scratch(spark))
 
 
 CORRECTED_LIST_RESTATEMENT_SQL = f"""{sql.WITH_LINES}, versioned AS (

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.operators import offers
+from shelfledger.operators import offers, scans
 from shelfledger.plans import sql_parts as sql
 from shelfledger.plans.merges import DAILY_PRICE_ROLLUP_SQL, daily_price_rollup
 from shelfledger.settings import EXPORT_DAY
@@ -29,7 +29,8 @@ def cheapest_today(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY)
 
 
 CHEAPEST_TODAY_SQL = f"""
-SELECT barcode, first(store ORDER BY current_price, store) AS store, min(current_price) AS current_price
+SELECT barcode, first(store ORDER BY current_price, store) AS store,
+    min(current_price) AS current_price
 FROM store_prices WHERE price_date = {sql.TODAY} GROUP BY barcode HAVING count(current_price) > 0"""
 
 
@@ -49,7 +50,7 @@ QUALIFY price_date = max(price_date) OVER (PARTITION BY barcode, store)"""
 
 def cheapest_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw lines of all chains to the cheapest chain for every product on every day."""
-    return offers.cheapest_by_day(daily_price_rollup(spark, data_dir))
+    return offers.cheapest_chains(daily_price_rollup(spark, data_dir))
 
 
 CHEAPEST_BY_DAY_SQL = f"""WITH prices AS (
@@ -66,7 +67,9 @@ FROM prices GROUP BY barcode, price_date, lowest"""
 def scan_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every barcode scan with its product and the best price on the day of the scan."""
     tables = Tables(spark, data_dir)
-    return offers.answered_scans(tables["app_lookups"], tables["master_products"], tables["store_prices"])
+    return scans.answered_scans(
+        tables["app_lookups"], tables["master_products"], tables["store_prices"]
+    )
 
 
 SCAN_PRICE_LOOKUP_SQL = f"""{sql.WITH_SCANS}
@@ -80,7 +83,7 @@ GROUP BY ALL"""
 def basket_cheapest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each shopping trip, the store that has most of its products at the lowest total."""
     tables = Tables(spark, data_dir)
-    return offers.cheapest_baskets(tables["app_lookups"], tables["store_prices"])
+    return scans.cheapest_baskets(tables["app_lookups"], tables["store_prices"])
 
 
 BASKET_CHEAPEST_STORE_SQL = f"""{sql.WITH_SCANS}, items AS (
@@ -117,6 +120,7 @@ UNIT_PRICE_RANKING_SQL = f"""WITH offers AS (
     FROM store_prices JOIN master_products USING (barcode)
     WHERE price_date = {sql.TODAY} AND current_price > 0 AND quantity > 0 AND category != ''
 )
-SELECT category, unit, (rank() OVER (PARTITION BY category, unit ORDER BY unit_price))::INT AS price_rank,
+SELECT category, unit,
+    (rank() OVER (PARTITION BY category, unit ORDER BY unit_price))::INT AS price_rank,
     barcode, store, current_price, unit_price
 FROM offers WHERE unit IN ('kg', 'l', 'kom') QUALIFY price_rank <= 10"""

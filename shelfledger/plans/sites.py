@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.discovery import availability, listings, locations, manifests, sitemaps
-from shelfledger.jobs.site_scan import scan_sites
+from shelfledger.jobs.site_scan import SUMMARY_TABLE, scan_sites
 from shelfledger.plans import sql_parts as sql
 from shelfledger.plans.files import FILE_NAME_FIELDS_SQL
 from shelfledger.settings import EXPORT_DAY, RETENTION_DAYS
@@ -21,7 +21,8 @@ def manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 MANIFEST_FILES_SQL = f"""{sql.WITH_CURRENT_PAGES}, lists AS (
     SELECT *, try_cast(body AS JSON) AS doc,
         CASE WHEN kind = 'api' THEN doc->'$."hydra:member"'
-            WHEN kind = 'index' AND json_type(doc) = 'OBJECT' THEN doc->'files' ELSE doc END AS entries
+            WHEN kind = 'index' AND json_type(doc) = 'OBJECT' THEN doc->'files'
+            ELSE doc END AS entries
     FROM current_pages WHERE kind IN ('api', 'index', 'labels')
 ), links AS (
     SELECT *, nullif(CASE WHEN kind = 'api' THEN e->>'fileName' WHEN kind = 'labels' THEN e->>'path'
@@ -55,7 +56,8 @@ LISTING_LINKS_SQL = rf"""{sql.WITH_CURRENT_PAGES}, listed AS (
     WHERE n.page_no = w.page_no + 1 AND len(w.links) > 0 AND contains(w.body, 'page=' || n.page_no)
 )
 SELECT site, asked_date, site || link AS file_url, string_split(link, '?title=')[-1] AS file_name,
-    (row_number() OVER (PARTITION BY site, asked_date ORDER BY min([page_no, place])))::INT AS link_no
+    (row_number() OVER (PARTITION BY site, asked_date ORDER BY min([page_no, place])))::INT
+        AS link_no
 FROM (SELECT *, unnest(links) AS link, generate_subscripts(links, 1) AS place FROM walk)
 GROUP BY site, asked_date, link"""
 
@@ -97,8 +99,15 @@ def site_discovery_scan(spark: SparkSession, data_dir: str, today: date = EXPORT
     return scan_sites(Tables(spark, data_dir), Warehouse.scratch(spark), today)
 
 
+def discovery_summary(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
+    """How many locations, price files and upload folders the scan of each site turns up."""
+    warehouse = Warehouse.scratch(spark)
+    scan_sites(Tables(spark, data_dir), warehouse, today)
+    return warehouse.read(SUMMARY_TABLE)
+
+
 def file_availability(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """For chains without a file list, each shop's expected file of recent days, and if it landed."""
+    """For chains without a file list, whether each shop's expected file of recent days landed."""
     tables = Tables(spark, data_dir)
     chains = tables.chains_loaded_by("pattern_csv")
     expected = availability.file_availability(tables["shops"], tables["price_files"], chains, today)
@@ -107,18 +116,21 @@ def file_availability(spark: SparkSession, data_dir: str, today: date = EXPORT_D
 
 FILE_AVAILABILITY_SQL = rf"""WITH expected AS (
     SELECT shop_id, site, file_date,
-        regexp_replace(replace(split_part(shop_label, ' - ', 1), ' ', '-'), '[^\pL\pN_-]', '', 'g') AS slug,
+        regexp_replace(replace(split_part(shop_label, ' - ', 1), ' ', '-'), '[^\pL\pN_-]', '', 'g')
+            AS slug,
         'Supermarket-' || slug || strftime(file_date, '-%d.%m.%Y') || '-7.00h-C30.csv' AS file_name
     FROM (SELECT *, {sql.TODAY} - unnest([0, 1, 2]) AS file_date
         FROM shops JOIN chains USING (chain) WHERE loader = 'pattern_csv')
 )
 SELECT shop_id, file_date, e.file_name, count(url) > 0 AS found, max(url) AS found_url
-FROM expected e LEFT JOIN price_files
-    ON url IN (e.site || '/uploads/2026/04/' || e.file_name, e.site || '/uploads/2026/03/' || e.file_name)
+FROM expected e LEFT JOIN price_files ON url IN (
+    e.site || '/uploads/2026/04/' || e.file_name, e.site || '/uploads/2026/03/' || e.file_name)
 GROUP BY ALL"""
 
 
-def latest_available_files(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
+def latest_available_files(
+    spark: SparkSession, data_dir: str, today: date = EXPORT_DAY
+) -> DataFrame:
     """For each site, all files of the latest day that it published within its chain's lookback."""
     tables = Tables(spark, data_dir)
     return availability.latest_available_files(tables["price_files"], tables.chains, today)
@@ -146,17 +158,18 @@ LISTED_FILE_GAPS_SQL = f"""WITH mentioned AS (
 ), landed AS (
     SELECT url, count(*) AS landings, count(DISTINCT content) AS versions
     FROM price_files JOIN chains USING (chain)
-    WHERE url IS NOT NULL AND loader IN ('api_csv', 'index_csv', 'label_tsv', 'listing_csv') GROUP BY url
+    WHERE url IS NOT NULL AND loader IN ('api_csv', 'index_csv', 'label_tsv', 'listing_csv')
+    GROUP BY url
 )
 SELECT coalesce(file_url, url) AS file_url,
-    CASE WHEN url IS NULL THEN 'not_landed' WHEN m.file_url IS NULL THEN 'not_listed' ELSE 'landed' END
-        AS outcome,
+    CASE WHEN url IS NULL THEN 'not_landed' WHEN m.file_url IS NULL THEN 'not_listed'
+        ELSE 'landed' END AS outcome,
     coalesce(landings, 0) AS landings, coalesce(versions, 0) AS versions
 FROM (FROM mentioned WHERE file_url ILIKE '%.csv') m FULL JOIN landed ON m.file_url = url"""
 
 
 def shop_delivery_report(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """For every shop and day of the last week, whether its list came on time, late or not at all."""
+    """For every shop and day of the last week, whether its list came on time, late or never."""
     tables = Tables(spark, data_dir)
     first = today - timedelta(days=RETENTION_DAYS)
     return availability.shop_deliveries(tables["shops"], tables["price_rows"], first, today)
@@ -165,7 +178,7 @@ def shop_delivery_report(spark: SparkSession, data_dir: str, today: date = EXPOR
 SHOP_DELIVERY_REPORT_SQL = f"""
 SELECT shop_id, price_date, due.chain, count(DISTINCT file_id) AS files,
     (min(landed_at)::DATE - price_date)::INT AS delay_days,
-    CASE WHEN files = 0 THEN 'missing' WHEN delay_days > 2 THEN 'too_late' WHEN delay_days > 0 THEN 'late'
-        ELSE 'on_time' END AS outcome
+    CASE WHEN files = 0 THEN 'missing' WHEN delay_days > 2 THEN 'too_late'
+        WHEN delay_days > 0 THEN 'late' ELSE 'on_time' END AS outcome
 FROM (SELECT *, {sql.TODAY} - unnest(range(8))::INT AS price_date FROM shops) due
 LEFT JOIN price_rows USING (shop_id, price_date) GROUP BY shop_id, price_date, due.chain"""

@@ -11,27 +11,33 @@ PRICE_COLUMNS = """barcode, store, price_date, min_price, max_price, current_pri
 
 
 def trimmed(text: str) -> str:
+    """The text without white space at either end."""
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
 def number(text: str) -> str:
+    """The text as an amount, or null unless all of it is a number below a billion."""
     return rf"""CASE WHEN regexp_full_match({text}, '[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)')
         AND abs(try_cast({text} AS DOUBLE)) < 1e9 THEN try_cast({text} AS DECIMAL(18,4)) END"""
 
 
 def digits_only(text: str) -> str:
+    """The amount that the text's digits and decimal mark spell."""
     return number(f"regexp_replace(replace({text}, ',', '.'), '[^0-9.]', '', 'g')")
 
 
 def first_number(text: str) -> str:
+    """The first number anywhere in the text."""
     return number(rf"regexp_extract(replace({text}, ',', '.'), '[-+]?[0-9]*\.[0-9]+|[0-9]+')")
 
 
 def words(text: str) -> str:
+    """The distinct runs of letters and digits in the lower-case text."""
     return rf"list_distinct(regexp_extract_all(lower({text}), '[\p{{L}}\p{{N}}]+'))"
 
 
 def verdict(barcode: str) -> str:
+    """Whether the barcode is a valid GTIN, or why not."""
     return f"""CASE WHEN regexp_matches({barcode}, '[^0-9]') THEN 'not_digits'
         WHEN length({barcode}) NOT IN (8, 12, 13, 14) THEN 'bad_length'
         WHEN list_sum([(ascii({barcode}[-i]) - 48) * (3 - i % 2 * 2)
@@ -40,6 +46,7 @@ def verdict(barcode: str) -> str:
 
 
 def rollup(observations: str) -> str:
+    """A SELECT that rolls observations up to one row per barcode, chain and day."""
     return f"""SELECT barcode, chain AS store, price_date,
         round(min(current_price), 2)::DECIMAL(12,2) AS min_price,
         round(max(current_price), 2)::DECIMAL(12,2) AS max_price,

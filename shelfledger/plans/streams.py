@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators.rollup import DAILY_PRICE_COLUMNS
-from shelfledger.operators.skew import spread_if_few_files
 from shelfledger.plans import sql_parts as sql
 from shelfledger.plans.merges import PRODUCT_MASTER_BUILD_SQL, UPSERT_PRICES_SQL
-from shelfledger.sources.tables import Tables, names_of
+from shelfledger.sources.tables import Tables
 from shelfledger.storage.warehouse import Warehouse
 from shelfledger.streaming import files, monitors, prices, products
 
@@ -14,8 +13,7 @@ from shelfledger.streaming import files, monitors, prices, products
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices of all landed files, each read once; a newer landing of a url replaces."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
-    landing = spread_if_few_files(tables.stream("price_files"), "file_id", tables["price_files"])
-    files.ingest_files(landing, warehouse, names_of(tables.chains_loaded_by("zip_xml")))
+    files.ingest_files(tables.stream("price_files"), warehouse, tables.xml_chains)
     return warehouse.prices.read().select(*DAILY_PRICE_COLUMNS)
 
 
@@ -73,7 +71,23 @@ SELECT run_id, count(*) FILTER (kind = 'finished') = 0 AS running,
     last(chain ORDER BY event_at, event_id) FILTER (is_file) AS current_chain,
     last(file_name ORDER BY event_at, event_id) FILTER (is_file) AS current_file,
     max(event_at) AS last_event_at
-FROM (SELECT DISTINCT *, kind IN ('file_ok', 'file_error') AS is_file FROM run_events) GROUP BY run_id"""
+FROM (SELECT DISTINCT *, kind IN ('file_ok', 'file_error') AS is_file FROM run_events)
+GROUP BY run_id"""
+
+
+def stream_hourly_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each chain delivered in each finished hour, to show when its deliveries dry up."""
+    warehouse = Warehouse.scratch(spark)
+    monitors.count_landings(Tables(spark, data_dir).stream("price_files"), warehouse)
+    return warehouse.table(monitors.HOURLY_LANDINGS).read()
+
+
+STREAM_HOURLY_LANDINGS_SQL = """
+SELECT date_trunc('hour', landed_at) AS hour_start, chain, count(*) AS files,
+    count(*) - count(url) AS uploads, count(*) FILTER (octet_length(content) = 0) AS empty_files,
+    sum(octet_length(content))::BIGINT AS size_bytes
+FROM price_files
+WHERE hour_start + INTERVAL 3 HOUR <= (SELECT max(landed_at) FROM price_files) GROUP BY ALL"""
 
 
 def stream_record_low_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +102,8 @@ SELECT barcode, store, now.price_date, now.current_price, min(past.current_price
     first(past.price_date ORDER BY past.current_price, past.price_date) AS previous_low_date
 FROM store_prices now JOIN store_prices past USING (barcode, store)
 WHERE past.price_date < now.price_date AND past.current_price > 0 AND now.current_price > 0
-GROUP BY barcode, store, now.price_date, now.current_price HAVING now.current_price < previous_low"""
+GROUP BY barcode, store, now.price_date, now.current_price
+HAVING now.current_price < previous_low"""
 
 
 def stream_scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +116,8 @@ def stream_scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SCAN_COVERAGE_SQL = f"""{sql.WITH_SCANS}, offered AS (
-    SELECT DISTINCT barcode, price_date, true AS has_offer FROM store_prices WHERE current_price IS NOT NULL
+    SELECT DISTINCT barcode, price_date, true AS has_offer
+    FROM store_prices WHERE current_price IS NOT NULL
 )
 SELECT date_trunc('hour', asked_at) AS hour_start, coalesce(category, '') AS category,
     count(*) AS scans, count(name) AS known, count(has_offer) AS priced

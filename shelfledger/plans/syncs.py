@@ -47,7 +47,8 @@ def feed_chain_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _WITH_ANSWERS_SQL = """WITH answers AS (
-    SELECT *, try_cast(body AS JSON) AS doc, http_status = 200 AND json_type(doc) = 'ARRAY' AS is_good
+    SELECT *, try_cast(body AS JSON) AS doc,
+        http_status = 200 AND json_type(doc) = 'ARRAY' AS is_good
     FROM feed_pages
 ), elements AS (
     SELECT *, unnest(doc->'$[*]') AS e, generate_subscripts(doc->'$[*]', 1) AS place
@@ -67,7 +68,7 @@ FROM (SELECT *, (SELECT list(display_name ORDER BY chain) FROM chains WHERE in_f
 def feed_product_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the feed's pages upsert."""
     tables = Tables(spark, data_dir)
-    synced = feed_sync.sync_products(tables["feed_pages"], Warehouse.scratch(spark, tables))
+    synced = feed_sync.sync_products(tables.spread("feed_pages"), Warehouse.scratch(spark, tables))
     return synced.selectExpr("barcode", "name", "brand", "category", _IS_NEW)
 
 
@@ -93,7 +94,7 @@ QUALIFY row_number() OVER (PARTITION BY barcode {_LAST_IN_FEED_SQL}) = 1"""
 def feed_price_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positive prices that the feed's pages upsert, by chain and store name."""
     tables = Tables(spark, data_dir)
-    synced = feed_sync.sync_feed(tables["feed_pages"], Warehouse.scratch(spark, tables))
+    synced = feed_sync.sync_feed(tables.spread("feed_pages"), Warehouse.scratch(spark, tables))
     return synced.select(*PRICE_KEY, "current_price")
 
 

@@ -4,8 +4,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.jobs.cleanup import compact_history
 from shelfledger.jobs.learning import forecast_sales
-from shelfledger.models import price_zones
+from shelfledger.models import price_levels, price_zones
 from shelfledger.operators import comparison, history
 from shelfledger.plans import sql_parts as sql
 from shelfledger.settings import EXPORT_DAY
@@ -25,7 +26,8 @@ CROSS_STORE_COMPARISON_SQL = """
 SELECT barcode, price_date, name, count(*) AS store_count, count(*) FILTER (is_on_sale) AS on_sale,
     min(current_price) AS low_price, max(current_price) AS high_price,
     (high_price - low_price)::DECIMAL(12,2) AS spread,
-    median(current_price::DECIMAL(18,4)) AS median_price, spread::DOUBLE / high_price AS saving_share
+    median(current_price::DECIMAL(18,4)) AS median_price,
+    spread::DOUBLE / high_price AS saving_share
 FROM store_prices LEFT JOIN master_products USING (barcode)
 WHERE current_price > 0 GROUP BY barcode, price_date, name HAVING count(*) >= 2"""
 
@@ -43,21 +45,24 @@ CHAIN_PAIR_COMPARISON_SQL = """WITH offers AS (
 )
 SELECT price_date, a.store AS chain_a, b.store AS chain_b, count(*) AS shared,
     count(*) / (a.listed + b.listed - count(*)) AS overlap,
-    count(*) FILTER (a.price < b.price) AS a_cheaper, count(*) FILTER (b.price < a.price) AS b_cheaper,
+    count(*) FILTER (a.price < b.price) AS a_cheaper,
+    count(*) FILTER (b.price < a.price) AS b_cheaper,
     exp(avg(ln(a.price::DOUBLE / b.price))) AS price_ratio
 FROM offers a JOIN offers b USING (barcode, price_date) WHERE a.store < b.store
 GROUP BY price_date, a.store, b.store, a.listed, b.listed"""
 
 
 def store_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How dear each store is on each day, allowing for the different products that stores sell."""
-    return comparison.store_price_levels(Tables(spark, data_dir)["store_prices"])
+    """How dear each store is on each day, allowing for the different products that they sell."""
+    return price_levels.store_price_levels(Tables(spark, data_dir)["store_prices"])
 
 
 def _sweep_sql(number: int) -> str:
     return f"""fit{number} AS (
-    SELECT barcode, store, price_date, y, avg(y - own) OVER (PARTITION BY store, price_date) AS effect
-    FROM (SELECT *, avg(y - effect) OVER (PARTITION BY barcode, price_date) AS own FROM fit{number - 1}))"""
+    SELECT barcode, store, price_date, y,
+        avg(y - own) OVER (PARTITION BY store, price_date) AS effect
+    FROM (SELECT *, avg(y - effect) OVER (PARTITION BY barcode, price_date) AS own
+        FROM fit{number - 1}))"""
 
 
 STORE_PRICE_LEVELS_SQL = f"""WITH fit0 AS (
@@ -65,11 +70,12 @@ STORE_PRICE_LEVELS_SQL = f"""WITH fit0 AS (
     FROM store_prices WHERE current_price > 0
     QUALIFY count(*) OVER (PARTITION BY barcode, price_date) >= 2
 ), {", ".join(map(_sweep_sql, range(1, 11)))}
-SELECT price_date, store, count(*) AS products, exp(min(effect)) AS price_level FROM fit10 GROUP BY ALL"""
+SELECT price_date, store, count(*) AS products, exp(min(effect)) AS price_level
+FROM fit10 GROUP BY ALL"""
 
 
 def shop_price_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's premium over its chain's usual prices, and the price zone that this puts it in."""
+    """Each shop's premium over its chain's usual prices, and the price zone this puts it in."""
     return price_zones.zoned(price_zones.shop_premiums(Tables(spark, data_dir)["price_rows"]))
 
 
@@ -98,8 +104,7 @@ FROM store_prices WHERE current_price > 0 {_SERIES_SQL} QUALIFY current_price !=
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history as periods of unchanged price, which can outlive the daily rows."""
-    periods = history.price_periods(Tables(spark, data_dir)["store_prices"])
-    return Warehouse.scratch(spark).save("price_periods", periods)
+    return compact_history(Warehouse.scratch(spark, Tables(spark, data_dir)))
 
 
 PRICE_PERIODS_SQL = """WITH days AS (
@@ -128,7 +133,8 @@ SALE_EPISODES_SQL = f"""WITH days AS (
 )
 SELECT barcode, store, first_day, max(price_date) AS last_day, count(*) AS days_seen,
     min(current_price) AS lowest_price, first(earlier ORDER BY price_date) AS price_before,
-    last(later ORDER BY price_date) AS price_after, lowest_price::DOUBLE / price_before AS paid_share
+    last(later ORDER BY price_date) AS price_after,
+    lowest_price::DOUBLE / price_before AS paid_share
 FROM sales GROUP BY barcode, store, first_day"""
 
 
@@ -151,8 +157,8 @@ LOWEST_30D_CHECK_SQL = f"""{sql.WITH_LINES}, claims AS (
     FROM observations WHERE is_on_sale AND lowest_30d_price > 0 GROUP BY ALL
 )
 SELECT c.*, min(current_price) AS observed_price, count(id) AS history_days,
-    CASE WHEN history_days = 0 THEN 'no_history' WHEN claimed_price > observed_price THEN 'overstated'
-        ELSE 'consistent' END AS verdict
+    CASE WHEN history_days = 0 THEN 'no_history'
+        WHEN claimed_price > observed_price THEN 'overstated' ELSE 'consistent' END AS verdict
 FROM claims c LEFT JOIN store_prices h ON h.barcode = c.barcode AND h.store = c.store
     AND current_price > 0 AND h.price_date BETWEEN c.price_date - 30 AND c.price_date - 1
 GROUP BY c.barcode, c.store, c.price_date, claimed_price"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.jobs import maintenance
+from shelfledger.jobs import audit, cleanup, table_setup
 from shelfledger.jobs.run_log import keep_ledger
 from shelfledger.operators import runs
 from shelfledger.operators.rollup import DAILY_PRICE_COLUMNS
@@ -15,22 +15,23 @@ from shelfledger.storage.warehouse import Warehouse
 
 
 def price_tables_setup(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """Create both tables and their views from the exports; count stored and rejected rows by day."""
+    """Create both tables and their views from the exports; count stored and rejected rows."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
-    maintenance.set_up_tables(tables["master_products"], tables["store_prices"], warehouse, today)
-    return maintenance.setup_report(warehouse)
+    table_setup.set_up_tables(tables["master_products"], tables["store_prices"], warehouse, today)
+    return table_setup.setup_report(warehouse)
 
 
 PRICE_TABLES_SETUP_SQL = """
 SELECT price_date, count(name) AS stored_rows,
-    count(name) FILTER (is_on_sale IS NOT TRUE) AS not_on_sale, count(*) - count(name) AS rejected_rows
+    count(name) FILTER (is_on_sale IS NOT TRUE) AS not_on_sale,
+    count(*) - count(name) AS rejected_rows
 FROM store_prices LEFT JOIN master_products USING (barcode) GROUP BY ALL"""
 
 
 def table_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the product and price tables exist, can be read and have their columns."""
     tables = Tables(spark, data_dir)
-    return maintenance.table_health(spark, lambda name: spark.read.parquet(tables.path(name)))
+    return table_setup.table_health(spark, lambda name: spark.read.parquet(tables.path(name)))
 
 
 def price_retention(
@@ -38,8 +39,8 @@ def price_retention(
 ) -> DataFrame:
     """What remains of a written copy of the price table once old days are removed."""
     warehouse = Warehouse.scratch(spark)
-    maintenance.import_prices(Tables(spark, data_dir)["store_prices"], warehouse)
-    maintenance.apply_retention(warehouse, today, days)
+    table_setup.import_prices(Tables(spark, data_dir)["store_prices"], warehouse)
+    cleanup.apply_retention(warehouse, today, days)
     return warehouse.prices.read().select("id", *DAILY_PRICE_COLUMNS)
 
 
@@ -50,9 +51,8 @@ SELECT id, {sql.PRICE_COLUMNS} FROM store_prices WHERE price_date >= {sql.TODAY}
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the key, name and product constraints, stored and about to be loaded."""
     tables = Tables(spark, data_dir)
-    return maintenance.audit_constraints(
-        tables["master_products"], tables["store_prices"], tables["price_rows"], Warehouse.scratch(spark)
-    )
+    products, prices = tables["master_products"], tables["store_prices"]
+    return audit.audit_constraints(products, prices, tables["price_rows"], Warehouse.scratch(spark))
 
 
 _UNKNOWN_SQL = "count(*) FILTER (barcode NOT IN (SELECT barcode FROM master_products))"
@@ -72,8 +72,8 @@ UNION ALL SELECT 'incoming_product', count(*), {_UNKNOWN_SQL} FROM observations"
 
 
 def product_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the products with a malformed barcode and their prices; one row per deleted product."""
-    return maintenance.delete_malformed_products(Warehouse.scratch(spark, Tables(spark, data_dir)))
+    """Delete the products with a malformed barcode and their prices, and report each."""
+    return cleanup.delete_malformed_products(Warehouse.scratch(spark, Tables(spark, data_dir)))
 
 
 PRODUCT_DELETE_CASCADE_SQL = f"""
@@ -89,8 +89,8 @@ def schedule_status(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY
 
 
 SCHEDULE_STATUS_SQL = f"""WITH days AS (
-    SELECT unnest(generate_series(least(min(price_date), {sql.TODAY}), {sql.TODAY}, INTERVAL 1 DAY))::DATE
-        AS price_date
+    SELECT unnest(generate_series(
+        least(min(price_date), {sql.TODAY}), {sql.TODAY}, INTERVAL 1 DAY))::DATE AS price_date
     FROM store_prices
 ), loaded AS (
     SELECT price_date, list_sort(list_distinct(list(store))) AS done,
@@ -129,5 +129,6 @@ def schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCHEDULE_HISTORY_SQL = f"""
-SELECT (row_number() OVER (ORDER BY run_at DESC, run_id DESC))::INT AS recency, * EXCLUDE (rows_read)
+SELECT (row_number() OVER (ORDER BY run_at DESC, run_id DESC))::INT AS recency,
+    * EXCLUDE (rows_read)
 FROM ({RUN_LEDGER_SQL}) QUALIFY recency <= 20"""

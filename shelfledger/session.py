@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each batch of a stream and each pass of a loop runs the same code; compile it only once.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # A JSON object that repeats a key keeps the last value instead of spoiling its page.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -1,13 +1,14 @@
 """Archives that hold a folder per chain, each with its products, stores and prices as CSV."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions import named
 from shelfledger.functions.encodings import repaired_utf8
-from shelfledger.operators.skew import spread_if_few_files
-from shelfledger.sources.containers import expand, zip_members
-from shelfledger.sources.price_lists import with_records
+from shelfledger.sources.delimited_files import with_records
+from shelfledger.sources.zip_members import zip_members
 
 # The files of a complete folder, and the columns that are read from each.
 FOLDER_FILES = {
@@ -18,24 +19,17 @@ FOLDER_FILES = {
 
 FOLDER = ("archive_id", "folder")
 
-_MEMBER = "member_no int, member string, size_bytes bigint, content binary, error string"
-
 
 def archive_members(archives: DataFrame, unpack: tuple[str, ...] = ()) -> DataFrame:
-    """The members that lie in a folder, with the content of the files named in `unpack`.
+    """The members that lie in a `folder`, with the content of the files named in `unpack`.
 
     An unreadable archive gives one row with a null folder and an `error`.
     """
-
-    def members_of(content: bytes):
-        return zip_members(
-            content, lambda path: "/" in path, lambda path: path.partition("/")[2] in unpack
-        )
-
-    spread = spread_if_few_files(archives, "archive_id")
-    return expand(spread, members_of, ["content"], _MEMBER).select(
+    unpacked = rf"\A[^/]*/(?:{'|'.join(map(re.escape, unpack))})\Z" if unpack else None
+    return zip_members(archives, "archive_id", F.lit("/"), unpacked).selectExpr(
         "*",
-        *named(folder="substring_index(member, '/', 1)", file="substr(member, instr(member, '/') + 1)"),
+        "substring_index(member, '/', 1) AS folder",
+        "substr(member, instr(member, '/') + 1) AS file",
     )
 
 
@@ -72,19 +66,22 @@ def lines_of(lines: DataFrame, file: str) -> DataFrame:
     )
 
 
-def folder_completeness(members: DataFrame) -> DataFrame:
-    """Each archive's folders, and which of the three files they lack."""
+def missing_files_sql() -> str:
+    """SQL that aggregates a folder's members or lines into the names of the files it lacks."""
     absent = ", ".join(f"if(bool_or(file = '{file}'), NULL, '{file}')" for file in FOLDER_FILES)
+    return f"array_compact(array({absent}))"
+
+
+def folder_completeness(members: DataFrame) -> DataFrame:
+    """Each archive's folders in order, and which of the three files they lack."""
     return (
         members.where("folder IS NOT NULL")
         .groupBy(*FOLDER)
-        .agg(*named(missing=f"array_compact(array({absent}))"))
-        .select(
+        .agg(*named(missing=missing_files_sql()))
+        .selectExpr(
             *FOLDER,
-            *named(
-                folder_no="row_number() OVER (PARTITION BY archive_id ORDER BY folder)",
-                missing="missing",
-                complete="size(missing) = 0",
-            ),
+            "row_number() OVER (PARTITION BY archive_id ORDER BY folder) AS folder_no",
+            "missing",
+            "size(missing) = 0 AS complete",
         )
     )

@@ -15,7 +15,7 @@ from shelfledger.functions.headers import (
 )
 from shelfledger.functions.prices import digits_only, keep_minus, plain_number
 from shelfledger.operators.cleaning import Rule
-from shelfledger.sources.containers import XmlLayout
+from shelfledger.sources.xml_items import XmlLayout
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,12 @@ ANY_XML = XmlLayout(
         "brand": ("marka", "Marka", "MarkaProizvoda", "brand"),
         "barcode": ("barkod", "Barkod", "barcode", "ean", "EAN", "Barkod_artikla"),
         "regular_price": ("mpc", "MPC", "cijena", "price", "MaloprodajnaCijena"),
-        "sale_price": ("akcijska_cijena", "akcijskaCijena", "sale_price", "MaloprodajnaCijenaAkcija"),
+        "sale_price": (
+            "akcijska_cijena",
+            "akcijskaCijena",
+            "sale_price",
+            "MaloprodajnaCijenaAkcija",
+        ),
         "category": ("kategorija", "Kategorija", "category", "KategorijeProizvoda"),
         "unit": ("jedinica", "Jedinica", "unit", "JedinicaMjere"),
         "quantity": ("kolicina", "Kolicina", "neto_kolicina", "NetoKolicina"),

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions import constant, named
 from shelfledger.functions import json_values as js
-from shelfledger.functions import named
 from shelfledger.functions.prices import plain_number
-from shelfledger.operators.skew import spread_if_few_files
 from shelfledger.sources.tables import Chain
 
 # The keys under which the feed may give each field, in the order they are tried.
@@ -35,7 +34,7 @@ def feed_items(feed_pages: DataFrame) -> DataFrame:
     has its reason in `error`. `brand` and `category` are empty where the feed has no such key.
     """
     response = ("response_id", "fetched_at", "chain")
-    pages = spread_if_few_files(feed_pages.where("endpoint = 'products'"), "response_id")
+    pages = feed_pages.where("endpoint = 'products'")
     reason = """CASE WHEN answer IS NOT NULL THEN NULL WHEN http_status IS NULL THEN 'timeout'
         WHEN http_status != 200 THEN concat('status ', http_status) ELSE 'no JSON array' END"""
     items = (
@@ -66,7 +65,7 @@ def feed_items(feed_pages: DataFrame) -> DataFrame:
 
 def chain_lists(feed_pages: DataFrame, chains: list[Chain]) -> DataFrame:
     """The chains that each chains response names, or the fallback list where it failed."""
-    fallback = F.lit([chain.display_name for chain in sorted(chains) if chain.in_fallback])
+    fallback = [chain.display_name for chain in sorted(chains) if chain.in_fallback]
 
     def name_of(entry: Column) -> Column:
         given = (js.member(entry, key, "string") for key in ("name", "id"))
@@ -79,7 +78,7 @@ def chain_lists(feed_pages: DataFrame, chains: list[Chain]) -> DataFrame:
         answered.select(
             "response_id",
             F.col("names").isNull().alias("is_fallback"),
-            F.coalesce("names", fallback).alias("names"),
+            F.coalesce("names", constant(fallback, "array<string>")).alias("names"),
         )
         .selectExpr("response_id", "is_fallback", "posexplode(names) AS (place, chain_name)")
         .selectExpr("response_id", "place + 1 AS entry_no", "chain_name", "is_fallback")

@@ -6,27 +6,26 @@ without lines gives one row with a null `line_no`, and a failed one has its reas
 bad file is data and never an exception.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions import delimited, named
-from shelfledger.functions.barcodes import filled_cell
-from shelfledger.functions.encodings import decoded, detected_encoding
+from shelfledger.functions import named
+from shelfledger.functions.barcodes import clean_barcode, filled_cell
+from shelfledger.functions.delimited import sniffed_separator
 from shelfledger.functions.file_names import file_format
-from shelfledger.functions.headers import STANDARD_FIELDS, fields_without_place, places_by_hints
-from shelfledger.functions.text import trimmed
+from shelfledger.functions.headers import STANDARD_FIELDS, fields_without_place, trimmed_header
 from shelfledger.operators.cleaning import IS_OBSERVATION, Rule, cleaned
-from shelfledger.sources.containers import XmlLayout, expand, zip_members
+from shelfledger.sources.delimited_files import HAS_LONG_RECORD, split_files
 from shelfledger.sources.dialects import ANY_CSV, ANY_XML, Dialect
+from shelfledger.sources.xml_items import XmlLayout, xml_items
+from shelfledger.sources.zip_members import zip_members
 
-_DOCUMENT = """member_no int, member string, size_bytes bigint, content binary,
-    items array<array<string>>, error string"""
-
-_HAS_LONG_RECORD = "exists(records, record -> size(record) > size(header))"
+# The members of an archive that are lists: those with the right ending, in any case, unless an
+# archiver added them under a path that starts with two underscores.
+_WANTED_MEMBER = r"(?ais)\A(?!__).*\.{}\Z"
 
 
 def of_format(files: DataFrame, name: str) -> DataFrame:
@@ -34,64 +33,109 @@ def of_format(files: DataFrame, name: str) -> DataFrame:
     return files.where(file_format("file_name") == name)
 
 
+def read_delimited(files: DataFrame, dialects: Sequence[Dialect] = (ANY_CSV,)) -> DataFrame:
+    """The lines of delimited files, without Python. Several dialects need a `dialect` column."""
+    no_xml = named(items="CAST(NULL AS array<array<string>>)", error="string(NULL)")
+    return _lines(_whole_files(files).select("*", *no_xml), dialects)
+
+
+def read_xml(
+    files: DataFrame, layout: XmlLayout = ANY_XML, barcode: Rule = clean_barcode
+) -> DataFrame:
+    """The lines of XML files: one per item, in document order."""
+    documents = _whole_files(files).withColumn("xml", xml_items("content", layout))
+    items = documents.selectExpr(
+        "* EXCEPT (content, xml)", "xml.error", "posexplode_outer(xml.items) AS (place, item)"
+    )
+    published = items.selectExpr(
+        "* EXCEPT (place, item)",
+        "'' AS missing_fields",
+        "place + 1 AS line_no",
+        *(f"item[{index}] AS {field}" for index, field in enumerate(STANDARD_FIELDS)),
+    )
+    return cleaned(published, barcode=barcode)
+
+
+def read_any(
+    files: DataFrame, xml_chains: Sequence[str], dialects: Sequence[Dialect] = (ANY_CSV,)
+) -> DataFrame:
+    """The lines of CSV, XML and ZIP files: `documents_of` and `read_documents` in one step."""
+    return read_documents(documents_of(files, xml_chains), dialects)
+
+
+def documents_of(files: DataFrame, xml_chains: Sequence[str]) -> DataFrame:
+    """The documents in files of any format, routed by a `file_format` column or else by name.
+
+    Archives of `xml_chains` are opened for their XML members, all others for their CSV members.
+    """
+    if "file_format" not in files.columns:
+        files = files.withColumn("file_format", file_format("file_name"))
+    is_archive, holds_xml = F.expr("file_format = 'zip'"), F.col("chain").isin(list(xml_chains))
+    wanted = F.when(holds_xml, _WANTED_MEMBER.format("xml")).otherwise(_WANTED_MEMBER.format("csv"))
+    documents = zip_members(files, "file_id", listed=F.when(is_archive, wanted))
+    return documents.withColumn("is_xml", F.expr("file_format = 'xml'") | (is_archive & holds_xml))
+
+
+def read_documents(documents: DataFrame, dialects: Sequence[Dialect] = (ANY_CSV,)) -> DataFrame:
+    """The lines of what `documents_of` gives."""
+    parsed = documents.withColumn("xml", xml_items(F.expr("if(is_xml, content, NULL)"), ANY_XML))
+    routed = parsed.selectExpr(
+        "* EXCEPT (content, error, is_xml, xml)",
+        "if(is_xml, NULL, content) AS content",
+        "xml.items",
+        "coalesce(error, xml.error) AS error",
+    )
+    return _lines(routed, dialects)
+
+
+def document_outcomes(lines: DataFrame, *carried: str) -> DataFrame:
+    """One row per document: its error, the fields it lacks, and how many observations it gave."""
+    document = ("file_id", *carried, "member_no", "member", "size_bytes", "error", "missing_fields")
+    return lines.groupBy(*document).agg(*named(observations=f"count_if({IS_OBSERVATION})"))
+
+
+def file_outcomes(documents: DataFrame, *carried: str) -> DataFrame:
+    """`document_outcomes` summed up per file, with the first reason for a failure."""
+    return documents.groupBy("file_id", "chain", "file_format", *carried).agg(
+        *named(
+            processed="count_if(error IS NULL AND size_bytes IS NOT NULL)",
+            errors="count(error)",
+            observations="sum(observations)",
+            status="if(count(error) = 0, 'done', 'partial')",
+            message="min_by(concat_ws(': ', member, error), if(error IS NULL, NULL, member_no))",
+        )
+    )
+
+
+def _whole_files(files: DataFrame) -> DataFrame:
+    """Each file as a document of its own."""
+    own = named(member_no="0", member="string(NULL)", size_bytes="bigint(length(content))")
+    return files.select("*", *own)
+
+
 def _by_dialect(dialects: Sequence[Dialect], rule: str, apply: Callable[[Any], Column]) -> Column:
-    """`apply` on the rule of each row's `dialect`; dialects that agree share one branch."""
+    """`apply` on the given attribute of each row's `dialect`; equal values share one branch."""
     names_by_value = {}
     for dialect in dialects:
         names_by_value.setdefault(getattr(dialect, rule), []).append(dialect.name)
     *others, last = names_by_value
     result = apply(last)
     for value in others:
-        result = F.when(F.col("dialect").isin(names_by_value[value]), apply(value)).otherwise(result)
+        has_value = F.col("dialect").isin(names_by_value[value])
+        result = F.when(has_value, apply(value)).otherwise(result)
     return result
 
 
-def with_records(texts: DataFrame) -> DataFrame:
-    """Texts with a `separator`, split into `header` and `records`; `unclosed` flags an open quote."""
-    separator = F.col("separator")
-    lines = texts.withColumns(
-        {
-            "written": delimited.split_records(F.col("text"), separator),
-            "field_pattern": delimited.field_pattern(separator),
-        }
-    )
-    split = partial(delimited.split_fields, separator=separator, pattern="field_pattern")
-    return lines.withColumns(
-        {
-            "unclosed": delimited.has_unclosed_quote("written", separator),
-            "header": F.coalesce(split(F.get("written", 0)), F.array()),
-            "records": F.transform(
-                F.expr("slice(written, 2, greatest(size(written), 0))"), lambda each: split(each)
-            ),
-        }
-    ).drop("text", "written", "field_pattern")
-
-
-def _split(files: DataFrame, dialects: Sequence[Dialect] = (ANY_CSV,)) -> DataFrame:
-    def separator(fixed: str | None) -> Column:
-        return F.lit(fixed) if fixed else delimited.sniffed_separator("text")
-
-    content = F.col("content")
-    return with_records(
-        files.withColumn("encoding", detected_encoding(content))
-        .withColumn("text", decoded(content, F.col("encoding")))
-        .withColumn("separator", _by_dialect(dialects, "separator", separator))
-        .drop("content")
-    )
-
-
-def _cell_sql(record: str, field: str) -> str:
-    return f"get({record}, places[{STANDARD_FIELDS.index(field)}] - 1)"
+def _place_sql(field: str) -> str:
+    return f"places[{STANDARD_FIELDS.index(field)}]"
 
 
 def _has_unreadable_price(dialect: Dialect) -> Column:
     def is_unreadable(record: Column) -> Column:
-        barcode, price = (
-            F.get(record, F.col("places")[STANDARD_FIELDS.index(field)] - 1)
-            for field in ("barcode", "regular_price")
-        )
+        barcode = F.get(record, F.expr(f"{_place_sql('barcode')} - 1"))
+        price = F.get(record, F.expr(f"{_place_sql('regular_price')} - 1"))
         counts = (F.size(record) <= F.size("header")) & dialect.barcode(barcode).isNotNull()
-        return counts & filled_cell(price).isNotNull() & dialect.price(price).isNull()
+        return dialect.price(price).isNull() & filled_cell(price).isNotNull() & counts
 
     return F.exists("records", is_unreadable)
 
@@ -101,9 +145,9 @@ def _fault(dialect: Dialect) -> Column:
     faults = {"bytes that are not UTF-8": "encoding NOT LIKE 'utf-8%'"} if dialect.utf8_only else {}
     faults["unclosed quote"] = "unclosed"
     for field in dialect.required:
-        faults[f"no {field} column"] = f"places[{STANDARD_FIELDS.index(field)}] = 0"
+        faults[f"no {field} column"] = f"{_place_sql(field)} = 0"
     if not dialect.skips_long_records:
-        faults["a record has more fields than the header"] = _HAS_LONG_RECORD
+        faults["a record has more fields than the header"] = HAS_LONG_RECORD
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in faults.items())
     fault = F.expr(f"CASE {cases} END")
     if dialect.strict_prices:
@@ -111,172 +155,49 @@ def _fault(dialect: Dialect) -> Column:
     return fault
 
 
-def _lines(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
-    """The cleaned lines of documents that have delimited `content`, XML `items` or an `error`."""
-    carried = [name for name in documents.columns if name not in ("content", "items", "error")]
-    by_dialect = partial(_by_dialect, dialects)
+def _judged(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
+    """The documents split into records, with the `places` of the standard fields and any fault."""
     by_name = {dialect.name: dialect for dialect in dialects}
-
-    def header(trims: bool) -> Column:
-        return F.transform("header", lambda name: trimmed(name)) if trims else F.col("header")
-
-    is_xml = F.col("items").isNotNull()
+    separator = _by_dialect(
+        dialects, "separator", lambda fixed: F.lit(fixed) if fixed else sniffed_separator("text")
+    )
+    header = _by_dialect(
+        dialects, "trims_header", lambda trims: (trimmed_header if trims else F.col)("header")
+    )
     in_standard_order = F.expr(f"sequence(1, {len(STANDARD_FIELDS)})")
-    places = by_dialect("places", lambda find: find("header"))
-    fault = by_dialect("name", lambda name: _fault(by_name[name]))
-    judged = (
-        _split(documents, dialects)
-        .withColumn("header", by_dialect("trims_header", header))
-        .withColumn("places", F.when(is_xml, in_standard_order).otherwise(places))
-        .withColumns(
-            {
-                "error": F.coalesce("error", F.when(F.col("records").isNotNull(), fault)),
-                "missing_fields": F.array_join(fields_without_place("places"), ", "),
-            }
-        )
+    in_header = _by_dialect(dialects, "places", lambda find: find("header"))
+    places = F.when(F.isnull("items"), in_header).otherwise(in_standard_order)
+    fault = _by_dialect(dialects, "name", lambda name: _fault(by_name[name]))
+    verdict = {
+        "error": F.coalesce("error", F.when(F.isnotnull("records"), fault)),
+        "missing_fields": F.array_join(fields_without_place("places"), ", "),
+    }
+    return (
+        split_files(documents, separator)
+        .withColumn("header", header)
+        .withColumn("places", places)
+        .withColumns(verdict)
     )
+
+
+def _lines(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
+    """The cleaned lines of documents that have delimited `content`, XML `items` or an `error`."""
+    carried = [name for name in documents.columns if name not in ("content", "items")]
+    # A record that is too long keeps its number, but none of its fields.
     fitting = "transform(records, record -> if(size(record) <= size(header), record, NULL))"
-    records = judged.selectExpr(
+    records = _judged(documents, dialects).selectExpr(
         *carried,
-        "error",
         "missing_fields",
         "places",
         f"posexplode_outer(if(error IS NULL, coalesce(items, {fitting}), NULL)) AS (place, record)",
     )
     published = records.selectExpr(
-        *carried,
-        "error",
-        "missing_fields",
+        "* EXCEPT (places, place, record)",
         "place + 1 AS line_no",
-        *(f"{_cell_sql('record', field)} AS {field}" for field in STANDARD_FIELDS),
+        *(f"get(record, {_place_sql(field)} - 1) AS {field}" for field in STANDARD_FIELDS),
     )
     return cleaned(
         published,
-        price=lambda name: by_dialect("price", lambda read: read(name)),
-        barcode=lambda name: by_dialect("barcode", lambda read: read(name)),
-    )
-
-
-def read_delimited(files: DataFrame, dialects: Sequence[Dialect] = (ANY_CSV,)) -> DataFrame:
-    """The lines of delimited files, without Python. Several dialects need a `dialect` column."""
-    documents = files.select(
-        "*",
-        *named(
-            member_no="0",
-            member="string(NULL)",
-            size_bytes="bigint(length(content))",
-            items="CAST(NULL AS array<array<string>>)",
-            error="string(NULL)",
-        ),
-    )
-    return _lines(documents, dialects)
-
-
-def read_xml(files: DataFrame, layout: XmlLayout = ANY_XML, barcode: Rule = ANY_CSV.barcode) -> DataFrame:
-    """The lines of XML files: one per item, in document order."""
-
-    def items_of(content: bytes) -> Iterator[dict]:
-        yield {"member_no": 0, "size_bytes": len(content), **layout.read(content, STANDARD_FIELDS)}
-
-    documents = expand(files, items_of, ["content"], _DOCUMENT).drop("content")
-    items = documents.selectExpr("*", "posexplode_outer(items) AS (place, item)")
-    published = items.selectExpr(
-        "* EXCEPT (items, place, item)",
-        "'' AS missing_fields",
-        "place + 1 AS line_no",
-        *(f"item[{index}] AS {field}" for index, field in enumerate(STANDARD_FIELDS)),
-    )
-    return cleaned(published, barcode=barcode)
-
-
-def _documents_of(content: bytes, container: str, member_format: str) -> Iterator[dict]:
-    def is_wanted(path: str) -> bool:
-        return not path.startswith("__") and path.lower().endswith(f".{member_format}")
-
-    if container == "zip":
-        documents = zip_members(content, is_wanted)
-    else:
-        documents = [{"member_no": 0, "size_bytes": len(content), "content": content}]
-    is_xml = (member_format if container == "zip" else container) == "xml"
-    for document in documents:
-        if is_xml and "content" in document:
-            document.update(ANY_XML.read(document.pop("content"), STANDARD_FIELDS))
-        yield document
-
-
-def read_any(
-    files: DataFrame, xml_chains: Sequence[str], dialects: Sequence[Dialect] = (ANY_CSV,)
-) -> DataFrame:
-    """The lines of CSV, XML and ZIP files, routed by a `file_format` column or else by name.
-
-    Archives of `xml_chains` are read for their XML members, all others for their CSV members.
-    """
-    if "file_format" not in files.columns:
-        files = files.withColumn("file_format", file_format("file_name"))
-    member_format = F.when(F.col("chain").isin(list(xml_chains)), "xml").otherwise("csv")
-    routed = files.withColumns({"container": F.col("file_format"), "member_format": member_format})
-    arguments = ["content", "container", "member_format"]
-    return _lines(expand(routed, _documents_of, arguments, _DOCUMENT), dialects)
-
-
-def document_outcomes(lines: DataFrame, *carried: str) -> DataFrame:
-    """One row per document: its error, the fields it lacks, and how many observations it gave."""
-    document = ("file_id", *carried, "member_no", "member", "size_bytes", "error", "missing_fields")
-    return lines.groupBy(*document).agg(*named(observations=f"count_if({IS_OBSERVATION})"))
-
-
-def file_outcomes(documents: DataFrame, *carried: str) -> DataFrame:
-    """`document_outcomes` summed up per file, with the first reason for a failure."""
-    first_error = "min_by(concat_ws(': ', member, error), if(error IS NULL, NULL, member_no))"
-    return (
-        documents.groupBy("file_id", "chain", "file_format", *carried)
-        .agg(
-            *named(
-                processed="count_if(error IS NULL AND size_bytes IS NOT NULL)",
-                errors="count(error)",
-                observations="sum(observations)",
-                status="if(count(error) = 0, 'done', 'partial')",
-                message=first_error,
-            )
-        )
-    )
-
-
-def file_dialects(files: DataFrame) -> DataFrame:
-    """The encoding, separator and size in fields and records of each delimited file."""
-    return _split(files).select(
-        "file_id",
-        "chain",
-        "encoding",
-        delimited.separator_name(F.col("separator")).alias("separator"),
-        *named(header_fields="size(header)", records="bigint(size(records))"),
-    )
-
-
-def header_mapping(files: DataFrame) -> DataFrame:
-    """For each delimited file and standard field, the header that serves it, if any."""
-    headers = _split(files).select(
-        "file_id", F.transform("header", lambda name: trimmed(name)).alias("headers")
-    )
-    places = headers.select("*", F.posexplode(places_by_hints("headers")).alias("index", "place"))
-    return places.select(
-        "file_id",
-        F.get(F.lit(list(STANDARD_FIELDS)), "index").alias("field"),
-        *named(header="get(headers, place - 1)", column_no="nullif(place, 0)"),
-    )
-
-
-def raw_cells(files: DataFrame) -> DataFrame:
-    """Every non-empty cell of each well-formed delimited file, as written, under its own header."""
-    carried = [name for name in files.columns if name != "content"]
-    # Cells meet their headers here, once per file, so that no line has to carry the header row.
-    under_headers = "transform(records, cell -> arrays_zip(header, cell))"
-    records = _split(files).selectExpr(
-        *carried,
-        f"posexplode(if(unclosed OR {_HAS_LONG_RECORD}, NULL, {under_headers})) AS (line, cells)",
-    )
-    return (
-        records.selectExpr(*carried, "line", "posexplode_outer(cells) AS (place, pair)")
-        .where("pair.cell != ''")
-        .selectExpr(*carried, "line + 1 AS line_no", "place + 1 AS column_no", "pair.*")
+        price=lambda name: _by_dialect(dialects, "price", lambda read: read(name)),
+        barcode=lambda name: _by_dialect(dialects, "barcode", lambda read: read(name)),
     )

@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.storage.files import Folder
+
 SCHEMAS = {
     "chains": """chain string, display_name string, loader string, lookback_days int,
         run_order int, in_fallback boolean""",
@@ -39,6 +41,9 @@ SCHEMAS = {
 # The chains are configuration, and plans are built from them. More rows than this are a mistake.
 MAX_CHAINS = 500
 
+# The usual size of a Parquet row group, which is the least that a task can read.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 class Chain(NamedTuple):
     """A configured chain. One without a loader is not part of the daily run."""
@@ -59,11 +64,22 @@ class Tables:
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where the table is."""
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def spread(self, name: str) -> DataFrame:
+        """The table for work that is costly per row, such as parsing files.
+
+        A table too small to give each core a row group is shuffled across the cores by its id. A
+        large one is read as it is.
+        """
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        is_small = Folder(self.spark, self.path(name)).size() < cores * ROW_GROUP_BYTES
+        return rows.repartition(cores, rows.columns[0]) if is_small else rows
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the Parquet files that appear in it, oldest first."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
@@ -85,11 +101,19 @@ class Tables:
 
     @property
     def scheduled_chains(self) -> list[Chain]:
+        """The chains that are part of the daily run."""
         return [chain for chain in self.chains if chain.loader is not None]
 
+    @property
+    def xml_chains(self) -> list[str]:
+        """The names of the chains whose archives hold XML lists, where the others hold CSV."""
+        return names_of(self.chains_loaded_by("zip_xml"))
+
     def chains_loaded_by(self, *loaders: str) -> list[Chain]:
+        """The chains that have one of the given loaders."""
         return [chain for chain in self.chains if chain.loader in loaders]
 
 
 def names_of(chains: list[Chain]) -> list[str]:
+    """The chains' names, in the same order."""
     return [chain.name for chain in chains]

@@ -22,7 +22,9 @@ def _files(spark: SparkSession, paths: Sequence[str], at: datetime) -> DataFrame
     )
 
 
-def uploaded_files(spark: SparkSession, chain: str, paths: Sequence[str], at: datetime) -> DataFrame:
+def uploaded_files(
+    spark: SparkSession, chain: str, paths: Sequence[str], at: datetime
+) -> DataFrame:
     """One chain's price lists as `price_files` rows. Paths may be files, folders or globs."""
     return (
         _files(spark, paths, at)

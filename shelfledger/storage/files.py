@@ -1,5 +1,7 @@
 """The few file system calls that DataFrames do not offer, on any store that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -19,18 +21,24 @@ class Folder:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._folder)]
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder of that name is inside."""
         return self._files.exists(self._as_path(self._folder, name))
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._files.getContentSummary(self._folder).getLength()
+
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._as_path(self._folder, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft_name: str) -> None:
-        """Create a file that appears whole or not at all, by writing a draft and renaming it."""
-        draft = self._as_path(self._folder, draft_name)
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a new file that appears whole or not at all, by renaming a hidden draft."""
+        draft = self._as_path(self._folder, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -50,4 +58,5 @@ class OwnFolder(Folder):
         self._files.mkdirs(self._folder)
 
     def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
         self._files.delete(self._folder, True)

@@ -1,26 +1,25 @@
 """Parquet tables that change all at once or not at all.
 
-Overwriting Parquet in place loses rows if a job stops halfway. Here each change writes the
-partitions it touches to a new folder and then publishes one small version file that lists the
-current folders. Nothing is overwritten or deleted, so a stopped job can simply be run again, and a
-DataFrame keeps reading the version it was made from. A table takes one writer at a time.
+Overwriting Parquet in place loses rows if a job stops halfway. Here each change is an ordinary
+Spark write of the days it touches into a new folder, followed by one small version file that lists
+the current folders. Nothing is overwritten or deleted, so a stopped job can simply be run again,
+and a DataFrame keeps reading the version it was made from. A table takes one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelfledger.operators.days import days_of, on_days
 from shelfledger.operators.merge import merge
 from shelfledger.storage.files import Folder
-
-# The only partition of a table that has no day column.
-_WHOLE = ""
+from shelfledger.storage.versions import WHOLE_TABLE, Version, latest_version, publish_next
 
 
 @dataclass(frozen=True)
@@ -42,60 +41,64 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass
-class _Version:
-    number: int = 0
-    writes: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
-    seed: str | None = None
-    seed_days_replaced: list[str] = field(default_factory=list)
-    seed_first_day: str | None = None
+@cache
+def _column_types(schema: str) -> dict[str, str]:
+    return {each.name: each.dataType.simpleString() for each in StructType.fromDDL(schema)}
+
+
+def _iso_days(days: Iterable[date] | None) -> set[str] | None:
+    return None if days is None else {day.isoformat() for day in days}
 
 
 class Table:
     """A table under `path`, partitioned by day if its spec has a day column.
 
-    A new table with a `seed` starts with the rows of that Parquet export. The export is never
+    A new table with an `export` starts with the rows of that Parquet table. The export is never
     changed, and a day is copied out of it only when that day changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, seed: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, export: str | None = None):
         self.spark = spark
-        self.path = path
         self.spec = spec
-        self._seed = seed
+        self._export = export
+        self._data = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
 
-    def exists(self) -> bool:
-        return self._seed is not None or self._versions.has("1.json")
+    @classmethod
+    def as_written(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table for reading, with the columns that it was last written with."""
+        version = latest_version(Folder(spark, f"{path}/versions"))
+        if version is None:
+            raise FileNotFoundError(f"There is no table at {path}")
+        return cls(spark, path, TableSpec(path, version.schema, day_column=version.day_column))
 
-    def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and self._current().batches.get(batch.stream, -1) >= batch.number
+    def exists(self) -> bool:
+        """Whether the table was ever written, or has an export to start from."""
+        return self._export is not None or self._current().number > 0
 
     def written_days(self) -> list[date]:
         """The days that have rows in the table's own folders."""
-        return sorted(date.fromisoformat(day) for day in self._current().writes)
+        return sorted(date.fromisoformat(day) for day in self._current().folders)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows, of all days or of the given ones."""
-        return self._read(self._current(), None if days is None else set(map(str, days)))
+        return self._read(self._current(), _iso_days(days))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, with defaults or nulls in the columns they lack, and return them as stored."""
-        if self.has_applied(batch):
-            return self._empty(self.spec.schema)
-        version = self._current()
-        written = self._write(version, self._completed(rows))
-        self._publish(version, batch)
+        version, written = self._current(), []
+        if not self._is_replay(version, batch):
+            written = self._write(version, self._completed(rows))
+            self._publish(version, batch)
         return self._scan(written, self.spec.schema)
 
     def replace(
         self, rows: DataFrame, days: Iterable[date] | None = None, batch: Batch | None = None
     ) -> None:
         """Put rows in place of the whole table, or of the given days."""
-        if not self.has_applied(batch):
-            version = self._current()
-            self._vacate(version, None if days is None else set(map(str, days)))
+        version = self._current()
+        if not self._is_replay(version, batch):
+            version.drop(_iso_days(days))
             self._write(version, self._completed(rows))
             self._publish(version, batch)
 
@@ -115,145 +118,99 @@ class Table:
         keys in `withdrawn` that get no new row leave the table, and so do all days before
         `expire_before`.
         """
-        spec = self.spec
+        spec, version = self.spec, self._current()
         with_outcome = f"{spec.schema}, outcome string"
-        if self.has_applied(batch):
-            return self._empty(with_outcome)
-        if spec.day_column:
-            days = set(map(str, days_of(rows, spec.day_column) if days is None else days))
-        version = self._current()
-        merged = merge(self._read(version, days), rows, spec.key, spec.defaults, spec.changed_at_column)
+        if self._is_replay(version, batch):
+            return self._scan([], with_outcome)
+        if spec.day_column and days is None:
+            days = days_of(rows, spec.day_column)
+        touched = _iso_days(days)
+        stored = self._read(version, touched)
+        merged = merge(stored, rows, spec.key, spec.defaults, spec.changed_at_column)
         if withdrawn is not None:
             leaving = withdrawn.selectExpr(*spec.key, "'kept' AS outcome")
             merged = merged.join(leaving, [*spec.key, "outcome"], "left_anti")
-        self._vacate(version, days)
+        version.drop(touched)
         written = self._write(version, merged)
         if expire_before:
-            self._expire(version, expire_before)
+            version.drop_before(expire_before.isoformat())
         self._publish(version, batch)
         return self._scan(written, with_outcome)
 
     def expire(self, before: date) -> None:
         """Drop all days before the given one. No row is read or rewritten."""
         version = self._current()
-        self._expire(version, before)
+        version.drop_before(before.isoformat())
         self._publish(version, None)
 
     def unused_folders(self) -> list[str]:
         """The folders that the current version no longer reads, for the store's own clean-up."""
-        used = set(self._folders(self._current().writes))
-        folders = [f"{self._data}/{name}" for name in Folder(self.spark, self._data).names()]
-        if self.spec.day_column:
-            folders = [
-                f"{folder}/{self.spec.day_column}={day}"
-                for folder in folders
-                for day in self._days_in(folder)
-            ]
-        return sorted(set(folders) - used)
-
-    @property
-    def _data(self) -> str:
-        return f"{self.path}/data"
-
-    def _current(self) -> _Version:
-        # Versions are numbered without gaps, so the last one is found without listing them all.
-        number, step = 0, 1
-        while step:
-            if self._versions.has(f"{number + step}.json"):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if not number:
-            return _Version(seed=self._seed)
-        return _Version(**json.loads(self._versions.read_text(f"{number}.json")))
-
-    def _publish(self, version: _Version, batch: Batch | None) -> None:
-        version.number += 1
+        writes = Folder(self.spark, self._data).names()
+        present = {folder for write in writes for folder in self._folders_by_day(write).values()}
+        unused = present.difference(self._current().folders_of())
+        return sorted(f"{self._data}/{folder}" for folder in unused)
+
+    def _current(self) -> Version:
+        first = Version(self.spec.schema, self.spec.day_column, export=self._export)
+        return latest_version(self._versions) or first
+
+    @staticmethod
+    def _is_replay(version: Version, batch: Batch | None) -> bool:
+        return batch is not None and version.batches.get(batch.stream, -1) >= batch.number
+
+    def _publish(self, version: Version, batch: Batch | None) -> None:
+        version.schema = self.spec.schema
         if batch:
             version.batches[batch.stream] = batch.number
-        self._versions.publish_text(
-            f"{version.number}.json", json.dumps(asdict(version)), f"draft-{uuid.uuid4().hex}"
-        )
-
-    def _empty(self, schema: str) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+        publish_next(self._versions, version)
 
     def _completed(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        columns = []
-        for column in self._empty(self.spec.schema).schema:
-            name = column.name
-            value = name if name in given else self.spec.defaults.get(name, "NULL")
-            columns.append(f"CAST({value} AS {column.dataType.simpleString()}) AS {name}")
-        return rows.selectExpr(*columns)
-
-    def _days_in(self, folder: str) -> list[str]:
-        prefix = f"{self.spec.day_column}="
-        names = Folder(self.spark, folder).names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-
-    def _folders(self, writes: Mapping[str, list[str]]) -> list[str]:
-        return [
-            f"{self._data}/{write}" + (f"/{self.spec.day_column}={day}" if day else "")
-            for day, names in writes.items()
-            for write in names
-        ]
-
-    def _scan(self, writes: Mapping[str, list[str]], schema: str) -> DataFrame:
-        empty = self._empty(schema)
-        if not writes:
-            return empty
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*self._folders(writes)).selectExpr(*empty.columns)
+        """The rows with exactly the table's columns and types."""
+        values = {**self.spec.defaults, **{name: name for name in rows.columns}}
+        types = _column_types(self.spec.schema)
+        return rows.selectExpr(
+            *(f"CAST({values.get(name, 'NULL')} AS {types[name]}) AS {name}" for name in types)
+        )
 
-    def _read(self, version: _Version, days: set[str] | None) -> DataFrame:
-        writes = {day: names for day, names in version.writes.items() if days is None or day in days}
-        own = self._scan(writes, self.spec.schema)
-        if version.seed is None:
-            return own
-        seed = self.spark.read.schema(self.spec.schema).parquet(version.seed)
-        if self.spec.day_column:
-            day = F.col(self.spec.day_column)
-            if days is not None:
-                seed = seed.where(day.isin([date.fromisoformat(each) for each in sorted(days)]))
-            if version.seed_days_replaced:
-                seed = seed.where(~day.isin(*map(date.fromisoformat, version.seed_days_replaced)))
-            if version.seed_first_day:
-                seed = seed.where(day >= date.fromisoformat(version.seed_first_day))
-        return own.unionByName(seed)
-
-    def _write(self, version: _Version, rows: DataFrame) -> dict[str, list[str]]:
-        write = f"write=v{version.number + 1}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self._data}/{write}"
-        if self.spec.day_column:
+    def _write(self, version: Version, rows: DataFrame) -> list[str]:
+        """Write the rows to new folders, add these to the version, and return their names."""
+        write, day_column = f"write=v{version.number + 1}-{uuid.uuid4().hex}", self.spec.day_column
+        if day_column:
             # Sorted by key, a day's files let Parquet skip row groups when one barcode is asked.
-            order = dict.fromkeys((self.spec.day_column, *self.spec.key))
-            rows.sortWithinPartitions(*order).write.partitionBy(self.spec.day_column).parquet(folder)
-            days = self._days_in(folder)
+            order = dict.fromkeys((day_column, *self.spec.key))
+            writer = rows.sortWithinPartitions(*order).write.partitionBy(day_column)
         else:
-            rows.write.parquet(folder)
-            days = [_WHOLE]
-        for day in days:
-            version.writes.setdefault(day, []).append(write)
-        return {day: [write] for day in days}
-
-    @staticmethod
-    def _vacate(version: _Version, days: set[str] | None) -> None:
-        if days is None:
-            version.writes, version.seed = {}, None
-            return
-        version.writes = {day: names for day, names in version.writes.items() if day not in days}
-        if version.seed:
-            version.seed_days_replaced = sorted(days.union(version.seed_days_replaced))
-
-    @staticmethod
-    def _expire(version: _Version, before: date) -> None:
-        first = before.isoformat()
-        version.writes = {day: names for day, names in version.writes.items() if day >= first}
-        version.seed_first_day = max(first, version.seed_first_day or first)
-        version.seed_days_replaced = [day for day in version.seed_days_replaced if day >= first]
-
+            writer = rows.write
+        writer.parquet(f"{self._data}/{write}")
+        written = self._folders_by_day(write)
+        for day, folder in written.items():
+            version.folders.setdefault(day, []).append(folder)
+        return list(written.values())
+
+    def _folders_by_day(self, write: str) -> dict[str, str]:
+        if not self.spec.day_column:
+            return {WHOLE_TABLE: write}
+        names = Folder(self.spark, f"{self._data}/{write}").names()
+        return {name.partition("=")[2]: f"{write}/{name}" for name in names if "=" in name}
+
+    def _scan(self, folders: list[str], schema: str) -> DataFrame:
+        types = _column_types(schema)
+        if not folders:
+            nulls = ", ".join(f"CAST(NULL AS {types[name]}) AS {name}" for name in types)
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).selectExpr(*types)
 
-def days_of(rows: DataFrame, day_column: str = "price_date") -> list[date]:
-    """The distinct days of the rows. The calendar bounds them, however many rows there are."""
-    return sorted(day for (day,) in rows.select(day_column).distinct().collect())
+    def _read(self, version: Version, days: set[str] | None) -> DataFrame:
+        own = self._scan(version.folders_of(days), self.spec.schema)
+        if version.export is None:
+            return own
+        day_column = self.spec.day_column
+        exported = self.spark.read.schema(self.spec.schema).parquet(version.export)
+        if days is not None:
+            exported = exported.where(on_days(days, day_column))
+        if version.export_days_replaced:
+            exported = exported.where(~on_days(version.export_days_replaced, day_column))
+        if version.export_first_day:
+            exported = exported.where(f"{day_column} >= DATE '{version.export_first_day}'")
+        return own.unionByName(exported)

@@ -1,14 +1,18 @@
 """The tables that the jobs keep, under one folder."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators.rollup import PRICE_KEY
 from shelfledger.sources.tables import SCHEMAS, Tables
+from shelfledger.storage.files import Folder
 from shelfledger.storage.scratch import new_scratch_path
 from shelfledger.storage.table import Table, TableSpec
 
 # A UUID made from the row's key, so that a retried task gives a row the same id.
-_PRICE_ID = """regexp_replace(md5(concat_ws(':', length(barcode), barcode, store, price_date)),
+_PRICE_ID = """regexp_replace(
+    md5(concat_ws(':', length(barcode), barcode, store, unix_date(price_date))),
     '(.{8})(.{4}).(.{3}).(.{3})(.{12})', '$1-$2-3$3-8$4-$5')"""
 
 PRODUCTS = TableSpec(
@@ -31,24 +35,32 @@ PRICES = TableSpec(
 class Warehouse:
     """The product and price tables, and whatever else jobs write, under `root`.
 
-    With `seed`, the two tables start as that folder's exports until their first change.
+    With `exports`, the two tables start with the rows of that folder's tables of the same names.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: Tables | None = None):
+    def __init__(self, spark: SparkSession, root: str, exports: Tables | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.products, self.prices = (
-            Table(spark, f"{self.root}/{spec.name}", spec, seed and seed.path(spec.name))
-            for spec in (PRODUCTS, PRICES)
-        )
+        self._exports = exports
 
     @classmethod
-    def scratch(cls, spark: SparkSession, seed: Tables | None = None) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, exports: Tables | None = None) -> "Warehouse":
         """A new warehouse in the shared checkpoint folder, for a job that works on its own copy."""
-        return cls(spark, new_scratch_path(spark, "warehouse"), seed)
+        return cls(spark, new_scratch_path(spark, "warehouse"), exports)
+
+    @cached_property
+    def products(self) -> Table:
+        """One row per barcode."""
+        return self.table(PRODUCTS, self._exports and self._exports.path(PRODUCTS.name))
+
+    @cached_property
+    def prices(self) -> Table:
+        """One row per barcode, store and day."""
+        return self.table(PRICES, self._exports and self._exports.path(PRICES.name))
 
-    def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.name}", spec)
+    def table(self, spec: TableSpec, export: str | None = None) -> Table:
+        """The table of that spec, which is created by its first change."""
+        return Table(self.spark, f"{self.root}/{spec.name}", spec, export)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish rows as the new version of a report table, and return them as written."""
@@ -56,3 +68,14 @@ class Warehouse:
         table = self.table(TableSpec(name, schema))
         table.replace(rows)
         return table.read()
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any table that was written. Raises FileNotFoundError for others."""
+        return Table.as_written(self.spark, f"{self.root}/{name}").read()
+
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions of the tables read. No job ever removes them."""
+        root = Folder(self.spark, self.root)
+        paths = [f"{self.root}/{name}" for name in root.names() if root.has(f"{name}/versions")]
+        tables = [Table.as_written(self.spark, path) for path in sorted(paths)]
+        return [folder for table in tables for folder in table.unused_folders()]

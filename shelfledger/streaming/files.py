@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfledger.discovery.availability import newest_downloads
-from shelfledger.functions.file_names import file_date
-from shelfledger.operators.cleaning import IS_OBSERVATION
+from shelfledger.functions.file_names import list_day
+from shelfledger.operators.cleaning import IS_OBSERVATION, TEXT_FIELDS
+from shelfledger.operators.days import days_of
 from shelfledger.operators.rollup import TOTALS_SCHEMA, combined_totals, prices_from_totals, totals
 from shelfledger.sources.price_lists import document_outcomes, file_outcomes, read_any
 from shelfledger.storage.scratch import Stage
-from shelfledger.storage.table import Batch, TableSpec, days_of
+from shelfledger.storage.table import Batch, TableSpec
 from shelfledger.storage.warehouse import Warehouse
 from shelfledger.streaming.runner import run_available
 
@@ -37,26 +37,18 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, xml_chains: Sequence[st
     """
     file_totals, file_log = warehouse.table(FILE_TOTALS), warehouse.table(INGESTED_FILES)
 
-    def take(lines: DataFrame, batch: Batch, stage: Stage) -> None:
+    def take(landing: DataFrame, batch: Batch, stage: Stage) -> None:
+        unused = (*TEXT_FIELDS, "lowest_30d_price", "anchor_price")
+        lines = stage(read_any(landing, xml_chains).drop(*unused))
         documents = document_outcomes(lines, "chain", "file_format", *_FILE)
         landed = stage(file_outcomes(documents, *_FILE))
         file_totals.append(totals(lines.where(IS_OBSERVATION), also_by=["file_id"]), batch)
         file_log.append(landed, batch)
 
-        logged = file_log.read().select("file_id", "url", "landed_at", "chain", "price_date")
-        relanded = logged.join(landed, "url", "left_semi")
-        touched = stage(
-            relanded.union(landed.select(*relanded.columns))
-            .selectExpr("chain AS store", "price_date")
-            .distinct()
-        )
+        touched = stage(_touched_store_days(file_log.read(), landed))
         days = days_of(touched)
-        superseded = stage(
-            logged.where(F.col("url").isNotNull() & F.col("price_date").isin(days))
-            .join(newest_downloads(logged), "file_id", "left_anti")
-            .select("file_id")
-        )
         parts = file_totals.read(days).join(touched, ["store", "price_date"], "left_semi")
+        superseded = stage(_superseded_files(file_log.read(), file_log.read(days)))
         warehouse.prices.upsert(
             prices_from_totals(combined_totals(parts.join(superseded, "file_id", "left_anti"))),
             days=days,
@@ -64,7 +56,18 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, xml_chains: Sequence[st
             batch=batch,
         )
 
-    day = F.coalesce(file_date("file_name"), F.col("landed_at").cast("date"))
-    lines = read_any(files.drop("site").withColumn("price_date", day), xml_chains)
-    unused = ("name", "brand", "category", "unit", "quantity", "lowest_30d_price", "anchor_price")
-    run_available(lines.drop(*unused), warehouse, "files", take)
+    dated = files.drop("site").withColumn("price_date", list_day("file_name", "landed_at"))
+    run_available(dated, warehouse, "files", take)
+
+
+def _touched_store_days(logged: DataFrame, landed: DataFrame) -> DataFrame:
+    """The store and day of each newly landed file, and of every other landing of its url."""
+    columns = ("chain AS store", "price_date")
+    relanded = logged.join(landed, "url", "left_semi")
+    return relanded.selectExpr(*columns).union(landed.selectExpr(*columns)).distinct()
+
+
+def _superseded_files(logged: DataFrame, among: DataFrame) -> DataFrame:
+    """The ids of those downloads whose url has a newer landing anywhere in the log."""
+    newest = newest_downloads(logged.select("url", "landed_at", "file_id"))
+    return among.where("url IS NOT NULL").join(newest, "file_id", "left_anti").select("file_id")

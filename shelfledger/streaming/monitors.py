@@ -1,18 +1,21 @@
-"""Streams that watch the service: its runs, its record lows and the scans that it can answer."""
+"""Streams that watch the service: its runs, its landings, record lows and the scans it answers."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions import named
 from shelfledger.operators import runs
+from shelfledger.operators.days import days_of, on_days
 from shelfledger.operators.history import SERIES
-from shelfledger.operators.offers import PRODUCT_DAY, scans_with_copies
 from shelfledger.operators.picking import first_per_key
-from shelfledger.operators.rollup import PRICE_KEY
+from shelfledger.operators.rollup import PRICE_KEY, PRODUCT_DAY
+from shelfledger.operators.scans import scans_with_copies
 from shelfledger.storage.scratch import Stage
-from shelfledger.storage.table import Batch, TableSpec, days_of
+from shelfledger.storage.table import Batch, TableSpec
 from shelfledger.storage.warehouse import Warehouse
-from shelfledger.streaming.runner import run_available
+from shelfledger.streaming.runner import keep_current, run_available
 
 RUN_STATUS = TableSpec(
     "run_status",
@@ -21,6 +24,12 @@ RUN_STATUS = TableSpec(
     key=("run_id",),
 )
 
+HOURLY_LANDINGS = TableSpec(
+    "hourly_landings",
+    """hour_start timestamp_ntz, chain string, files bigint, uploads bigint, empty_files bigint,
+    size_bytes bigint""",
+)
+
 _PRICE = "barcode string, store string, price_date date, current_price decimal(12,2)"
 RECORD_LOWS = TableSpec("record_lows", _PRICE, key=SERIES)
 LOW_ALERTS = TableSpec(
@@ -35,18 +44,56 @@ SCAN_COVERAGE = TableSpec(
     day_column="price_date",
 )
 
+# How long after later landings a file may still show up in the landed table.
+LANDING_DELAY = "2 hours"
+
+# Local times are only ever subtracted from and added to this one, never cast, so that the session's
+# time zone cannot shift or skip an hour.
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def _seconds_sql(local_time: str) -> str:
+    return f"bigint({local_time} - {_EPOCH})"
+
+
+def _hour_start_sql(seconds: str) -> str:
+    return f"{_EPOCH} + INTERVAL 1 HOUR * ({seconds} div 3600)"
+
 
 def track_runs(run_events: DataFrame, warehouse: Warehouse) -> None:
     """Keep `run_status` current: each run's files, rows, errors and the file in hand."""
-    table = warehouse.table(RUN_STATUS)
-    run_available(
-        runs.progress(run_events.dropDuplicates(["event_id"])),
-        warehouse,
-        "run_progress",
-        lambda changed, batch, _: table.upsert(changed, batch=batch),
-        output_mode="update",
+    keep_current(runs.progress(run_events.dropDuplicates(["event_id"])), warehouse, RUN_STATUS)
+
+
+def count_landings(files: DataFrame, warehouse: Warehouse, delay: str = LANDING_DELAY) -> None:
+    """Append to `hourly_landings` what each chain delivered in each hour, once the hour is final.
+
+    An hour is final when a file has landed `delay` after its end. A file that shows up later still
+    is loaded like any other, but is not counted here.
+    """
+    table = warehouse.table(HOURLY_LANDINGS)
+    instant = F.expr(f"timestamp_seconds({_seconds_sql('landed_at')})")
+    hour_start = F.expr(_hour_start_sql("unix_seconds(window.start)"))
+    hourly = (
+        files.withColumn("instant", instant)
+        .withWatermark("instant", delay)
+        .groupBy(F.window("instant", "1 hour"), "chain")
+        .agg(
+            *named(
+                files="count(*)",
+                uploads="count_if(url IS NULL)",
+                empty_files="count_if(length(content) = 0)",
+                size_bytes="sum(length(content))",
+            )
+        )
+        .withColumn("hour_start", hour_start)
     )
 
+    def take(final_hours: DataFrame, batch: Batch, stage: Stage) -> None:
+        table.append(stage(final_hours), batch)
+
+    run_available(hourly, warehouse, HOURLY_LANDINGS.name, take)
+
 
 def alert_record_lows(prices: DataFrame, warehouse: Warehouse) -> None:
     """Append to `record_low_alerts` each price below all earlier ones of its barcode and store.
@@ -59,57 +106,65 @@ def alert_record_lows(prices: DataFrame, warehouse: Warehouse) -> None:
         ORDER BY price_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
     def take(new: DataFrame, batch: Batch, stage: Stage) -> None:
-        known = new.withColumn("is_new", F.lit(True)).unionByName(lows.read(), allowMissingColumns=True)
+        known = new.unionByName(lows.read(), allowMissingColumns=True)
         records = (
             known.withColumn("low", F.expr(lowest_before))
             .where("is_new AND current_price < low.current_price")
-            .select("*", *named(previous_low="low.current_price", previous_low_date="low.price_date"))
+            .withColumn("previous_low", F.col("low.current_price"))
+            .withColumn("previous_low_date", F.col("low.price_date"))
         )
+        # Alerts go first, so that a replay still finds the lows from before the batch.
         alerts.append(records, batch)
         lows.replace(first_per_key(known, SERIES, ["current_price", "price_date"]), batch=batch)
 
-    stream = prices.where("current_price > 0").select(*PRICE_KEY, "current_price")
-    run_available(stream, warehouse, "record_lows", take)
+    priced = prices.where("current_price > 0")
+    stream = priced.selectExpr(*PRICE_KEY, "current_price", "true AS is_new")
+    run_available(stream, warehouse, RECORD_LOWS.name, take)
 
 
 def track_scan_coverage(
     lookups: DataFrame, products: DataFrame, prices: DataFrame, warehouse: Warehouse
 ) -> None:
-    """Keep `scan_coverage` current: by hour and category, the scans that are known and priced.
-
-    Scans are counted per hour and barcode before they meet the tables, which tames popular products.
-    """
+    """Keep `scan_coverage` current: by hour and category, the scans that are known and priced."""
     table = warehouse.table(SCAN_COVERAGE)
-    hour_start = "make_timestamp_ntz(year(asked_at), month(asked_at), day(asked_at), hour(asked_at), 0, 0)"
 
-    def take(scans: DataFrame, batch: Batch, stage: Stage) -> None:
+    def take(new_scans: DataFrame, batch: Batch, stage: Stage) -> None:
+        scans = stage(new_scans)
         days = days_of(scans)
-        on_offer = (
-            prices.where(F.col("price_date").isin(days) & F.col("current_price").isNotNull())
-            .selectExpr(*PRODUCT_DAY, "true AS is_priced")
-            .distinct()
-        )
-        counts = (
-            scans.groupBy(*named(hour_start=hour_start), *PRODUCT_DAY)
-            .count()
-            .join(on_offer, PRODUCT_DAY, "left")
-            .join(products.selectExpr("barcode", "category", "true AS is_known"), "barcode", "left")
-            .select(
-                "hour_start",
-                "price_date",
-                *named(
-                    category="coalesce(category, '')",
-                    scans="count",
-                    known="if(is_known, count, 0)",
-                    priced="if(is_priced, count, 0)",
-                ),
-            )
-        )
         hourly = (
-            counts.unionByName(table.read(days))
+            _scan_counts(scans, products, prices, days)
+            .unionByName(table.read(days))
             .groupBy("hour_start", "category", "price_date")
             .agg(*named(scans="sum(scans)", known="sum(known)", priced="sum(priced)"))
         )
         table.replace(hourly, days, batch)
 
-    run_available(scans_with_copies(lookups).dropDuplicates(["lookup_id"]), warehouse, "scan_coverage", take)
+    distinct_scans = scans_with_copies(lookups).dropDuplicates(["lookup_id"])
+    run_available(distinct_scans, warehouse, SCAN_COVERAGE.name, take)
+
+
+def _scan_counts(
+    scans: DataFrame, products: DataFrame, prices: DataFrame, days: list[date]
+) -> DataFrame:
+    """Scans counted per hour and barcode before they meet the tables, which tames popular ones."""
+    hour_start = _hour_start_sql(_seconds_sql("asked_at"))
+    on_offer = (
+        prices.where(on_days(days))
+        .where("current_price IS NOT NULL")
+        .selectExpr(*PRODUCT_DAY, "true AS is_priced")
+        .distinct()
+    )
+    return (
+        scans.groupBy(*named(hour_start=hour_start), *PRODUCT_DAY)
+        .count()
+        .join(on_offer, PRODUCT_DAY, "left")
+        .join(products.selectExpr("barcode", "category", "true AS is_known"), "barcode", "left")
+        .selectExpr(
+            "hour_start",
+            "price_date",
+            "coalesce(category, '') AS category",
+            "count AS scans",
+            "if(is_known, count, 0) AS known",
+            "if(is_priced, count, 0) AS priced",
+        )
+    )

@@ -1,7 +1,7 @@
 """Daily prices from a stream of published lines.
 
-What these streams must remember is as large as the lines themselves, so it is kept in tables that
-are partitioned by day and not in the state store: a batch reads only the days that it touches.
+What these streams must remember grows with the lines themselves, so it is kept in tables that are
+partitioned by day and not in the state store: a batch reads only the days that it touches.
 """
 
 from datetime import timedelta
@@ -9,12 +9,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions import named
 from shelfledger.operators.cleaning import (
-    IS_OBSERVATION,
+    LINE_BIT,
+    LINE_BLOCK,
     LINE_KEY,
-    cleaned,
+    observations,
     observations_with_copies,
 )
+from shelfledger.operators.days import days_of
 from shelfledger.operators.rollup import (
     PRICE_KEY,
     TOTALS_SCHEMA,
@@ -25,20 +28,27 @@ from shelfledger.operators.rollup import (
 )
 from shelfledger.settings import GRACE_DAYS
 from shelfledger.storage.scratch import Stage
-from shelfledger.storage.table import Batch, TableSpec, days_of
+from shelfledger.storage.table import Batch, TableSpec
 from shelfledger.storage.warehouse import PRICES, Warehouse
 from shelfledger.streaming.runner import run_available
 
-_OBSERVATION = """file_id bigint, line_no int, chain string, price_date date, landed_at timestamp_ntz,
-    barcode string, regular_price decimal(18,4), sale_price decimal(18,4),
-    current_price decimal(18,4), is_on_sale boolean"""
+_ORIGIN = (*LINE_KEY, "chain", "price_date")
+_PUBLISHED = ("barcode", "regular_price", "sale_price")
 
-SEEN_LINES = TableSpec("seen_lines", "file_id bigint, line_no int, price_date date", LINE_KEY, "price_date")
+_OBSERVATION = """file_id bigint, line_no int, chain string, price_date date, barcode string,
+    regular_price decimal(18,4), sale_price decimal(18,4), current_price decimal(18,4),
+    is_on_sale boolean"""
+
+SEEN_LINES = TableSpec(
+    "seen_lines", "file_id bigint, block int, bits bigint, price_date date", day_column="price_date"
+)
 PRICE_TOTALS = TableSpec("price_totals", TOTALS_SCHEMA, PRICE_KEY, "price_date")
 
 OPEN_DAYS = TableSpec("open_days", _OBSERVATION, day_column="price_date")
-LATE_OBSERVATIONS = TableSpec("late_observations", _OBSERVATION, LINE_KEY, "price_date")
 CLOSED_DAYS = TableSpec("closed_days", PRICES.schema, PRICE_KEY, "price_date", PRICES.defaults)
+LATE_OBSERVATIONS = TableSpec(
+    "late_observations", f"{_OBSERVATION}, landed_at timestamp_ntz", LINE_KEY, "price_date"
+)
 
 
 def upsert_prices(price_rows: DataFrame, warehouse: Warehouse) -> None:
@@ -47,17 +57,20 @@ def upsert_prices(price_rows: DataFrame, warehouse: Warehouse) -> None:
     New lines are added to unrounded totals, so each price covers all batches and not just the last.
     """
     seen, price_totals = warehouse.table(SEEN_LINES), warehouse.table(PRICE_TOTALS)
-
-    def take(lines: DataFrame, batch: Batch, stage: Stage) -> None:
-        days = days_of(lines)
-        new = stage(lines.distinct().join(seen.read(days), list(LINE_KEY), "left_anti"))
-        price_totals.replace(combined_totals(price_totals.read(days).unionByName(totals(new))), days, batch)
+    was_seen = f"line.file_id = seen.file_id AND {LINE_BLOCK} = block AND ({LINE_BIT} & bits) != 0"
+
+    def take(rows: DataFrame, batch: Batch, stage: Stage) -> None:
+        days = days_of(rows)
+        lines = observations(rows, *_ORIGIN).alias("line")
+        new = stage(lines.join(seen.read(days).alias("seen"), F.expr(was_seen), "left_anti"))
+        added_up = combined_totals(price_totals.read(days).unionByName(totals(new)))
+        price_totals.replace(added_up, days, batch)
         warehouse.prices.upsert(prices_from_totals(price_totals.read(days)), days=days, batch=batch)
         # Last, so that a replay still finds the batch's lines new.
-        seen.append(new, batch)
+        blocks = new.groupBy("file_id", "price_date", *named(block=LINE_BLOCK))
+        seen.append(blocks.agg(*named(bits=f"bit_or({LINE_BIT})")), batch)
 
-    stream = observations_with_copies(price_rows, *LINE_KEY, "chain", "price_date")
-    run_available(stream, warehouse, "price_upsert", take)
+    run_available(price_rows.select(*_ORIGIN, *_PUBLISHED), warehouse, "price_upsert", take)
 
 
 def close_days(price_rows: DataFrame, warehouse: Warehouse, grace_days: int = GRACE_DAYS) -> None:
@@ -69,23 +82,25 @@ def close_days(price_rows: DataFrame, warehouse: Warehouse, grace_days: int = GR
     """
     waiting, late, closed = map(warehouse.table, (OPEN_DAYS, LATE_OBSERVATIONS, CLOSED_DAYS))
 
-    def take(lines: DataFrame, batch: Batch, stage: Stage) -> None:
-        (clock,) = lines.selectExpr("date(max(landed_at))").first()
+    def take(rows: DataFrame, batch: Batch, stage: Stage) -> None:
+        clock, days = rows.selectExpr("date(max(landed_at))", "collect_set(price_date)").first()
         if clock is None:
             return
-        observed = lines.where(IS_OBSERVATION)
         is_late = F.expr(f"datediff(landed_at, price_date) > {grace_days}")
-        is_late |= F.col("price_date").isin(closed.written_days())
-        set_aside = observed.where(is_late)
-        known = late.read(days_of(set_aside))
-        late.append(set_aside.distinct().join(known, list(LINE_KEY), "left_anti"), batch)
-        waiting.append(observed.where(~is_late), batch)
+        if published_days := closed.written_days():
+            is_late |= F.col("price_date") <= published_days[-1]
+        set_aside = observations(rows.where(is_late), *_ORIGIN, "landed_at")
+        late.append(set_aside.join(late.read(days), list(LINE_KEY), "left_anti"), batch)
 
         first_open_day = clock - timedelta(days=grace_days)
-        due = [day for day in waiting.written_days() if day < first_open_day]
+        timely, is_open = rows.where(~is_late), F.col("price_date") >= first_open_day
+        waiting.append(observations_with_copies(timely.where(is_open), *_ORIGIN), batch)
+        due = [day for day in (*days, *waiting.written_days()) if day < first_open_day]
         if due:
-            closed.append(daily_rollup(waiting.read(due).drop("landed_at").distinct()), batch)
+            just_in_time = observations_with_copies(timely.where(~is_open), *_ORIGIN)
+            lines = waiting.read(due).unionByName(just_in_time).distinct()
+            closed.append(daily_rollup(lines), batch)
             waiting.expire(first_open_day)
 
-    columns = (*LINE_KEY, "chain", "price_date", "landed_at", "barcode", "regular_price", "sale_price")
-    run_available(cleaned(price_rows.select(*columns)), warehouse, "daily_close", take)
+    stream = price_rows.select(*_ORIGIN, *_PUBLISHED, "landed_at")
+    run_available(stream, warehouse, "daily_close", take)

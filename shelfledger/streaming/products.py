@@ -6,12 +6,12 @@ from shelfledger.functions import named
 from shelfledger.operators.products import (
     DESCRIPTION,
     LATEST_DESCRIPTION,
-    cut_to_stored_lengths,
     product_candidates,
+    with_stored_texts,
 )
 from shelfledger.storage.table import TableSpec
 from shelfledger.storage.warehouse import Warehouse
-from shelfledger.streaming.runner import run_available
+from shelfledger.streaming.runner import keep_current
 
 SEEN_PRODUCTS = TableSpec(
     "seen_products",
@@ -41,11 +41,4 @@ def track_products(price_rows: DataFrame, warehouse: Warehouse) -> None:
         )
         .select("barcode", "latest.*", "first_seen", "last_seen", "chain_count")
     )
-    table = warehouse.table(SEEN_PRODUCTS)
-    run_available(
-        cut_to_stored_lengths(products),
-        warehouse,
-        "products",
-        lambda changed, batch, _: table.upsert(changed, batch=batch),
-        output_mode="update",
-    )
+    keep_current(with_stored_texts(products), warehouse, SEEN_PRODUCTS)

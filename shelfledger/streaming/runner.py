@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shelfledger.storage.scratch import Stage, staging
-from shelfledger.storage.table import Batch
+from shelfledger.storage.table import Batch, TableSpec
 from shelfledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,13 +24,13 @@ def run_available(
 ) -> None:
     """Hand every batch that is available to `take`, and return when there is none left.
 
-    A batch is staged first. It is thus computed once however often `take` reads it, and joins with
-    it are planned adaptively, which they are not inside a stateful stream.
+    `take` must stage the batch of a stateful stream, so that its state is updated exactly once.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with staging(warehouse.spark) as stage:
-            take(stage(rows), Batch(name, number), stage)
+            take(rows, Batch(name, number), stage)
+        log.info("%s: batch %s is done", name, number)
 
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -43,5 +43,13 @@ def run_available(
         query.awaitTermination()
     finally:
         query.stop()
-    for progress in query.recentProgress:
-        log.info("%s: batch %s took in %s rows", name, progress.batchId, progress.numInputRows)
+
+
+def keep_current(aggregate: DataFrame, warehouse: Warehouse, spec: TableSpec) -> None:
+    """After each batch, upsert the rows of a streaming aggregate that have changed."""
+    table = warehouse.table(spec)
+
+    def take(changed: DataFrame, batch: Batch, stage: Stage) -> None:
+        table.upsert(stage(changed), batch=batch)
+
+    run_available(aggregate, warehouse, spec.name, take, output_mode="update")

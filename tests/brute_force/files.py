@@ -1,5 +1,8 @@
 """The queries that look into landed files."""
 
+from collections import defaultdict
+from operator import itemgetter
+
 from tests.brute_force import documents, values
 from tests.comparing import table_rows
 
@@ -42,6 +45,41 @@ def header_mapping(data_dir):
             yield {"file_id": file["file_id"], "field": field, "header": name, "column_no": column_no}
 
 
+def header_layouts(data_dir):
+    layouts = []
+    for file, dialect in zip(files_of(data_dir, "csv"), file_dialects(data_dir)):
+        header = documents.table_of(file["content"])[0]
+        layouts.append(file | dialect | {"header": tuple(values.text(name) or "" for name in header)})
+    names = ("chain", "encoding", "separator", "header")
+    for layout, files in values.grouped(layouts, *names).items():
+        landings = sorted(file["landed_at"] for file in files)
+        served = documents.hinted_columns(layout[-1])
+        yield dict(zip(names, layout)) | {
+            "files": len(files),
+            "first_landed": landings[0],
+            "last_landed": landings[-1],
+            "missing_fields": [field for field in documents.HINTS if field not in served],
+        }
+
+
+def location_price_spread(data_dir):
+    latest = defaultdict(dict)
+    for file in sorted(table_rows(data_dir, "price_files"), key=itemgetter("landed_at", "file_id")):
+        day = values.file_date(file["file_name"]) or file["landed_at"].date()
+        for member, _, lines in documents.documents_of(file, chains_with(data_dir, "zip_xml")):
+            location = values.location(member or file["file_name"])
+            for line in values.observed(lines):
+                latest[line["barcode"], file["chain"], day][location] = line["current_price"]
+    for key, prices in latest.items():
+        yield dict(zip(("barcode", "chain", "price_date"), key)) | {
+            "locations": len(prices),
+            "low_price": min(prices.values()),
+            "high_price": max(prices.values()),
+            "cheapest_location": min(sorted(prices), key=prices.get),
+            "dearest_location": max(sorted(prices), key=prices.get),
+        }
+
+
 def _scan(files, read):
     for file in files:
         for line in values.observed(read(file["content"])):

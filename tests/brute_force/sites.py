@@ -174,3 +174,10 @@ def site_discovery_scan(data_dir):
             found[page["site"], "csv_file", prefix + link] += 1
     for (site, finding, value), times in found.items():
         yield {"site": site, "finding": finding, "found_value": value, "times": times}
+
+
+def discovery_summary(data_dir):
+    findings = values.grouped(site_discovery_scan(data_dir), "site", "finding")
+    for (site, finding), rows in findings.items():
+        counts = {"found": sum(row["times"] for row in rows), "different": len(rows)}
+        yield {"site": site, "finding": finding, **counts}

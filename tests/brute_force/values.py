@@ -78,6 +78,16 @@ def file_date(name):
     return None
 
 
+def location(name):
+    stem = name.split("/")[-1]
+    stem = stem[: stem.rindex(".")] if "." in stem else stem
+    for cut in ("[0-9]{4}[-_][0-9]{2}[-_][0-9]{2}", "[0-9]{8}"):
+        stem = re.split(cut, stem)[0]
+    words = re.findall(f"[^-_{SPACES}]+", "".join(re.split("[0-9]{5,}", stem)))
+    long_words = [word[0].upper() + word[1:].lower() for word in words if len(word) > 2]
+    return " ".join(long_words[-4:]) or " ".join(words)[:60]
+
+
 def cleaned(fields, read_price=digits_only, read_barcode=barcode):
     line = {name: text(fields.get(name)) for name in TEXTS}
     line |= {name: read_price(fields.get(name)) for name in PRICES}

@@ -5,6 +5,7 @@ import pytest
 
 from shelfledger.session import build_session
 from shelfledger.storage.warehouse import Warehouse
+from tests.awkward import awkward_rows
 from tests.tables import write_tables
 
 
@@ -15,10 +16,12 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -31,6 +34,16 @@ def data_dir(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01")))
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("awkward"), awkward_rows()).folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), {}).folder
+
+
 @pytest.fixture
 def landed(spark, tmp_path_factory):
     """Writes the given rows as a new folder of landed tables."""

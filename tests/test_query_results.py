@@ -2,31 +2,40 @@
 
 import pytest
 
-from tests.awkward import awkward_rows
-from tests.queries import DEFINED, assert_matches_definition
-from tests.tables import write_tables
+from tests.queries import DEFINED, QUERIES, assert_matches_definition, started_early
+
+# Their results are estimates or are learnt, and are tested by their accuracy instead.
+INEXACT = {
+    "approx_assortment_size",
+    "approx_price_quantiles",
+    "category_prediction",
+    "comparable_product_groups",
+    "sale_forecast",
+    "shop_price_zones",
+}
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory) -> str:
-    return write_tables(spark, tmp_path_factory.mktemp("awkward"), awkward_rows()).folder
+def compared(request, spark, data_dir, awkward_dir, empty_dir):
+    folders = {"exported": data_dir, "awkward": awkward_dir, "empty": empty_dir}
 
+    def check(tables: str, name: str) -> None:
+        assert_matches_definition(spark, folders[tables], name)
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(spark, tmp_path_factory.mktemp("empty"), {}).folder
+    with started_early(request, check) as outcome:
+        yield outcome
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_exported_tables(spark, data_dir, name):
-    assert_matches_definition(spark, data_dir, name)
+@pytest.mark.parametrize("tables", ["awkward", "exported", "empty"])
+def test_result_matches_definition(compared, tables, name):
+    compared(tables=tables, name=name)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_definition(spark, awkward_dir, name)
+def test_no_query_lacks_a_definition():
+    assert QUERIES.keys() - DEFINED == INEXACT
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_definition(spark, empty_dir, name)
+@pytest.mark.parametrize("name", sorted(INEXACT - {"approx_assortment_size"}))
+def test_inexact_query_gives_nothing_for_nothing(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
