@@ -25,3 +25,11 @@ def constant(value: list | Mapping, data_type: str) -> Column:
 def looked_up(key: Column | str, values: Mapping[str, object], data_type: str = "string") -> Column:
     """What a small mapping from the configuration holds for the key, or null."""
     return F.try_element_at(constant(values, f"map<string, {data_type}>"), key)
+
+
+def computed_once(column: Column) -> Column:
+    """The column, for `withColumn`, in a form that Spark copies into no later filter or column.
+
+    The optimiser otherwise repeats an expression wherever its result is used, however costly it is.
+    """
+    return F.explode(F.array(column))

@@ -24,7 +24,8 @@ _QUOTED_FIELD = rf'(?s)\A"({_IN_QUOTES})"?(.*)'
 
 
 def _with_separator(pattern: str, separator: Column | str) -> Column:
-    return F.replace(F.lit(pattern), F.lit("~"), separator)
+    """The pattern for the separator, which is escaped and so may be any mark but a letter."""
+    return F.replace(F.lit(pattern.replace("~", r"\~")), F.lit("~"), separator)
 
 
 def sniffed_separator(text: Column | str) -> Column:
@@ -75,5 +76,5 @@ def split_fields(record: Column, separator: Column, pattern: Column | str) -> Co
     """The fields of one record, without their quoting."""
     as_written = F.regexp_extract_all(F.concat(separator, record), pattern, 1)
     return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(
-        F.split(record, separator)
+        F.split(record, F.concat(F.lit("\\"), separator))
     )

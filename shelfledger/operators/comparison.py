@@ -1,9 +1,5 @@
 """Comparing stores, chains and shop locations on the products they have in common."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +8,6 @@ from shelfledger.operators.picking import last_per_key
 from shelfledger.operators.ranks import histogram, median_sql
 from shelfledger.operators.rollup import PRODUCT_DAY
 
-_PAIR_TOTALS = """price_date date, a int, b int, shared bigint, either bigint, a_cheaper bigint,
-    b_cheaper bigint, log_ratios double"""
-
 
 def across_stores(products: DataFrame, prices: DataFrame) -> DataFrame:
     """The range, median and possible saving of each product's price on each day."""
@@ -69,61 +62,48 @@ def across_locations(observations: DataFrame) -> DataFrame:
     )
 
 
-def _pair_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reduce batches with a price column per chain to one total per day and pair of chains."""
-    for batch in batches:
-        for day, products in batch.groupby("price_date"):
-            prices = products.drop(columns="price_date").to_numpy(float)
-            sold = np.isfinite(prices).astype(float)
-            shared = (sold.T @ sold).astype(int)
-            log_sums = np.nan_to_num(np.log(prices)).T @ sold
-            cheaper = np.array([(own[:, None] < prices).sum(axis=0) for own in prices.T])
-            a, b = np.triu_indices(len(shared), 1)
-            yield pd.DataFrame(
-                {
-                    "price_date": day,
-                    "a": a,
-                    "b": b,
-                    "shared": shared[a, b],
-                    "either": shared[a, a] + shared[b, b] - shared[a, b],
-                    "a_cheaper": cheaper[a, b],
-                    "b_cheaper": cheaper[b, a],
-                    "log_ratios": log_sums[a, b] - log_sums[b, a],
-                }
-            )
-
-
 def between_chains(prices: DataFrame, chains: list[str]) -> DataFrame:
     """Every two chains on every day: how much of their range they share, and who is cheaper.
 
-    No product is ever paired with itself at another chain. Its prices of a day become one row with
-    a column per configured chain, and each task reduces its rows by matrix products.
+    Offers are never joined into pairs. A product's prices of a day become one row with a column per
+    configured chain, and each offer is added into its own chain's totals against all columns.
     """
     names = constant(sorted(chains), "array<string>")
-    columns = {
-        f"chain_{number}": f"min(if(chain_no = {number + 1}, double(current_price), NULL))"
-        for number in range(max(len(chains), 2))
+    columns = [f"price_{place}" for place in range(1, max(len(chains), 1) + 1)]
+    pivoted = {
+        column: f"min(if(place = {place}, double(current_price), NULL))"
+        for place, column in enumerate(columns, 1)
     }
-    by_chain = (
+    offers = (
         prices.where(F.col("store").isin(chains) & F.expr("current_price > 0"))
-        .withColumn("chain_no", F.array_position(names, F.col("store")))
+        .withColumn("place", F.array_position(names, F.col("store")))
         .groupBy(*PRODUCT_DAY)
-        .agg(*named(**columns))
-        .drop("barcode")
-        .sortWithinPartitions("price_date")
+        .agg(*named(**pivoted))
+        .selectExpr("*", f"posexplode(array({', '.join(columns)})) AS (a, own)")
+        .where("own IS NOT NULL")
     )
-    chain_a, chain_b = (F.get(names, side).alias(f"chain_{side}") for side in "ab")
+    against_each = ", ".join(
+        f"""struct(count({other}) AS shared, count_if(own < {other}) AS a_cheaper,
+            count_if({other} < own) AS b_cheaper, sum(ln(own / {other})) AS log_ratios)"""
+        for other in columns
+    )
+    # A chain against itself counts its whole range.
+    range_of = "max(if(a = b, shared, NULL)) OVER (PARTITION BY price_date, {})".format
     return (
-        by_chain.mapInPandas(_pair_totals, _PAIR_TOTALS)
-        .groupBy("price_date", chain_a, chain_b)
-        .agg(
-            *named(
-                shared="sum(shared)",
-                overlap="try_divide(sum(shared), sum(either))",
-                a_cheaper="sum(a_cheaper)",
-                b_cheaper="sum(b_cheaper)",
-                price_ratio="exp(try_divide(sum(log_ratios), sum(shared)))",
-            )
+        offers.groupBy("price_date", "a")
+        .agg(*named(against=f"array({against_each})"))
+        .selectExpr("price_date", "a", "posexplode(against) AS (b, totals)")
+        .select("price_date", "a", "b", "totals.*")
+        .withColumn("overlap", F.expr(f"shared / ({range_of('a')} + {range_of('b')} - shared)"))
+        .where("a < b AND shared > 0")
+        .select(
+            "price_date",
+            F.get(names, "a").alias("chain_a"),
+            F.get(names, "b").alias("chain_b"),
+            "shared",
+            "overlap",
+            "a_cheaper",
+            "b_cheaper",
+            *named(price_ratio="exp(log_ratios / shared)"),
         )
-        .where("shared > 0")
     )

@@ -16,8 +16,3 @@ def on_days(days: Iterable[date | str], day_column: str = "price_date") -> Colum
     """A filter for the given days, which reaches the scan."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
     return F.expr(f"{day_column} IN ({listed})" if listed else "false")
-
-
-def on_days_of(rows: DataFrame, other: DataFrame, day_column: str = "price_date") -> DataFrame:
-    """The rows of the days that `other` has. Of a table partitioned by day, only those are read."""
-    return rows.join(F.broadcast(other.select(day_column).distinct()), day_column, "left_semi")

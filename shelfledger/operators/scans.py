@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfledger.functions import named
 from shelfledger.functions.barcodes import without_space
-from shelfledger.operators.days import on_days_of
+from shelfledger.operators.days import days_of, on_days
 from shelfledger.operators.picking import first_per_key
 from shelfledger.operators.rollup import PRICE_KEY, PRODUCT_DAY
 from shelfledger.operators.skew import salted_join, with_group_values
@@ -42,7 +42,7 @@ def answered_scans(lookups: DataFrame, products: DataFrame, prices: DataFrame) -
     Each barcode and day is answered once, however often it was scanned.
     """
     scans = scans_with_copies(lookups).select("lookup_id", *PRODUCT_DAY)
-    offers = on_days_of(prices.where("current_price IS NOT NULL"), scans)
+    offers = prices.where(on_days(days_of(scans))).where("current_price IS NOT NULL")
     answers = (
         scans.select(*PRODUCT_DAY)
         .distinct()
@@ -76,8 +76,10 @@ def cheapest_baskets(lookups: DataFrame, prices: DataFrame) -> DataFrame:
     one row per visit, not one per visit and store.
     """
     lines = materialize(_basket_lines(scans_with_copies(lookups).where("visit_id IS NOT NULL")))
-    offers = on_days_of(prices.where("current_price > 0"), lines).select(
-        *PRICE_KEY, "current_price"
+    offers = (
+        prices.where(on_days(days_of(lines)))
+        .where("current_price > 0")
+        .select(*PRICE_KEY, "current_price")
     )
     baskets = materialize(
         with_group_values(

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions import named
+from shelfledger.functions import computed_once, named
 from shelfledger.functions.barcodes import clean_barcode, filled_cell
 from shelfledger.functions.delimited import sniffed_separator
 from shelfledger.functions.file_names import file_format
@@ -43,7 +43,7 @@ def read_xml(
     files: DataFrame, layout: XmlLayout = ANY_XML, barcode: Rule = clean_barcode
 ) -> DataFrame:
     """The lines of XML files: one per item, in document order."""
-    documents = _whole_files(files).withColumn("xml", xml_items("content", layout))
+    documents = _whole_files(files).withColumn("xml", computed_once(xml_items("content", layout)))
     items = documents.selectExpr(
         "* EXCEPT (content, xml)", "xml.error", "posexplode_outer(xml.items) AS (place, item)"
     )
@@ -78,8 +78,8 @@ def documents_of(files: DataFrame, xml_chains: Sequence[str]) -> DataFrame:
 
 def read_documents(documents: DataFrame, dialects: Sequence[Dialect] = (ANY_CSV,)) -> DataFrame:
     """The lines of what `documents_of` gives."""
-    parsed = documents.withColumn("xml", xml_items(F.expr("if(is_xml, content, NULL)"), ANY_XML))
-    routed = parsed.selectExpr(
+    xml = computed_once(xml_items(F.expr("if(is_xml, content, NULL)"), ANY_XML))
+    routed = documents.withColumn("xml", xml).selectExpr(
         "* EXCEPT (content, error, is_xml, xml)",
         "if(is_xml, NULL, content) AS content",
         "xml.items",
@@ -168,15 +168,13 @@ def _judged(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
     in_header = _by_dialect(dialects, "places", lambda find: find("header"))
     places = F.when(F.isnull("items"), in_header).otherwise(in_standard_order)
     fault = _by_dialect(dialects, "name", lambda name: _fault(by_name[name]))
-    verdict = {
-        "error": F.coalesce("error", F.when(F.isnotnull("records"), fault)),
-        "missing_fields": F.array_join(fields_without_place("places"), ", "),
-    }
+    error = F.coalesce("error", F.when(F.isnotnull("records"), fault))
     return (
         split_files(documents, separator)
         .withColumn("header", header)
         .withColumn("places", places)
-        .withColumns(verdict)
+        .withColumn("error", computed_once(error))
+        .withColumn("missing_fields", F.array_join(fields_without_place("places"), ", "))
     )
 
 

@@ -23,51 +23,146 @@ from tests.tables import (
     zipped,
 )
 
-VALID, OTHER_VALID, IN_STORE = "3850000000010", "96385074", "2000000000008"
+VALID, OTHER_VALID, IN_STORE = "3850000000015", "96385074", "2000000000008"
 
 PRICE_TEXTS = [
-    *("1,99", "1.99", "1.234,50", "1,99 €", "1,99 EUR/kom.", "-3,5", "-12", "+4.5", "0", "0,00", ""),
+    *(
+        "1,99",
+        "1.99",
+        "1.234,50",
+        "1,99 €",
+        "1,99 EUR/kom.",
+        "-3,5",
+        "-12",
+        "+4.5",
+        "0",
+        "0,00",
+        "",
+    ),
     *("  ", "nan", ",99 €", "5.", ".", "-", "1e3", "2,675", "0,00005", "0,00004", "999999999,9"),
     *("1000000000", "0000000001,5", " 1.5 ", "1.5\n", "١٢", "1-2", "od 2,50 do 3", None),
 ]
-BARCODE_TEXTS = [VALID, f" {VALID} ", "385 0000000010", "0123", "385.0", "", "nan", "n an", "NaN", None]
+BARCODE_TEXTS = [
+    VALID,
+    f" {VALID} ",
+    "385 0000000015",
+    "0123",
+    "385.0",
+    "",
+    "nan",
+    "n an",
+    "NaN",
+    None,
+]
 LONG_NAME = " ".join(f"riječ{number}" for number in range(60))
 NAMES = [
-    *("Sok 0,5 L", "Sir 500g", "Pivo 6x0.5l", "Kruh 9/1 500g", "Jaja 0 g 6/1", "Čaj 250 gr", "Sol 150 gČ"),
-    *("Med 2 KG", "Voda 1.5.5l", "Ulje 0,05ml", "Riža 12/12", "Vino 2000000000 l", "Kava 3/1_", "Sok"),
-    *("\tČaj\n", " ", "!?", "x" * 299 + " yz", "😀" * 301, LONG_NAME, f"{LONG_NAME} još", None, "sok 0,5"),
+    *(
+        "Sok 0,5 L",
+        "Sir 500g",
+        "Pivo 6x0.5l",
+        "Kruh 9/1 500g",
+        "Jaja 0 g 6/1",
+        "Čaj 250 gr",
+        "Sol 150 gČ",
+    ),
+    *(
+        "Med 2 KG",
+        "Voda 1.5.5l",
+        "Ulje 0,05ml",
+        "Riža 12/12",
+        "Vino 2000000000 l",
+        "Kava 3/1_",
+        "Sok",
+    ),
+    *(
+        "\tČaj\n",
+        " ",
+        "!?",
+        "x" * 299 + " yz",
+        "😀" * 301,
+        LONG_NAME,
+        f"{LONG_NAME} još",
+        None,
+        "sok 0,5",
+    ),
 ]
 
 
 def _price_rows():
     names, barcodes = cycle(NAMES), cycle(BARCODE_TEXTS)
-    rows = [line(f"p{no}", text, quantity=text, name=next(names)) for no, text in enumerate(PRICE_TEXTS)]
+    rows = [
+        line(f"p{no}", text, quantity=text, name=next(names)) for no, text in enumerate(PRICE_TEXTS)
+    ]
     rows += [
-        line(next(barcodes), "2", sale_price=text, lowest_30d_price=text, anchor_price=text, file_id=2, name=name)
+        line(
+            next(barcodes),
+            "2",
+            sale_price=text,
+            lowest_30d_price=text,
+            anchor_price=text,
+            file_id=2,
+            name=name,
+        )
         for text, name in zip(PRICE_TEXTS, names)
     ]
     rows += [line(None, name=name, file_id=3, shop_id=None, category=" Sokovi ") for name in NAMES]
     amounts = ["1", "1,005", "1", "1,01", "5,03", "100", "0", "0,2"]
     for barcode in (OTHER_VALID, IN_STORE):
         rows += [
-            line(barcode, amount, file_id=10 + shop, shop_id=shop, file_name=f"{shop}.csv", chain=chain)
+            line(
+                barcode,
+                amount,
+                file_id=10 + shop,
+                shop_id=shop,
+                file_name=f"{shop}.csv",
+                chain=chain,
+            )
             for shop, (amount, chain) in enumerate(zip(amounts, cycle(["borvik", "cedrun"])))
         ]
     versions = [(30, 5, ["a", "b"]), (31, 4, ["a", "c"]), (29, 3, ["a", "d", "d"]), (32, 0, ["a"])]
     rows += [
-        line(barcode, f"{file_id},5", file_id=file_id, price_date=day(5), landed_at=at(landed), brand=" ")
+        line(
+            barcode,
+            f"{file_id},5",
+            file_id=file_id,
+            price_date=day(5),
+            landed_at=at(landed),
+            brand=" ",
+        )
         | {"file_name": "late.csv" if landed == 0 else "corrected.csv"}
         for file_id, landed, barcodes in versions
         for barcode in barcodes
     ]
-    rows += [line("a", file_id=40, price_date=day(-3)), line("a", file_id=41, price_date=day(2), shop_id=99)]
+    rows += [
+        line(damaged, file_id=4) for damaged in (f"{VALID}.0", f"00{OTHER_VALID}", "000", "0.0")
+    ]
+    rows += [
+        line("a", file_id=40, price_date=day(-3)),
+        line("a", file_id=41, price_date=day(2), shop_id=99),
+    ]
     return rows + rows[::3]
 
 
 def _products():
-    names = ["Sok 0,5 L", "sok L 0 5", "SOK 0,5 l bio", "Sok 0,5 L bio novo", "", " ", "Čaj", "Čaj 250"]
-    names += [LONG_NAME, LONG_NAME.upper(), f"{LONG_NAME} drugo", *(LONG_NAME[: 7 * size] for size in (9, 10, 11))]
-    rows = [product(f"n{no}", name, category="" if no % 2 else None) for no, name in enumerate(names)]
+    names = [
+        "Sok 0,5 L",
+        "sok L 0 5",
+        "SOK 0,5 l bio",
+        "Sok 0,5 L bio novo",
+        "",
+        " ",
+        "Čaj",
+        "Čaj 250",
+    ]
+    names += [
+        LONG_NAME,
+        LONG_NAME.upper(),
+        f"{LONG_NAME} drugo",
+        *(LONG_NAME[: 7 * size] for size in (9, 10, 11)),
+    ]
+    rows = [
+        product(f"n{no}", name, category="" if no % 2 else None) for no, name in enumerate(names)
+    ]
     rows.append(product(VALID, "Sir 500g", category="Sirevi", unit=" KG", quantity=Decimal("0.3")))
     rows.append(product(OTHER_VALID, "Sir", category="Sirevi", unit="kg", quantity=Decimal(0)))
     return [*rows, product("3850000000011"), product("😀"), product("\ufffd"), product("")]
@@ -81,16 +176,32 @@ def _prices():
         for days_ago, amount in zip((40, 31, 30, 29, 8, 7, 6, 4, 3, 2, 1), amounts)
     ]
     for barcode in (VALID, OTHER_VALID, "3850000000011", "orphan"):
-        for store, amount in [("jantor", 2), ("pelvun", 2), ("Pelvun - Žulmin", 0), ("Zadnji", None), ("x", 2.01)]:
-            rows += [price(barcode, store, days_ago, amount) for days_ago in (0, len(barcode) % 3 + 1)]
-    return [*rows, price(VALID, "jantor", -1, 9), price("1", "norvat", 1, None), price("only", "y", 0, 0.5)]
+        for store, amount in [
+            ("jantor", 2),
+            ("pelvun", 2),
+            ("Pelvun - Žulmin", 0),
+            ("Zadnji", None),
+            ("x", 2.01),
+        ]:
+            rows += [
+                price(barcode, store, days_ago, amount) for days_ago in (0, len(barcode) % 3 + 1)
+            ]
+    return [
+        *rows,
+        price(VALID, "jantor", -1, 9),
+        price("1", "norvat", 1, None),
+        price("only", "y", 0, 0.5),
+    ]
 
 
 def _uploads():
     header = "Naziv;MPC;barkod\r\n"
-    declared = "naziv; barkod ;MPC (EUR);MPC za vrijeme posebnog oblika prodaje (EUR);neto kolièina\n"
+    declared = (
+        "naziv; barkod ;MPC (EUR);MPC za vrijeme posebnog oblika prodaje (EUR);neto kolièina\n"
+    )
     texts = [
-        header + 'Čaj đumbir;1,5;001\r\n\r\n"a;""b""\r\nc" d;2;2\nkratko\n \n""\nx"y;3;3\rz\n;;\n"";4;"4"',
+        header
+        + 'Čaj đumbir;1,5;001\r\n\r\n"a;""b""\r\nc" d;2;2\nkratko\n \n""\nx"y;3;3\rz\n;;\n"";4;"4"',
         header + 'a;1;1\nb;2;"2\n',
         header + 'a;1;1\nb;2;"2""',
         header + "a;1;1\nb;2;2;\n",
@@ -104,18 +215,29 @@ def _uploads():
         "\r\n\n",
     ]
     contents = [text.encode() for text in texts]
-    contents += [texts[0].encode(name) for name in ("utf-8-sig", "utf-16", "windows-1250", "utf-16-le")]
+    contents += [
+        texts[0].encode(name) for name in ("utf-8-sig", "utf-16", "windows-1250", "utf-16-le")
+    ]
     contents += [b"\xfe\xff" + (header + "😀;1;1").encode("utf-16-be"), b"\xff\xfe", b"\xef\xbb\xbf"]
-    contents += [b"\xff\xfee\x00a", b"\xff\xfe\x00\xd8a\x00", b"\xef\xbb\xbfean;mpc\n1\xe8;1", b"ean;mpc\n\x81;1"]
+    contents += [
+        b"\xff\xfee\x00a",
+        b"\xff\xfe\x00\xd8a\x00",
+        b"\xef\xbb\xbfean;mpc\n1\xe8;1",
+        b"ean;mpc\n\x81;1",
+    ]
     rows = [price_file("a_b.TXT", content, "pelvun") for content in contents]
-    rows.append(price_file("x.csv", declared + "a;1;2,005;0;0,5\nb;2;;\nc;1 ;3;;\nd;nan;1;", "gorsin"))
+    rows.append(
+        price_file("x.csv", declared + "a;1;2,005;0;0,5\nb;2;;\nc;1 ;3;;\nd;nan;1;", "gorsin")
+    )
     rows.append(price_file("x.csv", declared + ";2;9;0,001", "gorsin", landed_at=at(9)))
-    item = "<{0}><naziv> </naziv><name>N</name><barkod/><ean> 1 2 </ean><mpc>1,005</mpc></{0}>".format
+    fields = "<naziv> </naziv><name>N</name><barkod/><ean> 1 2 </ean><mpc>1,005</mpc>"
+    item = ("<{0}>" + fields + "</{0}>").format
     shop = f"<ProdajniObjekt><Proizvodi>{item('Proizvod')}</Proizvodi></ProdajniObjekt>"
     documents = [
         f"<r>{shop}{item('artikal')}{shop}</r>",
         f"<r><ProdajniObjekt/>{item('item')}</r>",
-        f"<artikal><g>{item('product')}</g>{item('item')}<item><ean>3</ean><sale_price>0</sale_price></item></artikal>",
+        f"<artikal><g>{item('product')}</g>{item('item')}"
+        "<item><ean>3</ean><sale_price>0</sale_price></item></artikal>",
         f"<r>{item('Artikal')}<product><ean>nan</ean></product><product><ean>5</ean></product></r>",
         f"\ufeff<r>{item('artikal')}</r>",
         f"<r>{item('artikal')}",
@@ -124,13 +246,41 @@ def _uploads():
     ]
     rows += [price_file("dir.1/cjenik 12345 20260401.XML", text, "lumbrek") for text in documents]
     rows.append(price_file("a.xml", b"<r><item><ean>1\xe8</ean><mpc>1</mpc></item></r>"))
-    members = {"a.csv": texts[0], "__b.csv": texts[0], "d/__c.CSV": texts[1], "d/": "", "e.xml": documents[0]}
-    rows += [price_file("a.Zip", zipped(members), chain) for chain in ("borvik", "lumbrek", "unlisted")]
-    rows += [price_file("a.zip", content) for content in (zipped({"a.txt": "x"}), zipped({}), b"", b"PK\x03\x04")]
-    rows.append(price_file("crc.zip", zipped({"a.csv": "ean;mpc\n1;1", "b.csv": "ean;mpc\n2;2"}).replace(b"1;1", b"1;9")))
+    members = {
+        "a.csv": texts[0],
+        "__b.csv": texts[0],
+        "d/__c.CSV": texts[1],
+        "d/": "",
+        "e.xml": documents[0],
+    }
+    rows += [
+        price_file("a.Zip", zipped(members), chain) for chain in ("borvik", "lumbrek", "unlisted")
+    ]
+    rows += [
+        price_file("a.zip", content)
+        for content in (zipped({"a.txt": "x"}), zipped({}), b"", b"PK\x03\x04")
+    ]
+    rows.append(
+        price_file(
+            "crc.zip",
+            zipped({"a.csv": "ean;mpc\n1;1", "b.csv": "ean;mpc\n2;2"}).replace(b"1;1", b"1;9"),
+        )
+    )
     names = [
-        *("Market_ULICA_đumbira_10410_Velika Gorica_77_2026-04-01_x.csv", "a-b c.d.csv", ".csv", "x" * 70 + "-1"),
-        *("2026-02-30_01_04_2026", "1999-01-01 02.04.2026", "120260401 31032026", "20121212", "ab 123456cd", "a.b/c"),
+        *(
+            "Market_ULICA_đumbira_10410_Velika Gorica_77_2026-04-01_x.csv",
+            "a-b c.d.csv",
+            ".csv",
+            "x" * 70 + "-1",
+        ),
+        *(
+            "2026-02-30_01_04_2026",
+            "1999-01-01 02.04.2026",
+            "120260401 31032026",
+            "20121212",
+            "ab 123456cd",
+            "a.b/c",
+        ),
         *("ab " * 30, "2026_04-01\nrest.csv", "2026-13-01 2026-04-01"),
     ]
     return rows + [price_file(name, "") for name in names]
@@ -145,7 +295,12 @@ def _zip_downloads():
         return price_file(name, content, chain, url=f"{site_of(chain, site)}/{name}", **fields)
 
     def good(amount):
-        return zipped({"a.csv": _list(amount), "a.xml": f"<r><item><ean>1</ean><mpc>{amount}</mpc></item></r>"})
+        return zipped(
+            {
+                "a.csv": _list(amount),
+                "a.xml": f"<r><item><ean>1</ean><mpc>{amount}</mpc></item></r>",
+            }
+        )
 
     return [
         download("borvik", 1, "02_04_2026.zip", good(1)),
@@ -178,29 +333,84 @@ def _listed_sites():
         base = site_of(chain, site)
         text = body if isinstance(body, str) else json.dumps(body)
         pages.append(page(kind, text, chain, site=base, asked_date=day(days_ago), **fields))
-        files.extend(price_file("f.csv", content, chain, url=base + path) for path, content in contents.items())
+        files.extend(
+            price_file("f.csv", content, chain, url=base + path)
+            for path, content in contents.items()
+        )
 
     def api(*names):
         return {"hydra:member": [{"fileName": name} for name in names] + [{}, "x.csv", None]}
 
     upper = "SIFRA_ARTIKLA,ean_kod,NAZIV_ARTIKLA,MPC,MPC_POSEBNA_PRODAJA\n9,1,Sok,{},\n".format
-    add("cedrun", 1, "api", 0, api("a č*~/+.csv", "a č*~/+.csv", "", "gone.csv"), {"/tables/a%20%C4%8D%2A~/%2B.csv": upper('"-1,005"')})
+    add(
+        "cedrun",
+        1,
+        "api",
+        0,
+        api("a č*~/+.csv", "a č*~/+.csv", "", "gone.csv"),
+        {"/tables/a%20%C4%8D%2A~/%2B.csv": upper('"-1,005"')},
+    )
     add("cedrun", 1, "api", 1, api("old.csv"), {"/tables/old.csv": upper(2)})
-    add("cedrun", 2, "api", 0, api("a.csv", "b.csv"), {"/tables/a.csv": upper(""), "/tables/b.csv": upper("č").encode("cp1250")})
+    add(
+        "cedrun",
+        2,
+        "api",
+        0,
+        api("a.csv", "b.csv"),
+        {"/tables/a.csv": upper(""), "/tables/b.csv": upper("č").encode("cp1250")},
+    )
     add("cedrun", 2, "api", 1, api("old.csv"), {"/tables/old.csv": "\ufeffBARKOD_ARTIKLA,MPC\n2,3"})
     add("cedrun", 3, "api", 0, json.dumps(api("a.csv")) + " x", {"/tables/a.csv": upper(4)})
-    entries = ["//a.CSV", {"url": "", "URL": None, "naziv": "b.csv", "name": "x.csv"}, "c.pdf", 7, ["d.csv"]]
-    add("dravel", 1, "index", 0, entries, {"/cjenici/a.CSV": _list(1), "/cjenici/b.csv": _list(2, ","), "/x.csv": ""})
+    entries = [
+        "//a.CSV",
+        {"url": "", "URL": None, "naziv": "b.csv", "name": "x.csv"},
+        "c.pdf",
+        7,
+        ["d.csv"],
+    ]
+    add(
+        "dravel",
+        1,
+        "index",
+        0,
+        entries,
+        {"/cjenici/a.CSV": _list(1), "/cjenici/b.csv": _list(2, ","), "/x.csv": ""},
+    )
     add("dravel", 2, "index", 0, {"files": [{"URL": site_of("dravel") + "/cjenici/b.csv"}]}, {})
     add("dravel", 3, "index", 1, ["a.csv"], {"/cjenici/a.csv": _list(3)})
     add("dravel", 4, "index", 0, ["a.csv"], {"/cjenici/a.csv": _list(4)}, url="u")
     add("dravel", 4, "index", 0, ["a.csv"], {}, url="u", http_status=None)
-    labels = [{"label": "01042026", "path": "/a.csv"}, {"label": "x02042026", "path": "/b.csv"}, {"path": "/c.csv"}]
-    add("jantor", 1, "labels", 0, labels, {"/a.csv": _list(1, "\t"), "/b.csv": _list("2č", "\t").encode("cp1250")})
-    add("jantor", 2, "labels", 5, labels[::2] * 2, {"/a.csv": "\ufeff;;;;" + _list(3, "\t"), "/c.csv": _list(4, "\t")})
+    labels = [
+        {"label": "01042026", "path": "/a.csv"},
+        {"label": "x02042026", "path": "/b.csv"},
+        {"path": "/c.csv"},
+    ]
+    add(
+        "jantor",
+        1,
+        "labels",
+        0,
+        labels,
+        {"/a.csv": _list(1, "\t"), "/b.csv": _list("2č", "\t").encode("cp1250")},
+    )
+    add(
+        "jantor",
+        2,
+        "labels",
+        5,
+        labels[::2] * 2,
+        {"/a.csv": "\ufeff;;;;" + _list(3, "\t"), "/c.csv": _list(4, "\t")},
+    )
     link = '<a href="/cjenici/download?title={}">'.format
-    listing = {1: link("b.csv") + link("a.csv") + "page=20", 2: link("a.csv") + link("x?title=c.CSV") + "page=3", 3: "page=4", 4: link("d.csv")}
-    downloads = {f"/cjenici/download?title={name}.csv": _list(no) for no, name in enumerate("abd", 1)}
+    listing = {
+        1: link("b.csv") + link("a.csv") + "page=20",
+        2: link("a.csv") + link("x?title=c.CSV") + "page=3",
+        3: "page=4",
+        4: link("d.csv"),
+    }
+    downloads = {
+        f"/cjenici/download?title={name}.csv": _list(no) for no, name in enumerate("abd", 1)
+    }
     add("gorsin", 1, "listing", 0, link("stale.csv"), downloads, page_no=1, fetched_at=at(1))
     for page_no, body in listing.items():
         add("gorsin", 1, "listing", 0, body, {}, page_no=page_no)
@@ -214,10 +424,17 @@ def _listed_sites():
 def _patterned_downloads():
     def download(month, city, written_day, content):
         name = f"Supermarket-{city}-{written_day}.2026-7.00h-C30.csv"
-        return price_file(name, content, "norvat", url=f"{site_of('norvat')}/uploads/2026/{month}/{name}")
+        return price_file(
+            name, content, "norvat", url=f"{site_of('norvat')}/uploads/2026/{month}/{name}"
+        )
 
     return [
-        download("04", "Sv-Žulmin", "02.04", "Barcode,MPC,x\n 1 2 , -1.005 \n1,x,y,z\n1,nan\nnan,x\n3\n1,2"),
+        download(
+            "04",
+            "Sv-Žulmin",
+            "02.04",
+            "Barcode,MPC,x\n 1 2 , -1.005 \n1,x,y,z\n1,nan\nnan,x\n3\n1,2",
+        ),
         download("03", "Sv-Žulmin", "02.04", "Barcode,MPC\n1,9"),
         download("03", "Sv-Žulmin", "01.04", "Barcode,MPC\n1,3"),
         download("04", "Morvica", "31.03", 'Barcode,MPC\n1,4\n2,"4,5"'),
@@ -229,29 +446,52 @@ def _patterned_downloads():
 def _scanned_pages():
     menu = """<!-- <select name="lokacija"><option>u komentaru</select> -->
         <script>x = '<select name="lokacija"><option>u skripti</select>'</script>
-        <select data-name="lokacija" title=' name="lokacija" ' name="Lokacija"><option>druga</select>
-        <SELECT id="a>b" NAME = lokacija><option value="">Odaberi lokaciju</option><option value=1>&nbsp;</option>
-        <optgroup label="g"><OPTION data-value="x" Value='a"&amp;b' selected>&Zcaron;ulmin <b>&#268;</b> 1 < 2
+        <select data-name="lokacija" title=' name="lokacija" ' name="Lokacija">
+        <option>druga</select>
+        <SELECT id="a>b" NAME = lokacija><option value="">Odaberi lokaciju</option>
+        <option value=1>&nbsp;</option>
+        <optgroup label="g">
+        <OPTION data-value="x" Value='a"&amp;b' selected>&Zcaron;ulmin <b>&#268;</b> 1 < 2
         <option>Bez vrijednosti</optgroup> iza<option value=7/8>Morvica</option> iza</SELECT>
         <select name="lokacija"><option>kasnija</option></select>
-        <a href="/a.csv"><a href="/a.csv"><a href="https://x.example/b.csv"><a href="/c.CSV"><a href='/d.csv'>"""
-    scripts = """<script src="a.js"></script><script>a = "Trg 1 Morvica"</script><SCRIPT type='x'>LOCATION = [
-        'Trg Žulmin', "Trg Žulmin", 'Brelgrad Trg', 'Supermarket &amp;\nTesnovar ", 'trg Morvica']</SCRIPT>"""
+        <a href="/a.csv"><a href="/a.csv"><a href="https://x.example/b.csv">
+        <a href="/c.CSV"><a href='/d.csv'>"""
+    scripts = """<script src="a.js"></script><script>a = "Trg 1 Morvica"</script>
+        <SCRIPT type='x'>LOCATION = [
+        'Trg Žulmin', "Trg Žulmin", 'Brelgrad Trg',
+        'Supermarket &amp;\nTesnovar ", 'trg Morvica']</SCRIPT>"""
     site = site_of("borvik")
 
     def sitemap(name, *nested, extra="", **fields):
         locs = "".join(f"<s:sitemap><s:loc> {site}/{each}\n</s:loc></s:sitemap>" for each in nested)
-        return page("sitemap", f'<i xmlns:s="urn:s">{locs}{extra}</i>', url=f"{site}/{name}", **fields)
+        return page(
+            "sitemap", f'<i xmlns:s="urn:s">{locs}{extra}</i>', url=f"{site}/{name}", **fields
+        )
 
-    links = "<url><loc>a.csv?x=1&amp;y=%20</loc><loc>B.CSV</loc><loc/><loc><![CDATA[c.csv]]></loc></url>"
+    links = """<url><loc>a.csv?x=1&amp;y=%20</loc><loc>B.CSV</loc><loc/>
+        <loc><![CDATA[c.csv]]></loc></url>"""
     return [
-        *(page("main", body) for body in (menu, scripts, None, "<select name='lokacija'><option>odrezan")),
+        *(
+            page("main", body)
+            for body in (menu, scripts, None, "<select name='lokacija'><option>odrezan")
+        ),
         *(page("folder", body) for body in ('<a href="a.csv"><a href="http://b.csv">', None)),
-        page("robots", f"SITEMAP:{site}/0\r\n# sitemap: \n {site}/3 Sitemap: x\nSitemap: {site}/0\nSitemap:"),
+        page(
+            "robots",
+            f"SITEMAP:{site}/0\r\n# sitemap: \n {site}/3 Sitemap: x\nSitemap: {site}/0\nSitemap:",
+        ),
         page("robots", f"Sitemap: {site}/9", "cedrun"),
         page("robots", None),
         *(sitemap(number, number + 1, 0) for number in range(10)),
-        sitemap(10, "cut", "html", "untyped", "absent", 5, extra=links + "<sitemap><loc> </loc></sitemap>"),
+        sitemap(
+            10,
+            "cut",
+            "html",
+            "untyped",
+            "absent",
+            5,
+            extra=links + "<sitemap><loc> </loc></sitemap>",
+        ),
         sitemap("cut", 1, extra=links + "<"),
         sitemap("html", extra=links, content_type="text/html"),
         sitemap("untyped", extra=links, content_type=None),
@@ -261,22 +501,58 @@ def _scanned_pages():
 
 def _archives():
     products = "name,barcode,product_id,quantity\r\n" + "\r\n".join(
-        ['"Sok, 0,5 l", 1.0,a,9', "Drugi,1,b,", ",2,c,", "Dupli,3,a,x 2", "Bez,,d,", "Nan,nan,e,", "Bez id,4,,", f"Rinfuza,{IN_STORE},a,"]
+        [
+            '"Sok, 0,5 l", 1.0,a,9',
+            "Drugi,1,b,",
+            ",2,c,",
+            "Dupli,3,a,x 2",
+            "Bez,,d,",
+            "Nan,nan,e,",
+            "Bez id,4,,",
+            f"Rinfuza,{IN_STORE},a,",
+        ]
     )
     stores = "city,store_id\nŽulmin,01\nŽulmin,1\n,2\nMorvica,1\nNigdje,\n"
     prices = "store_id,product_id,price,anchor_price,special_price\n" + "\n".join(
-        ["01,a,0,,", "1,a,1.005,0,0", "01,a,2,od 3,", "01,a,-2.5,,x", "2,b,4,,", "1,c,,,", "1,d,5", "1,e,5", ",a,x", "1,,x", "9,a,x"]
+        [
+            "01,a,0,,",
+            "1,a,1.005,0,0",
+            "01,a,2,od 3,",
+            "01,a,-2.5,,x",
+            "2,b,4,,",
+            "1,c,,,",
+            "1,d,5",
+            "1,e,5",
+            ",a,x",
+            "1,,x",
+            "9,a,x",
+        ]
     )
 
     def folder(name, **changes):
         files = {"products": products, "stores": stores, "prices": prices, **changes}
         return {f"{name}/{file}.csv": text for file, text in files.items() if text is not None}
 
-    chain = "product_id,barcode\n" + "".join(f"{no},c{no * 7 % 20}\n{no},c{(no + 1) * 7 % 20}\n" for no in range(19))
+    chain = "product_id,barcode\n" + "".join(
+        f"{no},c{no * 7 % 20}\n{no},c{(no + 1) * 7 % 20}\n" for no in range(19)
+    )
     return [
-        archive({**folder("čVOR"), **folder("b", stores=None), "info.txt": "", "c/d/prices.csv": prices, "e/": ""}),
-        archive({**folder("čVOR", prices=prices + '\n1,d,"1,5"\n01,b,oko 7'), **folder("a", prices="")}),
-        archive({**folder("z", products="\ufeff" + products), "y/products.csv": chain}, uploaded_at=at(1)),
+        archive(
+            {
+                **folder("čVOR"),
+                **folder("b", stores=None),
+                "info.txt": "",
+                "c/d/prices.csv": prices,
+                "e/": "",
+            }
+        ),
+        archive(
+            {**folder("čVOR", prices=prices + '\n1,d,"1,5"\n01,b,oko 7'), **folder("a", prices="")}
+        ),
+        archive(
+            {**folder("z", products="\ufeff" + products), "y/products.csv": chain},
+            uploaded_at=at(1),
+        ),
         archive(b"cut"),
         archive({}),
     ]
@@ -284,8 +560,22 @@ def _archives():
 
 def _feed():
     items = [
-        {"ean": 0, "barcode": "", "gtin": 3850000000010, "name": None, "product_name": " Sir ", "price": 1.005},
-        {"ean": "0", "name": "Nula", "brand": None, "category": "", "price": 0.0, "current_price": " 2.5 "},
+        {
+            "ean": 0,
+            "barcode": "",
+            "gtin": 3850000000015,
+            "name": None,
+            "product_name": " Sir ",
+            "price": 1.005,
+        },
+        {
+            "ean": "0",
+            "name": "Nula",
+            "brand": None,
+            "category": "",
+            "price": 0.0,
+            "current_price": " 2.5 ",
+        },
         {"ean": "a", "price": "1,99", "current_price": 3, "store": "", "store_name": "Žulmin"},
         {"ean": "a", "name": "Prvi", "price": 1e3, "store": 7},
         {"ean": "a", "name": "Drugi", "price": "0", "current_price": 3, "store": 7},
@@ -298,12 +588,22 @@ def _feed():
         [{"ean": "f", "name": "U nizu"}],
     ]
     text = json.dumps(items)
-    rows = [response(text), response(text.replace("Drugi", "Stari"), fetched_at=at(1), chain_name=None)]
+    rows = [
+        response(text),
+        response(text.replace("Drugi", "Stari"), fetched_at=at(1), chain_name=None),
+    ]
     broken = json.dumps([{"ean": "x", "name": "X", "price": 1}])
     rows += [response(body) for body in (broken[:-1], broken + "]", broken[1:-1], "", None, "[]")]
     rows += [response(broken, http_status=status) for status in (500, None)]
-    lists = ['[{"name": "A"}, {"name": null, "id": 7}, {"name": "", "id": "c"}, {}, {"name": "A"}]', "[]", "{}", None]
-    return rows + [response(body, "chains") for body in lists] + [response("[]", "chains", http_status=None)]
+    lists = [
+        '[{"name": "A"}, {"name": null, "id": 7}, {"name": "", "id": "c"}, {}, {"name": "A"}]',
+        "[]",
+        "{}",
+        None,
+    ]
+    return rows + [response(body, "chains") for body in lists] + [
+        response("[]", "chains", http_status=None)
+    ]
 
 
 def _events():
@@ -325,8 +625,19 @@ def _events():
 
 
 def _lookups():
-    scans = [(1, VALID), (1, f" {VALID}"), (1, "only"), (1, "orphan"), (2, "unknown"), (3, ""), (None, VALID)]
-    rows = [lookup(visit, barcode=barcode) for visit, barcode in [*scans, (4, "only"), (4, "unknown"), (5, OTHER_VALID)]]
+    scans = [
+        (1, VALID),
+        (1, f" {VALID}"),
+        (1, "only"),
+        (1, "orphan"),
+        (2, "unknown"),
+        (3, ""),
+        (None, VALID),
+    ]
+    rows = [
+        lookup(visit, barcode=barcode)
+        for visit, barcode in [*scans, (4, "only"), (4, "unknown"), (5, OTHER_VALID)]
+    ]
     rows.append(lookup(5, barcode=VALID, asked_at=at(2, 23.9)))
     searches = ["sok", "SOK, sok!", "so", "5 l sok", "", "?", "čaj", "c aj", "sok nepoznato", None]
     rows += [lookup(search_text=text) for text in searches + searches[:2]]

@@ -16,7 +16,9 @@ def _folders(data_dir):
     for archive in sorted(archives, key=lambda row: (row["uploaded_at"], row["archive_id"])):
         members = dict(documents.unzip(archive["content"]) or [])
         for folder in sorted({path[: path.index("/")] for path in members if "/" in path}):
-            texts = {file: members[f"{folder}/{file}"] for file in FILES if f"{folder}/{file}" in members}
+            texts = {
+                file: members[f"{folder}/{file}"] for file in FILES if f"{folder}/{file}" in members
+            }
             yield archive, folder, {file: _lines(content) for file, content in texts.items()}
 
 
@@ -60,8 +62,14 @@ def archive_completeness(data_dir):
 
 def archive_product_sync(data_dir):
     known = {row["barcode"] for row in table_rows(data_dir, "master_products")}
-    lines = [line for _, _, files in _folders(data_dir) for line in reversed(files.get("products.csv", []))]
-    for barcode, line in {_barcode(line): line for line in lines if _barcode(line) and "name" in line}.items():
+    lines = [
+        line
+        for _, _, files in _folders(data_dir)
+        for line in reversed(files.get("products.csv", []))
+    ]
+    for barcode, line in {
+        _barcode(line): line for line in lines if _barcode(line) and "name" in line
+    }.items():
         row = {name: line.get(name) for name in ("name", "brand", "category", "unit")}
         quantity = values.pack_size(line["name"], line.get("quantity"))
         yield row | {"barcode": barcode, "quantity": quantity, "is_new": barcode not in known}
@@ -75,7 +83,10 @@ def archive_sync_by_city(data_dir):
             if amount and _barcode(product) and "city" in store:
                 regular = values.first_number(price.get("anchor_price")) or amount
                 row = _key(archive, folder, _barcode(product), store["city"])
-                row |= {"current_price": values.rounded(amount, 2), "regular_price": values.rounded(regular, 2)}
+                row |= {
+                    "current_price": values.rounded(amount, 2),
+                    "regular_price": values.rounded(regular, 2),
+                }
                 rows[key_of(row)] = row
     return rows.values()
 
@@ -84,12 +95,18 @@ def archive_sync_by_shop(data_dir):
     rows = {}
     for archive, folder, files in _folders(data_dir):
         joined = _joined(files)
-        if any("price" in price and values.plain_number(price["price"]) is None for price, _, _ in joined):
+        if any(
+            "price" in price and values.plain_number(price["price"]) is None
+            for price, _, _ in joined
+        ):
             continue
         for price, product, _ in joined:
             row = _key(archive, folder, product.get("barcode"), price["store_id"])
             amount = values.rounded(values.plain_number(price.get("price")), 2)
-            rows[key_of(row)] = row | {"current_price": amount, "is_on_sale": "special_price" in price}
+            rows[key_of(row)] = row | {
+                "current_price": amount,
+                "is_on_sale": "special_price" in price,
+            }
     return [row for row in rows.values() if row["barcode"] not in (None, "nan")]
 
 

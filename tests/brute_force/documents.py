@@ -95,14 +95,22 @@ def table_of(content, separator=None):
 def hinted_columns(header):
     columns = {}
     for field, hints in HINTS.items():
-        hinted = {at for at, name in enumerate(header) for hint in hints.split("|") if hint in name.lower()}
+        hinted = {
+            at
+            for at, name in enumerate(header)
+            for hint in hints.split("|")
+            if hint in name.lower()
+        }
         if free := hinted - set(columns.values()):
             columns[field] = min(free)
     return columns
 
 
 def _lines(records, columns, **rules):
-    cells = [{field: record[at] for field, at in columns.items() if at < len(record)} for record in records]
+    cells = [
+        {field: record[at] for field, at in columns.items() if at < len(record)}
+        for record in records
+    ]
     return [values.cleaned(fields, **rules) | {"line_no": no} for no, fields in enumerate(cells, 1)]
 
 
@@ -128,11 +136,23 @@ def read_tsv(content):
 
 def read_api_csv(content):
     header, records, unclosed = table_of(content, ",")
-    keys = [name for name in header if any(part in name.upper() for part in ("BARKOD", "BARCODE", "EAN", "SIFRA"))]
-    keys = ["BARKOD_ARTIKLA"] if "BARKOD_ARTIKLA" in keys else [key for key in keys if key != "SIFRA_ARTIKLA"]
-    if not (keys and decode(content)[0].startswith("utf-8") and is_well_formed(header, records, unclosed)):
+    keys = [
+        name
+        for name in header
+        if any(part in name.upper() for part in ("BARKOD", "BARCODE", "EAN", "SIFRA"))
+    ]
+    keys = ["BARKOD_ARTIKLA"] if "BARKOD_ARTIKLA" in keys else [
+        key for key in keys if key != "SIFRA_ARTIKLA"
+    ]
+    if not (
+        keys
+        and decode(content)[0].startswith("utf-8")
+        and is_well_formed(header, records, unclosed)
+    ):
         return None
-    columns = _named_columns(header, barcode=keys[0], regular_price="MPC", sale_price="MPC_POSEBNA_PRODAJA")
+    columns = _named_columns(
+        header, barcode=keys[0], regular_price="MPC", sale_price="MPC_POSEBNA_PRODAJA"
+    )
     return _lines(records, columns, read_price=values.keep_minus)
 
 

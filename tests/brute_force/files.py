@@ -12,7 +12,11 @@ def chains_with(data_dir, *loaders):
 
 
 def files_of(data_dir, file_format):
-    return [file for file in table_rows(data_dir, "price_files") if documents.format_of(file) == file_format]
+    return [
+        file
+        for file in table_rows(data_dir, "price_files")
+        if documents.format_of(file) == file_format
+    ]
 
 
 def observations_of(data_dir, file, price_date):
@@ -29,7 +33,9 @@ def file_dialects(data_dir):
             "file_id": file["file_id"],
             "chain": file["chain"],
             "encoding": encoding,
-            "separator": {";": "semicolon", "\t": "tab", ",": "comma"}[documents.separator_of(text)],
+            "separator": {";": "semicolon", "\t": "tab", ",": "comma"}[
+                documents.separator_of(text)
+            ],
             "header_fields": len(header),
             "records": len(records),
         }
@@ -42,14 +48,21 @@ def header_mapping(data_dir):
         for field in documents.HINTS:
             at = columns.get(field)
             name, column_no = (None, None) if at is None else (header[at], at + 1)
-            yield {"file_id": file["file_id"], "field": field, "header": name, "column_no": column_no}
+            yield {
+                "file_id": file["file_id"],
+                "field": field,
+                "header": name,
+                "column_no": column_no,
+            }
 
 
 def header_layouts(data_dir):
     layouts = []
     for file, dialect in zip(files_of(data_dir, "csv"), file_dialects(data_dir)):
         header = documents.table_of(file["content"])[0]
-        layouts.append(file | dialect | {"header": tuple(values.text(name) or "" for name in header)})
+        layouts.append(
+            file | dialect | {"header": tuple(values.text(name) or "" for name in header)}
+        )
     names = ("chain", "encoding", "separator", "header")
     for layout, files in values.grouped(layouts, *names).items():
         landings = sorted(file["landed_at"] for file in files)
@@ -97,13 +110,24 @@ def xml_price_scan(data_dir):
 def untyped_csv_scan(data_dir):
     for file in files_of(data_dir, "csv"):
         header, records, unclosed = documents.table_of(file["content"])
-        if file["chain"] in ("gorsin", "lumbrek") or not documents.is_well_formed(header, records, unclosed):
+        if file["chain"] in ("gorsin", "lumbrek") or not documents.is_well_formed(
+            header, records, unclosed
+        ):
             continue
-        origin = {"file_id": file["file_id"], "store": file["chain"], "ingested_date": file["landed_at"].date()}
+        origin = {
+            "file_id": file["file_id"],
+            "store": file["chain"],
+            "ingested_date": file["landed_at"].date(),
+        }
         for line_no, record in enumerate(records, 1):
             for column_no, (name, cell) in enumerate(zip(header, record), 1):
                 if cell:
-                    yield origin | {"line_no": line_no, "column_no": column_no, "header": name, "cell": cell}
+                    yield origin | {
+                        "line_no": line_no,
+                        "column_no": column_no,
+                        "header": name,
+                        "cell": cell,
+                    }
 
 
 def zip_member_scan(data_dir):
@@ -122,7 +146,9 @@ def zip_member_scan(data_dir):
 
 def file_outcomes(data_dir):
     for file in table_rows(data_dir, "price_files"):
-        results = [lines for _, _, lines in documents.documents_of(file, chains_with(data_dir, "zip_xml"))]
+        results = [
+            lines for _, _, lines in documents.documents_of(file, chains_with(data_dir, "zip_xml"))
+        ]
         errors = results.count(None)
         yield {
             "file_id": file["file_id"],
@@ -137,7 +163,10 @@ def file_outcomes(data_dir):
 
 
 def stream_file_ingest(data_dir):
-    files = [file | {"source": file["url"] or file["file_id"]} for file in table_rows(data_dir, "price_files")]
+    files = [
+        file | {"source": file["url"] or file["file_id"]}
+        for file in table_rows(data_dir, "price_files")
+    ]
     observations = []
     for file in values.newest(files, ["source"], "landed_at", "file_id"):
         day = values.file_date(file["file_name"]) or file["landed_at"].date()

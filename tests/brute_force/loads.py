@@ -18,17 +18,25 @@ def key_of(row):
 
 def _stored(data_dir):
     rows = table_rows(data_dir, "store_prices")
-    return {key_of(row): {name: row[name] for name in row.keys() - {"id", "created_at"}} for row in rows}
+    return {
+        key_of(row): {name: row[name] for name in row.keys() - {"id", "created_at"}} for row in rows
+    }
 
 
 def _load_archives(data_dir, loader):
     chains = chains_with(data_dir, loader)
-    files = [f for f in table_rows(data_dir, "price_files") if f["chain"] in chains and f["url"] and f["site"]]
+    files = [
+        f
+        for f in table_rows(data_dir, "price_files")
+        if f["chain"] in chains and f["url"] and f["site"]
+    ]
     published = []
     for file in values.newest(files, ["url"], "landed_at", "file_id"):
         day = values.file_date(file["file_name"])
         endings = [f"{time}.zip" for time in TIMES.split()] if file["chain"] == "mirtal" else [""]
-        places = [place for place, ending in enumerate(endings) if file["file_name"].endswith(ending)]
+        places = [
+            place for place, ending in enumerate(endings) if file["file_name"].endswith(ending)
+        ]
         is_recent = day and 0 <= (TODAY - day).days <= chains[file["chain"]]["lookback_days"]
         if places and is_recent and documents.unzip(file["content"]) is not None:
             published.append(file | {"rank": (TODAY - day, places[0])})
@@ -67,7 +75,10 @@ def _by_site(data_dir, loader, entries, is_of_day=lambda entry, day: entry["aske
     """Today's and yesterday's urls of each site."""
     own = [entry for entry in entries if entry["chain"] in chains_with(data_dir, loader)]
     return [
-        [[entry["file_url"] for entry in of_site if is_of_day(entry, day)] for day in (TODAY, YESTERDAY)]
+        [
+            [entry["file_url"] for entry in of_site if is_of_day(entry, day)]
+            for day in (TODAY, YESTERDAY)
+        ]
         for of_site in values.grouped(own, "site").values()
     ]
 
@@ -97,7 +108,9 @@ def load_listing_csv(data_dir):
 def load_label_tsv(data_dir):
     read = _url_reader(data_dir, documents.read_tsv)
     entries = sites.manifest_entries(data_dir, "labels")
-    listed = _by_site(data_dir, "label_tsv", entries, lambda entry, day: f"{day:%d%m%Y}" in entry["label"])
+    listed = _by_site(
+        data_dir, "label_tsv", entries, lambda entry, day: f"{day:%d%m%Y}" in entry["label"]
+    )
     return _rolled_up(read(today or yesterday) for today, yesterday in listed)
 
 
@@ -119,10 +132,17 @@ LOADERS = {
 
 def daily_price_run(data_dir):
     table = _stored(data_dir)
-    pending = chains_with(data_dir, *LOADERS).keys() - {store for _, store, day in table if day == TODAY}
+    pending = chains_with(data_dir, *LOADERS).keys() - {
+        store for _, store, day in table if day == TODAY
+    }
     if not pending:
         return table.values()
-    table |= {key_of(row): row for load in LOADERS.values() for row in load(data_dir) if row["store"] in pending}
+    table |= {
+        key_of(row): row
+        for load in LOADERS.values()
+        for row in load(data_dir)
+        if row["store"] in pending
+    }
     return [row for row in table.values() if (TODAY - row["price_date"]).days <= 7]
 
 
@@ -132,7 +152,9 @@ def manual_chain_reload(data_dir):
         for row in load(data_dir):
             old = table.pop(key_of(row), None)
             counts[row["store"], "replaced" if old else "inserted"] += 1
-            counts[row["store"], "repriced"] += bool(old) and old["current_price"] != row["current_price"]
+            counts[
+                row["store"], "repriced"
+            ] += bool(old) and old["current_price"] != row["current_price"]
     counts.update((store, "untouched") for _, store, day in table if day == TODAY)
     for chain in chains_with(data_dir, *LOADERS):
         names = ("inserted", "replaced", "repriced", "untouched")
@@ -150,9 +172,19 @@ def _last_lines(files, read):
     rows = {}
     for file in sorted(files, key=lambda file: (file["landed_at"], file["file_id"])):
         for line in read(file["content"]) or []:
-            row = {"barcode": line["barcode"], "store": file["chain"], "price_date": file["landed_at"].date()}
-            row |= {name: values.rounded(line[name], 2) for name in ("current_price", "regular_price", "sale_price")}
-            rows[key_of(row)] = row | {"name": line["name"], "is_on_sale": line["sale_price"] is not None}
+            row = {
+                "barcode": line["barcode"],
+                "store": file["chain"],
+                "price_date": file["landed_at"].date(),
+            }
+            row |= {
+                name: values.rounded(line[name], 2)
+                for name in ("current_price", "regular_price", "sale_price")
+            }
+            rows[key_of(row)] = row | {
+                "name": line["name"],
+                "is_on_sale": line["sale_price"] is not None,
+            }
     return [row for row in rows.values() if row["barcode"]]
 
 

@@ -39,7 +39,9 @@ def manifest_entries(data_dir, kind):
             link = str(next(filter(None, map(entry.get, keys)), ""))
             url = {
                 "api": f"{page['site']}/tables/{quote(link)}",
-                "index": link if link[:4] == "http" else f"{page['site']}/cjenici/{link.lstrip('/')}",
+                "index": link if link[
+                    :4
+                ] == "http" else f"{page['site']}/cjenici/{link.lstrip('/')}",
                 "labels": page["site"] + link,
             }[kind]
             if link and (kind != "index" or link[-4:].lower() == ".csv"):
@@ -48,7 +50,11 @@ def manifest_entries(data_dir, kind):
 
 def listed_links(data_dir):
     listings = values.newest(
-        current_pages(data_dir, "listing"), ["site", "asked_date", "page_no"], "fetched_at", "fetch_id"
+        current_pages(data_dir, "listing"), [
+            "site",
+            "asked_date",
+            "page_no",
+        ], "fetched_at", "fetch_id"
     )
     for pages in values.grouped(listings, "site", "asked_date").values():
         by_number = {page["page_no"]: page for page in pages}
@@ -71,7 +77,9 @@ def patterned_urls(data_dir):
             for day in (TODAY - timedelta(days=back) for back in range(3)):
                 name = f"Supermarket-{slug}-{day:%d.%m.%Y}-7.00h-C30.csv"
                 urls = [f"{shop['site']}/uploads/2026/{month}/{name}" for month in ("04", "03")]
-                found.update([(shop["chain"], shop["site"], day, url) for url in urls if url in landed][:1])
+                found.update(
+                    [(shop["chain"], shop["site"], day, url) for url in urls if url in landed][:1]
+                )
     return found
 
 
@@ -83,14 +91,22 @@ def _sitemaps(data_dir):
             continue
         if "xml" in (page["content_type"] or ""):
             texts = ["".join(node.data for node in loc.childNodes) for loc in locs]
-            yield page, [(text.strip(values.SPACES), loc.parentNode.localName) for text, loc in zip(texts, locs)]
+            yield page, [
+                (text.strip(values.SPACES), loc.parentNode.localName)
+                for text, loc in zip(texts, locs)
+            ]
 
 
 def sitemap_csv_links(data_dir):
     for page, locs in _sitemaps(data_dir):
         for loc_no, (url, _) in enumerate(locs, 1):
             if ".csv" in url:
-                yield {"fetch_id": page["fetch_id"], "loc_no": loc_no, "site": page["site"], "file_url": url}
+                yield {
+                    "fetch_id": page["fetch_id"],
+                    "loc_no": loc_no,
+                    "site": page["site"],
+                    "file_url": url,
+                }
 
 
 def sitemap_crawl(data_dir):
@@ -106,9 +122,17 @@ def sitemap_crawl(data_dir):
         if (site, url) not in seen:
             seen.add((site, url))
             locs = sitemaps.get(url, [])
-            waiting += [(site, text, depth + 1) for text, parent in locs if text and parent == "sitemap"]
+            waiting += [
+                (site, text, depth + 1) for text, parent in locs if text and parent == "sitemap"
+            ]
             links = sum(".csv" in text for text, _ in locs)
-            yield {"site": site, "sitemap_url": url, "depth": depth, "readable": url in sitemaps, "csv_links": links}
+            yield {
+                "site": site,
+                "sitemap_url": url,
+                "depth": depth,
+                "readable": url in sitemaps,
+                "csv_links": links,
+            }
 
 
 class _PricePage(HTMLParser):
@@ -148,7 +172,11 @@ def location_options(data_dir):
             for option_no, option in enumerate(menu, 1):
                 name = values.text(option["text"])
                 if name not in (None, "Odaberi lokaciju"):
-                    entry = {"option_no": option_no, "location_name": name, "option_value": option["value"]}
+                    entry = {
+                        "option_no": option_no,
+                        "location_name": name,
+                        "option_value": option["value"],
+                    }
                     yield entry | {"fetch_id": page["fetch_id"], "site": page["site"]}
 
 
@@ -163,14 +191,18 @@ def script_locations(data_dir):
 
 
 def site_discovery_scan(data_dir):
-    found = Counter((row["site"], "location", row["location_name"]) for row in location_options(data_dir))
+    found = Counter(
+        (row["site"], "location", row["location_name"]) for row in location_options(data_dir)
+    )
     found.update((row["site"], "csv_file", row["file_url"]) for row in sitemap_csv_links(data_dir))
     found.update({(site, "csv_file", url) for _, site, _, url in patterned_urls(data_dir)})
     folders = current_pages(data_dir, "folder")
     found.update((page["site"], "upload_folder", page["url"]) for page in folders)
     for page in current_pages(data_dir, "main") + folders:
         for link in re.findall(r'href="([^"]+\.csv)"', page["body"]):
-            prefix = page["url"] if page["kind"] == "folder" else page["site"] * (link[:4] != "http")
+            prefix = page["url"] if page["kind"] == "folder" else page["site"] * (
+                link[:4] != "http"
+            )
             found[page["site"], "csv_file", prefix + link] += 1
     for (site, finding, value), times in found.items():
         yield {"site": site, "finding": finding, "found_value": value, "times": times}

@@ -55,7 +55,9 @@ def plain_number(value):
 
 
 def pack_size(name, quantity):
-    measures = re.findall(rf"([0-9]+(?:[.,][0-9]+)?)[{SPACES}]*(g|l|ml|kg|kom)(?!\w)", (name or "").lower())
+    measures = re.findall(
+        rf"([0-9]+(?:[.,][0-9]+)?)[{SPACES}]*(g|l|ml|kg|kom)(?!\w)", (name or "").lower()
+    )
     sizes = [
         _EXACT.scaleb(Decimal(amount.replace(",", ".")), -3 if unit in ("g", "ml") else 0)
         for amount, unit in measures[:1]
@@ -111,7 +113,10 @@ def grouped(rows, *names):
 
 
 def newest(rows, key, *order):
-    return [max(group, key=lambda row: [row[name] for name in order]) for group in grouped(rows, *key).values()]
+    return [
+        max(group, key=lambda row: [row[name] for name in order])
+        for group in grouped(rows, *key).values()
+    ]
 
 
 def only(rows, *names):
@@ -120,7 +125,9 @@ def only(rows, *names):
 
 def rolled_up(observations):
     rows = []
-    for (code, chain, day), group in grouped(observations, "barcode", "chain", "price_date").items():
+    for (code, chain, day), group in grouped(
+        observations, "barcode", "chain", "price_date"
+    ).items():
         paid, regular, sale = (
             [line[name] for line in group if line[name] is not None]
             for name in ("current_price", "regular_price", "sale_price")

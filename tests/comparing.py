@@ -35,7 +35,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def _exact_part(row: dict) -> tuple:
     values = ((name, value) for name, value in sorted(row.items()) if not isinstance(value, float))
-    return tuple((name, tuple(value) if isinstance(value, list) else value) for name, value in values)
+    return tuple(
+        (name, tuple(value) if isinstance(value, list) else value) for name, value in values
+    )
 
 
 def assert_same_rows(actual: DataFrame, expected: Iterable[dict]) -> None:
@@ -44,7 +46,8 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[dict]) -> None:
     expected = list(expected)
     found_bag, expected_bag = Counter(map(_exact_part, found)), Counter(map(_exact_part, expected))
     extra, missing = list(found_bag - expected_bag), list(expected_bag - found_bag)
-    assert not extra and not missing, f"{len(extra)} like {extra[:2]} for {len(missing)} like {missing[:2]}"
+    difference = f"{len(extra)} rows like {extra[:2]} instead of {len(missing)} like {missing[:2]}"
+    assert not extra and not missing, difference
     by_exact_part = {_exact_part(row): row for row in expected}
     for row in found:
         for name, value in row.items():

@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from shelfledger.session import build_session
 from shelfledger.storage.warehouse import Warehouse
 from tests.awkward import awkward_rows
+from tests.sessions import changed_settings
 from tests.tables import write_tables
 
 
@@ -21,7 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
+        # No test runs long enough for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -44,6 +47,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(spark, tmp_path_factory.mktemp("empty"), {}).folder
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def either_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def landed(spark, tmp_path_factory):
     """Writes the given rows as a new folder of landed tables."""
@@ -58,16 +66,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def spark_settings(spark):
     """Changes session settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))

@@ -1,9 +1,6 @@
 """All ready-made queries, each with the independent definition of its result, if it has one."""
 
 import inspect
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from shelfledger.plans import all_queries
 from tests.brute_force import archives, files, loads, sites
@@ -26,9 +23,6 @@ BRUTE_FORCE = {
 
 DEFINED = sorted(SQL | BRUTE_FORCE)
 
-CHECKS_AT_A_TIME = 5
-SECONDS_PER_CHECK = 600
-
 
 def expected_rows(data_dir: str, name: str) -> list[dict]:
     return run_sql(data_dir, SQL[name]) if name in SQL else list(BRUTE_FORCE[name](data_dir))
@@ -39,22 +33,3 @@ def assert_matches_definition(spark, data_dir: str, name: str) -> None:
     if name == "file_outcomes":
         result = result.selectExpr("* EXCEPT (message)", "message IS NOT NULL AS has_message")
     assert_same_rows(result, expected_rows(data_dir, name))
-
-
-@contextmanager
-def started_early(request, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
-    """Start `check` with the parameters of each selected test that uses the calling fixture.
-
-    On small tables Spark spends its time planning, on one core, so several checks share the session
-    at a time. Yields a function that waits for the check of the given parameters, and fails with it.
-    """
-    pool = ThreadPoolExecutor(CHECKS_AT_A_TIME)
-    running = {
-        frozenset(test.callspec.params.items()): pool.submit(check, **test.callspec.params)
-        for test in request.session.items
-        if test.module is request.module and request.fixturename in test.fixturenames
-    }
-    try:
-        yield lambda **params: running[frozenset(params.items())].result(SECONDS_PER_CHECK)
-    finally:
-        pool.shutdown(cancel_futures=True)

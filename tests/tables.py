@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,7 +69,12 @@ def product(barcode, name="Sok", **fields) -> dict:
 
 
 def price(barcode, store, days_ago, amount, **fields) -> dict:
-    key = {"id": f"id-{next(_ids)}", "barcode": barcode, "store": store, "price_date": day(days_ago)}
+    key = {
+        "id": f"id-{next(_ids)}",
+        "barcode": barcode,
+        "store": store,
+        "price_date": day(days_ago),
+    }
     current = None if amount is None else Decimal(str(amount))
     return {**key, "current_price": current, "created_at": at(days_ago), **fields}
 
@@ -84,7 +90,12 @@ def price_file(file_name, content, chain="borvik", **fields) -> dict:
 def page(kind, body, chain="borvik", **fields) -> dict:
     fetch_id = next(_ids)
     site = fields.pop("site", site_of(chain))
-    fetch = {"fetch_id": fetch_id, "fetched_at": at(0), "http_status": 200, "content_type": "text/xml"}
+    fetch = {
+        "fetch_id": fetch_id,
+        "fetched_at": at(0),
+        "http_status": 200,
+        "content_type": "text/xml",
+    }
     where = {"chain": chain, "site": site, "url": f"{site}/{kind}/{fetch_id}"}
     return {**fetch, **where, "kind": kind, "body": body, **fields}
 
@@ -95,7 +106,13 @@ def response(body, endpoint="products", **fields) -> dict:
 
 
 def event(run_id, kind, hour=7, **fields) -> dict:
-    return {"event_id": next(_ids), "run_id": run_id, "kind": kind, "event_at": at(0, hour), **fields}
+    return {
+        "event_id": next(_ids),
+        "run_id": run_id,
+        "kind": kind,
+        "event_at": at(0, hour),
+        **fields,
+    }
 
 
 def lookup(visit_id=1, **fields) -> dict:
@@ -130,3 +147,10 @@ def write_tables(spark, folder: Path, rows: dict[str, list[dict]]) -> Tables:
     for name in SCHEMAS:
         land(tables, name, rows.get(name, CHAINS if name == "chains" else []))
     return tables
+
+
+def frame(spark, schema: str, rows: list) -> DataFrame:
+    """A DataFrame of tuples or dicts. `schema` may also be the name of a landed table."""
+    declared = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    named = [row if isinstance(row, dict) else dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)

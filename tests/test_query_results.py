@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.queries import DEFINED, QUERIES, assert_matches_definition, started_early
+from tests.queries import DEFINED, QUERIES, assert_matches_definition
+from tests.sessions import started_early
 
 # Their results are estimates or are learnt, and are tested by their accuracy instead.
 INEXACT = {
