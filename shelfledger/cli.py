@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from shelfledger.settings import RETENTION_DAYS
 from shelfledger.sources.tables import Tables, names_of
 from shelfledger.sources.uploads import uploaded_archives, uploaded_files
 from shelfledger.storage.warehouse import Warehouse
-from shelfledger.streaming.catalogue import STREAMS
+from shelfledger.streaming.catalogue import STREAMS, forget_before
 
 
 class Call(argparse.Namespace):
@@ -222,8 +222,9 @@ def _compact_history(call: Call) -> None:
 
 @_command("retention", WAREHOUSE, TODAY, RETENTION)
 def _retention(call: Call) -> None:
-    """Remove old days from the price table."""
+    """Remove old days from the price table, and from what the streams remember."""
     cleanup.apply_retention(call.warehouse, call.today, call.retention_days)
+    forget_before(call.warehouse, call.today - timedelta(days=call.retention_days))
 
 
 @_command("delete-malformed", WAREHOUSE)

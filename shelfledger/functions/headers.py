@@ -39,15 +39,21 @@ def trimmed_header(header: Column | str) -> Column:
 def places_by_hints(header: Column | str) -> Column:
     """The place of each standard field: the leftmost free header that holds one of its hints."""
 
-    def take_next(taken: Column, hints: Column) -> Column:
+    def state(names: Column, places: Column) -> Column:
+        return F.struct(names.alias("names"), places.alias("places"))
+
+    def take_next(so_far: Column, hints: Column) -> Column:
+        names, taken = so_far["names"], so_far["places"]
+
         def is_match(name: Column, index: Column) -> Column:
             free = ~F.array_contains(taken, index + 1)
-            return free & F.exists(hints, lambda hint: F.lower(name).contains(hint))
+            return free & F.exists(hints, lambda hint: F.contains(name, hint))
 
-        return F.concat(taken, F.array(_leftmost(F.transform(header, is_match))))
+        return state(names, F.concat(taken, F.array(_leftmost(F.transform(names, is_match)))))
 
     all_hints = constant(list(HEADER_HINTS.values()), "array<array<string>>")
-    return F.aggregate(all_hints, F.array().cast("array<int>"), take_next)
+    start = state(F.transform(header, lambda name: F.lower(name)), constant([], "array<int>"))
+    return F.aggregate(all_hints, start, take_next)["places"]
 
 
 def place_by_name(header: Column | str, *spellings: str) -> Column:

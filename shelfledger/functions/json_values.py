@@ -11,8 +11,11 @@ _NO_VALUE = r'\A(?:null|""|-?0(?:\.0*)?)\z'
 
 def parsed(body: Column | str) -> Column:
     """The body as a variant, or null unless all of it is one well-formed JSON value."""
-    # Spark's parser stops after the first value; inside an object, trailing text is an error.
-    return member(F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))), "body")
+    # Spark's parser stops after the first value and ignores the rest. So the body is made a member
+    # of an object, and only counts if the member after it is reached and no other has appeared.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')))
+    members = F.array(read_as(wrapped, "map<string, variant>"))
+    return F.get(F.filter(members, lambda each: F.size(each) == 2), 0)["body"]
 
 
 def member(value: Column | str, key: str, data_type: str = "variant") -> Column:

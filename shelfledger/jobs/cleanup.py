@@ -46,11 +46,12 @@ def delete_malformed_products(warehouse: Warehouse) -> DataFrame:
     """
     products = warehouse.products.read().withColumn("verdict", barcode_verdict("barcode"))
     deleted = materialize(products.where("verdict != 'valid'").select("barcode", "name", "verdict"))
-    deleted_prices = warehouse.prices.read().join(deleted, "barcode", "left_semi")
-    days = days_of(deleted_prices)
-    if days:
+    # Counted before the join, the prices of a hot barcode are one row per day.
+    daily_counts = warehouse.prices.read().groupBy("barcode", "price_date").count()
+    losses = materialize(daily_counts.join(deleted, "barcode", "left_semi"))
+    if days := days_of(losses):
         remaining = warehouse.prices.read(days).join(deleted, "barcode", "left_anti")
         warehouse.prices.replace(remaining.hint("rebalance", "price_date"), days)
     warehouse.products.replace(products.where("verdict = 'valid'"))
-    counts = deleted_prices.groupBy("barcode").agg(*named(prices_deleted="count(*)"))
+    counts = losses.groupBy("barcode").agg(*named(prices_deleted="sum(count)"))
     return deleted.join(counts, "barcode", "left").fillna({"prices_deleted": 0})

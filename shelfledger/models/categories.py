@@ -1,7 +1,8 @@
 """Proposing a product's category from its name and brand.
 
 The model is naive Bayes, kept as a table of (word, category) weights. It grows with the vocabulary
-and stays distributed; predicting is a join on the word.
+and stays distributed. Predicting is a join on the word, so a product meets only the categories that
+its words were seen with.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions import named
 from shelfledger.functions.text import without_accents, word_set
 from shelfledger.operators.skew import salted_join
+from shelfledger.storage.scratch import materialize
 
 # How many sightings of a word weigh as much as the categories' overall shares. The higher, the
 # less a rare word is trusted.
@@ -24,7 +26,7 @@ DATA_SPLIT = """CASE WHEN category IS NULL OR category = '' THEN 'unlabelled'
 
 
 def _features(products: DataFrame) -> DataFrame:
-    """One row per product and word. Every product has the empty word, which carries the shares."""
+    """One row per product and word. Every product has the empty word, even one without a name."""
     words = word_set(without_accents(F.concat_ws(" ", "name", "brand")))
     long_words = f"filter(words, word -> length(word) > {STEM_LENGTH})"
     stems = f"transform({long_words}, word -> left(word, {STEM_LENGTH}))"
@@ -37,32 +39,43 @@ def _features(products: DataFrame) -> DataFrame:
 
 
 def _weights(training: DataFrame, products: int) -> DataFrame:
-    """The log odds that each word adds to each category it was seen with; all others get 0."""
-    counts = _features(training).groupBy("word", "category").count()
-    shares = training.groupBy("category").agg(*named(share=f"count(*) / {products}"))
-    weight = f"if(word = '', ln(share), ln(1 + count / ({PRIOR_WEIGHT}D * share)))"
-    return counts.join(shares, "category").select("word", "category", *named(weight=weight))
+    """The log odds that each word adds to a category, and the category's `share` of the products.
+
+    The empty word adds nothing, but puts the commonest category forward for every product.
+    """
+    counts = training.groupBy("word", "category").count()
+    shares = counts.where("word = ''").selectExpr("category", f"count / {products} AS share")
+    commonest = shares.orderBy(F.desc("share"), F.desc("category")).limit(1)
+    weight = f"ln(1 + count / ({PRIOR_WEIGHT}D * share))"
+    return (
+        counts.where("word != ''")
+        .join(shares, "category")
+        .selectExpr("word", "category", "share", f"{weight} AS weight")
+        .union(commonest.selectExpr("''", "category", "share", "0D"))
+    )
 
 
 def predicted_categories(products: DataFrame) -> DataFrame:
     """Each product's `data_split`, its likeliest category, and that category's probability."""
     products = products.withColumn("data_split", F.expr(DATA_SPLIT))
-    training = products.where("data_split = 'train'")
-    weights = _weights(training, training.count())
+    features, is_training = materialize(_features(products)), "data_split = 'train'"
+    weights = _weights(features.where(is_training), products.where(is_training).count())
+    # Weights are summed as decimals, so that the order of the rows cannot tip a close call.
     scores = (
-        salted_join(_features(products).drop("category"), weights, ["word"], ["barcode"], "left")
-        .groupBy("barcode", "data_split", "category")
-        .agg(*named(score="sum(CAST(weight AS decimal(8,5)))"))
+        salted_join(features.drop("category"), weights, ["word"], ["barcode"], "left")
+        .groupBy("barcode", "data_split", "category", "share")
+        .agg(*named(score="ln(share) + sum(CAST(weight AS decimal(8,5)))"))
     )
-    # Scores are taken from the best one before they are raised, so that long names cannot overflow.
-    odds = F.expr("exp(score - max(score) OVER (PARTITION BY barcode))")
+    # Odds are taken against the best category, so that long names cannot overflow. The categories
+    # that no word points to have only their shares.
+    all_odds = "sum(exp(score - best)) + greatest(1 - sum(share), 0) * exp(-max(score))"
     return (
-        scores.withColumn("odds", odds)
+        scores.withColumn("best", F.expr("max(score) OVER (PARTITION BY barcode)"))
         .groupBy("barcode", "data_split")
         .agg(
             *named(
                 predicted_category="max_by(category, struct(score, category))",
-                confidence="1 / sum(odds)",
+                confidence=f"1 / ({all_odds})",
             )
         )
     )

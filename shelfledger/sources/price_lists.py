@@ -181,16 +181,19 @@ def _judged(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
 def _lines(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
     """The cleaned lines of documents that have delimited `content`, XML `items` or an `error`."""
     carried = [name for name in documents.columns if name not in ("content", "items")]
-    # A record that is too long keeps its number, but none of its fields.
-    fitting = "transform(records, record -> if(size(record) <= size(header), record, NULL))"
     records = _judged(documents, dialects).selectExpr(
         *carried,
         "missing_fields",
         "places",
-        f"posexplode_outer(if(error IS NULL, coalesce(items, {fitting}), NULL)) AS (place, record)",
+        "if(items IS NULL, size(header), NULL) AS width",
+        "if(error IS NULL, coalesce(items, records), NULL) AS records",
     )
-    published = records.selectExpr(
-        "* EXCEPT (places, place, record)",
+    # A record that is too long keeps its number, but none of its fields.
+    numbered = records.selectExpr(
+        "* EXCEPT (records)", "posexplode_outer(records) AS (place, record)"
+    ).withColumn("record", F.expr("if(size(record) > width, NULL, record)"))
+    published = numbered.selectExpr(
+        "* EXCEPT (places, width, place, record)",
         "place + 1 AS line_no",
         *(f"get(record, {_place_sql(field)} - 1) AS {field}" for field in STANDARD_FIELDS),
     )

@@ -4,6 +4,7 @@ A written table survives the loss of any executor, cuts the lineage, and tells t
 size, so that it is broadcast only if it is below the session's threshold.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -17,14 +18,19 @@ Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
+    """The folder that `spark.checkpoint.dir` names.
+
+    Only a local session may leave it unset, and then gets a temporary one until the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfledger-"))
+    own = tempfile.TemporaryDirectory(prefix="shelfledger-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

@@ -1,6 +1,7 @@
 """The streams by name, each with the landed table that it reads."""
 
 from collections.abc import Callable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -40,3 +41,11 @@ STREAMS = {
     "record-lows": _into_warehouse("store_prices", monitors.alert_record_lows),
     "scan-coverage": Stream("app_lookups", _track_scan_coverage),
 }
+
+
+def forget_before(warehouse: Warehouse, first_day: date) -> None:
+    """Drop what the price streams remember about days that have left the price table."""
+    for spec in (files.FILE_TOTALS, prices.PRICE_TOTALS, prices.SEEN_LINES):
+        table = warehouse.table(spec)
+        if table.exists():
+            table.expire(first_day)

@@ -67,9 +67,8 @@ def archive_product_sync(data_dir):
         for _, _, files in _folders(data_dir)
         for line in reversed(files.get("products.csv", []))
     ]
-    for barcode, line in {
-        _barcode(line): line for line in lines if _barcode(line) and "name" in line
-    }.items():
+    latest = {_barcode(line): line for line in lines if _barcode(line) and "name" in line}
+    for barcode, line in latest.items():
         row = {name: line.get(name) for name in ("name", "brand", "category", "unit")}
         quantity = values.pack_size(line["name"], line.get("quantity"))
         yield row | {"barcode": barcode, "quantity": quantity, "is_new": barcode not in known}
@@ -95,10 +94,8 @@ def archive_sync_by_shop(data_dir):
     rows = {}
     for archive, folder, files in _folders(data_dir):
         joined = _joined(files)
-        if any(
-            "price" in price and values.plain_number(price["price"]) is None
-            for price, _, _ in joined
-        ):
+        written = [price["price"] for price, _, _ in joined if "price" in price]
+        if None in map(values.plain_number, written):
             continue
         for price, product, _ in joined:
             row = _key(archive, folder, product.get("barcode"), price["store_id"])

@@ -66,23 +66,27 @@ def split(text, separator):
     place = record_start = field_start = 0
     in_quotes = False
     while place < len(text):
-        ahead = text[place : place + 2]
-        step = 2 if ahead == ('""' if in_quotes else "\r\n") else 1
-        if in_quotes:
-            in_quotes = ahead[0] != '"' or step == 2
-            field += ahead[0] * in_quotes
-        elif ahead[0] == '"' and place == field_start:
+        pair = '""' if in_quotes else "\r\n"
+        token = pair if text.startswith(pair, place) else text[place]
+        if in_quotes and token == '"':
+            in_quotes = False
+        elif in_quotes:
+            field += token[0]
+        elif token == '"' and place == field_start:
             in_quotes = True
-        elif ahead[0] == separator:
+        elif token == separator:
             fields, field, field_start = [*fields, field], "", place + 1
-        elif ahead[0] == "\n" or step == 2:
-            records += [[*fields, field]] * (place > record_start)
+        elif token in ("\n", "\r\n"):
+            if place > record_start:
+                records.append([*fields, field])
             fields, field = [], ""
-            record_start = field_start = place + step
+            record_start = field_start = place + len(token)
         else:
-            field += ahead[0]
-        place += step
-    return records + [[*fields, field]] * (place > record_start), in_quotes
+            field += token
+        place += len(token)
+    if place > record_start:
+        records.append([*fields, field])
+    return records, in_quotes
 
 
 def table_of(content, separator=None):
@@ -95,23 +99,20 @@ def table_of(content, separator=None):
 def hinted_columns(header):
     columns = {}
     for field, hints in HINTS.items():
-        hinted = {
-            at
-            for at, name in enumerate(header)
-            for hint in hints.split("|")
-            if hint in name.lower()
-        }
-        if free := hinted - set(columns.values()):
-            columns[field] = min(free)
+        for at, name in enumerate(header):
+            is_hinted = any(hint in name.lower() for hint in hints.split("|"))
+            if is_hinted and at not in columns.values():
+                columns[field] = at
+                break
     return columns
 
 
 def _lines(records, columns, **rules):
-    cells = [
-        {field: record[at] for field, at in columns.items() if at < len(record)}
-        for record in records
-    ]
-    return [values.cleaned(fields, **rules) | {"line_no": no} for no, fields in enumerate(cells, 1)]
+    lines = []
+    for line_no, record in enumerate(records, 1):
+        fields = {field: record[at] for field, at in columns.items() if at < len(record)}
+        lines.append(values.cleaned(fields, **rules) | {"line_no": line_no})
+    return lines
 
 
 def _named_columns(header, **names):
@@ -130,28 +131,31 @@ def read_csv(content, separator=None):
     return None
 
 
+def _is_utf8(content):
+    return decode(content)[0].startswith("utf-8")
+
+
 def read_tsv(content):
-    return read_csv(content, "\t") if decode(content)[0].startswith("utf-8") else None
+    return read_csv(content, "\t") if _is_utf8(content) else None
+
+
+def _api_barcode_header(header):
+    if "BARKOD_ARTIKLA" in header:
+        return "BARKOD_ARTIKLA"
+    for name in header:
+        is_hinted = any(part in name.upper() for part in ("BARKOD", "BARCODE", "EAN", "SIFRA"))
+        if is_hinted and name != "SIFRA_ARTIKLA":
+            return name
+    return None
 
 
 def read_api_csv(content):
     header, records, unclosed = table_of(content, ",")
-    keys = [
-        name
-        for name in header
-        if any(part in name.upper() for part in ("BARKOD", "BARCODE", "EAN", "SIFRA"))
-    ]
-    keys = ["BARKOD_ARTIKLA"] if "BARKOD_ARTIKLA" in keys else [
-        key for key in keys if key != "SIFRA_ARTIKLA"
-    ]
-    if not (
-        keys
-        and decode(content)[0].startswith("utf-8")
-        and is_well_formed(header, records, unclosed)
-    ):
+    barcode = _api_barcode_header(header)
+    if not (barcode and _is_utf8(content) and is_well_formed(header, records, unclosed)):
         return None
     columns = _named_columns(
-        header, barcode=keys[0], regular_price="MPC", sale_price="MPC_POSEBNA_PRODAJA"
+        header, barcode=barcode, regular_price="MPC", sale_price="MPC_POSEBNA_PRODAJA"
     )
     return _lines(records, columns, read_price=values.keep_minus)
 
@@ -191,8 +195,10 @@ def _root(xml):
 
 def _flat_items(root, tags):
     below = list(root.iter())[1:]
-    present = [tag for tag in tags.split() if any(element.tag == tag for element in below)]
-    return [element for element in below if [element.tag] == present[:1]]
+    for tag in tags.split():
+        if items := [element for element in below if element.tag == tag]:
+            return items
+    return []
 
 
 def _item_lines(items, tags, counts, **rules):

@@ -152,9 +152,8 @@ def manual_chain_reload(data_dir):
         for row in load(data_dir):
             old = table.pop(key_of(row), None)
             counts[row["store"], "replaced" if old else "inserted"] += 1
-            counts[
-                row["store"], "repriced"
-            ] += bool(old) and old["current_price"] != row["current_price"]
+            if old and old["current_price"] != row["current_price"]:
+                counts[row["store"], "repriced"] += 1
     counts.update((store, "untouched") for _, store, day in table if day == TODAY)
     for chain in chains_with(data_dir, *LOADERS):
         names = ("inserted", "replaced", "repriced", "untouched")

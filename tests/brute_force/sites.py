@@ -37,25 +37,19 @@ def manifest_entries(data_dir, kind):
         for entry in body if isinstance(body, list) else []:
             entry = entry if isinstance(entry, dict) else {"url": entry}
             link = str(next(filter(None, map(entry.get, keys)), ""))
+            site = page["site"]
             url = {
-                "api": f"{page['site']}/tables/{quote(link)}",
-                "index": link if link[
-                    :4
-                ] == "http" else f"{page['site']}/cjenici/{link.lstrip('/')}",
-                "labels": page["site"] + link,
+                "api": f"{site}/tables/{quote(link)}",
+                "index": link if link.startswith("http") else f"{site}/cjenici/{link.lstrip('/')}",
+                "labels": site + link,
             }[kind]
             if link and (kind != "index" or link[-4:].lower() == ".csv"):
                 yield page | {"file_url": url, "label": entry.get("label") or ""}
 
 
 def listed_links(data_dir):
-    listings = values.newest(
-        current_pages(data_dir, "listing"), [
-            "site",
-            "asked_date",
-            "page_no",
-        ], "fetched_at", "fetch_id"
-    )
+    fetched = current_pages(data_dir, "listing")
+    listings = values.newest(fetched, ["site", "asked_date", "page_no"], "fetched_at", "fetch_id")
     for pages in values.grouped(listings, "site", "asked_date").values():
         by_number = {page["page_no"]: page for page in pages}
         page = by_number.get(1)
@@ -77,9 +71,8 @@ def patterned_urls(data_dir):
             for day in (TODAY - timedelta(days=back) for back in range(3)):
                 name = f"Supermarket-{slug}-{day:%d.%m.%Y}-7.00h-C30.csv"
                 urls = [f"{shop['site']}/uploads/2026/{month}/{name}" for month in ("04", "03")]
-                found.update(
-                    [(shop["chain"], shop["site"], day, url) for url in urls if url in landed][:1]
-                )
+                if url := next((url for url in urls if url in landed), None):
+                    found.add((shop["chain"], shop["site"], day, url))
     return found
 
 
@@ -91,10 +84,8 @@ def _sitemaps(data_dir):
             continue
         if "xml" in (page["content_type"] or ""):
             texts = ["".join(node.data for node in loc.childNodes) for loc in locs]
-            yield page, [
-                (text.strip(values.SPACES), loc.parentNode.localName)
-                for text, loc in zip(texts, locs)
-            ]
+            parents = [loc.parentNode.localName for loc in locs]
+            yield page, list(zip((text.strip(values.SPACES) for text in texts), parents))
 
 
 def sitemap_csv_links(data_dir):
@@ -147,7 +138,8 @@ class _PricePage(HTMLParser):
         attributes = dict(reversed(attrs))
         if tag == "select":
             self._menu = []
-            self.menus += [self._menu] * (attributes.get("name") == "lokacija")
+            if attributes.get("name") == "lokacija":
+                self.menus.append(self._menu)
         elif tag == "option" and self._menu is not None:
             self._open = {"text": "", "value": attributes.get("value") or ""}
             self._menu.append(self._open)
@@ -200,9 +192,8 @@ def site_discovery_scan(data_dir):
     found.update((page["site"], "upload_folder", page["url"]) for page in folders)
     for page in current_pages(data_dir, "main") + folders:
         for link in re.findall(r'href="([^"]+\.csv)"', page["body"]):
-            prefix = page["url"] if page["kind"] == "folder" else page["site"] * (
-                link[:4] != "http"
-            )
+            on_site = "" if link.startswith("http") else page["site"]
+            prefix = page["url"] if page["kind"] == "folder" else on_site
             found[page["site"], "csv_file", prefix + link] += 1
     for (site, finding, value), times in found.items():
         yield {"site": site, "finding": finding, "found_value": value, "times": times}

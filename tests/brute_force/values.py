@@ -125,9 +125,8 @@ def only(rows, *names):
 
 def rolled_up(observations):
     rows = []
-    for (code, chain, day), group in grouped(
-        observations, "barcode", "chain", "price_date"
-    ).items():
+    groups = grouped(observations, "barcode", "chain", "price_date")
+    for (code, chain, day), group in groups.items():
         paid, regular, sale = (
             [line[name] for line in group if line[name] is not None]
             for name in ("current_price", "regular_price", "sale_price")

@@ -24,7 +24,7 @@ from shelfledger.jobs import (
 from shelfledger.operators.rollup import DAILY_PRICE_COLUMNS
 from shelfledger.sources.tables import Tables
 from shelfledger.storage.warehouse import Warehouse
-from tests.awkward import VALID
+from tests.awkward.lines import VALID
 from tests.comparing import assert_same_rows, rows_of
 from tests.queries import expected_rows
 from tests.stopping import StoppingWarehouse, restart_until_done
@@ -171,9 +171,8 @@ def test_an_archive_sync_leaves_other_columns_and_logs_each_folder(landed):
     warehouse = _over(tables)
     archive_sync.sync_by_city(tables["master_archives"], warehouse)
     assert rows_of(warehouse.products.read(), "quantity", "image_url") == [(Decimal("0.5"), "x")]
-    assert rows_of(
-        warehouse.prices.read(), "current_price", "is_on_sale"
-    ) == [(Decimal("2.5"), True)]
+    stored = warehouse.prices.read()
+    assert rows_of(stored, "current_price", "is_on_sale") == [(Decimal("2.5"), True)]
     assert rows_of(warehouse.read("run_outcomes"), "chain", "rows_read", "message") == [
         (None, None, "unreadable archive: File is not a zip file"),
         ("a", 1, None),

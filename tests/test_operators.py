@@ -85,9 +85,8 @@ def test_pages_neither_overlap_nor_skip(spark, spark_settings, dice):
     assert rows_of(search.paged(products, 10), "barcode", "page_offset", "place_in_page") == [
         (barcode, place - place % 10, place % 10) for place, barcode in enumerate(sorted(barcodes))
     ]
-    assert [
-        row.barcode for row in search.one_page(products, 90, 10).collect()
-    ] == sorted(barcodes)[90:]
+    last_page = search.one_page(products, 90, 10).collect()
+    assert [row.barcode for row in last_page] == sorted(barcodes)[90:]
 
 
 def test_the_staple_shortcut_finds_the_best_store_of_every_basket(spark, landed, dice):

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators import similarity, skew
 from tests.comparing import rows_of
-from tests.queries import assert_matches_definition
+from tests.queries import QUERIES, assert_matches_definition
 from tests.sessions import changed_settings, started_early
+from tests.tables import land, price, product
 
 SALTED_QUERIES = (
     "barcode_families",
@@ -74,12 +75,27 @@ def test_a_salted_join_is_even_and_whole(skewed):
 
 def test_group_values_are_even_and_whole(skewed):
     sized = skew.with_group_values(skewed, ["key"], ["id"], size="count(*)", last="max(id)")
-    assert rows_of(sized) == [
-        (each, each, 1, each) if each % 3 else (
-            each,
-            0,
-            ROWS // 3,
-            ROWS - 3,
-        ) for each in range(ROWS)
-    ]
+    hot = [(row, 0, ROWS // 3, ROWS - 3) for row in range(0, ROWS, 3)]
+    single = [(row, row, 1, row) for row in range(ROWS) if row % 3]
+    assert rows_of(sized) == sorted(hot + single)
     assert _largest_task(sized) < ROWS / 6
+
+
+@pytest.mark.parametrize("name", ["today_prices", "latest_prices", "chained_price_index"])
+def test_adaptive_execution_can_split_the_joins_that_are_left_to_it(
+    spark, spark_settings, landed, capsys, name
+):
+    spark_settings(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    tables = landed(master_products=[product("hot")])
+    for part in range(4):
+        land(tables, "store_prices", [price("hot", f"{part} {no}", 0, 1) for no in range(500)])
+    result = QUERIES[name](spark, tables.folder)
+    assert len(result.collect()) == 2_000
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out

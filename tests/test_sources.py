@@ -44,10 +44,8 @@ def test_every_dialect_round_trips(spark):
     files.append(price_file("b.zip", zipped({"a.xml": _as_xml()}), "lumbrek"))
 
     lines = read_any(frame(spark, "price_files", files), xml_chains=["lumbrek"])
-    documents = 2 * len(lists) + 2
-    assert rows_of(
-        lines, "line_no", "barcode", "name", "current_price"
-    ) == sorted(READ_BACK * documents)
+    expected = sorted(READ_BACK * (2 * len(lists) + 2))
+    assert rows_of(lines, "line_no", "barcode", "name", "current_price") == expected
 
 
 def test_failed_files_say_why_and_good_ones_what_they_lack(spark):
