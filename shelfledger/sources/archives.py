@@ -19,6 +19,9 @@ FOLDER_FILES = {
 
 FOLDER = ("archive_id", "folder")
 
+# One file holds the prices of all of a chain's shops, so it is parsed in parts of about this size.
+PART_BYTES = 2 * 2**20
+
 
 def archive_members(archives: DataFrame, unpack: tuple[str, ...] = ()) -> DataFrame:
     """The members that lie in a `folder`, with the content of the files named in `unpack`.
@@ -26,7 +29,7 @@ def archive_members(archives: DataFrame, unpack: tuple[str, ...] = ()) -> DataFr
     An unreadable archive gives one row with a null folder and an `error`.
     """
     unpacked = rf"\A[^/]*/(?:{'|'.join(map(re.escape, unpack))})\Z" if unpack else None
-    return zip_members(archives, "archive_id", F.lit("/"), unpacked).selectExpr(
+    return zip_members(archives, "archive_id", F.lit("/"), unpacked, PART_BYTES).selectExpr(
         "*",
         "substring_index(member, '/', 1) AS folder",
         "substr(member, instr(member, '/') + 1) AS file",
@@ -36,7 +39,8 @@ def archive_members(archives: DataFrame, unpack: tuple[str, ...] = ()) -> DataFr
 def archive_lines(archives: DataFrame, files: tuple[str, ...] = tuple(FOLDER_FILES)) -> DataFrame:
     """The lines of the given files of every folder, in one frame so that archives are read once.
 
-    Columns go by name and empty fields are null. A member without lines has a null `line_no`.
+    Columns go by name and empty fields are null. `line_no` rises through a member but skips numbers
+    between its parts. A member or part without lines has one row with a null `line_no`.
     """
     columns = list(dict.fromkeys(column for file in files for column in FOLDER_FILES[file]))
     texts = archive_members(archives, files).withColumns(
@@ -46,12 +50,12 @@ def archive_lines(archives: DataFrame, files: tuple[str, ...] = tuple(FOLDER_FIL
     places = ", ".join(f"int(array_position(header, '{column}'))" for column in columns)
     records = (
         with_records(texts)
-        .selectExpr(*carried, "records", f"array({places}) AS places")
-        .selectExpr(*carried, "places", "posexplode_outer(records) AS (place, record)")
+        .selectExpr(*carried, "part_no", "records", f"array({places}) AS places")
+        .selectExpr(*carried, "part_no", "places", "posexplode_outer(records) AS (place, record)")
     )
     return records.selectExpr(
         *carried,
-        "place + 1 AS line_no",
+        "shiftleft(bigint(part_no), 32) + place + 1 AS line_no",
         *(
             f"nullif(get(record, places[{index}] - 1), '') AS {column}"
             for index, column in enumerate(columns)

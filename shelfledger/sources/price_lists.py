@@ -72,7 +72,7 @@ def documents_of(files: DataFrame, xml_chains: Sequence[str]) -> DataFrame:
         files = files.withColumn("file_format", file_format("file_name"))
     is_archive, holds_xml = F.expr("file_format = 'zip'"), F.col("chain").isin(list(xml_chains))
     wanted = F.when(holds_xml, _WANTED_MEMBER.format("xml")).otherwise(_WANTED_MEMBER.format("csv"))
-    documents = zip_members(files, "file_id", listed=F.when(is_archive, wanted))
+    documents = zip_members(files, "file_id", listed=F.when(is_archive, wanted)).drop("part_no")
     return documents.withColumn("is_xml", F.expr("file_format = 'xml'") | (is_archive & holds_xml))
 
 

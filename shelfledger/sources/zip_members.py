@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MEMBER_SCHEMA = "member_no int, member string, size_bytes bigint, content binary, error string"
+from shelfledger.sources.text_parts import text_parts
+
+MEMBER_SCHEMA = """member_no int, member string, size_bytes bigint, part_no int, content binary,
+    error string"""
 
 # What the standard library raises for a damaged, encrypted or exotic archive.
 ZIP_ERRORS = (
@@ -30,8 +33,8 @@ ZIP_ERRORS = (
     ValueError,
 )
 
-# Spark holds no value of 2 GiB or more, and decoding may double a text. A larger member is
-# reported as failed instead of bringing its executor down.
+# Spark holds no value of 2 GiB or more, and decoding may double a text. A larger member that is
+# not cut into parts is reported as failed instead of bringing its executor down.
 MAX_MEMBER_BYTES = 2**30
 
 # Members are handed to Spark in batches of about this size, so that a task never holds a whole
@@ -39,7 +42,9 @@ MAX_MEMBER_BYTES = 2**30
 BATCH_BYTES = 16 * 2**20
 
 
-def _members(content: bytes, listed: str | None, unpacked: str | None) -> Iterator[dict]:
+def _members(
+    content: bytes, listed: str | None, unpacked: str | None, part_bytes: int | None
+) -> Iterator[dict]:
     if listed is None:
         yield {"member_no": 0, "size_bytes": len(content), "content": content}
         return
@@ -54,21 +59,37 @@ def _members(content: bytes, listed: str | None, unpacked: str | None) -> Iterat
     for number, entry in enumerate(entries, 1):
         member = {"member_no": number, "member": entry.filename, "size_bytes": entry.file_size}
         if unpacked is not None and re.search(unpacked, entry.filename):
-            member |= _unpack(archive, entry)
-        yield member
+            yield from (member | part for part in _unpack(archive, entry, part_bytes))
+        else:
+            yield member
 
 
-def _unpack(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
-    if entry.file_size > MAX_MEMBER_BYTES:
-        return {"error": f"member is larger than {MAX_MEMBER_BYTES} bytes"}
+def _unpack(
+    archive: zipfile.ZipFile, entry: zipfile.ZipInfo, part_bytes: int | None
+) -> Iterator[dict]:
     try:
-        return {"content": archive.read(entry)}
+        if part_bytes and entry.file_size > part_bytes:
+            # Damage shows only at the end, so the member is read through before any part counts.
+            with archive.open(entry) as text:
+                while text.read(part_bytes):
+                    pass
+            with archive.open(entry) as text:
+                for number, part in enumerate(text_parts(text, part_bytes)):
+                    yield {"part_no": number, "content": part}
+        elif entry.file_size > MAX_MEMBER_BYTES:
+            yield {"error": f"member is larger than {MAX_MEMBER_BYTES} bytes"}
+        else:
+            yield {"part_no": 0, "content": archive.read(entry)}
     except ZIP_ERRORS as error:
-        return {"error": f"unreadable member: {error}"}
+        yield {"error": f"unreadable member: {error}"}
 
 
 def zip_members(
-    files: DataFrame, id_column: str, listed: Column, unpacked: str | None = ""
+    files: DataFrame,
+    id_column: str,
+    listed: Column,
+    unpacked: str | None = "",
+    part_bytes: int | None = None,
 ) -> DataFrame:
     """One row per listed member of each archive in `content`; other columns are carried along.
 
@@ -76,9 +97,10 @@ def zip_members(
     An archive without listed members gives a single member 0 without a size, which has an error if
     the archive does not open.
 
-    listed:   a pattern for the paths of the members to list. Where it is null, the row is no
-              archive and becomes its own member 0.
-    unpacked: a pattern for the paths of those to unpack: all by default, and none if it is None.
+    listed:     a pattern for the paths of the members to list. Where it is null, the row is no
+                archive and becomes its own member 0.
+    unpacked:   a pattern for the paths of those to unpack: all by default, and none if it is None
+    part_bytes: for members that are UTF-8 comma text. A larger one gives a row per `part_no`.
     """
     carried, added = files.drop("content").schema, StructType.fromDDL(MEMBER_SCHEMA)
     carried_names, added_in_arrow = carried.names, to_arrow_schema(added)
@@ -92,7 +114,7 @@ def zip_members(
         for batch in batches:
             rows, members, size = [], [], 0
             for row, (content, pattern) in enumerate(zip(batch["content"], batch["listed"])):
-                for member in _members(content.as_py(), pattern.as_py(), unpacked):
+                for member in _members(content.as_py(), pattern.as_py(), unpacked, part_bytes):
                     rows.append(row)
                     members.append(member)
                     size += len(member.get("content", b""))
@@ -105,5 +127,5 @@ def zip_members(
     return (
         files.withColumn("listed", listed)
         .mapInArrow(unzip, StructType(carried.fields + added.fields))
-        .hint("rebalance", id_column, "member_no")
+        .hint("rebalance", id_column, "member_no", "part_no")
     )

@@ -8,15 +8,18 @@ from itertools import product
 from xml.sax.saxutils import escape
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfledger.functions.prices import grouped_number
-from shelfledger.sources import tables as landed_tables
-from shelfledger.sources import zip_members
+from shelfledger.sources import archives, tables, zip_members
 from shelfledger.sources.dialects import ANY_CSV
 from shelfledger.sources.price_lists import document_outcomes, read_any, read_delimited
+from shelfledger.sources.text_parts import text_parts
+from tests.brute_force import documents
 from tests.comparing import rows_of
-from tests.tables import frame, price_file, zipped
+from tests.tables import archive, frame, price_file, zipped
 
 LINES = [("0038500", 'Čaj "đumbir"; 20,5 g', "1,99"), ("96385074", "Žele\tu\ndva reda", "0.5")]
 READ_BACK = [
@@ -74,11 +77,11 @@ def test_members_survive_small_batches_and_a_huge_one_fails_alone(spark, monkeyp
     monkeypatch.setattr(zip_members, "BATCH_BYTES", 5)
     monkeypatch.setattr(zip_members, "MAX_MEMBER_BYTES", 100)
     content = zipped({"a": "1" * 4, "b": "2" * 4, "c": "3" * 101, "d": "4"})
-    archives = frame(spark, "id int, content binary", [(1, content), (2, content)])
-    members = zip_members.zip_members(archives, "id", F.lit(""))
+    files = frame(spark, "id int, content binary", [(1, content), (2, content)])
+    members = zip_members.zip_members(files, "id", F.lit(""))
     assert rows_of(members.selectExpr("id", "member", "string(content)", "error IS NULL")) == [
-        (archive, *member)
-        for archive in (1, 2)
+        (file_id, *member)
+        for file_id in (1, 2)
         for member in [
             ("a", "1111", True),
             ("b", "2222", True),
@@ -97,7 +100,31 @@ def test_the_members_of_one_archive_are_shared_among_tasks(spark, spark_settings
     assert max(rows_of(members.groupBy(F.spark_partition_id()).count(), "count")) < (50,)
 
 
+@given(
+    text=st.lists(st.sampled_from([*'a,"\n\r', '""', "\r\n", ',"'])).map("".join),
+    part_bytes=st.integers(1, 8),
+)
+@settings(max_examples=2_000, derandomize=True, deadline=None)
+def test_parts_of_a_text_hold_exactly_its_records(text, part_bytes):
+    whole, _ = documents.split(text, ",")
+    parts = text_parts(io.BytesIO(text.encode("utf-8-sig")), part_bytes)
+    tables = [documents.split(part.decode("utf-8-sig"), ",")[0] for part in parts]
+    assert all(table[:1] == whole[:1] for table in tables)
+    assert [record for table in tables for record in table[1:]] == whole[1:]
+
+
+def test_a_long_member_is_read_in_order_and_a_damaged_one_not_at_all(spark, monkeypatch):
+    monkeypatch.setattr(archives, "PART_BYTES", 40)
+    cities = [f"grad\n{number}" for number in range(100)]
+    content = zipped({"a/stores.csv": "city\n" + "".join(f'"{city}"\n' for city in cities)})
+    uploads = [archive(content), archive(content.replace(b"grad\n99", b"damaged"))]
+    lines = archives.archive_lines(frame(spark, "master_archives", uploads))
+    read = archives.lines_of(lines, "stores.csv").orderBy("line_no").collect()
+    assert [line.city for line in read] == cities
+    assert lines.where("error LIKE 'unreadable member%'").count() == 1
+
+
 def test_too_many_chains_are_refused(landed, monkeypatch):
-    monkeypatch.setattr(landed_tables, "MAX_CHAINS", 3)
+    monkeypatch.setattr(tables, "MAX_CHAINS", 3)
     with pytest.raises(ValueError, match="more than 3 chains"):
         landed().chains_loaded_by("zip_csv")
