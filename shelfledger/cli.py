@@ -27,6 +27,7 @@ from shelfledger.operators import runs, search
 from shelfledger.plans import all_queries
 from shelfledger.session import build_session
 from shelfledger.settings import RETENTION_DAYS
+from shelfledger.sources.delimited_files import raw_cells
 from shelfledger.sources.tables import Tables, names_of
 from shelfledger.sources.uploads import uploaded_archives, uploaded_files
 from shelfledger.storage.warehouse import Warehouse
@@ -139,12 +140,15 @@ def _upload(call: Call) -> None:
     FILES,
 )
 def _ingest(call: Call) -> None:
-    """Preview and load semicolon CSV or flat XML lists by their declared schema."""
+    """Preview and load lists by their declared schema. Other lists can be previewed as cells."""
     file_format = call.format or uploads.DECLARED_FORMATS.get(call.chain)
-    if file_format is None:
+    if file_format is None and not call.preview_only:
         raise SystemExit(f"{call.chain} has no declared schema: give --format, or use upload.")
     files = uploaded_files(call.spark, call.chain, call.files, call.now)
-    uploads.ingest_declared(files, file_format, call.warehouse, call.preview_only, call.show)
+    if file_format is None:
+        call.show("Cells", raw_cells(files.select("file_name", "content")))
+    else:
+        uploads.ingest_declared(files, file_format, call.warehouse, call.preview_only, call.show)
 
 
 @_command(
@@ -152,16 +156,23 @@ def _ingest(call: Call) -> None:
     WAREHOUSE,
     TODAY,
     _option("--prices", choices=("by-city", "by-shop", "none"), default="by-city"),
-    FILES,
+    _option("--landed", metavar="DIR", help="sync the landed archives instead of files"),
+    _option("files", nargs="*"),
 )
 def _sync_archives(call: Call) -> None:
     """Sync the products and prices of ZIP archives that have a folder per chain."""
+    if bool(call.files) == bool(call.landed):
+        raise SystemExit("Give either files or --landed.")
+    if call.files:
+        archives = uploaded_archives(call.spark, call.files, call.now)
+    else:
+        archives = call.tables["master_archives"]
     syncs = {
         "by-city": archive_sync.sync_by_city,
         "by-shop": archive_sync.sync_by_shop,
         "none": archive_sync.sync_products,
     }
-    syncs[call.prices](uploaded_archives(call.spark, call.files, call.now), call.warehouse)
+    syncs[call.prices](archives, call.warehouse)
     _show_last_run(call)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfledger.functions import named
+from shelfledger.functions.prices import mean_cents_sql
 from shelfledger.operators.cleaning import observations
 from shelfledger.operators.days import days_of
 from shelfledger.operators.rollup import PRICE_KEY, combined_totals, prices_from_totals, totals
@@ -20,16 +21,9 @@ def restate_corrected_lists(price_rows: DataFrame, warehouse: Warehouse) -> Data
     """
     with staging(warehouse.spark) as stage:
         parts = materialize(_totals_by_version(price_rows, stage(_corrected_lists(price_rows))))
-    old = prices_from_totals(combined_totals(parts.where("in_old")))
-    new = prices_from_totals(combined_totals(parts.where("in_new")))
-    warehouse.prices.upsert(new, days=days_of(parts), withdrawn=parts.where("NOT in_new"))
-    return (
-        _as_side(old, "old")
-        .join(_as_side(new, "new"), list(PRICE_KEY), "full")
-        .fillna({"old_count": 0, "new_count": 0})
-        .where("old_count != new_count OR old_price != new_price")
-        .select(*PRICE_KEY, "old_price", "new_price", "old_count", "new_count")
-    )
+    restated = prices_from_totals(combined_totals(parts.where("in_new")))
+    warehouse.prices.upsert(restated, days=days_of(parts), withdrawn=parts.where("NOT in_new"))
+    return _changes(parts)
 
 
 def _corrected_lists(price_rows: DataFrame) -> DataFrame:
@@ -65,7 +59,22 @@ def _totals_by_version(price_rows: DataFrame, corrected: DataFrame) -> DataFrame
     return totals(lines, also_by=["in_old", "in_new"])
 
 
-def _as_side(prices: DataFrame, side: str) -> DataFrame:
-    return prices.selectExpr(
-        *PRICE_KEY, f"current_price AS {side}_price", f"locations_count AS {side}_count"
+def _changes(parts: DataFrame) -> DataFrame:
+    """The keys whose price or count differs between the old and the new version."""
+    sums = named(
+        old_total="sum(if(in_old, total, 0))",
+        new_total="sum(if(in_new, total, 0))",
+        old_count="sum(if(in_old, observations, 0))",
+        new_count="sum(if(in_new, observations, 0))",
+    )
+    prices = named(
+        old_price=mean_cents_sql("old_total", "old_count"),
+        new_price=mean_cents_sql("new_total", "new_count"),
+    )
+    return (
+        parts.groupBy(*PRICE_KEY)
+        .agg(*sums)
+        .where("old_count != new_count OR old_total != new_total")
+        .select(*PRICE_KEY, *prices, "old_count", "new_count")
+        .where("old_count != new_count OR old_price != new_price")
     )

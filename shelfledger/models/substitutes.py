@@ -80,7 +80,7 @@ def kind_words(product_words: DataFrame) -> DataFrame:
     Brands are counted and not products, so that one brand's long range cannot make a word a kind.
     """
     usage = (
-        product_words.where("category IS NOT NULL AND brand IS NOT NULL AND word NOT LIKE '%.'")
+        product_words.where("category IS NOT NULL AND word != brand AND word NOT LIKE '%.'")
         .select("word", "category", "brand")
         .distinct()
     )

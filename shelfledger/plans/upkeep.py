@@ -34,6 +34,17 @@ def table_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_setup.table_health(spark, lambda name: spark.read.parquet(tables.path(name)))
 
 
+def _health_sql(table: str) -> str:
+    return f"""SELECT '{table}' AS table_name, true AS readable,
+        (SELECT count(*) FROM {table}) AS row_count,
+        count(*)::INT AS missing_columns, count(*) = 0 AS passed
+    FROM unnest({table_setup.REQUIRED_COLUMNS[table].split()}) required(name)
+    WHERE name NOT IN (SELECT column_name FROM (DESCRIBE {table}))"""
+
+
+TABLE_HEALTH_CHECK_SQL = " UNION ALL ".join(map(_health_sql, table_setup.REQUIRED_COLUMNS))
+
+
 def price_retention(
     spark: SparkSession, data_dir: str, today: date = EXPORT_DAY, days: int = RETENTION_DAYS
 ) -> DataFrame:

@@ -6,11 +6,18 @@ from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes the plan anew after every stage, whether or not anything shows it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams remember every barcode, run event and scan, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Each batch of a stream and each pass of a loop runs the same code; compile it only once.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # A JSON object that repeats a key keeps the last value instead of spoiling its page.

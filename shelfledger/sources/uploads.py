@@ -14,7 +14,7 @@ def _files(spark: SparkSession, paths: Sequence[str], at: datetime) -> DataFrame
         spark.read.format("binaryFile")
         .load(list(paths))
         .select(
-            F.xxhash64("path", F.lit(at.isoformat())).alias("id"),
+            F.xxhash64("path").alias("id"),
             base_name("path").alias("file_name"),
             F.lit(at.isoformat()).cast("timestamp_ntz").alias("at"),
             "content",

@@ -30,7 +30,6 @@ def run_available(
     def on_batch(rows: DataFrame, number: int) -> None:
         with staging(warehouse.spark) as stage:
             take(rows, Batch(name, number), stage)
-        log.info("%s: batch %s is done", name, number)
 
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -43,6 +42,8 @@ def run_available(
         query.awaitTermination()
     finally:
         query.stop()
+    for progress in query.recentProgress:
+        log.info("%s: batch %s took %s ms", name, progress.batchId, progress.batchDuration)
 
 
 def keep_current(aggregate: DataFrame, warehouse: Warehouse, spec: TableSpec) -> None:

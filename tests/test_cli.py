@@ -5,8 +5,10 @@ from decimal import Decimal
 import pytest
 
 from shelfledger.cli import main
+from shelfledger.storage.warehouse import Warehouse
 from tests.comparing import rows_of
 from tests.queries import QUERIES
+from tests.sessions import started_early
 from tests.tables import CHAINS, TODAY, day, event, line, price, product, zipped
 
 DECLARED_LIST = (
@@ -51,6 +53,7 @@ def test_a_preview_writes_nothing_and_an_ingest_writes_both_tables(run, warehous
     assert "Line counts" in run(*ingest, "gorsin")
     assert rows_of(warehouse.products.read(), "name", "quantity") == [("Čaj", Decimal("0.25"))]
     assert rows_of(warehouse.prices.read(), "store", "price_date") == [("gorsin", TODAY)]
+    assert "neto količina" in run(*ingest, "pelvun", "--preview-only")
     with pytest.raises(SystemExit, match="no declared schema"):
         run(*ingest, "pelvun")
 
@@ -89,3 +92,34 @@ def test_queries_are_listed_and_run_for_another_day(spark, landed, tmp_path, cap
     options = ["--landed", tables.folder, "--today", str(day(1)), "--output", output]
     main(["query", "cheapest_today", *options])
     assert rows_of(spark.read.parquet(output)) == [("1", "b", 2)]
+
+
+# The other commands, each with a table that it must leave behind.
+WRITES = {
+    "reload --chain dravel --landed {} --today 2026-04-02": "store_prices",
+    "sync-archives --prices by-shop --landed {}": "store_prices",
+    "sync-feed --products-only --landed {}": "feed_sync_report",
+    "restate --landed {}": "store_prices",
+    "scan-files --landed {}": "file_log",
+    "scan-sites --landed {}": "site_findings",
+    "audit --landed {}": "constraint_violations",
+    "compact-history": "price_periods",
+    "delete-malformed": "master_products",
+}
+
+
+@pytest.fixture(scope="module")
+def ran(request, spark, awkward_dir):
+    def check(command: str) -> None:
+        warehouse = Warehouse.scratch(spark)
+        assert main([*command.format(awkward_dir).split(), "--warehouse", warehouse.root]) == 0
+        has_rows = not warehouse.read(WRITES[command]).isEmpty()
+        assert has_rows == ("--landed" in command)
+
+    with started_early(request, check) as outcome:
+        yield outcome
+
+
+@pytest.mark.parametrize("command", WRITES)
+def test_a_command_fills_its_table_in_a_new_warehouse(ran, command):
+    ran(command=command)
