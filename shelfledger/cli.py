@@ -307,11 +307,15 @@ def _sql(call: Call) -> None:
     call.show(call.statement, call.spark.sql(call.statement))
 
 
-@_command("queries")
+@_command("queries", _option("name", nargs="?", choices=sorted(all_queries()), metavar="NAME"))
 def _queries(call: Call) -> None:
-    """List the ready-made queries."""
+    """List the ready-made queries, or describe one."""
     for name, query in sorted(all_queries().items()):
-        print(f"{name:28}{inspect.getdoc(query)}")
+        description = inspect.getdoc(query)
+        if call.name is None:
+            print(f"{name:28}{description.splitlines()[0]}")
+        elif call.name == name:
+            print(description)
 
 
 @_command(

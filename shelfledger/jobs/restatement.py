@@ -7,7 +7,7 @@ from shelfledger.functions.prices import mean_cents_sql
 from shelfledger.operators.cleaning import observations
 from shelfledger.operators.days import days_of
 from shelfledger.operators.rollup import PRICE_KEY, combined_totals, prices_from_totals, totals
-from shelfledger.storage.scratch import materialize, staging
+from shelfledger.storage.scratch import Stage, materialize, staging
 from shelfledger.storage.warehouse import Warehouse
 
 PRICE_LIST = ["chain", "file_name", "price_date"]
@@ -20,7 +20,7 @@ def restate_corrected_lists(price_rows: DataFrame, warehouse: Warehouse) -> Data
     or count differs from what the earliest versions gave.
     """
     with staging(warehouse.spark) as stage:
-        parts = materialize(_totals_by_version(price_rows, stage(_corrected_lists(price_rows))))
+        parts = materialize(_totals_by_version(price_rows, stage))
     restated = prices_from_totals(combined_totals(parts.where("in_new")))
     warehouse.prices.upsert(restated, days=days_of(parts), withdrawn=parts.where("NOT in_new"))
     return _changes(parts)
@@ -43,9 +43,10 @@ def _corrected_lists(price_rows: DataFrame) -> DataFrame:
     )
 
 
-def _totals_by_version(price_rows: DataFrame, corrected: DataFrame) -> DataFrame:
+def _totals_by_version(price_rows: DataFrame, stage: Stage) -> DataFrame:
     """The totals of the affected chains and days, split by whether lines are `in_old`, `in_new`."""
-    affected = corrected.select("chain", "price_date").distinct()
+    corrected = stage(_corrected_lists(price_rows))
+    affected = stage(corrected.select("chain", "price_date").distinct())
     marked = (
         price_rows.join(affected, ["chain", "price_date"], "left_semi")
         .join(corrected, PRICE_LIST, "left")

@@ -108,7 +108,7 @@ def price_outliers(price_rows: DataFrame, factor: int = 5, min_observations: int
     direction = f"""CASE WHEN current_price > {factor} * median_price THEN 'high'
         WHEN {factor} * current_price < median_price THEN 'low' END"""
     # The odd prices are few. Once written, their size is known, and while it allows a broadcast the
-    # lines are looked up without a second shuffle.
+    # lines are looked up without a second shuffle. Beyond that, adaptive execution splits the join.
     odd_prices = materialize(
         histogram(prices, group, "current_price")
         .where(f"group_weight >= {min_observations}")
@@ -120,5 +120,5 @@ def price_outliers(price_rows: DataFrame, factor: int = 5, min_observations: int
         observations_with_copies(price_rows, *LINE_KEY, "chain", "price_date")
         .join(odd_prices, [*group, "current_price"])
         .select(*LINE_KEY, "chain", *group, "current_price", "median_price", "direction")
-        .distinct()
+        .dropDuplicates(list(LINE_KEY))
     )

@@ -71,6 +71,11 @@ def _subsets(wordings: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _size_class(size: str) -> str:
+    """SQL that puts sizes into classes, three per doubling. Ordinary sizes are in negative ones."""
+    return f"floor(3 * log2({size} / {ORDINARY_WORDS + 0.5}))"
+
+
 def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """The similar pairs (wording, other) in which at least one is longer than ordinary."""
     could_match_long = _at_least("size", str(ORDINARY_WORDS + 1), threshold)
@@ -87,19 +92,20 @@ def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataF
             .where(_at_least("size - place + 1", "size", threshold))
         )
 
-    # The join key holds whether the left side is long. An ordinary right side offers itself only to
-    # long left sides, so two ordinary wordings never meet here.
-    is_long = f"size > {ORDINARY_WORDS}"
-    lefts = rarest_words(left).selectExpr("word", "wording", "size", f"{is_long} AS left_is_long")
+    # The left side's size class is part of the join key. The right side offers itself to the
+    # classes that it could match, and only to long ones if it is ordinary itself.
+    fewest = f"if(size > {ORDINARY_WORDS}, floor(size * {threshold}), {ORDINARY_WORDS + 1})"
+    most = f"ceil(size / ({threshold}))"
+    lefts = rarest_words(left).selectExpr("*", f"{_size_class('size')} AS size_class")
     rights = rarest_words(right).selectExpr(
         "word",
         "wording AS other",
         "size AS other_size",
-        f"explode(if({is_long}, array(true, false), array(true))) AS left_is_long",
+        f"explode(sequence({_size_class(fewest)}, {_size_class(most)})) AS size_class",
     )
     shared = "size(array_intersect(split(wording, ' '), split(other, ' ')))"
     return (
-        salted_join(lefts, rights, ["word", "left_is_long"], ["wording"], fan_out=PARTNERS_PER_ROW)
+        salted_join(lefts, rights, ["word", "size_class"], ["wording"], fan_out=PARTNERS_PER_ROW)
         .where(_at_least("least(size, other_size)", "greatest(size, other_size)", threshold))
         .withColumn("shared", F.expr(shared))
         .where(_at_least("shared", "size + other_size - shared", threshold))

@@ -17,7 +17,11 @@ _PRODUCT_WORDS_SQL = f"""product_words AS (
 
 
 def product_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of the shoppers' text searches, answered by whole words and without stemming."""
+    """All of the shoppers' text searches, answered by whole words and without stemming.
+
+    One row per search text and matching product, with how many `searches` had that text. Case,
+    punctuation and word order are ignored, but accents are not.
+    """
     tables = Tables(spark, data_dir)
     return search.answered_searches(tables["app_lookups"], tables["master_products"])
 
@@ -32,7 +36,11 @@ GROUP BY search_text, barcode, name, searches, words HAVING count(*) = len(words
 
 
 def product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product table cut into stable pages of 500."""
+    """The product table cut into stable pages of 500.
+
+    For clients that read by offset and limit. Pages follow the barcodes' order, so they never
+    overlap or skip a product.
+    """
     return search.paged(Tables(spark, data_dir)["master_products"])
 
 
@@ -42,7 +50,11 @@ FROM (SELECT *, row_number() OVER (ORDER BY barcode) - 1 AS n FROM master_produc
 
 
 def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of products whose names share at least 80% of their words."""
+    """All pairs of products whose names share at least 80% of their words.
+
+    Such pairs are often one article under two barcodes. Each appears once, with the smaller barcode
+    first.
+    """
     return similarity.similar_products(Tables(spark, data_dir)["master_products"])
 
 
@@ -54,7 +66,11 @@ GROUP BY a.barcode, b.barcode, a.size, b.size HAVING similarity >= 0.8"""
 
 
 def unbarcoded_line_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each name on lines without a barcode, the stored product with the most similar name."""
+    """For each name on lines without a barcode, the stored product with the most similar name.
+
+    Such lines are otherwise lost. A match needs 60% of the words in common; `candidates` tells how
+    many products tie for it, and is 0 for a name without a match.
+    """
     tables = Tables(spark, data_dir)
     names = similarity.unbarcoded_names(tables["price_rows"])
     return similarity.best_matches(names, tables["master_products"])
@@ -74,17 +90,29 @@ FROM names LEFT JOIN best USING (name) GROUP BY name, line_count, similarity"""
 
 
 def barcode_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Barcodes grouped into articles, by following the chains' product ids across archives."""
+    """Barcodes grouped into articles, by following the chains' product ids across archives.
+
+    A family is named by its smallest barcode, and lets a price history continue across a change of
+    barcode. The in-store code is left out, as it would tie all loose goods together.
+    """
     lines = archive_lines(Tables(spark, data_dir)["master_archives"], ("products.csv",))
     return families.barcode_families(lines_of(lines, "products.csv"))
 
 
 def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every product, learnt from the names and brands of the labelled ones."""
+    """A category for every product, learnt from the names and brands of the labelled ones.
+
+    It fills the gaps that keep products out of comparisons by category. `data_split` tells whether
+    a product trained the model, was held out to test it, or had no label.
+    """
     return propose_categories(Tables(spark, data_dir)["master_products"], Warehouse.scratch(spark))
 
 
 def comparable_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product with its group of substitutes across brands, compared by unit price."""
+    """Every product with its group of substitutes across brands, compared by unit price.
+
+    Own labels have barcodes that no other chain sells, so this is the only way to compare their
+    prices. Products of one learnt kind, category, unit and size class form a group.
+    """
     tables = Tables(spark, data_dir)
     return substitute_groups(tables["master_products"], tables["price_rows"])

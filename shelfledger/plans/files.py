@@ -20,34 +20,58 @@ def _files(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
 
 
 def file_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoding and separator of every delimited list, and its size in fields and records."""
+    """The encoding and separator of every delimited list, and its size in fields and records.
+
+    The first thing to look at when a list fails to load. Files that are named neither .zip nor .xml
+    count as delimited, whatever they hold.
+    """
     return delimited_files.file_dialects(_files(spark, data_dir, "csv"))
 
 
 def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which header of each delimited list serves each of the ten standard fields."""
+    """Which header of each delimited list serves each of the ten standard fields.
+
+    Ten rows per file; `header` is null for a field that the file lacks. Fields choose in a fixed
+    order, each the leftmost free header that holds one of its hints, so column order can matter.
+    """
     return delimited_files.header_mapping(_files(spark, data_dir, "csv"))
 
 
 def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each encoding, separator and header that a chain has used, to show when its export drifts."""
+    """Each encoding, separator and header that a chain has used, to show when its export drifts.
+
+    One row per chain and layout, with its files, its first and last landing and the standard fields
+    that it lacks.
+    """
     return delimited_files.header_layouts(_files(spark, data_dir, "csv"))
 
 
 def csv_price_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations in delimited lists of any encoding, separator and header."""
+    """The observations in delimited lists of any encoding, separator and header.
+
+    A file without a barcode column, with an open quote or with a record longer than its header
+    gives no lines at all. Its reason, and the fields that any file lacks, go to `document_log`.
+    """
     lines = price_lists.read_delimited(_files(spark, data_dir, "csv"))
     return file_scans.logged_observations(lines, Warehouse.scratch(spark))
 
 
 def xml_price_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations in nested and flat XML lists."""
+    """The observations in nested and flat XML lists.
+
+    Tags differ by chain, and each field takes the first of its tags that has text. A malformed file
+    or one without items gives no lines, and its reason goes to `document_log`.
+    """
     lines = price_lists.read_xml(_files(spark, data_dir, "xml"))
     return file_scans.logged_observations(lines, Warehouse.scratch(spark))
 
 
 def untyped_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw cells of the lists of chains without a declared schema, under their own headers."""
+    """The raw cells of the lists of chains without a declared schema, under their own headers.
+
+    For looking at a new chain before its dialect is declared. Nothing is trimmed or converted, and
+    empty cells give no row.
+    """
     files = _files(spark, data_dir, "csv").where(~F.col("chain").isin(*DECLARED_FORMATS))
     tagged = files.selectExpr(
         "file_id", "chain AS store", "date(landed_at) AS ingested_date", "content"
@@ -58,7 +82,11 @@ def untyped_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each wanted member of each ZIP archive gave; an unreadable archive is member 0."""
+    """What each wanted member of each ZIP archive gave; an unreadable archive is member 0.
+
+    Wanted members are the XML lists of chains that publish XML, and the CSV lists of all others.
+    One that fails does not affect its neighbours.
+    """
     tables = Tables(spark, data_dir)
     archives = price_lists.of_format(tables["price_files"], "zip").drop("site", "url")
     members = price_lists.document_outcomes(price_lists.read_any(archives, tables.xml_chains))
@@ -70,20 +98,31 @@ def zip_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every landed file into one table of observations, and return the log of the files."""
+    """Read every landed file into one table of observations, and return the log of the files.
+
+    One row per file, with its documents that were `processed` and those with `errors`. The name's
+    ending decides how a file is read.
+    """
     tables = Tables(spark, data_dir)
     return file_scans.scan_files(tables["price_files"], Warehouse.scratch(spark), tables.xml_chains)
 
 
 def location_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the landed files to each product's cheapest and dearest shop within a chain and day."""
+    """From the landed files to each product's cheapest and dearest shop within a chain and day.
+
+    The chain-wide mean hides these differences. A shop's location is taken from the name of its
+    file or archive member.
+    """
     tables = Tables(spark, data_dir)
     lines = file_scans.located_lines(tables["price_files"], tables.xml_chains)
     return across_locations(lines.where(IS_OBSERVATION))
 
 
 def file_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop location and the day that each landed file's name gives."""
+    """The shop location and the day that each landed file's name gives.
+
+    Lists rarely state either inside. `file_date` is null if the name holds no real date.
+    """
     return Tables(spark, data_dir)["price_files"].select(
         "file_id",
         file_location("file_name").alias("location"),

@@ -12,7 +12,11 @@ from shelfledger.storage.warehouse import Warehouse
 
 
 def clean_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with a usable barcode and a price, once and cleaned."""
+    """Every line with a usable barcode and a price, once and cleaned.
+
+    These observations are what all roll-ups start from. `current_price` is the sale price if there
+    is one, else the regular price.
+    """
     origin = ("chain", "shop_id", "price_date", "landed_at")
     rows = Tables(spark, data_dir)["price_rows"]
     observed = cleaning.observations(rows, *origin, *TEXT_FIELDS, *PRICE_FIELDS)
@@ -27,7 +31,11 @@ FROM observations"""
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the lines that give no price or no product, each with its reason."""
+    """Quarantine the lines that give no price or no product, each with its reason.
+
+    The raw texts are kept so that the chain can be told. A line with `no_name` still gives a price;
+    those with `no_barcode` or `no_price` give nothing.
+    """
     return quarantine_lines(Tables(spark, data_dir)["price_rows"], Warehouse.scratch(spark))
 
 
@@ -42,7 +50,11 @@ WHERE l.barcode IS NULL OR current_price IS NULL OR l.name IS NULL"""
 
 
 def price_text_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every published price text as each of the loaders' four rules reads it."""
+    """Every published price text as each of the loaders' four rules reads it.
+
+    Shows where the same text would be stored differently by different loaders, and with
+    `occurrences`, how much that matters.
+    """
     return cleaning.price_text_readings(Tables(spark, data_dir)["price_rows"])
 
 
@@ -60,7 +72,11 @@ WHERE price_text IS NOT NULL GROUP BY price_text"""
 
 
 def pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's pack size in kilograms, litres or pieces, and where it was found."""
+    """Each line's pack size in kilograms, litres or pieces, and where it was found.
+
+    A measure in the name is trusted most, then a multipack such as '6/1', and only then the
+    quantity field, which chains fill inconsistently.
+    """
     lines = cleaning.distinct_lines(Tables(spark, data_dir)["price_rows"], "name", "quantity")
     return with_pack_size(lines).select(*LINE_KEY, "pack_size", "taken_from")
 
@@ -87,7 +103,11 @@ FROM sized"""
 
 
 def file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: the first five cleaned lines with a barcode of every list."""
+    """A dry run: the first five cleaned lines with a barcode of every list.
+
+    Lines without a price are shown too, as they are what an operator is looking for. Nothing is
+    written.
+    """
     return previews.preview(Tables(spark, data_dir)["price_rows"])
 
 
@@ -99,7 +119,11 @@ QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no) <= 5"""
 
 
 def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: how many lines every list has, on sale, and with or without a barcode."""
+    """A dry run: how many lines every list has, on sale, and with or without a barcode.
+
+    All lines count, usable or not, and a line that was delivered twice counts once. Nothing is
+    written.
+    """
     rows = Tables(spark, data_dir)["price_rows"]
     lines = rows.select(*LINE_KEY, "chain", "barcode", "sale_price")
     return previews.profile(cleaning.cleaned(lines))
@@ -113,7 +137,11 @@ FROM lines GROUP BY ALL"""
 
 
 def barcode_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every published barcode, judged as a product key."""
+    """Every published barcode, judged as a product key.
+
+    `verdict` checks its digits, length and check digit, and `known` whether a product has it. A
+    barcode with many names is probably shared by several goods.
+    """
     tables = Tables(spark, data_dir)
     return quality.barcode_quality(tables["price_rows"], tables["master_products"])
 
@@ -126,7 +154,10 @@ FROM lines WHERE barcode IS NOT NULL GROUP BY barcode"""
 
 
 def barcode_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published barcodes that a spreadsheet has damaged, with the stored ones they stand for."""
+    """Published barcodes that a spreadsheet has damaged, with the stored ones they stand for.
+
+    Left alone, each of them would become a second product with a price history of its own.
+    """
     tables = Tables(spark, data_dir)
     return quality.barcode_repairs(tables["price_rows"], tables["master_products"])
 
@@ -147,7 +178,11 @@ WHERE n.barcode IN (SELECT barcode FROM master_products) GROUP BY u.barcode, lin
 
 
 def sale_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By chain and day, the sale prices that are zero, no discount, or lack a regular price."""
+    """By chain and day, the sale prices that are zero, no discount, or lack a regular price.
+
+    The loaders disagree on whether such lines are on sale, so this shows how far their flags can be
+    compared.
+    """
     return quality.sale_price_audit(Tables(spark, data_dir)["price_rows"])
 
 
@@ -162,7 +197,11 @@ FROM observations GROUP BY chain, price_date"""
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published prices far from what all shops ask for the barcode that day."""
+    """Published prices far from what all shops ask for the barcode that day.
+
+    Mostly lost decimal commas. A price is odd if it is more than five times the day's median or
+    less than a fifth of it, among at least five observations. The in-store code is left out.
+    """
     return quality.price_outliers(Tables(spark, data_dir)["price_rows"])
 
 
@@ -177,17 +216,29 @@ WHERE current_price > 5 * median_price OR 5 * current_price < median_price"""
 
 
 def approx_assortment_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different products by chain and day, chain, day, and overall."""
+    """The estimated number of different products by chain and day, chain, day, and overall.
+
+    `grain` names the level, and `chain` or `price_day` is empty where a row spans all of them. The
+    error is about 1%.
+    """
     return sketches.assortment_sizes(Tables(spark, data_dir)["price_rows"])
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated low, middle and high shelf price of each chain and category."""
+    """The estimated low, middle and high shelf price of each chain and category.
+
+    `p10`, `p50` and `p90` are real positive prices of the group. Categories are compared in lower
+    case.
+    """
     return sketches.price_quantiles(Tables(spark, data_dir)["price_rows"])
 
 
 def heavy_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The barcodes that take at least 1% of a chain's delivered rows."""
+    """The barcodes that take at least 1% of a chain's delivered rows.
+
+    These are usually in-store codes that many goods share. Repeated rows count, since the question
+    is what the load has to carry.
+    """
     return sketches.heavy_barcodes(Tables(spark, data_dir)["price_rows"])
 
 

@@ -14,7 +14,11 @@ _PRODUCT_COLUMNS = ("barcode", *DESCRIPTION, "quantity", "image_url")
 
 
 def daily_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One price row per barcode, chain and day, over all of the chain's shops."""
+    """One price row per barcode, chain and day, over all of the chain's shops.
+
+    `current_price` is the mean of the observations and `locations_count` their number. The regular
+    and sale prices are the lowest seen. Late and corrected lists count like any other.
+    """
     return daily_rollup(observations(Tables(spark, data_dir)["price_rows"], "chain", "price_date"))
 
 
@@ -22,7 +26,11 @@ DAILY_PRICE_ROLLUP_SQL = f"{sql.WITH_LINES} {sql.rollup('observations')}"
 
 
 def product_master_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One product per barcode across all chains, with the line that describes it."""
+    """One product per barcode across all chains, with the line that describes it.
+
+    The first line of the latest file wins, and gives all of the texts, cut to the lengths that the
+    table stores. A line needs a barcode and a name, but no price.
+    """
     products = latest_products(product_candidates(Tables(spark, data_dir)["price_rows"]))
     return products.select("barcode", *DESCRIPTION, "chain", *LINE_KEY)
 
@@ -40,7 +48,11 @@ PRODUCT_MASTER_BUILD_SQL = _one_line_per_barcode_sql("landed_at DESC, file_id DE
 
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product table after the published products were merged in; the last write wins."""
+    """The product table after the published products were merged in; the last write wins.
+
+    Lists carry no usable quantity and no image, so stored products keep theirs. `outcome` is
+    inserted, updated or kept.
+    """
     tables = Tables(spark, data_dir)
     merged = batch_merge.upsert_products(tables["price_rows"], Warehouse.scratch(spark, tables))
     return merged.select(*_PRODUCT_COLUMNS, "outcome")
@@ -56,7 +68,10 @@ FROM master_products ANTI JOIN incoming USING (barcode)"""
 
 
 def insert_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product table after only new barcodes were added; the first description stays."""
+    """The product table after only new barcodes were added; the first description stays.
+
+    The alternative to `upsert_products` for a catalogue whose texts were corrected by hand.
+    """
     tables = Tables(spark, data_dir)
     merged = batch_merge.insert_new_products(tables["price_rows"], Warehouse.scratch(spark, tables))
     return merged.select(*_PRODUCT_COLUMNS, "is_new")
@@ -72,7 +87,11 @@ ANTI JOIN master_products USING (barcode)"""
 
 
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table after the rolled-up prices of all delivered days were merged in."""
+    """The price table after the rolled-up prices of all delivered days were merged in.
+
+    A delivered key takes all new values and keeps its id. Only the days that the lines touch are
+    rewritten. `outcome` is inserted, updated or kept.
+    """
     tables = Tables(spark, data_dir)
     merged = batch_merge.upsert_prices(tables["price_rows"], Warehouse.scratch(spark, tables))
     return merged.select(*DAILY_PRICE_COLUMNS, "outcome")
@@ -87,7 +106,11 @@ FROM store_prices ANTI JOIN incoming USING (barcode, store, price_date)"""
 
 
 def corrected_list_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily prices that change when corrected lists replace their earlier versions."""
+    """The daily prices that change when corrected lists replace their earlier versions.
+
+    Versions of a list share their chain, file name and day. The latest replaces the others
+    entirely, so a price can also vanish; its `new_price` is then null.
+    """
     rows = Tables(spark, data_dir)["price_rows"]
     return restatement.restate_corrected_lists(rows, Warehouse.scratch(spark))
 

@@ -12,7 +12,10 @@ from shelfledger.sources.tables import Tables
 
 
 def today_prices(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """Today's price of every product at every store, with the product's details."""
+    """Today's price of every product at every store, with the product's details.
+
+    What the barcode scanner shows. Earlier days never stand in; see `latest_prices` for that.
+    """
     tables = Tables(spark, data_dir)
     return offers.prices_on(tables["master_products"], tables["store_prices"], today)
 
@@ -24,7 +27,10 @@ FROM store_prices JOIN master_products USING (barcode) WHERE price_date = {sql.T
 
 
 def cheapest_today(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """For every barcode, the store that is cheapest today."""
+    """For every barcode, the store that is cheapest today.
+
+    Any price that is not null competes, zero included. Of tied stores, the first by name is given.
+    """
     return offers.cheapest_on(Tables(spark, data_dir)["store_prices"], today)
 
 
@@ -35,7 +41,11 @@ FROM store_prices WHERE price_date = {sql.TODAY} GROUP BY barcode HAVING count(c
 
 
 def latest_prices(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """The latest known price of every product at every store, however old."""
+    """The latest known price of every product at every store, however old.
+
+    For stores that do not deliver every day. `age_days` tells how stale a price is, and a newer row
+    without a price hides nothing.
+    """
     tables = Tables(spark, data_dir)
     return offers.latest_prices(tables["master_products"], tables["store_prices"], today)
 
@@ -49,7 +59,11 @@ QUALIFY price_date = max(price_date) OVER (PARTITION BY barcode, store)"""
 
 
 def cheapest_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw lines of all chains to the cheapest chain for every product on every day."""
+    """From the raw lines of all chains to the cheapest chain for every product on every day.
+
+    Chains compete with their rolled-up price. `tied_stores` and `next_price` show how clear the win
+    is.
+    """
     return offers.cheapest_chains(daily_price_rollup(spark, data_dir))
 
 
@@ -65,7 +79,11 @@ FROM prices GROUP BY barcode, price_date, lowest"""
 
 
 def scan_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every barcode scan with its product and the best price on the day of the scan."""
+    """Every barcode scan with its product and the best price on the day of the scan.
+
+    An unknown barcode has a null name, and one that nobody offered that day has 0 `offers`. Every
+    scan gets its row.
+    """
     tables = Tables(spark, data_dir)
     return scans.answered_scans(
         tables["app_lookups"], tables["master_products"], tables["store_prices"]
@@ -81,7 +99,11 @@ GROUP BY ALL"""
 
 
 def basket_cheapest_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each shopping trip, the store that has most of its products at the lowest total."""
+    """For each shopping trip, the store that has most of its products at the lowest total.
+
+    Covering more products beats being cheaper. `split_total` is the cost of buying each product
+    wherever it is cheapest. Prices are those of the day of the trip's first scan.
+    """
     tables = Tables(spark, data_dir)
     return scans.cheapest_baskets(tables["app_lookups"], tables["store_prices"])
 
@@ -107,7 +129,11 @@ LEFT JOIN best USING (visit_id) LEFT JOIN split USING (visit_id)"""
 
 
 def unit_price_ranking(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """Today's ten best offers per kilogram, litre or piece in each category."""
+    """Today's ten best offers per kilogram, litre or piece in each category.
+
+    Makes packs of different sizes comparable. Tied offers share a rank and all stay, so a category
+    can have more than ten.
+    """
     tables = Tables(spark, data_dir)
     return offers.best_unit_prices(tables["master_products"], tables["store_prices"], today)
 

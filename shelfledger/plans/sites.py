@@ -14,7 +14,11 @@ from shelfledger.storage.warehouse import Warehouse
 
 
 def manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The absolute file addresses in the chains' three kinds of JSON file lists."""
+    """The absolute file addresses in the chains' three kinds of JSON file lists.
+
+    The kinds are an API's collection, a daily index and a list of labels. Only the newest fetch of
+    a page counts, and a malformed one gives nothing.
+    """
     return manifests.manifest_files(Tables(spark, data_dir)["site_pages"])
 
 
@@ -39,7 +43,11 @@ FROM links WHERE link IS NOT NULL AND (kind != 'index' OR link ILIKE '%.csv')"""
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The download links of each site's paged listing for a day, once each and in order."""
+    """The download links of each site's paged listing for a day, once each and in order.
+
+    The walk starts at page 1 and stops at the first page that is absent, has no link or does not
+    name the next.
+    """
     return listings.listing_links(Tables(spark, data_dir)["site_pages"])
 
 
@@ -63,7 +71,10 @@ GROUP BY site, asked_date, link"""
 
 
 def robots_sitemaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sitemaps that each site's robots file names."""
+    """The sitemaps that each site's robots file names.
+
+    These are where `sitemap_crawl` starts. References keep their order, and repeats stay.
+    """
     return sitemaps.robots_sitemaps(Tables(spark, data_dir)["site_pages"])
 
 
@@ -75,39 +86,66 @@ FROM (SELECT *, regexp_extract_all(body, '(?i)sitemap:{sql.SPACE}*(.+)', 1) AS u
 
 
 def sitemap_csv_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price files that XML sitemaps mention."""
+    """The price files that XML sitemaps mention.
+
+    A sitemap counts only if it is served as XML and is well-formed to its end.
+    """
     return sitemaps.sitemap_csv_links(Tables(spark, data_dir)["site_pages"])
 
 
 def sitemap_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sitemap that each site's robots file leads to, at any depth."""
+    """Every sitemap that each site's robots file leads to, at any depth.
+
+    `depth` is the shortest way there. A sitemap that is not `readable` has yet to be fetched, and
+    `csv_links` shows which ones are worth fetching again.
+    """
     return sitemaps.sitemap_crawl(Tables(spark, data_dir)["site_pages"])
 
 
 def location_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop locations in the location menu of each site's price page."""
+    """The shop locations in the location menu of each site's price page.
+
+    A source for the table of shops. Blank entries and the menu's prompt are left out, but keep
+    their numbers.
+    """
     return locations.location_options(Tables(spark, data_dir)["site_pages"])
 
 
 def script_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop addresses in the inline scripts of each site's price page."""
+    """The shop addresses in the inline scripts of each site's price page.
+
+    For sites that build their menu in the browser. An address is a quoted text that names a known
+    city and a kind of place.
+    """
     return locations.script_locations(Tables(spark, data_dir)["site_pages"])
 
 
 def site_discovery_scan(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """Write the discovery report: each site's locations, price files and upload folders."""
+    """Write the discovery report: each site's locations, price files and upload folders.
+
+    The starting point for writing a loader for a site. Files are gathered from links, folder
+    indexes, sitemaps and the name pattern, and `times` counts how often each turned up.
+    """
     return scan_sites(Tables(spark, data_dir), Warehouse.scratch(spark), today)
 
 
 def discovery_summary(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """How many locations, price files and upload folders the scan of each site turns up."""
+    """How many locations, price files and upload folders the scan of each site turns up.
+
+    `found` counts with repeats and `different` without. A site whose counts drop has changed its
+    pages.
+    """
     warehouse = Warehouse.scratch(spark)
     scan_sites(Tables(spark, data_dir), warehouse, today)
     return warehouse.read(SUMMARY_TABLE)
 
 
 def file_availability(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """For chains without a file list, whether each shop's expected file of recent days landed."""
+    """For chains without a file list, whether each shop's expected file of recent days landed.
+
+    The name is built from the shop's city and the day, and is sought in this month's upload folder
+    and then in last month's.
+    """
     tables = Tables(spark, data_dir)
     chains = tables.chains_loaded_by("pattern_csv")
     expected = availability.file_availability(tables["shops"], tables["price_files"], chains, today)
@@ -131,7 +169,11 @@ GROUP BY ALL"""
 def latest_available_files(
     spark: SparkSession, data_dir: str, today: date = EXPORT_DAY
 ) -> DataFrame:
-    """For each site, all files of the latest day that it published within its chain's lookback."""
+    """For each site, all files of the latest day that it published within its chain's lookback.
+
+    The day comes from the file's name, and only the newest landing of a url counts. No content is
+    read.
+    """
     tables = Tables(spark, data_dir)
     return availability.latest_available_files(tables["price_files"], tables.chains, today)
 
@@ -147,7 +189,11 @@ QUALIFY file_date = max(file_date) OVER (PARTITION BY chain, site)"""
 
 
 def listed_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the sites listed against what landed: files to fetch again, and unlisted files."""
+    """What the sites listed against what landed: files to fetch again, and unlisted files.
+
+    `outcome` is landed, not_landed or not_listed. More than one of `versions` means that a file was
+    corrected after it was published.
+    """
     tables = Tables(spark, data_dir)
     chains = tables.chains_loaded_by(*availability.LISTING_LOADERS)
     return availability.listed_file_gaps(tables["site_pages"], tables["price_files"], chains)
@@ -169,7 +215,11 @@ FROM (FROM mentioned WHERE file_url ILIKE '%.csv') m FULL JOIN landed ON m.file_
 
 
 def shop_delivery_report(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """For every shop and day of the last week, whether its list came on time, late or never."""
+    """For every shop and day of the last week, whether its list came on time, late or never.
+
+    Shops must publish daily. A list is on time on its own day, late for two days, and too late
+    after that.
+    """
     tables = Tables(spark, data_dir)
     first = today - timedelta(days=RETENTION_DAYS)
     return availability.shop_deliveries(tables["shops"], tables["price_rows"], first, today)

@@ -11,14 +11,22 @@ from shelfledger.streaming import files, monitors, prices, products
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily prices of all landed files, each read once; a newer landing of a url replaces."""
+    """The daily prices of all landed files, each read once; a newer landing of a url replaces.
+
+    Prices are stored under the day in the file's name, or else the day of landing. A newer landing
+    withdraws all that the older gave, even if it fails itself.
+    """
     tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
     files.ingest_files(tables.stream("price_files"), warehouse, tables.xml_chains)
     return warehouse.prices.read().select(*DAILY_PRICE_COLUMNS)
 
 
 def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored price history after all lines have streamed into it."""
+    """The stored price history after all lines have streamed into it.
+
+    It ends as `upsert_prices` does, whatever the batches: no line is too late, and none counts
+    twice.
+    """
     tables = Tables(spark, data_dir)
     warehouse = Warehouse.scratch(spark, tables)
     prices.upsert_prices(tables.stream("price_rows"), warehouse)
@@ -29,7 +37,11 @@ STREAM_PRICE_UPSERT_SQL = f"SELECT * EXCLUDE (outcome) FROM ({UPSERT_PRICES_SQL}
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that were published after two days of waiting for late lists."""
+    """The days that were published after two days of waiting for late lists.
+
+    For readers who need figures that never change once they are out. Days that are still open give
+    no rows, and lines that come too late are kept aside.
+    """
     warehouse = Warehouse.scratch(spark)
     prices.close_days(Tables(spark, data_dir).stream("price_rows"), warehouse)
     return warehouse.table(prices.CLOSED_DAYS).read().select(*DAILY_PRICE_COLUMNS)
@@ -42,7 +54,10 @@ STREAM_DAILY_CLOSE_SQL = f"{sql.WITH_LINES} {sql.rollup(_TIMELY_AND_CLOSED_SQL)}
 
 
 def stream_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One product per streamed barcode, with when it was first and last seen."""
+    """One product per streamed barcode, with when it was first and last seen.
+
+    The descriptions are those of `product_master_build`, in whatever order the lines arrive.
+    """
     warehouse = Warehouse.scratch(spark)
     products.track_products(Tables(spark, data_dir).stream("price_rows"), warehouse)
     return warehouse.table(products.SEEN_PRODUCTS).read()
@@ -57,7 +72,11 @@ SELECT * EXCLUDE (chain, file_id, line_no) FROM ({PRODUCT_MASTER_BUILD_SQL}) JOI
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live status of every load run, from its events."""
+    """The live status of every load run, from its events.
+
+    A run is `running` until its end is reported, and shows the file that it handled last. Events
+    may come twice and out of order.
+    """
     warehouse = Warehouse.scratch(spark)
     monitors.track_runs(Tables(spark, data_dir).stream("run_events"), warehouse)
     return warehouse.table(monitors.RUN_STATUS).read()
@@ -76,7 +95,10 @@ GROUP BY run_id"""
 
 
 def stream_hourly_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each chain delivered in each finished hour, to show when its deliveries dry up."""
+    """What each chain delivered in each finished hour, to show when its deliveries dry up.
+
+    An hour is published once, when a file lands two hours after its end.
+    """
     warehouse = Warehouse.scratch(spark)
     monitors.count_landings(Tables(spark, data_dir).stream("price_files"), warehouse)
     return warehouse.table(monitors.HOURLY_LANDINGS).read()
@@ -91,7 +113,11 @@ WHERE hour_start + INTERVAL 3 HOUR <= (SELECT max(landed_at) FROM price_files) G
 
 
 def stream_record_low_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each price below every earlier one of its product and store."""
+    """An alert for each price below every earlier one of its product and store.
+
+    It names the low that was beaten and the first day that had it. The first price of a series
+    raises none.
+    """
     warehouse = Warehouse.scratch(spark)
     monitors.alert_record_lows(Tables(spark, data_dir).stream("store_prices"), warehouse)
     return warehouse.table(monitors.LOW_ALERTS).read()
@@ -107,7 +133,11 @@ HAVING now.current_price < previous_low"""
 
 
 def stream_scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By hour and category, how many of the shoppers' scans the stored tables can answer."""
+    """By hour and category, how many of the shoppers' scans the stored tables can answer.
+
+    A scan is `known` if there is a product for it, and `priced` if some store offers it that day. A
+    falling share points to a missed load.
+    """
     tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
     monitors.track_scan_coverage(
         tables.stream("app_lookups"), tables["master_products"], tables["store_prices"], warehouse

@@ -14,34 +14,54 @@ _IS_NEW = "outcome = 'inserted' AS is_new"
 
 
 def archive_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chain folders of each archive, and which of the three files each lacks."""
+    """The chain folders of each archive, and which of the three files each lacks.
+
+    Only complete folders can give prices. Archives that do not open are written to
+    `unreadable_archives`.
+    """
     archives = Tables(spark, data_dir)["master_archives"]
     return archive_sync.check_archives(archives, Warehouse.scratch(spark))
 
 
 def archive_product_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that the archives upsert, with pack sizes taken from their names."""
+    """The products that the archives upsert, with pack sizes taken from their names.
+
+    The latest archive describes a barcode. Folders need not be complete for this, and `is_new`
+    marks barcodes that were not stored before.
+    """
     tables = Tables(spark, data_dir)
     synced = archive_sync.sync_products(tables["master_archives"], Warehouse.scratch(spark, tables))
     return synced.selectExpr("barcode", *DESCRIPTION, "quantity", _IS_NEW)
 
 
 def archive_sync_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices that the archives upsert, one per chain and city."""
+    """The prices that the archives upsert, one per chain and city.
+
+    The first usable price line of the latest archive stands for the city, under the day of the
+    upload. Products are synced first.
+    """
     tables = Tables(spark, data_dir)
     synced = archive_sync.sync_by_city(tables["master_archives"], Warehouse.scratch(spark, tables))
     return synced.select(*PRICE_KEY, "current_price", "regular_price")
 
 
 def archive_sync_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices that the archives upsert, one per chain and shop, with a sale flag."""
+    """The prices that the archives upsert, one per chain and shop, with a sale flag.
+
+    The strict variant: barcodes are taken as written, and one price that is no plain number fails
+    its folder. The last line of the latest archive wins.
+    """
     tables = Tables(spark, data_dir)
     synced = archive_sync.sync_by_shop(tables["master_archives"], Warehouse.scratch(spark, tables))
     return synced.select(*PRICE_KEY, "current_price", "is_on_sale")
 
 
 def feed_chain_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chains that each feed sync works through: the feed's own list, or the fallback list."""
+    """The chains that each feed sync works through: the feed's own list, or the fallback list.
+
+    One row per response and entry. The configured fallback stands in for any response that failed
+    or is no JSON array.
+    """
     tables = Tables(spark, data_dir)
     return chain_lists(tables["feed_pages"], tables.chains)
 
@@ -66,7 +86,11 @@ FROM (SELECT *, (SELECT list(display_name ORDER BY chain) FROM chains WHERE in_f
 
 
 def feed_product_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that the feed's pages upsert."""
+    """The products that the feed's pages upsert.
+
+    The feed spells its keys in several ways, and the last product fetched under a barcode wins.
+    Failed responses are logged and skipped.
+    """
     tables = Tables(spark, data_dir)
     synced = feed_sync.sync_products(tables.spread("feed_pages"), Warehouse.scratch(spark, tables))
     return synced.selectExpr("barcode", "name", "brand", "category", _IS_NEW)
@@ -92,7 +116,11 @@ QUALIFY row_number() OVER (PARTITION BY barcode {_LAST_IN_FEED_SQL}) = 1"""
 
 
 def feed_price_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positive prices that the feed's pages upsert, by chain and store name."""
+    """The positive prices that the feed's pages upsert, by chain and store name.
+
+    Products are synced first. Only `current_price` is delivered, so stored rows keep their other
+    columns.
+    """
     tables = Tables(spark, data_dir)
     synced = feed_sync.sync_feed(tables.spread("feed_pages"), Warehouse.scratch(spark, tables))
     return synced.select(*PRICE_KEY, "current_price")

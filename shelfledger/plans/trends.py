@@ -17,7 +17,11 @@ _SERIES_SQL = "WINDOW series AS (PARTITION BY barcode, store ORDER BY price_date
 
 
 def cross_store_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's price across stores, day by day: range, median and possible saving."""
+    """Each product's price across stores, day by day: range, median and possible saving.
+
+    Needs positive prices from at least two stores. `saving_share` is what the cheapest saves
+    against the dearest.
+    """
     tables = Tables(spark, data_dir)
     return comparison.across_stores(tables["master_products"], tables["store_prices"])
 
@@ -33,7 +37,11 @@ WHERE current_price > 0 GROUP BY barcode, price_date, name HAVING count(*) >= 2"
 
 
 def chain_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two chains on the products both sell on a day: their overlap, and who is cheaper."""
+    """Every two chains on the products both sell on a day: their overlap, and who is cheaper.
+
+    Only chain-wide prices take part. `price_ratio` is the geometric mean of the first chain's price
+    over the second's, so below 1 the first is cheaper.
+    """
     tables = Tables(spark, data_dir)
     return comparison.between_chains(tables["store_prices"], names_of(tables.chains))
 
@@ -53,7 +61,11 @@ GROUP BY price_date, a.store, b.store, a.listed, b.listed"""
 
 
 def store_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How dear each store is on each day, allowing for the different products that they sell."""
+    """How dear each store is on each day, allowing for the different products that they sell.
+
+    A plain mean would make a store look dear for selling dear things. A `price_level` of 1.05 means
+    5% above what the same products cost elsewhere.
+    """
     return price_levels.store_price_levels(Tables(spark, data_dir)["store_prices"])
 
 
@@ -75,7 +87,11 @@ FROM fit10 GROUP BY ALL"""
 
 
 def shop_price_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's premium over its chain's usual prices, and the price zone this puts it in."""
+    """Each shop's premium over its chain's usual prices, and the price zone this puts it in.
+
+    Chains do not publish their zones. Each gets up to three, numbered from the cheapest, so that
+    shops within a zone are as alike as can be.
+    """
     return price_zones.zoned(price_zones.shop_premiums(Tables(spark, data_dir)["price_rows"]))
 
 
@@ -89,7 +105,11 @@ SELECT chain, shop_id, coalesce(median(ratio), 1) AS premium FROM ratios GROUP B
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a product's price at a store, with its size."""
+    """Every change of a product's price at a store, with its size.
+
+    A price is compared with the last positive one before it, however long ago. `sale_switched`
+    tells a promotion from a lasting change.
+    """
     return history.price_changes(Tables(spark, data_dir)["store_prices"])
 
 
@@ -103,7 +123,11 @@ FROM store_prices WHERE current_price > 0 {_SERIES_SQL} QUALIFY current_price !=
 
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history as periods of unchanged price, which can outlive the daily rows."""
+    """Write the history as periods of unchanged price, which can outlive the daily rows.
+
+    A period ends when the price or the sale flag changes, or a day has no price. Both of its bounds
+    are included.
+    """
     return compact_history(Warehouse.scratch(spark, Tables(spark, data_dir)))
 
 
@@ -119,7 +143,11 @@ FROM days GROUP BY barcode, store, current_price, on_sale, island"""
 
 
 def sale_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each promotion of a product at a store, with its real discount against the price before."""
+    """Each promotion of a product at a store, with its real discount against the price before.
+
+    Only a day at the normal price ends a promotion, not a missing day. A `paid_share` of 1 or more
+    means that the sale saved nothing.
+    """
     return history.sale_episodes(Tables(spark, data_dir)["store_prices"])
 
 
@@ -141,13 +169,21 @@ FROM sales GROUP BY barcode, store, first_day"""
 def sale_forecast(
     spark: SparkSession, data_dir: str, last_training_day: date = EXPORT_DAY - timedelta(days=7)
 ) -> DataFrame:
-    """For each price row after the training period, how likely a sale was the day before."""
+    """For each price row after the training period, how likely a sale was the day before.
+
+    Tells a shopper whether to wait. A forecast uses only earlier days, and its error is written
+    beside that of a constant.
+    """
     prices = Tables(spark, data_dir)["store_prices"]
     return forecast_sales(prices, Warehouse.scratch(spark), last_training_day)
 
 
 def lowest_30d_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest price of the last 30 days that chains claim in a sale, against the history."""
+    """The lowest price of the last 30 days that chains claim in a sale, against the history.
+
+    A claim is overstated if the chain itself sold the product for less in those days, which makes
+    the discount look larger than it is.
+    """
     tables = Tables(spark, data_dir)
     return history.checked_lowest_price_claims(tables["price_rows"], tables["store_prices"])
 
@@ -165,7 +201,11 @@ GROUP BY c.barcode, c.store, c.price_date, claimed_price"""
 
 
 def anchor_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far regular prices have moved from the anchor prices, by chain, category and day."""
+    """How far regular prices have moved from the anchor prices, by chain, category and day.
+
+    An anchor is the price on a fixed past day, which chains must publish. `price_ratio` is the
+    geometric mean of regular over anchor price.
+    """
     return history.anchor_price_drift(Tables(spark, data_dir)["price_rows"])
 
 
@@ -179,7 +219,11 @@ FROM observations WHERE regular_price > 0 AND anchor_price > 0 GROUP BY 1, 2, 3"
 
 
 def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily price index for each store and category, chained over successive days."""
+    """A daily price index for each store and category, chained over successive days.
+
+    It starts at 100 and moves only with products that are priced on both days, so a changing range
+    does not look like inflation.
+    """
     tables = Tables(spark, data_dir)
     return history.chained_price_index(tables["master_products"], tables["store_prices"])
 
@@ -203,7 +247,11 @@ FROM links"""
 
 
 def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many products each store lists, adds, brings back and drops from day to day."""
+    """How many products each store lists, adds, brings back and drops from day to day.
+
+    A day is compared with the store's last loaded day before it. A large drop usually means a
+    partial load.
+    """
     return history.assortment_changes(Tables(spark, data_dir)["store_prices"])
 
 

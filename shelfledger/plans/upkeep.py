@@ -15,7 +15,11 @@ from shelfledger.storage.warehouse import Warehouse
 
 
 def price_tables_setup(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """Create both tables and their views from the exports; count stored and rejected rows."""
+    """Create both tables and their views from the exports; count stored and rejected rows.
+
+    Prices without a product, and repeats of a key, are kept aside in `rejected_prices`. Running it
+    again changes nothing.
+    """
     tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
     table_setup.set_up_tables(tables["master_products"], tables["store_prices"], warehouse, today)
     return table_setup.setup_report(warehouse)
@@ -29,7 +33,11 @@ FROM store_prices LEFT JOIN master_products USING (barcode) GROUP BY ALL"""
 
 
 def table_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the product and price tables exist, can be read and have their columns."""
+    """Whether the product and price tables exist, can be read and have their columns.
+
+    To be run before a load. A table that is absent or damaged gives a row that has not `passed`,
+    and raises no error.
+    """
     tables = Tables(spark, data_dir)
     return table_setup.table_health(spark, lambda name: spark.read.parquet(tables.path(name)))
 
@@ -48,7 +56,10 @@ TABLE_HEALTH_CHECK_SQL = " UNION ALL ".join(map(_health_sql, table_setup.REQUIRE
 def price_retention(
     spark: SparkSession, data_dir: str, today: date = EXPORT_DAY, days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """What remains of a written copy of the price table once old days are removed."""
+    """What remains of a written copy of the price table once old days are removed.
+
+    The day that lies exactly `days` back stays. Whole days are dropped, so no row is rewritten.
+    """
     warehouse = Warehouse.scratch(spark)
     table_setup.import_prices(Tables(spark, data_dir)["store_prices"], warehouse)
     cleanup.apply_retention(warehouse, today, days)
@@ -60,7 +71,11 @@ SELECT id, {sql.PRICE_COLUMNS} FROM store_prices WHERE price_date >= {sql.TODAY}
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the key, name and product constraints, stored and about to be loaded."""
+    """Violations of the key, name and product constraints, stored and about to be loaded.
+
+    Parquet enforces no constraints, so they are counted: one row per check. The offending keys go
+    to `constraint_violations`.
+    """
     tables = Tables(spark, data_dir)
     products, prices = tables["master_products"], tables["store_prices"]
     return audit.audit_constraints(products, prices, tables["price_rows"], Warehouse.scratch(spark))
@@ -83,7 +98,10 @@ UNION ALL SELECT 'incoming_product', count(*), {_UNKNOWN_SQL} FROM observations"
 
 
 def product_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the products with a malformed barcode and their prices, and report each."""
+    """Delete the products with a malformed barcode and their prices, and report each.
+
+    Prices that had no product to begin with are left alone, whatever their barcode.
+    """
     return cleanup.delete_malformed_products(Warehouse.scratch(spark, Tables(spark, data_dir)))
 
 
@@ -94,7 +112,10 @@ FROM master_products p WHERE verdict != 'valid'"""
 
 
 def schedule_status(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """For every day up to today, the loaded stores and the scheduled chains that are missing."""
+    """For every day up to today, the loaded stores and the scheduled chains that are missing.
+
+    Days without any price are listed too. `missing` is in the order of the daily run.
+    """
     tables = Tables(spark, data_dir)
     return runs.schedule_status(tables["store_prices"], names_of(tables.scheduled_chains), today)
 
@@ -114,7 +135,11 @@ FROM loaded"""
 
 
 def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger table of the load runs: one entry each, completed when the run ends."""
+    """The ledger table of the load runs: one entry each, completed when the run ends.
+
+    A run without a reported end stays 'started' and has no totals. One that ended is 'partial' if
+    anything failed, and else 'done'.
+    """
     return keep_ledger(Warehouse.scratch(spark), Tables(spark, data_dir)["run_events"])
 
 
@@ -135,7 +160,10 @@ FROM starts LEFT JOIN ends USING (run_id)"""
 
 
 def schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 20 load runs, newest first."""
+    """The last 20 load runs, newest first.
+
+    Unfinished runs are included, as they are the ones to look at.
+    """
     return runs.latest_runs(runs.ledger(Tables(spark, data_dir)["run_events"]).drop("rows_read"))
 
 
