@@ -44,8 +44,16 @@ def without_tags(element: Column | str) -> Column:
     return F.regexp_replace(element, rf"(?is)</?[a-z][^\s/>]*+{_REST_OF_TAG}", "")
 
 
+def _unescaped(text: str | None) -> str | None:
+    try:
+        return text and html.unescape(text)
+    except ValueError:
+        # A character number with thousands of digits is no entity.
+        return text
+
+
 def _unescape(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+    return pa.array(map(_unescaped, texts.to_pylist()), pa.string())
 
 
 def entities_decoded(text: Column | str) -> Column:

@@ -78,7 +78,7 @@ def barcode_repairs(price_rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def sale_price_audit(price_rows: DataFrame) -> DataFrame:
-    """By chain and day, the observations whose sale price the loaders' rules judge differently.
+    """By chain and day, the observations whose sale price the loaders' rules treat differently.
 
     A zero sale price is a sale to the declared ingests and none to the daily run, and in both it
     makes the product free. A sale price that is not below the regular one is a sale in name only.

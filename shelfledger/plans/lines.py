@@ -1,4 +1,4 @@
-"""Queries that clean and judge the published lines."""
+"""Queries that clean and check the published lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 

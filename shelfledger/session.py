@@ -4,13 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+# Settings that can only be made before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Spark describes the plan anew after every stage, whether or not anything shows it.
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Each batch of a stream and each pass of a loop runs the same code; compile it only once.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# A session on one machine talks to itself over the loopback interface only.
+LOCAL_SETTINGS = {"spark.driver.host": "127.0.0.1", "spark.driver.bindAddress": "127.0.0.1"}
+
+# These apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams remember every barcode, run event and scan, which outgrows the heap.
@@ -18,26 +25,26 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Each batch of a stream and each pass of a loop runs the same code; compile it only once.
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    # A JSON object that repeats a key keeps the last value instead of spoiling its page.
+    # Spark describes the plan anew after every stage, whether or not anything shows it.
+    "spark.sql.ui.explainMode": "simple",
+    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A session on one machine talks to itself over the loopback interface only.
-LOCAL_SETTINGS = {"spark.driver.host": "127.0.0.1", "spark.driver.bindAddress": "127.0.0.1"}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session. Without `master`, the one given to spark-submit applies."""
-    options = dict(SESSION_SETTINGS)
+    options = dict(STARTUP_SETTINGS)
     if master:
         options["spark.master"] = master
         if master.startswith("local"):
             options.update(LOCAL_SETTINGS)
     options.update(settings or {})
-    return SparkSession.builder.appName("shelfledger").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("shelfledger").config(map=options).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if name not in options and not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -57,7 +57,9 @@ def _members(
     if not entries:
         yield {"member_no": 0}
     for number, entry in enumerate(entries, 1):
-        member = {"member_no": number, "member": entry.filename, "size_bytes": entry.file_size}
+        # A damaged directory can claim a size that no bigint holds.
+        size = min(entry.file_size, 2**63 - 1)
+        member = {"member_no": number, "member": entry.filename, "size_bytes": size}
         if unpacked is not None and re.search(unpacked, entry.filename):
             yield from (member | part for part in _unpack(archive, entry, part_bytes))
         else:

@@ -25,11 +25,8 @@ def _stored(data_dir):
 
 def _load_archives(data_dir, loader):
     chains = chains_with(data_dir, loader)
-    files = [
-        f
-        for f in table_rows(data_dir, "price_files")
-        if f["chain"] in chains and f["url"] and f["site"]
-    ]
+    downloads = [file for file in table_rows(data_dir, "price_files") if file["url"]]
+    files = [file for file in downloads if file["site"] and file["chain"] in chains]
     published = []
     for file in values.newest(files, ["url"], "landed_at", "file_id"):
         day = values.file_date(file["file_name"])
@@ -44,7 +41,8 @@ def _load_archives(data_dir, loader):
     for of_site in values.grouped(published, "chain", "site").values():
         best = min(file["rank"] for file in of_site)
         for file in of_site:
-            observations += observations_of(data_dir, file, TODAY) if file["rank"] == best else []
+            if file["rank"] == best:
+                observations += observations_of(data_dir, file, TODAY)
     return values.rolled_up(observations)
 
 

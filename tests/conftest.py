@@ -21,6 +21,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         # No test runs long enough for the optimising compiler to pay off.

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfledger.functions import barcodes, file_names, prices, text, urls
+from shelfledger.functions import barcodes, file_names, markup, prices, text, urls
 from shelfledger.functions.encodings import decoded, detected_encoding
 from shelfledger.functions.headers import STANDARD_FIELDS, places_by_hints
 from shelfledger.operators.cleaning import cleaned
@@ -118,6 +118,8 @@ def test_header_hints(spark, headers):
         assert found == documents.hinted_columns(header)
 
 
+NO_ENTITY = "&#" + "9" * 5000
+
 EXAMPLES = {
     prices.digits_only: {"1.234,50": None, "-3,5": Decimal("3.5"), ",99 €": Decimal("0.99")},
     prices.first_number: {"-12": 12, "-1,5": Decimal("-1.5"), "od 2 do 3": 2, None: None},
@@ -134,6 +136,7 @@ EXAMPLES = {
     file_names.file_format: {"a.ZIP": "zip", "a.Xml": "xml", "a.zip.txt": "csv"},
     file_names.city_slug: {"Sv. Žulmin - Market 1": "Sv-Žulmin"},
     urls.download_title: {"/d?title=a b.csv": "a b.csv", "https://x.example/d/a.csv": "a.csv"},
+    markup.entities_decoded: {"&Zcaron;&#268;&amp;": "ŽČ&", None: None, NO_ENTITY: NO_ENTITY},
     text.word_set: {"Čaj, ČAJ 2x": ["2x", "čaj"]},
 }
 

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import random
+import zipfile
 from dataclasses import replace
 from decimal import Decimal
 from itertools import product
@@ -65,6 +67,22 @@ def test_failed_files_say_why_and_good_ones_what_they_lack(spark):
     assert good == (3, None, "brand, quantity, unit, lowest_30d_price, category")
 
 
+def test_no_damage_to_a_file_raises_an_error(spark, monkeypatch):
+    members = {"a.csv": _as_csv("utf-16", ";"), "a.xml": _as_xml()}
+    sound = {"a.csv": members["a.csv"], "a.xml": _as_xml().encode(), "a.zip": zipped(members)}
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 5)
+    sound["wide sizes.zip"] = zipped(members)
+
+    dice, files = random.Random(3), []
+    for name, content in [*sound.items()] * 300:
+        start = dice.randrange(len(content))
+        noise = dice.choice([b"\xff" * 8, bytes(8), dice.randbytes(1)])
+        damaged = content[:start] + noise + content[start + len(noise) :]
+        files.append(price_file(name, damaged, dice.choice(["borvik", "lumbrek"])))
+    lines = read_any(frame(spark, "price_files", files), xml_chains=["lumbrek"]).collect()
+    assert {line.file_id for line in lines} == {file["file_id"] for file in files}
+
+
 def test_a_new_dialect_is_only_configuration(spark):
     thousands = replace(ANY_CSV, name="thousands", separator="|", price=grouped_number)
     contents = ["ean|mpc\n1|1.234,50", 'ean|mpc\n"1"|"1.234,50"']
