@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date, datetime, timedelta
 from functools import cached_property
 
@@ -30,6 +31,7 @@ from shelfledger.settings import RETENTION_DAYS
 from shelfledger.sources.delimited_files import raw_cells
 from shelfledger.sources.tables import Tables, names_of
 from shelfledger.sources.uploads import uploaded_archives, uploaded_files
+from shelfledger.storage.scratch import own_scratch
 from shelfledger.storage.warehouse import Warehouse
 from shelfledger.streaming.catalogue import STREAMS, forget_before
 
@@ -37,9 +39,13 @@ from shelfledger.streaming.catalogue import STREAMS, forget_before
 class Call(argparse.Namespace):
     """The parsed arguments, and the session, tables and warehouse that they name."""
 
+    until_done: ExitStack
+
     @cached_property
     def spark(self) -> SparkSession:
-        return build_session(self.master, dict(each.split("=", 1) for each in self.conf))
+        spark = build_session(self.master, dict(each.split("=", 1) for each in self.conf))
+        self.until_done.enter_context(own_scratch(spark))
+        return spark
 
     @cached_property
     def tables(self) -> Tables:
@@ -362,4 +368,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     call = _parser().parse_args(arguments, namespace=Call())
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("shelfledger").setLevel(logging.INFO)
-    return call.run(call) or 0
+    with ExitStack() as call.until_done:
+        return call.run(call) or 0

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from shelfledger.storage.files import OwnFolder
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_own_root: ContextVar[str | None] = ContextVar("own_root", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names.
@@ -36,7 +39,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/shelfledger/{purpose}-{uuid.uuid4().hex}"
+    root = _own_root.get() or f"{shared_folder(spark)}/shelfledger"
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep all scratch of the block in a new folder, and remove that when the block ends.
+
+    Results that were materialized within the block can no longer be read after it.
+    """
+    folder = OwnFolder(spark, new_scratch_path(spark, "run"))
+    outer = _own_root.set(folder.path)
+    try:
+        yield
+    finally:
+        _own_root.reset(outer)
+        folder.remove()
 
 
 def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -45,7 +64,7 @@ def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back. The files stay, for results that are read later."""
+    """Compute the rows once and read them back. The files stay, unless `own_scratch` is in use."""
     spark = rows.sparkSession
     return _written(spark, rows, new_scratch_path(spark, "result"))
 

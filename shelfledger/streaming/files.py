@@ -69,5 +69,6 @@ def _touched_store_days(logged: DataFrame, landed: DataFrame) -> DataFrame:
 
 def _superseded_files(logged: DataFrame, among: DataFrame) -> DataFrame:
     """The ids of those downloads whose url has a newer landing anywhere in the log."""
-    newest = newest_downloads(logged.select("url", "landed_at", "file_id"))
+    landings = logged.select("url", "landed_at", "file_id").join(among, "url", "left_semi")
+    newest = newest_downloads(landings)
     return among.where("url IS NOT NULL").join(newest, "file_id", "left_anti").select("file_id")

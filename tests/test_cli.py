@@ -1,6 +1,7 @@
 """An operator's day at the command line, on made-up files."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -94,6 +95,15 @@ def test_queries_are_listed_and_run_for_another_day(spark, landed, tmp_path, cap
     assert rows_of(spark.read.parquet(output)) == [("1", "b", 2)]
 
 
+def test_a_command_leaves_no_scratch_behind(spark, landed, tmp_path):
+    tables, output = landed(master_products=[product("1")]), str(tmp_path / "result")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("shelfledger/*"))
+    main(["query", "product_pages", "--landed", tables.folder, "--output", output])
+    assert set(shared.glob("shelfledger/*")) == before
+    assert rows_of(spark.read.parquet(output), "barcode", "page_offset") == [("1", 0)]
+
+
 # The other commands, each with a table that it must leave behind.
 WRITES = {
     "reload --chain dravel --landed {} --today 2026-04-02": "store_prices",
