@@ -186,7 +186,7 @@ def best_matches(
     matches = ordinary.select(*match).union(long.select(*match))
     levels = matches.groupBy("wording", "similarity").agg(*tally)
     best = last_per_key(levels, ["wording"], ["similarity"])
-    return worded.join(best, "wording", "left").selectExpr(
+    return salted_join(worded, best, ["wording"], names.columns, "left").selectExpr(
         *names.columns, "barcode", "similarity", "coalesce(candidates, 0) AS candidates"
     )
 

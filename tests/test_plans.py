@@ -69,6 +69,13 @@ def test_delimited_files_are_read_without_python_or_a_shuffle(spark, awkward_dir
     assert set(steps) <= {"Scan", "ColumnarToRow", "Project", "Generate"}
 
 
+def test_only_a_small_table_is_shuffled_to_use_all_cores(spark, awkward_dir, plan_of, monkeypatch):
+    tables = Tables(spark, awkward_dir)
+    assert "Exchange" in _steps(plan_of(tables.spread("price_files")))
+    monkeypatch.setattr("shelfledger.sources.tables.ROW_GROUP_BYTES", 1)
+    assert "Exchange" not in _steps(plan_of(tables.spread("price_files")))
+
+
 @pytest.mark.parametrize("name", ["zip_member_scan", "sitemap_csv_links"])
 def test_xml_is_parsed_once(plan_of, name):
     assert _steps(plan_of(name)).count("ArrowEvalPython") == 1

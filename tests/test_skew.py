@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.operators import similarity, skew
-from tests.comparing import rows_of
-from tests.queries import QUERIES, assert_matches_definition
+from tests.comparing import assert_same_rows, rows_of
+from tests.queries import QUERIES, assert_matches_definition, expected_rows
 from tests.sessions import changed_settings, started_early
-from tests.tables import land, price, product
+from tests.tables import land, line, price, product, write_tables
 
 SALTED_QUERIES = (
     "barcode_families",
@@ -81,9 +81,22 @@ def test_group_values_are_even_and_whole(skewed):
     assert _largest_task(sized) < ROWS / 6
 
 
-@pytest.mark.parametrize("name", ["today_prices", "latest_prices", "chained_price_index"])
+@pytest.fixture(scope="module")
+def one_hot_barcode(spark, tmp_path_factory):
+    """Stored prices and published lines of a single barcode, in several files. One price is odd."""
+    rows = {"master_products": [product("hot")], "price_rows": [line("hot", "100")]}
+    tables = write_tables(spark, tmp_path_factory.mktemp("hot"), rows)
+    for part in range(4):
+        land(tables, "store_prices", [price("hot", f"{part} {no}", 0, 1) for no in range(500)])
+        land(tables, "price_rows", [line("hot", "1") for _ in range(500)])
+    return tables.folder
+
+
+@pytest.mark.parametrize(
+    "name", ["today_prices", "latest_prices", "chained_price_index", "price_outliers"]
+)
 def test_adaptive_execution_can_split_the_joins_that_are_left_to_it(
-    spark, spark_settings, landed, capsys, name
+    spark, spark_settings, one_hot_barcode, capsys, name
 ):
     spark_settings(
         {
@@ -92,10 +105,7 @@ def test_adaptive_execution_can_split_the_joins_that_are_left_to_it(
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    tables = landed(master_products=[product("hot")])
-    for part in range(4):
-        land(tables, "store_prices", [price("hot", f"{part} {no}", 0, 1) for no in range(500)])
-    result = QUERIES[name](spark, tables.folder)
-    assert len(result.collect()) == 2_000
+    result = QUERIES[name](spark, one_hot_barcode)
+    assert_same_rows(result, expected_rows(one_hot_barcode, name))
     result.explain()
     assert "skew=true" in capsys.readouterr().out

@@ -7,7 +7,7 @@ import pytest
 
 from shelfledger.storage.warehouse import Warehouse
 from shelfledger.streaming import files, monitors, prices
-from shelfledger.streaming.catalogue import STREAMS
+from shelfledger.streaming.catalogue import STREAMS, forget_before
 from tests.awkward import awkward_rows
 from tests.comparing import assert_same_rows, rows_of
 from tests.queries import expected_rows
@@ -99,6 +99,18 @@ def test_late_lines_are_set_aside_once_and_change_no_closed_day(landed, warehous
     assert rows_of(warehouse.read("open_days")) == []
 
 
+def test_a_backlog_is_taken_file_by_file_and_expired_days_are_forgotten(landed, warehouse):
+    todays = line("1", "2")
+    tables = landed(price_rows=[line("1", "9", price_date=day(8)), todays])
+    land(tables, "price_rows", [todays, line("1", "4")])
+    prices.upsert_prices(tables.stream("price_rows", files_per_batch=1), warehouse)
+    assert rows_of(warehouse.prices.read(), "current_price", "locations_count") == [(3, 2), (9, 1)]
+
+    forget_before(warehouse, day(7))
+    for remembered in (prices.PRICE_TOTALS, prices.SEEN_LINES):
+        assert warehouse.table(remembered).written_days() == [day(0)]
+
+
 def test_an_hour_that_the_sessions_zone_skips_is_counted(spark_settings, landed, warehouse):
     spark_settings({"spark.sql.session.timeZone": "Europe/Zagreb"})
     clocks_go_forward = at(4, 2.5)
