@@ -19,6 +19,9 @@ from shelfledger.storage.scratch import materialize, staging
 SWEEPS = 10
 STORE_DAY = ["store", "price_date"]
 
+# Adaptive execution does not resize the partitions of kept rows, so they are sized here.
+ROWS_PER_PARTITION = 4_000_000
+
 _OVER_PRODUCT = "OVER (PARTITION BY barcode, price_date, salt)"
 
 
@@ -43,11 +46,14 @@ def store_price_levels(prices: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     offers = prices.where("current_price > 0").selectExpr(
         *PRICE_KEY, "ln(current_price) AS log_price"
     )
-    with staging(prices.sparkSession) as stage:
+    spark = prices.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, prices.count() // ROWS_PER_PARTITION)
+    with staging(spark) as stage:
         hot = stage(hot_keys(offers, PRODUCT_DAY))
         has_hot_products = not hot.isEmpty()
         compared = (
             salted(offers, hot, PRODUCT_DAY, ["store"])
+            .repartition(partitions, *PRODUCT_DAY, "salt")
             .withColumn("sellers", F.expr(f"count(*) {_OVER_PRODUCT}"))
             .where("sellers >= 2 OR salts IS NOT NULL")
             .drop("sellers")

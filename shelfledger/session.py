@@ -43,8 +43,12 @@ def build_session(
             options.update(LOCAL_SETTINGS)
     options.update(settings or {})
     spark = SparkSession.builder.appName("shelfledger").config(map=options).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for name, value in SQL_DEFAULTS.items():
+    context, defaults = spark.sparkContext, dict(SQL_DEFAULTS)
+    if context.master.startswith("local"):
+        # A stream keeps one state store per partition, and 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    configured = context.getConf()
+    for name, value in defaults.items():
         if name not in options and not configured.contains(name):
             spark.conf.set(name, value)
     return spark
