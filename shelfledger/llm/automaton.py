@@ -113,9 +113,8 @@ class TokenAutomaton:
         reachable, numbers = np.unique([START, *targets], return_inverse=True)
         self._targets, self._columns, self._width = numbers[1:], np.array(columns), size + 1
         cell_type = np.min_scalar_type(len(reachable) * self._width)
-        self._gaps = np.concatenate(
-            [np.array(rows[old], cell_type) + new * self._width for new, old in enumerate(reachable)]
-        )
+        kept = (np.array(rows[state], cell_type) for state in reachable)
+        self._gaps = np.concatenate([row + state * self._width for state, row in enumerate(kept)])
         self._spellings = Spellings(spellings, size)
 
     def has_arcs(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:

@@ -27,7 +27,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
         words = self._vocabulary.pre_tokens(texts)
-        ids, owners = words.expand(self._automaton.encode(*self._vocabulary.symbols(words.distinct)))
+        paths = self._automaton.encode(*self._vocabulary.symbols(words.distinct))
+        ids, owners = words.expand(paths)
         cuts = np.searchsorted(owners, np.arange(1, len(texts)))
         return [part.tobytes() for part in np.split(ids.astype(ID_TYPE, copy=False), cuts)]
 

@@ -47,7 +47,7 @@ class Lines(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, min_chars: int) -> "Lines":
-        """Split the texts, and hash each line without its outer white space and with A-Z lowered."""
+        """Split the texts, and hash each line without outer white space and with A-Z lowered."""
         by_text = pc.split_pattern(texts, "\n")
         plain = pc.ascii_lower(pc.ascii_trim_whitespace(by_text.flatten()))
         keyed = np.flatnonzero(pc.utf8_length(plain).to_numpy() >= min_chars)
@@ -68,7 +68,7 @@ class Lines(NamedTuple):
 
 
 class Shard(NamedTuple):
-    """A part of the index. The first half of a key picks the shard; the second is its fingerprint."""
+    """A part of the index. One half of a key picks the shard; the other is its fingerprint."""
 
     perfect_hash: PerfectHash
     fingerprints: np.ndarray

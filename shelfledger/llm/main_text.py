@@ -12,7 +12,7 @@ the pages that do not.
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -71,6 +71,11 @@ def _plain_chars(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
+def _weightiest(chars: Mapping[Element, float], titled: Counter) -> Element | None:
+    """The element with the most text. That of one which holds the title counts three times."""
+    return max(chars, key=lambda each: chars[each] * (3 if each in titled else 1), default=None)
+
+
 class Layout:
     """Which elements of a page lie in its frame, its declared article and its densest container."""
 
@@ -124,14 +129,13 @@ class Layout:
     def _declared_article(self, chars: Counter, titled: Counter) -> Element | None:
         """The `article`, or else `main`, with the title or with a good part of the text."""
         for tag in ("article", "main"):
-            found = [element for element in chars if element.tag == tag]
-            best = max(found, key=lambda each: chars[each] * (3 if each in titled else 1), default=None)
+            best = _weightiest({each: chars[each] for each in chars if each.tag == tag}, titled)
             if best and (best in titled or 3 * chars[best] >= chars[self._root]):
                 return best
         return None
 
     def _densest_containers(self, blocks: Sequence[Block], titled: Counter) -> set[Element]:
-        """The element with the most text right below it, and its siblings of the same named kind."""
+        """The element with the most text right below it, and its siblings of the same kind."""
         density = Counter()
         for block in blocks:
             parent = block.element.parent or self._root
@@ -141,11 +145,10 @@ class Layout:
                 density[block.element] += 2 * _plain_chars(block)
         if not density:
             return set()
-        best = max(density, key=lambda each: density[each] * (2 if each in titled else 1))
+        best = _weightiest(density, titled)
         if not best.attributes and best.tag not in ("section", "p"):
             return {best}
-        kind = best.parent, best.tag, best.attributes
-        return {each for each in self._page.elements if (each.parent, each.tag, each.attributes) == kind}
+        return {element for element in self._page.elements if element.kind == best.kind}
 
     def shape(self, block: Block) -> tuple[int, ...]:
         """The values of `Shape`."""
@@ -164,16 +167,18 @@ class Layout:
         if block.element in self.in_frame:
             return IN_FRAME
         if block.element in self.in_article:
-            return (IN_ARTICLE if self.article.tag == "article" else IN_MAIN) * (1 - block.link_share)
+            odds = IN_ARTICLE if self.article.tag == "article" else IN_MAIN
+            return odds * (1 - block.link_share)
         return OUTSIDE if self.article and block.element.tag != "h1" else 0.0
 
 
 def smoothness_edges(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:
     """(block, later block, cost of labelling them differently)."""
-    edges = [(at, at + 1, NEIGHBOUR_TIE / (1 + after.distance)) for at, after in enumerate(blocks[1:])]
+    ties = [NEIGHBOUR_TIE / (1 + block.distance) for block in blocks[1:]]
+    edges = [(at, at + 1, tie) for at, tie in enumerate(ties)]
     siblings: dict[tuple, list[int]] = {}
-    for at, (_, _, element, _) in enumerate(blocks):
-        siblings.setdefault((element.parent, element.tag, element.attributes), []).append(at)
+    for at, block in enumerate(blocks):
+        siblings.setdefault(block.element.kind, []).append(at)
     return edges + [(*pair, SIBLING_TIE) for each in siblings.values() for pair in pairwise(each)]
 
 
@@ -224,8 +229,8 @@ def fit_shape_weights(pages: DataFrame, max_pages: int = 2_000, html: str = "htm
         lambda values: {"shapes": [_marked_shapes(each) for each in values.to_pylist()]},
         "shapes array<array<int>>",
         F.col("html"),
-    )
-    cells = sorted(shapes.select(F.explode("shapes").alias("shape")).groupBy("shape").count().collect())
+    ).select(F.explode("shapes").alias("shape"))
+    cells = sorted(shapes.groupBy("shape").count().collect())
     if not cells:
         return PRIOR_WEIGHTS
     rows, counts = (np.array(each, float) for each in zip(*cells))
@@ -240,7 +245,9 @@ def fit_shape_weights(pages: DataFrame, max_pages: int = 2_000, html: str = "htm
     return Shape(*weights.tolist())
 
 
-def extract_main_text(pages: DataFrame, weights: Shape = PRIOR_WEIGHTS, html: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, weights: Shape = PRIOR_WEIGHTS, html: str = "html"
+) -> DataFrame:
     """The pages with their main `text` and its `n_chars`.
 
     Character references are decoded, white space within a block becomes one blank, and blocks are

@@ -27,6 +27,7 @@ Pattern = tuple[Source, ...]
 Weights = Mapping[Source, float]
 
 RESULT_COLUMNS = ("size", "taken_for", "copies", "taken")
+REPORT_SCHEMA = "source string, source_size long, target double, routed long"
 
 # The cost of a pool's words rises this many times per pass, which evens out the use of pools.
 COST_STEPS = 4
@@ -48,7 +49,7 @@ class Pool(NamedTuple):
 
 
 class Mix(NamedTuple):
-    """All documents with what is taken of them, and (source, source_size, target, routed)."""
+    """All documents with what is taken of them, and a row of `REPORT_SCHEMA` per source."""
 
     documents: DataFrame
     sources: DataFrame
@@ -206,8 +207,9 @@ def mix_sources(
         .applyInArrow(_draw_block, entries.select("document", "size", no_sources).schema)
     )
     copies = F.size("taken_for").alias("copies")
+    taken = (copies * F.col("size")).alias("taken")
     report = [(each, sizes[each], float(targets[each]), routed[each]) for each in sizes]
     return Mix(
-        drawn.select("document.*", "size", "taken_for", copies, (copies * F.col("size")).alias("taken")),
-        spark.createDataFrame(report, "source string, source_size long, target double, routed long"),
+        drawn.select("document.*", "size", "taken_for", copies, taken),
+        spark.createDataFrame(report, REPORT_SCHEMA),
     )

@@ -34,6 +34,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 NO_ID = 2**63 - 1
 
+_LOT = "xxhash64(node, bucket)"
+
 
 class Similarity(NamedTuple):
     """What counts as a near duplicate, and how candidates are found.
@@ -75,7 +77,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, stage: Stage) -> DataFrame:
-    """(bucket, blocks, anchor, node) for buckets of two or more; those with equal members are one."""
+    """(bucket, blocks, anchor, node) for buckets of two or more. Equal buckets become one."""
     members = nodes.select("node", "load", F.explode("buckets").alias("band_key"))
     buckets = members.groupBy("band_key").agg(
         *named(
@@ -103,7 +105,8 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _own_block_tiles(members: DataFrame) -> DataFrame:
-    own_blocks = "if(node = anchor, sequence(0L, blocks - 1), array(pmod(xxhash64(node, bucket), blocks)))"
+    """A tile for each block, with the bucket's anchor in all of them."""
+    own_blocks = f"if(node = anchor, sequence(0L, blocks - 1), array(pmod({_LOT}, blocks)))"
     return members.selectExpr(
         "bucket", f"explode({own_blocks}) AS block", "0L AS other_block", "node", "node AS label"
     )
@@ -145,8 +148,7 @@ def _cross_block_tiles(members: DataFrame, stage: Stage) -> DataFrame:
             main_blocks=f"ceil(max(load) / {BLOCK_SHINGLES})",
         )
     )
-    lot = "xxhash64(node, bucket)"
-    own = f"if(label = main, outer_blocks + pmod({lot}, main_blocks), pmod({lot}, outer_blocks))"
+    own = f"if(label = main, outer_blocks + pmod({_LOT}, main_blocks), pmod({_LOT}, outer_blocks))"
     partners = "sequence(0L, outer_blocks + if(label = main, 0, main_blocks) - 1)"
     return (
         members.join(stage(layouts.where("outer_blocks > 0")), "bucket")
@@ -181,14 +183,17 @@ def _roots(rows: DataFrame, nodes: DataFrame, similarity: Similarity, stage: Sta
 
 
 def near_duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One row of (doc_id, class_id, class_size, is_first, digest) for each row of `docs`.
 
-    A class is connected by pairs that reach the threshold, and is named by its lowest id. `is_first`
-    marks the document of that id, and its exact repeats. Null and empty texts are copies of each
-    other. A null id ranks last, so `class_id` is null only if no member has an id. Rows with the
-    same id but different texts are different documents, which `digest` tells apart.
+    A class is connected by pairs that reach the threshold, and is named by its lowest id.
+    `is_first` marks the document of that id, and its exact repeats. Null and empty texts are copies
+    of each other. A null id ranks last, so `class_id` is null only if no member has an id. Rows
+    with the same id but different texts are different documents, which `digest` tells apart.
     """
     rows = docs.select(*_row_key(doc_id, text), text_or_empty(text).alias("text"))
     with staging(docs.sparkSession) as stage:
@@ -221,7 +226,10 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Exactly one row of each class, unchanged: that with the lowest id.
 

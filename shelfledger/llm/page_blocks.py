@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import batched
 from typing import NamedTuple
 
 MARKUP = re.compile(
@@ -29,7 +30,9 @@ BLOCK_TAGS = frozenset(
     section summary table tbody td tfoot th thead tr ul""".split()
 )
 BREAK_TAGS = frozenset({"br", "hr"})
-SILENT_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
+SILENT_TAGS = frozenset(
+    "audio button canvas iframe noscript object select svg template video".split()
+)
 VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
 
 # The open elements that a tag ends, where their end tags may be left out. Any block ends a `p`.
@@ -53,9 +56,14 @@ class Element:
     depth: int = 0
     is_hidden: bool = False
 
+    @property
+    def kind(self) -> tuple:
+        """Equal for siblings with the same tag and attributes."""
+        return self.parent, self.tag, self.attributes
+
 
 class Block(NamedTuple):
-    """A run of text between line breaks. `distance` counts the tree's edges from the block before."""
+    """Text between two line breaks. `distance` counts the tree's edges from the block before."""
 
     text: str
     link_share: float
@@ -73,7 +81,7 @@ class Page:
         self._link_chars, self._link_depth, self._shallowest = 0, None, 0
         parts = MARKUP.split(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
         self._add_text(parts[0])
-        for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for _, is_end, tag, attributes, text in batched(parts[1:], MARKUP.groups + 1):
             if is_end:
                 self._end(tag.lower())
             elif tag:
@@ -92,10 +100,11 @@ class Page:
         if self._current.is_hidden or not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            depth, previous = self._current.depth, self.blocks[-1].element.depth if self.blocks else 0
+            previous_depth = self.blocks[-1].element.depth if self.blocks else 0
+            distance = previous_depth + self._current.depth - 2 * self._shallowest
             share = min(self._link_chars / len(text), 1.0)
-            self.blocks.append(Block(text, share, self._current, previous + depth - 2 * self._shallowest))
-            self._shallowest = depth
+            self.blocks.append(Block(text, share, self._current, distance))
+            self._shallowest = self._current.depth
         self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -110,8 +119,8 @@ class Page:
             self._link_depth = self._current.depth if "href" in attributes.lower() else None
         hides = tag in SILENT_TAGS or bool(attributes and HIDING_ATTRIBUTE.search(attributes))
         if tag in BLOCK_TAGS or hides and not attributes.endswith("/") or self._open_tags[tag]:
-            parent = self._current
-            self._current = Element(tag, attributes, parent, parent.depth + 1, hides or parent.is_hidden)
+            parent, is_hidden = self._current, hides or self._current.is_hidden
+            self._current = Element(tag, attributes, parent, parent.depth + 1, is_hidden)
             self.elements.append(self._current)
             self._open_tags[tag] += 1
 

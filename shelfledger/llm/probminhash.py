@@ -76,7 +76,8 @@ def signatures(texts: list[Shingles], size: int) -> np.ndarray:
     """
     hashes, rates = (np.concatenate(each) for each in zip(*texts))
     owners = np.repeat(np.arange(len(texts)), [len(each.hashes) for each in texts])
-    first_times, winners = np.full(len(texts) * size, np.inf), np.zeros(len(texts) * size, np.uint64)
+    first_times = np.full(len(texts) * size, np.inf)
+    winners = np.zeros(len(texts) * size, np.uint64)
     clocks, drawn = np.zeros(len(hashes)), 0
     while len(hashes):
         steps = max(min(ARRIVALS_PER_ROUND // len(hashes), drawn // 2), 1)

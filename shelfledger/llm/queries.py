@@ -97,7 +97,7 @@ def rotating_weights(sources: list[Source]) -> Weights:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix by `rotating_weights`, as large as the corpus, takes of each document."""
+    """What a mix by `rotating_weights`, as large as the corpus, takes of each document."""
     docs = read_corpus_table(spark, data_dir, "documents")
     sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("words")))
     mix = mix_sources(sizes, rotating_weights, size=F.col("words"), key=("doc_id", "words"))

@@ -134,8 +134,8 @@ def _telling_terms(sample: DataFrame, counts: dict[bool, int], training: Trainin
         terms, found = find_terms(texts)
         return {"terms": lists_of(terms.take(found.terms), found.texts, found.count)}
 
-    seen = F.count_if("is_positive")
-    expected = F.greatest(F.count_if(~F.col("is_positive")), F.lit(1)) * counts[True] / counts[False]
+    seen, elsewhere = F.count_if("is_positive"), F.count_if(~F.col("is_positive"))
+    expected = F.greatest(elsewhere, F.lit(1)) * counts[True] / counts[False]
     evidence = seen * F.log(seen / expected) - seen + expected
     ranked = (
         with_computed(sample, listed, "terms array<string>", F.col("text"))
@@ -158,7 +158,8 @@ def _examples(sample: DataFrame, terms: list[str]) -> Examples:
     rows = with_computed(sample, listed, "terms array<int>", F.col("text"))
     table = rows.select(F.xxhash64("text").alias("lot"), "terms").toArrow().sort_by("lot")
     lists = table["terms"].combine_chunks()
-    return Examples(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), len(lists))
+    holders = pc.list_parent_indices(lists).to_numpy()
+    return Examples(holders, lists.flatten().to_numpy(), len(lists))
 
 
 def fit_toxicity(
@@ -173,15 +174,16 @@ def fit_toxicity(
     Without examples of either kind, the model has no terms and gives every text the prior.
     """
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
-    drawn = _sample(positives, text, training.max_positives).withColumn("is_positive", F.lit(True))
-    rest = _sample(unlabelled, text, training.max_unlabelled).withColumn("is_positive", F.lit(False))
+    drawn = _sample(positives, text, training.max_positives).selectExpr("*", "true AS is_positive")
+    rest = _sample(unlabelled, text, training.max_unlabelled).selectExpr("*", "false")
     with staging(positives.sparkSession) as stage:
         sample = stage(drawn.union(rest))
         counts = dict(sample.groupBy("is_positive").count().collect())
         if len(counts) < 2:
             return ToxicityModel([], np.log([prior / (1 - prior)]))
         terms = _telling_terms(sample, counts, training)
-        toxic, mixed = (_examples(sample.where(F.col("is_positive") == kind), terms) for kind in (True, False))
+        toxic = _examples(sample.where("is_positive"), terms)
+        mixed = _examples(sample.where("NOT is_positive"), terms)
     return ToxicityModel(terms, minimise_risk(toxic, mixed, len(terms) + 1, prior, training))
 
 
