@@ -46,7 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's packed token ids, none for a null text, with digests of them and their decoding."""
+    """Every row's packed token ids, none for a null text, and the digests of the round trip."""
     return queries.round_trip_digests(docs).select(
         "doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lang", "source", "token_ids"
     )
