@@ -106,27 +106,39 @@ def route(
     return {pattern: [network.flow(arc) for arc in each] for pattern, each in arcs.items()}
 
 
-def draw(sizes: np.ndarray, demands: Sequence[int], passes: int) -> list[list[int]]:
-    """For each demand, the positions of documents whose sizes add up to nearly that much.
+def _best_swap(sizes: np.ndarray, spare: np.ndarray, taken: np.ndarray, gap: int) -> list[int]:
+    """The spare document to add, and any taken one to give back, that close most of the gap."""
+    by_size = taken[np.argsort(sizes[taken], kind="stable")]
+    refunds = np.append(0, sizes[by_size])
+    above = np.searchsorted(refunds, sizes[spare] - gap)
+    options = np.stack([above - 1, above]).clip(0, len(by_size))
+    misses = np.abs(gap - sizes[spare] + refunds[options])
+    if misses.min(initial=gap) >= gap:
+        return []
+    best = np.unravel_index(misses.argmin(), misses.shape)
+    return [spare[best[1]], *by_size[: options[best]][-1:]]
+
+
+def draw(sizes: np.ndarray, demands: Sequence[int], passes: int) -> list[np.ndarray]:
+    """For each demand, how many copies of each document add up to nearly that much.
 
     Documents are taken in order, less used ones first, and at most `passes` times. One that is too
-    large for what is left is passed over, unless taking it in the end comes nearer to the demand.
+    large for what is left is passed over. In the end, one swap may bring the sum nearer.
     """
-    uses, chosen = np.where(sizes > 0, 0, passes), []
+    uses, drawn = np.where(sizes > 0, 0, passes), []
     for demand in demands:
-        chosen.append([])
+        before = uses.copy()
         for used in range(passes):
             for at in np.flatnonzero(uses == used).tolist():
                 if sizes[at] <= demand:
                     demand -= sizes[at]
                     uses[at] += 1
-                    chosen[-1].append(at)
-        nearer = np.flatnonzero((uses < passes) & (sizes < 2 * demand))
-        if len(nearer):
-            at = int(nearer[sizes[nearer].argmin()])
-            uses[at] += 1
-            chosen[-1].append(at)
-    return chosen
+        returnable = np.flatnonzero((uses > before) & (uses == passes))
+        swapped = _best_swap(sizes, np.flatnonzero(uses < passes), returnable, demand)
+        for at, change in zip(swapped, (1, -1)):
+            uses[at] += change
+        drawn.append(uses - before)
+    return drawn
 
 
 def _draw_block(block: pa.Table) -> pa.Table:
@@ -135,11 +147,11 @@ def _draw_block(block: pa.Table) -> pa.Table:
     sizes, whole = block["size"].to_numpy(), max(pool_size, 1)
     demands = [round(Fraction(amount * int(sizes.sum()), whole)) for amount in amounts]
     taken_for: list[list[Source]] = [[] for _ in sizes]
-    for source, chosen in zip(pattern, draw(sizes, demands, ceil(Fraction(sum(amounts), whole)))):
-        for at in chosen:
-            taken_for[at].append(source)
-    sources = pa.array(taken_for, pa.list_(pa.string()))
-    return block.select(["document", "size"]).append_column("taken_for", sources)
+    for source, copies in zip(pattern, draw(sizes, demands, ceil(Fraction(sum(amounts), whole)))):
+        for sources, count in zip(taken_for, copies.tolist()):
+            sources += [source] * count
+    column = pa.array(taken_for, pa.list_(pa.string()))
+    return block.select(["document", "size"]).append_column("taken_for", column)
 
 
 def _pools(entries: DataFrame) -> dict[Pattern, Pool]:
