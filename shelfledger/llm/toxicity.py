@@ -3,7 +3,10 @@
 It follows Kiryo, Niu, du Plessis and Sugiyama, "Positive-Unlabeled Learning with Non-Negative Risk
 Estimator" (2017). The loss on clean text is estimated as the loss on all text, less the known share
 of toxic text times the loss on the toxic examples. A model that memorises its examples drives that
-estimate below zero, and is pushed back.
+estimate below zero, so it counts only down to zero.
+
+The floor applies to each group of texts with the same most telling term. With a single floor for
+all, the gain from memorising one group would pay for false alarms in another.
 """
 
 from typing import NamedTuple
@@ -34,7 +37,7 @@ class Training(NamedTuple):
     max_terms: int = 1_000
     min_evidence: float = 3.0
     sparsity: float = 0.05
-    steps: int = 600
+    steps: int = 400
     step_size: float = 0.1
 
 
@@ -45,27 +48,32 @@ class Examples(NamedTuple):
     terms: np.ndarray
     count: int
 
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        """The log odds of each text. The last weight is the intercept."""
+    def hazards(self, weights: np.ndarray) -> np.ndarray:
+        """For each text, the sum of its terms' weights and the last weight, which all share."""
         return np.bincount(self.texts, weights[self.terms], self.count) + weights[-1]
 
     def mean_gradient(self, slopes: np.ndarray, size: int) -> np.ndarray:
-        """The gradient of the mean loss, from the slope of each text's loss in its margin."""
+        """The gradient of the mean loss, from the slope of each text's loss in its hazard."""
         by_term = np.bincount(self.terms, slopes[self.texts], size - 1)
         return np.append(by_term, slopes.sum()) / self.count
 
+    def groups(self, size: int) -> np.ndarray:
+        """The lowest term number in each text; that of the last weight if it has no term."""
+        groups = np.full(self.count, size - 1)
+        np.minimum.at(groups, self.texts, self.terms)
+        return groups
+
 
 class ToxicityModel(NamedTuple):
-    """A logistic model over the presence of terms. The last weight is the intercept."""
+    """A noisy-or model: a text is clean with the chance exp(-hazard).
+
+    Terms can only raise a score, so harmless padding cannot hide an insult.
+    """
 
     terms: list[str]
     weights: np.ndarray
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
 def _terms_of(distinct_words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased runs of letters and digits and their stems, each with its word's number."""
     pieces = pc.split_pattern_regex(pc.utf8_lower(distinct_words), r"[^\pL\pM\pN]+")
@@ -95,29 +103,31 @@ def find_terms(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array
 def minimise_risk(
     positives: Examples, unlabelled: Examples, size: int, prior: float, training: Training
 ) -> np.ndarray:
-    """Minimise the non-negative risk under the logistic loss, with Adam.
+    """Minimise the non-negative risk under the log loss, with Adam on the weights' logarithms.
 
-    Terms can only raise a score, so harmless padding cannot hide an insult. A small price on each
-    weight leaves the work to as few terms as can do it.
+    The loss of calling a text clean is its hazard. A small price on each term's weight leaves the
+    work to as few terms as can do it.
     """
-    weights = np.append(np.zeros(size - 1), np.log(prior / (1 - prior)))
+    log_weights = np.append(np.full(size - 1, -4.0), np.log(prior))
     price = np.append(np.full(size - 1, training.sparsity * prior / positives.count), 0)
+    toxic_groups, mixed_groups = positives.groups(size), unlabelled.groups(size)
     mean, square = np.zeros(size), np.zeros(size)
     for step in range(1, training.steps + 1):
-        toxic, mixed = positives.margins(weights), unlabelled.margins(weights)
-        clean_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, toxic).mean()
-        clean_gradient = unlabelled.mean_gradient(_sigmoid(mixed), size)
-        clean_gradient -= prior * positives.mean_gradient(_sigmoid(toxic), size)
-        if clean_risk < 0:
-            gradient = price - clean_gradient
-        else:
-            toxic_gradient = prior * positives.mean_gradient(_sigmoid(toxic) - 1, size)
-            gradient = price + clean_gradient + toxic_gradient
+        weights = np.exp(log_weights)
+        toxic, mixed = positives.hazards(weights), unlabelled.hazards(weights)
+        clean_risks = np.bincount(mixed_groups, mixed, size) / unlabelled.count
+        clean_risks -= prior * np.bincount(toxic_groups, toxic, size) / positives.count
+        is_above_floor = (clean_risks > 0).astype(float)
+        toxic_slopes = np.exp(-toxic) / np.expm1(-toxic) - is_above_floor[toxic_groups]
+        gradient = weights * (
+            price
+            + unlabelled.mean_gradient(is_above_floor[mixed_groups], size)
+            + prior * positives.mean_gradient(toxic_slopes, size)
+        )
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
-        weights -= training.step_size * direction
-        weights[:-1] = np.maximum(weights[:-1], 0)
-    return weights
+        log_weights -= training.step_size * direction
+    return np.exp(log_weights)
 
 
 def _sample(docs: DataFrame, text: str, limit: int) -> DataFrame:
@@ -128,7 +138,7 @@ def _sample(docs: DataFrame, text: str, limit: int) -> DataFrame:
 
 
 def _telling_terms(sample: DataFrame, counts: dict[bool, int], training: Training) -> list[str]:
-    """The terms that more positives hold than their rate in the unlabelled texts explains."""
+    """The terms that more positives hold than their unlabelled rate explains, best first."""
 
     def listed(texts: pa.Array) -> dict:
         terms, found = find_terms(texts)
@@ -180,7 +190,7 @@ def fit_toxicity(
         sample = stage(drawn.union(rest))
         counts = dict(sample.groupBy("is_positive").count().collect())
         if len(counts) < 2:
-            return ToxicityModel([], np.log([prior / (1 - prior)]))
+            return ToxicityModel([], -np.log1p([-prior]))
         terms = _telling_terms(sample, counts, training)
         toxic = _examples(sample.where("is_positive"), terms)
         mixed = _examples(sample.where("NOT is_positive"), terms)
@@ -195,7 +205,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     known = pa.array(model.terms, pa.string())
 
     def scored(texts: pa.Array) -> dict:
-        scores = _sigmoid(find_terms(texts, known)[1].margins(model.weights))
+        scores = -np.expm1(-find_terms(texts, known)[1].hazards(model.weights))
         return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
     return with_computed(docs, scored, "score double, predicted int", text_or_empty(text))
