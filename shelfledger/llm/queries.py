@@ -16,7 +16,7 @@ from shelfledger.llm.mixing import Source, Weights, mix_sources, word_count
 from shelfledger.llm.near_dedup import near_duplicate_classes
 from shelfledger.llm.quality import judge_quality
 from shelfledger.llm.token_counts import count_tokens
-from shelfledger.llm.toxicity import fit_toxicity, score_toxicity
+from shelfledger.llm.toxicity import confirmed_examples, fit_toxicity, score_toxicity
 from shelfledger.llm.url_filter import judge_urls
 from shelfledger.llm.vocabulary import tokenizer_file
 from shelfledger.storage.files import Folder
@@ -86,7 +86,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(fold != 0)
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    positives = docs.join(labels.where("toxic = 1"), "doc_id", "left_semi")
+    positives = confirmed_examples(docs, labels.where("toxic = 1"))
     scored = score_toxicity(docs, fit_toxicity(positives, docs, prior))
     return scored.select("doc_id", fold.eqNullSafe(0).alias("held_out"), "score", "predicted")
 
@@ -164,4 +164,4 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near duplicates, which is named by its lowest id."""
     classes = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
-    return classes.select("doc_id", "class_id", "class_size")
+    return classes.select("doc_id", "class_id")

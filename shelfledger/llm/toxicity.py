@@ -172,6 +172,14 @@ def _examples(sample: DataFrame, terms: list[str]) -> Examples:
     return Examples(holders, lists.flatten().to_numpy(), len(lists))
 
 
+def confirmed_examples(
+    docs: DataFrame, confirmed: DataFrame, training: Training = Training(), doc_id: str = "doc_id"
+) -> DataFrame:
+    """The documents of up to `max_positives` confirmed ids. So bounded, the ids are broadcast."""
+    ids = confirmed.select(doc_id).distinct().orderBy(F.xxhash64(doc_id), doc_id)
+    return docs.join(F.broadcast(ids.limit(training.max_positives)), doc_id, "left_semi")
+
+
 def fit_toxicity(
     positives: DataFrame,
     unlabelled: DataFrame,
