@@ -40,6 +40,9 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 SENTENCE_ENDS = ".!?…。\"”»"
 
+# An element with the title and more text than this is the page's subject, whatever its name.
+SUBJECT_CHARS = 500
+
 # Log odds that the markup adds to those of a block's shape, which are kept within the limit.
 SHAPE_LIMIT = 5.0
 IN_FRAME, IN_ARTICLE, IN_MAIN, OUTSIDE = -15.0, 7.0, 3.0, -7.0
@@ -119,7 +122,8 @@ class Layout:
             words = {element.tag, *map(str.lower, NAME_WORD.findall(names))}
             is_header = "header" in words and element not in in_content
             is_named = is_header or "form" in words or not FRAME_WORDS.isdisjoint(words)
-            is_wrapper = element in titled and 2 * chars[element] > chars[self._root]
+            has_prose = chars[element] > min(chars[self._root] / 2, SUBJECT_CHARS)
+            is_wrapper = element in titled and (has_prose or element.tag == "article")
             if element.tag in FRAME_TAGS or element.tag == "header" and is_header:
                 frame.add(element)
             elif element.tag != "main" and (element.parent in frame or is_named and not is_wrapper):

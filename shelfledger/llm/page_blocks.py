@@ -19,6 +19,8 @@ MARKUP = re.compile(
            | \Z )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Python refuses numbers of thousands of digits. Eight are enough to be no character.
+LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 HIDING_ATTRIBUTE = re.compile(
     r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE
 )
@@ -92,7 +94,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._current.is_hidden:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             if self._link_depth is not None:
                 self._link_chars += len(" ".join(self._pieces[-1].split()))
 

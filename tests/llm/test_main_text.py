@@ -32,6 +32,8 @@ PAGES = {
     "named containers": f"""<div class="cookieBanner">{OTHER}<button>OK</button></div>
         <div class="page has-sidebar"><div id="menu"><ul>{MENU}</ul></div>
         <div class="post">{BODY}</div><div class="sidebar"><p>{OTHER}</div></div>""",
+    "a misleading name": f"""<article class="has-comments">{BODY}</article>
+        <div id="comments">{COMMENTS}</div>""",
     "a form around everything": f"<form><ul>{MENU}</ul><div>{BODY}</div><div>© 2026</div></form>",
     "meaningless names": f"""<div class="x1"><ul>{MENU}</ul></div><div class="x2">{BODY}</div>
         <div class="x3">{COMMENTS}</div><div class="x4">{OTHER}</div>""",
@@ -58,10 +60,12 @@ def test_the_article_is_found_in_pages_with(kind, fitted_weights):
         ('<p>a<script>x = "</p>"</script><!-- <p>b --><style>p{}</style>c', "ac"),
         ('<p title="a > hidden b">a<span hidden><span>b</span>b</span>c<svg/>d', "acd"),
         ('<p>a<div style="display: none"><p>b</div><p>c<noscript>d</noscript>', "a\nc"),
+        (f"<p>&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\N{REPLACEMENT CHARACTER}"),
         ("<p>cut off in a <a hre", "cut off in a"),
         ("<p>cut off in a <script>var x", "cut off in a"),
         ("<header><h1>Title</h1></header><p>Text", "Title\nText"),
     ],
+    ids=lambda value: value[:20],
 )
 def test_markup_within_an_article(html, text):
     assert main_text(f"<title>Site</title><article>{html}") == text
