@@ -33,12 +33,12 @@ PRIOR_WEIGHT = 20
 def _with_features(prices: DataFrame) -> DataFrame:
     # The day and the flag share one number, so that a plain maximum finds the last known flag.
     history = named(
-        last_known=f"max(unix_date(price_date) * 2 + int(is_on_sale)) {_EARLIER_DAYS}",
-        past_share=f"avg(int(is_on_sale)) {_EARLIER_DAYS}",
-        on_sale="coalesce(is_on_sale, false)",
+        last_known=f"max(unix_date(price_date) * 2 + int(on_sale)) {_EARLIER_DAYS}",
+        past_share=f"avg(int(on_sale)) {_EARLIER_DAYS}",
     )
     features = named(**{name: f"pmod({sql}, {values})" for name, (sql, values) in FEATURES.items()})
-    return prices.select(*PRICE_KEY, *history).select(*PRICE_KEY, "on_sale", *features)
+    flags = prices.select(*PRICE_KEY, *named(on_sale="coalesce(is_on_sale, false)"))
+    return flags.select("*", *history).select(*PRICE_KEY, "on_sale", *features)
 
 
 def _cell_forecasts(training: DataFrame) -> list[float]:

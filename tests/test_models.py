@@ -81,6 +81,14 @@ def test_a_forecast_uses_nothing_of_its_own_day(spark):
     assert all(0 <= probability <= 1 for *_, probability in on_sale)
 
 
+def test_a_null_sale_flag_forecasts_like_a_false_one(spark):
+    def forecasts(no_sale):
+        history = [price("1", "a", ago, 1, is_on_sale=ago % 5 < 2 or no_sale) for ago in range(30)]
+        return rows_of(sale_forecasts(frame(spark, "store_prices", history), day(6)))
+
+    assert forecasts(None) == forecasts(False)
+
+
 def _spread(*groups):
     return sum(np.var(group) * len(group) for group in groups if len(group))
 
