@@ -105,7 +105,8 @@ def _kinds(product_words: DataFrame, kinds: DataFrame) -> DataFrame:
     """Each product's most telling kind word; one spelt out or of its own category has priority."""
     shortened = f"left(kind, {ABBREVIATION_LENGTH}) || '.'"
     spellings = F.expr(f"explode(array_distinct(array(kind, kind || '.', {shortened})))")
-    matches = product_words.join(kinds.withColumn("word", spellings), "word").selectExpr(
+    spelt = kinds.withColumn("word", spellings)
+    matches = salted_join(product_words, spelt, ["word"], ["barcode"]).selectExpr(
         "barcode",
         "kind",
         "kind_category AS category",

@@ -41,7 +41,7 @@ def answered_scans(lookups: DataFrame, products: DataFrame, prices: DataFrame) -
 
     Each barcode and day is answered once, however often it was scanned.
     """
-    scans = scans_with_copies(lookups).select("lookup_id", *PRODUCT_DAY)
+    scans = materialize(scans_with_copies(lookups).select("lookup_id", *PRODUCT_DAY).distinct())
     offers = prices.where(on_days(days_of(scans))).where("current_price IS NOT NULL")
     answers = (
         scans.select(*PRODUCT_DAY)
@@ -49,7 +49,7 @@ def answered_scans(lookups: DataFrame, products: DataFrame, prices: DataFrame) -
         .join(_price_ranges(offers), PRODUCT_DAY, "left")
         .join(products.select("barcode", "name"), "barcode", "left")
     )
-    return salted_join(scans.distinct(), answers, PRODUCT_DAY, ["lookup_id"]).selectExpr(
+    return salted_join(scans, answers, PRODUCT_DAY, ["lookup_id"]).selectExpr(
         "lookup_id",
         "barcode",
         "name",
@@ -96,13 +96,13 @@ def cheapest_baskets(lookups: DataFrame, prices: DataFrame) -> DataFrame:
         others, offers, PRODUCT_DAY, ["visit_id"], fan_out=STORES_PER_PRODUCT
     )
     visit = ["visit_id", "price_date", "basket_size", "split_total"]
-    stores = (
+    stores = materialize(
         other_offers.selectExpr(*visit, "staple AS barcode", "store", "current_price")
         .union(baskets.where("barcode = staple").selectExpr(*visit, "staple", "best_store", "NULL"))
         .groupBy(*visit, "barcode", "store")
         .agg(*named(others="count(current_price)", others_total="sum(current_price)"))
     )
-    with_staple = stores.join(offers, list(PRICE_KEY), "left").selectExpr(
+    with_staple = salted_join(stores, offers, PRICE_KEY, ["visit_id"], "left").selectExpr(
         *visit,
         "store",
         "others + int(current_price IS NOT NULL) AS covered",
