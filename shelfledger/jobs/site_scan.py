@@ -9,23 +9,27 @@ from shelfledger.discovery.availability import file_availability
 from shelfledger.discovery.findings import SCANNED_KINDS, findings_summary, site_findings
 from shelfledger.discovery.pages import current_pages
 from shelfledger.sources.tables import Tables
-from shelfledger.storage.scratch import staging
+from shelfledger.storage.scratch import Stage, materialize, staging
 from shelfledger.storage.warehouse import Warehouse
 
 SUMMARY_TABLE = "site_findings_summary"
 
 
+def find_on_sites(tables: Tables, today: date, stage: Stage = materialize) -> DataFrame:
+    """What the current pages of all sites reveal."""
+    patterned = tables.chains_loaded_by("pattern_csv")
+    expected_files = file_availability(tables["shops"], tables["price_files"], patterned, today)
+    return site_findings(stage(current_pages(tables["site_pages"], *SCANNED_KINDS)), expected_files)
+
+
 def scan_sites(tables: Tables, warehouse: Warehouse, today: date) -> DataFrame:
     """Write what the fetched pages reveal as `site_findings`, and return it.
 
     The same findings go to a new folder under `discovery_reports` as JSON lines in UTF-8, and their
     counts per site and kind to `site_findings_summary`.
     """
-    patterned = tables.chains_loaded_by("pattern_csv")
-    expected_files = file_availability(tables["shops"], tables["price_files"], patterned, today)
     with staging(warehouse.spark) as stage:
-        pages = stage(current_pages(tables["site_pages"], *SCANNED_KINDS))
-        findings = warehouse.save("site_findings", site_findings(pages, expected_files))
+        findings = warehouse.save("site_findings", find_on_sites(tables, today, stage))
     findings.write.json(f"{warehouse.root}/discovery_reports/{today}-{time.time_ns()}")
     warehouse.save(SUMMARY_TABLE, findings_summary(findings))
     return findings

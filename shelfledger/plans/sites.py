@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.discovery import availability, listings, locations, manifests, sitemaps
-from shelfledger.jobs.site_scan import SUMMARY_TABLE, scan_sites
+from shelfledger.discovery.findings import findings_summary
+from shelfledger.jobs.site_scan import find_on_sites, scan_sites
 from shelfledger.plans import sql_parts as sql
 from shelfledger.plans.files import FILE_NAME_FIELDS_SQL
 from shelfledger.settings import EXPORT_DAY, RETENTION_DAYS
@@ -135,9 +136,7 @@ def discovery_summary(spark: SparkSession, data_dir: str, today: date = EXPORT_D
     `found` counts with repeats and `different` without. A site whose counts drop has changed its
     pages.
     """
-    warehouse = Warehouse.scratch(spark)
-    scan_sites(Tables(spark, data_dir), warehouse, today)
-    return warehouse.read(SUMMARY_TABLE)
+    return findings_summary(find_on_sites(Tables(spark, data_dir), today))
 
 
 def file_availability(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
