@@ -11,9 +11,9 @@ NEWEST_FETCH = ("fetched_at", "fetch_id")
 def current_pages(site_pages: DataFrame, *kinds: str) -> DataFrame:
     """The newest fetch of each url, if it succeeded and is of one of the given kinds.
 
-    A newer failed fetch hides an older good one. Every fetch competes, but only bodies that can be
-    used go through the shuffle.
+    A newer failed fetch hides an older good one. Every fetch competes, but only with three narrow
+    columns. Bodies have a scan of their own, which any filter on the result reaches.
     """
-    usable = F.col("kind").isin(*kinds) & (F.col("http_status") == 200)
-    fetches = site_pages.withColumn("body", F.when(usable, F.col("body")))
-    return last_per_key(fetches, ["url"], NEWEST_FETCH).where(usable)
+    newest = last_per_key(site_pages.select("url", *NEWEST_FETCH), ["url"], NEWEST_FETCH)
+    usable = site_pages.where(F.col("kind").isin(*kinds) & (F.col("http_status") == 200))
+    return usable.join(newest.select("fetch_id"), "fetch_id", "left_semi")

@@ -1,21 +1,82 @@
 """Reading JSON whose keys and types vary, through Spark's variant type."""
 
-from pyspark.sql import Column
+import json
+import uuid
+from decimal import Decimal
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions import computed_once
 from shelfledger.functions.text import non_empty
 
 # The JSON spellings of a value that says nothing.
 _NO_VALUE = r'\A(?:null|""|-?0(?:\.0*)?)\z'
 
 
-def parsed(body: Column | str) -> Column:
-    """The body as a variant, or null unless all of it is one well-formed JSON value."""
-    # Spark's parser stops after the first value and ignores the rest. So the body is made a member
-    # of an object, and only counts if the member after it is reached and no other has appeared.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')))
-    members = F.array(read_as(wrapped, "map<string, variant>"))
-    return F.get(F.filter(members, lambda each: F.size(each) == 2), 0)["body"]
+def _parsed(body: Column) -> Column:
+    """The body as a variant, or null unless Spark reads all of it as one JSON value."""
+    # Spark's parser stops after the first value and ignores the rest. So the body is put into an
+    # array, and only counts if the next element is a marker that no body can know.
+    marker = uuid.uuid4().hex
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{marker}"]')))
+    is_whole = F.filter(
+        F.array(wrapped), lambda each: F.try_variant_get(each, "$[1]", "string") == marker
+    )
+    return F.try_variant_get(F.get(is_whole, 0), "$[0]", "variant")
+
+
+def _written(value: object) -> str:
+    """A value as JSON again, with every digit of its numbers."""
+    if isinstance(value, dict):
+        members = (f"{json.dumps(key)}:{_written(each)}" for key, each in value.items())
+        return "{" + ",".join(members) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_written, value)) + "]"
+    return str(value) if isinstance(value, Decimal) else json.dumps(value)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _element_texts(body: str | None, key: str | None, is_array_wanted: bool) -> list[str] | None:
+    try:
+        page = json.loads(body or "", parse_float=Decimal, parse_constant=_refuse)
+        found = page.get(key) if isinstance(page, dict) else page if is_array_wanted else None
+        return list(map(_written, found)) if isinstance(found, list) else None
+    except (ValueError, ArithmeticError, RecursionError):
+        return None
+
+
+def with_elements(
+    pages: DataFrame, body: Column, key: Column | None = None, or_whole: Column | None = None
+) -> DataFrame:
+    """The pages with the `elements` of the array in their body; null if there is no sound one.
+
+    The array is the member `key` of an object, `or_whole` body, which is the default. Spark gives
+    up on a page that is too large for one variant and, unless the session says otherwise, on one
+    that repeats a key. Only such pages go through Python, which cuts them into their elements and
+    keeps the last value of a repeated key.
+    """
+    key = F.lit(None).cast("string") if key is None else key
+    or_whole = F.lit(True) if or_whole is None else or_whole
+
+    def array_in(page: Column) -> Column:
+        path = F.concat(F.lit('$["'), key, F.lit('"]'))
+        inner = F.try_variant_get(page, path, "array<variant>")
+        return F.coalesce(F.when(or_whole, read_as(page, "array<variant>")), inner)
+
+    def cut(bodies: pa.Array, keys: pa.Array, wholes: pa.Array) -> pa.Array:
+        found = map(_element_texts, bodies.to_pylist(), keys.to_pylist(), wholes.to_pylist())
+        return pa.array(list(found), pa.list_(pa.string()))
+
+    at_once = F.get(F.transform(F.array(_parsed(body)), array_in), 0)
+    texts = F.arrow_udf(cut, "array<string>")(F.when(F.isnull("elements"), body), key, or_whole)
+    one_by_one = F.transform(texts, lambda text: F.try_parse_json(text))
+    read = pages.withColumn("elements", computed_once(at_once))
+    return read.withColumn("elements", computed_once(F.coalesce("elements", one_by_one)))
 
 
 def member(value: Column | str, key: str, data_type: str = "variant") -> Column:
@@ -28,11 +89,6 @@ def read_as(value: Column | str, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 
 
-def elements(value: Column | str) -> Column:
-    """The elements of an array, or null if the value is no array."""
-    return read_as(value, "array<variant>")
-
-
 def first_text(value: Column | str, keys: tuple[str, ...]) -> Column:
     """The first of the object's members that is a non-empty text."""
     return F.coalesce(*(non_empty(member(value, key, "string")) for key in keys))

@@ -22,9 +22,11 @@ UNKNOWN_CHAIN = "Unknown"
 _EXACT_PRICE = "decimal(38,24)"
 
 
-def _answer() -> Column:
-    """The elements of a successful response's array; null for any other response."""
-    return F.when(F.col("http_status") == 200, js.elements(js.parsed("body")))
+def _answers(feed_pages: DataFrame, endpoint: str) -> DataFrame:
+    """The endpoint's responses. `answer` holds the elements of a successful one's array."""
+    pages = feed_pages.where(F.col("endpoint") == endpoint)
+    body = F.when(F.col("http_status") == 200, F.col("body"))
+    return js.with_elements(pages, body).withColumnRenamed("elements", "answer")
 
 
 def feed_items(feed_pages: DataFrame) -> DataFrame:
@@ -34,11 +36,10 @@ def feed_items(feed_pages: DataFrame) -> DataFrame:
     has its reason in `error`. `brand` and `category` are empty where the feed has no such key.
     """
     response = ("response_id", "fetched_at", "chain")
-    pages = feed_pages.where("endpoint = 'products'")
     reason = """CASE WHEN answer IS NOT NULL THEN NULL WHEN http_status IS NULL THEN 'timeout'
         WHEN http_status != 200 THEN concat('status ', http_status) ELSE 'no JSON array' END"""
     items = (
-        pages.withColumn("answer", _answer())
+        _answers(feed_pages, "products")
         .select("*", *named(chain=f"coalesce(chain_name, '{UNKNOWN_CHAIN}')", error=reason))
         .selectExpr(*response, "error", "posexplode_outer(answer) AS (place, item)")
         .withColumns({field: js.first_given("item", keys) for field, keys in FEED_KEYS.items()})
@@ -71,8 +72,8 @@ def chain_lists(feed_pages: DataFrame, chains: list[Chain]) -> DataFrame:
         given = (js.member(entry, key, "string") for key in ("name", "id"))
         return F.coalesce(*given, F.lit(UNKNOWN_CHAIN))
 
-    answered = feed_pages.where("endpoint = 'chains'").select(
-        "response_id", F.transform(_answer(), name_of).alias("names")
+    answered = _answers(feed_pages, "chains").select(
+        "response_id", F.transform("answer", name_of).alias("names")
     )
     return (
         answered.select(
