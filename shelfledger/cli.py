@@ -33,6 +33,7 @@ from shelfledger.sources.tables import Tables, names_of
 from shelfledger.sources.uploads import uploaded_archives, uploaded_files
 from shelfledger.storage.scratch import own_scratch
 from shelfledger.storage.warehouse import Warehouse
+from shelfledger.streaming import monitors
 from shelfledger.streaming.catalogue import STREAMS, forget_before
 
 
@@ -231,10 +232,15 @@ def _scan_sites(call: Call) -> None:
     call.show("Findings", call.warehouse.read(site_scan.SUMMARY_TABLE).orderBy("site", "finding"))
 
 
-@_command("compact-history", WAREHOUSE)
+@_command(
+    "compact-history",
+    WAREHOUSE,
+    _option("--landed", metavar="DIR", help="start a new history from the stored_periods there"),
+)
 def _compact_history(call: Call) -> None:
     """Extend the table of price periods, which outlives the daily rows. Run before retention."""
-    call.show("Periods", cleanup.compact_history(call.warehouse))
+    exported = call.tables["stored_periods"] if call.landed else None
+    call.show("Periods", cleanup.compact_history(call.warehouse, exported))
 
 
 @_command("retention", WAREHOUSE, TODAY, RETENTION)
@@ -279,6 +285,13 @@ def _runs(call: Call) -> None:
     call.show("Runs", runs.latest_runs(run_log.logged_runs(call.warehouse), call.rows))
 
 
+@_command("progress", WAREHOUSE)
+def _progress(call: Call) -> None:
+    """Show how far each chain has come in the latest run that loads it, even while that works."""
+    monitors.track_chains(run_log.own_events(call.warehouse, as_stream=True), call.warehouse)
+    call.show("Chains", monitors.latest_chain_status(call.warehouse).orderBy("chain"))
+
+
 @_command(
     "stream",
     _option("name", choices=STREAMS),

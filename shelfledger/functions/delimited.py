@@ -47,6 +47,12 @@ def separator_name(separator: Column | str) -> Column:
     return looked_up(separator, {mark: name for name, mark in SEPARATORS.items()})
 
 
+def without_leading_blanks(text: Column | str, separator: Column | str) -> Column:
+    """The text without the blanks that its fields start with. Blanks within quotes stay."""
+    field = _with_separator(rf" *+({_FIELD}(?:~|\r?\n|\z))", separator)
+    return F.regexp_replace(text, field, F.lit("$1"))
+
+
 def split_records(text: Column, separator: Column | str) -> Column:
     """The records of a text. They end at LF or CRLF outside quotes; empty lines are none."""
     records = F.when(

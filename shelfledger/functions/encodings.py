@@ -1,5 +1,7 @@
 """Deciding each file's encoding and decoding it, without leaving the JVM."""
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ _UNDEFINED_IN_WINDOWS = "[{}]".format(
 )
 
 
+def with_utf16_mark(content: Column) -> Column:
+    """The content with a byte order mark, if it starts like ASCII text in UTF-16 without one."""
+    first, second = (F.substring(content, place, 1) == F.lit(b"\0") for place in (1, 2))
+    mark = F.when(second, F.lit(codecs.BOM_UTF16_LE)).when(first, F.lit(codecs.BOM_UTF16_BE))
+    return F.coalesce(F.concat(mark, content), content)
+
+
 def detected_encoding(content: Column) -> Column:
     """The first of utf-8-sig, utf-16, utf-8, windows-1250 and latin-1 that decodes all bytes."""
     as_utf8 = content.cast("string")

@@ -48,6 +48,12 @@ def list_day(file_name: Column | str, landed_at: Column | str) -> Column:
     return F.coalesce(file_date(file_name), F.to_date(landed_at))
 
 
+def without_date(file_name: Column | str) -> Column:
+    """The name without its ending and without anything that is written like a date."""
+    shapes = "|".join(re.sub("[yMd]", "[0-9]", re.escape(each)) for each in DATE_FORMATS)
+    return F.regexp_replace(file_name, rf"(?<![0-9])(?:{shapes})(?![0-9])|\.[A-Za-z]+\z", "")
+
+
 def file_location(file_name: Column | str) -> Column:
     """The shop's place in the name: its last words before the date, without long numbers."""
     text = base_name(file_name)

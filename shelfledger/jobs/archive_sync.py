@@ -67,7 +67,8 @@ def sync_by_city(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     with Run(warehouse, [], "upload") as run, staging(warehouse.spark) as stage:
         lines = stage(archive_lines(archives))
         warehouse.products.upsert(_sized_products(lines))
-        merged = warehouse.prices.upsert(_city_prices(lines), days=days_of(archives, _UPLOAD_DAY))
+        days = days_of(archives, _UPLOAD_DAY)
+        merged = warehouse.prices.upsert(city_prices(lines), partitions=days)
         run.record(_outcomes(lines, _folders(lines, "prices.csv"), error=_INCOMPLETE))
     return merged.where(WAS_UPSERTED)
 
@@ -92,7 +93,8 @@ def sync_by_shop(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
         )
         warehouse.products.upsert(last_per_key(described, ["barcode"], _LATEST_ARCHIVE_LAST_LINE))
         sound = joined.join(folders.where("fault IS NULL"), list(FOLDER), "left_semi")
-        merged = warehouse.prices.upsert(_shop_prices(sound), days=days_of(archives, _UPLOAD_DAY))
+        days = days_of(archives, _UPLOAD_DAY)
+        merged = warehouse.prices.upsert(_shop_prices(sound), partitions=days)
         run.record(_outcomes(lines, folders, error=f"coalesce({_INCOMPLETE}, fault)"))
     return merged.where(WAS_UPSERTED)
 
@@ -124,7 +126,8 @@ def _store_label(place: str) -> Column:
     return F.concat(capitalized("folder"), F.lit(" - "), place).alias("store")
 
 
-def _city_prices(lines: DataFrame) -> DataFrame:
+def city_prices(lines: DataFrame) -> DataFrame:
+    """One price per barcode, chain, city and day of upload, from written `archive_lines`."""
     joined = (
         _star_join(lines, barcode_before_dot("barcode"), "city")
         .where("barcode IS NOT NULL AND city IS NOT NULL")

@@ -39,6 +39,6 @@ def upsert_prices(price_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     with staging(warehouse.spark) as stage:
         incoming = stage(daily_rollup(observations(price_rows, "chain", "price_date")))
         days = days_of(incoming)
-        merged = warehouse.prices.upsert(incoming, days=days)
+        merged = warehouse.prices.upsert(incoming, partitions=days)
     other_days = warehouse.prices.read().where(~on_days(days))
     return merged.union(other_days.withColumn("outcome", F.lit("kept")))

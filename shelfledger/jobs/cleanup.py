@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfledger.functions import named
 from shelfledger.functions.barcodes import barcode_verdict
 from shelfledger.operators.days import days_of
-from shelfledger.operators.history import extended_periods, price_periods
+from shelfledger.operators.history import IS_VALID_PERIOD, extended_periods, price_periods
 from shelfledger.settings import RETENTION_DAYS
 from shelfledger.storage.scratch import materialize
 from shelfledger.storage.table import TableSpec
@@ -20,22 +20,31 @@ PRICE_PERIODS = TableSpec(
 )
 
 
-def compact_history(warehouse: Warehouse) -> DataFrame:
+def compact_history(warehouse: Warehouse, stored_periods: DataFrame | None = None) -> DataFrame:
     """Bring `price_periods` up to date with the price table, and return it.
 
-    Periods from before the price table's first day stay, so the history outlives retention.
+    A daily price replaces only its own day of its own series, so the history outlives retention. A
+    new table starts from the exported `stored_periods`; invalid ones go to `invalid_periods`.
     """
     history, prices = warehouse.table(PRICE_PERIODS), warehouse.prices.read()
-    if not history.exists():
+    if history.exists():
+        as_exported = named(compacted_at="CAST(NULL AS timestamp_ntz)", period_id="0L")
+        history.replace(extended_periods(history.read().select("*", *as_exported), prices))
+    elif stored_periods is not None:
+        warehouse.save("invalid_periods", stored_periods.where(f"NOT ({IS_VALID_PERIOD})"))
+        history.replace(extended_periods(stored_periods, prices))
+    else:
         history.replace(price_periods(prices))
-    elif days := days_of(prices):
-        history.replace(extended_periods(history.read(), prices, days[0]))
     return history.read()
 
 
 def apply_retention(warehouse: Warehouse, today: date, days: int = RETENTION_DAYS) -> None:
-    """Remove the prices that are more than `days` old. Products stay."""
+    """Remove the prices that are more than `days` old. Products stay.
+
+    Their files are deleted if this run wrote them, and otherwise become `unused_folders`.
+    """
     warehouse.prices.expire(today - timedelta(days=days))
+    warehouse.prices.purge()
 
 
 def delete_malformed_products(warehouse: Warehouse) -> DataFrame:

@@ -39,7 +39,7 @@ def sync_feed(feed_pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     with Run(warehouse, [], "feed") as run, staging(warehouse.spark) as stage:
         items = stage(feed_items(feed_pages))
         products = _upsert_products(items, warehouse)
-        prices = stage(_last_prices(items))
+        prices = stage(last_prices(items))
         merged = warehouse.prices.upsert(prices)
         by_chain = prices.rollup("chain").agg(*named(upserted="'prices'", row_count="count(*)"))
         warehouse.save(REPORT_TABLE, _product_total(products).unionByName(by_chain))
@@ -53,7 +53,8 @@ def _upsert_products(items: DataFrame, warehouse: Warehouse) -> DataFrame:
     return merged.where(WAS_UPSERTED)
 
 
-def _last_prices(items: DataFrame) -> DataFrame:
+def last_prices(items: DataFrame) -> DataFrame:
+    """The last positive price per barcode, store and day among `feed_items`."""
     priced = items.where(f"barcode IS NOT NULL AND price > 0 AND price < {AMOUNT_LIMIT}")
     offers = priced.selectExpr(
         "barcode",

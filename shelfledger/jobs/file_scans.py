@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.file_names import file_location, list_day
+from shelfledger.functions.file_names import file_location, list_day, without_date
 from shelfledger.operators.cleaning import CLEAN_FIELDS, IS_OBSERVATION
+from shelfledger.operators.picking import last_per_key
 from shelfledger.sources import price_lists
-from shelfledger.storage.scratch import materialize, staging
+from shelfledger.storage.scratch import Stage, materialize, staging
 from shelfledger.storage.warehouse import Warehouse
 
 
@@ -17,19 +18,35 @@ def logged_observations(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     The log has each document's reason for failing, and the standard fields that it lacks.
     """
-    lines = materialize(lines)
     warehouse.save("document_log", price_lists.document_outcomes(lines, "chain", "file_name"))
     return lines.where(IS_OBSERVATION).select("file_id", "line_no", "chain", *CLEAN_FIELDS)
 
 
-def located_lines(files: DataFrame, xml_chains: Sequence[str]) -> DataFrame:
-    """The lines of files of any format, with the shop's `location` and the list's `price_date`."""
+def current_files(files: DataFrame) -> DataFrame:
+    """The files that no later landing of the same url, or upload of the same list, replaces."""
+    upload = F.struct("chain", "file_name", list_day("file_name", "landed_at"))
+    landings = files.select(
+        "url", F.when(F.isnull("url"), upload).alias("upload"), "landed_at", "file_id"
+    )
+    newest = last_per_key(landings, ["url", "upload"], ["landed_at", "file_id"])
+    return files.join(newest.select("file_id"), "file_id", "left_semi")
+
+
+def located_lines(
+    files: DataFrame, xml_chains: Sequence[str], stage: Stage = materialize
+) -> DataFrame:
+    """The lines of files of any format, with the list's `price_date`, `shop` and `location`.
+
+    A shop is a site and the whole name of a list without its date. The location is a short label
+    for it, which two shops may share.
+    """
+    name = F.coalesce("member", "file_name")
     from_names = {
-        "location": file_location(F.coalesce("member", "file_name")),
+        "shop": F.concat_ws("/", "site", without_date(name)),
+        "location": file_location(name),
         "price_date": list_day("file_name", "landed_at"),
     }
-    documents = price_lists.documents_of(files.drop("site", "url"), xml_chains)
-    return price_lists.read_documents(documents.withColumns(from_names))
+    return price_lists.read_any(files.drop("url"), xml_chains, stage=stage, per_document=from_names)
 
 
 def scan_files(files: DataFrame, warehouse: Warehouse, xml_chains: Sequence[str]) -> DataFrame:
@@ -39,7 +56,7 @@ def scan_files(files: DataFrame, warehouse: Warehouse, xml_chains: Sequence[str]
     """
     origin = ("file_id", "member_no", "line_no", "chain", "location", "price_date")
     with staging(warehouse.spark) as stage:
-        lines = stage(located_lines(files, xml_chains))
+        lines = located_lines(files, xml_chains, stage)
         warehouse.save("observations", lines.where(IS_OBSERVATION).select(*origin, *CLEAN_FIELDS))
         outcomes = price_lists.document_outcomes(lines, "chain", "file_name", "file_format")
         documents = warehouse.save("document_log", outcomes)

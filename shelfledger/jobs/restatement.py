@@ -6,13 +6,28 @@ from shelfledger.functions import named
 from shelfledger.functions.prices import mean_cents_sql
 from shelfledger.operators.cleaning import observations
 from shelfledger.operators.days import days_of
-from shelfledger.operators.rollup import PRICE_KEY, combined_totals, prices_from_totals, totals
+from shelfledger.operators.rollup import (
+    PRICE_KEY,
+    combined_totals,
+    daily_rollup,
+    prices_from_totals,
+    totals,
+)
 from shelfledger.storage.scratch import Stage, materialize, staging
 from shelfledger.storage.warehouse import Warehouse
 
 PRICE_LIST = ["chain", "file_name", "price_date"]
 
 
+def load_earliest_versions(price_rows: DataFrame, warehouse: Warehouse) -> None:
+    """Upsert the prices as they stood before any corrected list came."""
+    with staging(warehouse.spark) as stage:
+        versions = price_rows.join(stage(_corrected_lists(price_rows)), PRICE_LIST, "left")
+        earliest = versions.where("earliest IS NULL OR file_id = earliest")
+        prices = daily_rollup(observations(earliest, "chain", "price_date"))
+        warehouse.prices.upsert(prices, partitions=days_of(price_rows))
+
+
 def restate_corrected_lists(price_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Restate the prices of chains and days with a corrected list, from the latest versions only.
 
@@ -22,7 +37,8 @@ def restate_corrected_lists(price_rows: DataFrame, warehouse: Warehouse) -> Data
     with staging(warehouse.spark) as stage:
         parts = materialize(_totals_by_version(price_rows, stage))
     restated = prices_from_totals(combined_totals(parts.where("in_new")))
-    warehouse.prices.upsert(restated, days=days_of(parts), withdrawn=parts.where("NOT in_new"))
+    superseded = parts.where("NOT in_new")
+    warehouse.prices.upsert(restated, partitions=days_of(parts), withdrawn=superseded)
     return _changes(parts)
 
 

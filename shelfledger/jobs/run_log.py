@@ -1,4 +1,8 @@
-"""The log of load runs: an entry for each run, and the outcome of everything that it read."""
+"""The log of load runs: an entry for each run, and the outcome of everything that it read.
+
+A run also reports all of that as events while it works, in the form of the landed `run_events`, so
+that the ledger and the progress streams can follow it.
+"""
 
 import json
 import logging
@@ -6,11 +10,12 @@ import time
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from shelfledger.functions import named
 from shelfledger.operators import runs
 from shelfledger.operators.picking import last_per_key
+from shelfledger.sources.tables import SCHEMAS
 from shelfledger.storage.files import Folder
 from shelfledger.storage.table import TableSpec
 from shelfledger.storage.warehouse import Warehouse
@@ -28,10 +33,11 @@ RUN_OUTCOMES = TableSpec(
     "run_outcomes",
     """run_id bigint, run_date date, kind string, chain string, file_name string, rows_read bigint,
     message string""",
-    day_column="run_date",
+    partition_column="run_date",
 )
 
 _ENTRIES = "run_log"
+_EVENTS = "run_events"
 
 
 class Run:
@@ -40,6 +46,7 @@ class Run:
     Its entry is opened as 'started', and closed with the totals and the duration as 'done', as
     'partial' if any file or chain failed, or as 'failed' if the job raised. A run that is killed
     stays 'started'. Each state is a JSON file of its own, so runs never contend for the log.
+    A run that starts without `stores` ends with the chains of its outcomes.
     """
 
     def __init__(self, warehouse: Warehouse, stores: Sequence[str], triggered_by: str):
@@ -47,6 +54,7 @@ class Run:
         self._warehouse = warehouse
         self._started_at = datetime.now()
         self._totals = dict.fromkeys(runs.RUN_TOTALS, 0)
+        self._chains: set[str] = set()
         self._entry = {
             "run_id": self.id,
             "run_at": self._started_at.isoformat(),
@@ -56,18 +64,39 @@ class Run:
 
     def __enter__(self) -> "Run":
         self._publish("started")
+        self._report("started", stores=self._entry["stores"], notes=self._entry["notes"])
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         status = "failed" if error_type else "partial" if self._totals["errors"] else "done"
+        if error_type:
+            self._report("chain_error", message=f"the run failed with {error_type.__name__}")
+        self._report("finished")
+        self._entry["stores"] = self._entry["stores"] or sorted(self._chains)
         self._publish(status, **self._totals, duration_s=(time.time_ns() - self.id) // 10**9)
 
     def record(self, outcomes: DataFrame) -> None:
-        """Append rows made by `as_outcomes` to `run_outcomes`, and add them to the run's totals."""
+        """Append rows made by `as_outcomes` to `run_outcomes` and the events, and add them up."""
         stamp = named(run_id=f"{self.id}L", run_date=f"DATE '{self._started_at.date()}'")
         written = self._warehouse.table(RUN_OUTCOMES).append(outcomes.select("*", *stamp))
-        for name, total in written.agg(*named(**runs.RUN_TOTALS)).first().asDict().items():
-            self._totals[name] += total
+        moment, seen = time.time_ns(), Observation()
+        events = written.observe(seen, *named(chains="collect_set(chain)", **runs.RUN_TOTALS))
+        events.selectExpr(
+            f"xxhash64({moment}L, monotonically_increasing_id()) AS event_id",
+            f"'{datetime.now().isoformat()}' AS event_at",
+            "* EXCEPT (run_date)",
+        ).write.json(self._event_folder(moment).path)
+        self._chains.update(seen.get["chains"])
+        for name in self._totals:
+            self._totals[name] += seen.get[name]
+
+    def _event_folder(self, moment: int) -> Folder:
+        return Folder(self._warehouse.spark, f"{self._warehouse.root}/{_EVENTS}/{self.id}-{moment}")
+
+    def _report(self, kind: str, **fields: object) -> None:
+        moment, now = time.time_ns(), datetime.now().isoformat()
+        event = {"event_id": moment, "run_id": self.id, "kind": kind, "event_at": now, **fields}
+        self._event_folder(moment).publish_text(f"{kind}.json", json.dumps(event))
 
     def _publish(self, status: str, **figures: int) -> None:
         entries = Folder(self._warehouse.spark, f"{self._warehouse.root}/{_ENTRIES}")
@@ -106,6 +135,13 @@ def logged_runs(warehouse: Warehouse) -> DataFrame:
     return last_per_key(states, ["run_id"], ["status != 'started'"])
 
 
+def own_events(warehouse: Warehouse, as_stream: bool = False) -> DataFrame:
+    """The events that the runs on this warehouse have reported, of which there must be one."""
+    reader = warehouse.spark.readStream if as_stream else warehouse.spark.read
+    reader = reader.schema(SCHEMAS["run_events"]).option("recursiveFileLookup", True)
+    return reader.json(f"{warehouse.root}/{_EVENTS}")
+
+
 def progress_by_chain(warehouse: Warehouse) -> DataFrame:
     """The files, rows and errors of each chain in each run on this warehouse."""
     outcomes = warehouse.table(RUN_OUTCOMES).read()

@@ -1,5 +1,6 @@
 """Loading price lists that an operator hands in."""
 
+import logging
 from collections.abc import Callable
 from datetime import date, timedelta
 
@@ -17,20 +18,28 @@ from shelfledger.operators.products import DESCRIPTION, IS_PRODUCT, latest_produ
 from shelfledger.operators.rollup import PRICE_KEY
 from shelfledger.settings import RETENTION_DAYS
 from shelfledger.sources.dialects import FLAT_XML, SEMICOLON_CSV
-from shelfledger.sources.price_lists import read_any, read_delimited, read_xml
-from shelfledger.sources.tables import MAX_CHAINS
-from shelfledger.storage.scratch import materialize, staging
+from shelfledger.sources.price_lists import read_any, read_delimited, read_xml, without
+from shelfledger.storage.scratch import Stage, materialize, staging
 from shelfledger.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The chains whose lists have a declared schema, and its format.
 DECLARED_FORMATS = {"gorsin": "csv", "lumbrek": "xml"}
 
 # Takes a title and the rows to show under it.
 Show = Callable[[str, DataFrame], None]
 
+LOGGED_ROWS = 20
+
 _LAST_LINE = ("landed_at", "file_id", "line_no")
 
 
+def _log_rows(title: str, rows: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %s", title, [row.asDict() for row in rows.take(LOGGED_ROWS)])
+
+
 def ingest_uploads(
     files: DataFrame,
     warehouse: Warehouse,
@@ -43,10 +52,9 @@ def ingest_uploads(
     Returns the upserted price rows, each with its `outcome`: inserted or updated.
     """
     with Run(warehouse, _chains_of(files), "upload") as run, staging(warehouse.spark) as stage:
-        lines = stage(read_any(_dated(files), xml_chains).drop(*UNPUBLISHED_FIELDS))
-        upserted = publish_lines(warehouse, lines, today - timedelta(days=retention_days))
+        lines = read_any(_dated(files), xml_chains, stage=without(UNPUBLISHED_FIELDS, stage))
         run.record(outcomes_of_documents(lines))
-    return upserted
+        return publish_lines(warehouse, lines, today - timedelta(days=retention_days))
 
 
 def ingest_declared(
@@ -54,27 +62,31 @@ def ingest_declared(
     file_format: str,
     warehouse: Warehouse,
     preview_only: bool = False,
-    show: Show | None = None,
+    show: Show = _log_rows,
 ) -> DataFrame:
     """Load semicolon CSV or flat XML lists by their declared schema, and return their price rows.
 
     Nothing is averaged: the last line of each barcode, chain and day counts, with or without a
-    price. `show` first gets a preview, the line counts and the failed files. With `preview_only`,
-    nothing is written.
+    price. The first lines, the line counts and the failed files come first: they are written to
+    `ingest_preview`, `ingest_counts` and `ingest_failures`, and given to `show`. With
+    `preview_only`, they are only shown and nothing is written.
     """
-    lines = _declared_lines(files, file_format)
     if preview_only:
-        _show_preview(lines, show)
+        lines = _declared_lines(files, file_format, materialize)
+        for _, title, rows in _previews(lines):
+            show(title, rows)
         return _last_prices(lines)
     with Run(warehouse, _chains_of(files), "manual") as run, staging(warehouse.spark) as stage:
-        lines = stage(lines)
-        _show_preview(lines, show)
+        lines = _declared_lines(files, file_format, stage)
+        for table, title, rows in _previews(lines):
+            warehouse.save(table, rows)
+            show(title, rows)
+        run.record(outcomes_of_documents(lines))
         described = lines.where(IS_PRODUCT).select("barcode", *DESCRIPTION, "quantity", *_LAST_LINE)
         products = latest_products(described, _LAST_LINE)
         warehouse.products.upsert(products.withColumn("quantity", digits_only("quantity")))
         prices = materialize(_last_prices(lines))
         warehouse.prices.upsert(prices)
-        run.record(outcomes_of_documents(lines))
     return prices
 
 
@@ -83,18 +95,17 @@ def _dated(files: DataFrame) -> DataFrame:
 
 
 def _chains_of(files: DataFrame) -> list[str]:
-    """The chains to name in the run's log entry. Every file is loaded, named there or not."""
-    return [chain for (chain,) in files.select("chain").distinct().sort("chain").take(MAX_CHAINS)]
+    return sorted(chain for (chain,) in files.select("chain").distinct().collect())
 
 
-def _declared_lines(files: DataFrame, file_format: str) -> DataFrame:
+def _declared_lines(files: DataFrame, file_format: str, stage: Stage) -> DataFrame:
+    used = without(("lowest_30d_price", "anchor_price"), stage)
     if file_format == "xml":
-        lines = read_xml(_dated(files), FLAT_XML, barcode=filled_cell)
+        lines = read_xml(_dated(files), FLAT_XML, filled_cell, used)
     else:
-        lines = read_delimited(_dated(files), [SEMICOLON_CSV])
+        lines = read_delimited(_dated(files), [SEMICOLON_CSV], used)
     # In a declared list, any sale price marks a sale, zero included.
-    flagged = lines.withColumn("is_on_sale", F.isnotnull("sale_price"))
-    return flagged.drop("lowest_30d_price", "anchor_price")
+    return lines.withColumn("is_on_sale", F.isnotnull("sale_price"))
 
 
 def _last_prices(lines: DataFrame) -> DataFrame:
@@ -111,11 +122,12 @@ def _last_prices(lines: DataFrame) -> DataFrame:
     return last_per_key(priced, PRICE_KEY, _LAST_LINE).drop(*_LAST_LINE)
 
 
-def _show_preview(lines: DataFrame, show: Show | None) -> None:
-    if show is None:
-        return
+def _previews(lines: DataFrame) -> list[tuple[str, str, DataFrame]]:
+    """The table, title and rows of each part of the preview."""
     usable = lines.where("barcode IS NOT NULL").select(*LINE_KEY, *previews.PREVIEW_FIELDS)
     failed = outcomes_of_documents(lines).where("kind = 'file_error'")
-    show("First lines", previews.first_lines(usable).orderBy(*LINE_KEY))
-    show("Line counts", previews.profile(lines.where("line_no IS NOT NULL")))
-    show("Failed files", failed.select("file_name", "message"))
+    return [
+        ("ingest_preview", "First lines", previews.first_lines(usable).orderBy(*LINE_KEY)),
+        ("ingest_counts", "Line counts", previews.profile(lines.where("line_no IS NOT NULL"))),
+        ("ingest_failures", "Failed files", failed.select("file_name", "message")),
+    ]

@@ -7,6 +7,7 @@ from shelfledger.functions import constant, named
 from shelfledger.operators.picking import last_per_key
 from shelfledger.operators.ranks import histogram, median_sql
 from shelfledger.operators.rollup import PRODUCT_DAY
+from shelfledger.settings import IN_STORE_BARCODE
 
 
 def across_stores(products: DataFrame, prices: DataFrame) -> DataFrame:
@@ -42,13 +43,14 @@ def across_stores(products: DataFrame, prices: DataFrame) -> DataFrame:
 def across_locations(observations: DataFrame) -> DataFrame:
     """Within each chain and day, at which `location` a product is cheapest and dearest.
 
-    A location's price is its latest line, so a corrected list overrides the one before it.
+    The price of a `shop` is its latest positive line. The in-store barcode is no product.
     """
     product = ("barcode", "chain", "price_date")
     order = ("landed_at", "file_id", "member_no", "line_no")
-    lines = observations.select(*product, "location", "current_price", *order)
+    offers = observations.where(f"current_price > 0 AND barcode != '{IN_STORE_BARCODE}'")
+    lines = offers.select(*product, "shop", "location", "current_price", *order)
     return (
-        last_per_key(lines, [*product, "location"], order)
+        last_per_key(lines, [*product, "shop"], order)
         .groupBy(*product)
         .agg(
             *named(

@@ -5,13 +5,15 @@ as long as the calendar, however hot its barcode or store is. Windows over whole
 see rows that were first counted per day.
 """
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions import named
+from shelfledger.functions.prices import mean_cents_sql
 from shelfledger.operators.cleaning import observations, observations_with_copies
+from shelfledger.operators.picking import first_per_key
 from shelfledger.operators.rollup import PRICE_KEY
 
 SERIES = ("barcode", "store")
@@ -19,6 +21,8 @@ ALONG_SERIES = "OVER (PARTITION BY barcode, store ORDER BY price_date)"
 
 CLAIM_DAYS = 30
 
+IS_VALID_PERIOD = "current_price IS NOT NULL AND valid_from <= valid_to"
+
 
 def _series(prices: DataFrame, condition: str = "current_price > 0") -> DataFrame:
     return prices.where(condition).selectExpr(
@@ -72,16 +76,93 @@ def price_periods(prices: DataFrame) -> DataFrame:
     return _joined_periods(_days_as_periods(prices))
 
 
-def extended_periods(periods: DataFrame, prices: DataFrame, first_day: date) -> DataFrame:
-    """Earlier `price_periods`, continued with daily prices that cover all days from `first_day`.
+def _winning_stretches(periods: DataFrame) -> DataFrame:
+    """Periods that may overlap, cut so that each day has the price of the highest `precedence`.
+
+    No period is expanded into its days. Those that overlap form an island, which is cut at their
+    bounds; the calendar and the number of compactions limit its size.
+    """
+    along = "PARTITION BY barcode, store ORDER BY valid_from, precedence"
+    reach = f"max(valid_to) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    member = """struct(precedence, current_price, is_on_sale,
+        unix_date(valid_from) AS first, unix_date(valid_to) + 1 AS beyond)"""
+    stretches = """transform(slice(cuts, 2, size(cuts) - 1), (beyond, at) -> struct(
+        cuts[at] AS first, beyond AS beyond,
+        array_max(filter(members, one -> one.first < beyond AND beyond <= one.beyond)) AS best))"""
+    return (
+        periods.selectExpr("*", f"if(valid_from <= {reach}, 0, 1) AS starts_island")
+        .selectExpr("*", f"sum(starts_island) OVER ({along}) AS island")
+        .groupBy(*SERIES, "island")
+        .agg(*named(members=f"collect_list({member})"))
+        .withColumn("cuts", F.expr("sort_array(array_union(members.first, members.beyond))"))
+        .selectExpr(*SERIES, f"inline({stretches})")
+        .selectExpr(
+            *SERIES,
+            "date_from_unix_date(first) AS valid_from",
+            "date_from_unix_date(beyond - 1) AS valid_to",
+            "best.current_price",
+            "coalesce(best.is_on_sale, false) AS is_on_sale",
+        )
+    )
+
+
+def priced_stretches(periods: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every day that compacted periods or daily prices give a price, as stretches without overlap.
 
-    The daily prices replace whatever the periods say about those days.
+    Of valid periods, the one with the highest `compacted_at` and then `period_id` wins a day. A
+    daily price overrides them on its own day only, so no absent or unpriced row erases anything.
     """
-    last_old_day = f"least(valid_to, date_sub(DATE '{first_day}', 1))"
-    old = periods.where(f"valid_from < DATE '{first_day}'").selectExpr(
-        *SERIES, "valid_from", f"{last_old_day} AS valid_to", "current_price", "is_on_sale"
+    compacted = periods.where(IS_VALID_PERIOD).selectExpr(
+        *SERIES,
+        "valid_from",
+        "valid_to",
+        "current_price",
+        "is_on_sale",
+        "struct(false AS is_daily, compacted_at, period_id) AS precedence",
+    )
+    priced = prices.where("current_price IS NOT NULL")
+    days = priced.select(*PRICE_KEY, "id", "current_price", "is_on_sale")
+    daily = first_per_key(days, PRICE_KEY, ["id"]).selectExpr(
+        *SERIES,
+        "price_date AS valid_from",
+        "price_date AS valid_to",
+        "current_price",
+        "is_on_sale",
+        "struct(true AS is_daily, NULL AS compacted_at, NULL AS period_id) AS precedence",
+    )
+    return _winning_stretches(compacted.union(daily))
+
+
+def extended_periods(periods: DataFrame, prices: DataFrame) -> DataFrame:
+    """The `price_periods` of all `priced_stretches`."""
+    return _joined_periods(priced_stretches(periods, prices))
+
+
+def monthly_prices(stretches: DataFrame) -> DataFrame:
+    """The positive prices of each series by calendar month, each day weighing the same."""
+    months = "sequence(trunc(valid_from, 'MM'), trunc(valid_to, 'MM'), INTERVAL 1 MONTH)"
+    days = "datediff(least(valid_to, last_day(month_start)), greatest(valid_from, month_start)) + 1"
+    along = "OVER (PARTITION BY barcode, store ORDER BY month_start)"
+    follows = f"add_months(lag(month_start) {along}, 1) = month_start"
+    return (
+        stretches.where("current_price > 0")
+        .withColumn("month_start", F.explode(F.expr(months)))
+        .withColumn("days", F.expr(days))
+        .groupBy(*SERIES, "month_start")
+        .agg(
+            *named(
+                priced_days="sum(days)",
+                sale_days="sum(if(is_on_sale, days, 0))",
+                low_price="min(current_price)",
+                high_price="max(current_price)",
+                mean_price=mean_cents_sql("sum(current_price * days)", "sum(days)"),
+                closing_price="max_by(current_price, valid_from)",
+            )
+        )
+        .withColumn("mean_before", F.expr(f"if({follows}, lag(mean_price) {along}, NULL)"))
+        .withColumn("price_ratio", F.expr("double(mean_price) / double(mean_before)"))
+        .drop("mean_before")
     )
-    return _joined_periods(old.unionByName(_days_as_periods(prices)))
 
 
 def sale_episodes(prices: DataFrame) -> DataFrame:
@@ -125,13 +206,16 @@ def checked_lowest_price_claims(price_rows: DataFrame, prices: DataFrame) -> Dat
         .groupBy(*PRICE_KEY)
         .agg(*named(claimed_price="min(lowest_30d_price)"))
     )
+    first, last = price_rows.selectExpr("min(price_date)", "max(price_date)").first()
+    since = first and first - timedelta(days=CLAIM_DAYS)
+    recent = prices.where(F.col("price_date").between(since, last))
     within_window = f"""claim.barcode = past.barcode AND claim.store = past.store
         AND datediff(claim.price_date, past.price_date) BETWEEN 1 AND {CLAIM_DAYS}"""
     verdict = """CASE WHEN history_days = 0 THEN 'no_history'
         WHEN claimed_price > observed_price THEN 'overstated' ELSE 'consistent' END"""
     return (
         claims.alias("claim")
-        .join(_series(prices).alias("past"), F.expr(within_window), "left")
+        .join(_series(recent).alias("past"), F.expr(within_window), "left")
         .groupBy("claim.barcode", "claim.store", "claim.price_date", "claimed_price")
         .agg(*named(observed_price="min(current_price)", history_days="count(current_price)"))
         .withColumn("verdict", F.expr(verdict))

@@ -67,6 +67,31 @@ def progress(distinct_events: DataFrame) -> DataFrame:
     )
 
 
+def chain_news(distinct_events: DataFrame) -> DataFrame:
+    """What each event adds to `chain_progress`. The chain of one about the whole run is empty."""
+    return distinct_events.selectExpr(
+        "*", "explode_outer(if(kind = 'started', stores, array(chain))) AS subject"
+    ).selectExpr(
+        "run_id",
+        "coalesce(subject, '') AS chain",
+        "kind = 'started' AND subject IS NOT NULL AS was_pending",
+        "kind != 'finished' AS running",
+        "if(kind = 'file_ok' AND rows_read > 0, 1L, 0L) AS lists_loaded",
+        "if(kind = 'file_ok', coalesce(rows_read, 0), 0) AS rows_read",
+        "bigint(kind IN ('file_error', 'chain_error')) AS errors",
+    )
+
+
+def chain_progress(news: DataFrame) -> DataFrame:
+    """The status of each chain in each run, from `chain_news` and earlier rows of this result."""
+    sums = {name: f"sum({name})" for name in ("lists_loaded", "rows_read", "errors")}
+    return (
+        news.groupBy("run_id", "chain")
+        .agg(*named(was_pending="bool_or(was_pending)", running="bool_and(running)", **sums))
+        .withColumn("running", F.expr("bool_and(running) OVER (PARTITION BY run_id)"))
+    )
+
+
 def loaded_chains(prices: DataFrame, chains: list[str], day: date) -> set[str]:
     """Those of the given chains that have a chain-wide price row on the day."""
     loaded = prices.where(on_days([day]) & F.col("store").isin(chains))

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from shelfledger.functions.file_names import file_date, file_location
 from shelfledger.jobs import file_scans
 from shelfledger.jobs.uploads import DECLARED_FORMATS
-from shelfledger.operators.cleaning import IS_OBSERVATION
+from shelfledger.operators.cleaning import IS_OBSERVATION, TEXT_FIELDS
 from shelfledger.operators.comparison import across_locations
 from shelfledger.plans import sql_parts as sql
 from shelfledger.sources import delimited_files, price_lists
 from shelfledger.sources.tables import Tables
 from shelfledger.storage.warehouse import Warehouse
 
+_UNPRICED = (*TEXT_FIELDS, "lowest_30d_price", "anchor_price")
+
 
 def _files(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     files = Tables(spark, data_dir).spread("price_files").drop("site", "url")
@@ -89,9 +91,14 @@ def zip_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     archives = price_lists.of_format(tables["price_files"], "zip").drop("site", "url")
-    members = price_lists.document_outcomes(price_lists.read_any(archives, tables.xml_chains))
+    lines = price_lists.read_any(
+        archives.withColumn("file_format", F.lit("zip")),
+        tables.xml_chains,
+        stage=price_lists.without(_UNPRICED),
+    )
     return (
-        members.where("member_no > 0 OR error IS NOT NULL")
+        price_lists.document_outcomes(lines)
+        .where("member_no > 0 OR error IS NOT NULL")
         .withColumn("failed", F.isnotnull("error"))
         .select("file_id", "member_no", "member", "size_bytes", "failed", "observations")
     )
@@ -111,10 +118,12 @@ def location_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the landed files to each product's cheapest and dearest shop within a chain and day.
 
     The chain-wide mean hides these differences. A shop's location is taken from the name of its
-    file or archive member.
+    file or archive member. A corrected list replaces the earlier one entirely, and zero prices and
+    loose goods are left out.
     """
     tables = Tables(spark, data_dir)
-    lines = file_scans.located_lines(tables["price_files"], tables.xml_chains)
+    files = file_scans.current_files(tables["price_files"])
+    lines = file_scans.located_lines(files, tables.xml_chains, price_lists.without(_UNPRICED))
     return across_locations(lines.where(IS_OBSERVATION))
 
 

@@ -109,10 +109,12 @@ def corrected_list_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices that change when corrected lists replace their earlier versions.
 
     Versions of a list share their chain, file name and day. The latest replaces the others
-    entirely, so a price can also vanish; its `new_price` is then null.
+    entirely, so a price can also vanish; its `new_price` is then null, and it leaves the table
+    that the earliest versions had filled.
     """
-    rows = Tables(spark, data_dir)["price_rows"]
-    return restatement.restate_corrected_lists(rows, Warehouse.scratch(spark))
+    rows, warehouse = Tables(spark, data_dir)["price_rows"], Warehouse.scratch(spark)
+    restatement.load_earliest_versions(rows, warehouse)
+    return restatement.restate_corrected_lists(rows, warehouse)
 
 
 CORRECTED_LIST_RESTATEMENT_SQL = f"""{sql.WITH_LINES}, versioned AS (

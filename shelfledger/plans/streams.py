@@ -1,10 +1,14 @@
 """Queries that run a stream over a landed table to its end, and return the table it keeps."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.jobs import daily, run_log
 from shelfledger.operators.rollup import DAILY_PRICE_COLUMNS
 from shelfledger.plans import sql_parts as sql
 from shelfledger.plans.merges import PRODUCT_MASTER_BUILD_SQL, UPSERT_PRICES_SQL
+from shelfledger.settings import EXPORT_DAY
 from shelfledger.sources.tables import Tables
 from shelfledger.storage.warehouse import Warehouse
 from shelfledger.streaming import files, monitors, prices, products
@@ -60,7 +64,7 @@ def stream_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     products.track_products(Tables(spark, data_dir).stream("price_rows"), warehouse)
-    return warehouse.table(products.SEEN_PRODUCTS).read()
+    return warehouse.table(products.SEEN_PRODUCTS).read().drop("bucket")
 
 
 STREAM_PRODUCT_MASTER_SQL = f"""
@@ -79,7 +83,7 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     monitors.track_runs(Tables(spark, data_dir).stream("run_events"), warehouse)
-    return warehouse.table(monitors.RUN_STATUS).read()
+    return warehouse.table(monitors.RUN_STATUS).read().drop("bucket")
 
 
 STREAM_RUN_PROGRESS_SQL = """
@@ -94,22 +98,34 @@ FROM (SELECT DISTINCT *, kind IN ('file_ok', 'file_error') AS is_file FROM run_e
 GROUP BY run_id"""
 
 
+def daily_run_progress(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
+    """Do the daily run, and follow the events that it reports to a status for each pending chain.
+
+    `lists_loaded` counts the files and archive members that gave a price, and `rows_read` their
+    lines. `errors` counts failed and missing lists, and sites or chains with nothing to load.
+    """
+    tables = Tables(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, tables)
+    if daily.daily_run(tables, warehouse, today):
+        monitors.track_chains(run_log.own_events(warehouse, as_stream=True), warehouse)
+    return monitors.latest_chain_status(warehouse)
+
+
 def stream_hourly_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each chain delivered in each finished hour, to show when its deliveries dry up.
+    """What each chain delivered in each hour, to show when its deliveries dry up.
 
-    An hour is published once, when a file lands two hours after its end.
+    Every file counts in the hour of its landing, in whatever order the files show up.
     """
     warehouse = Warehouse.scratch(spark)
     monitors.count_landings(Tables(spark, data_dir).stream("price_files"), warehouse)
-    return warehouse.table(monitors.HOURLY_LANDINGS).read()
+    return warehouse.table(monitors.HOURLY_LANDINGS).read().drop("landing_date")
 
 
 STREAM_HOURLY_LANDINGS_SQL = """
 SELECT date_trunc('hour', landed_at) AS hour_start, chain, count(*) AS files,
     count(*) - count(url) AS uploads, count(*) FILTER (octet_length(content) = 0) AS empty_files,
     sum(octet_length(content))::BIGINT AS size_bytes
-FROM price_files
-WHERE hour_start + INTERVAL 3 HOUR <= (SELECT max(landed_at) FROM price_files) GROUP BY ALL"""
+FROM price_files GROUP BY ALL"""
 
 
 def stream_record_low_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

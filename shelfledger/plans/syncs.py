@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.jobs import archive_sync, feed_sync
+from shelfledger.operators.cleaning import observations
 from shelfledger.operators.products import DESCRIPTION
-from shelfledger.operators.rollup import PRICE_KEY
+from shelfledger.operators.reconciliation import reconciled
+from shelfledger.operators.rollup import PRICE_KEY, daily_rollup
 from shelfledger.plans import sql_parts as sql
-from shelfledger.sources.feed import chain_lists
+from shelfledger.sources.archives import archive_lines
+from shelfledger.sources.feed import chain_lists, feed_items
 from shelfledger.sources.tables import Tables
+from shelfledger.storage.scratch import materialize
 from shelfledger.storage.warehouse import Warehouse
 
 _IS_NEW = "outcome = 'inserted' AS is_new"
@@ -136,3 +140,17 @@ SELECT barcode, chain || ' - ' || coalesce(shop, chain) AS store, fetched_at::DA
     round(price, 2)::DECIMAL(12,2) AS current_price
 FROM products WHERE barcode IS NOT NULL AND price > 0
 QUALIFY row_number() OVER (PARTITION BY barcode, store, price_date {_LAST_IN_FEED_SQL}) = 1"""
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the archives and the feed contradict the chains' own lists, or alone have a price.
+
+    One row per barcode, chain and day, with each source's range of positive prices. A backup is in
+    `conflict` if its range lies wholly outside that of the lists. No table is changed.
+    """
+    tables = Tables(spark, data_dir)
+    return reconciled(
+        daily_rollup(observations(tables["price_rows"], "chain", "price_date")),
+        archive_sync.city_prices(materialize(archive_lines(tables["master_archives"]))),
+        feed_sync.last_prices(feed_items(tables.spread("feed_pages"))),
+    )

@@ -4,8 +4,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.jobs.cleanup import compact_history
+from shelfledger.jobs.cleanup import apply_retention, compact_history
 from shelfledger.jobs.learning import forecast_sales
+from shelfledger.jobs.table_setup import import_prices
 from shelfledger.models import price_levels, price_zones
 from shelfledger.operators import comparison, history
 from shelfledger.plans import sql_parts as sql
@@ -131,15 +132,69 @@ def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_history(Warehouse.scratch(spark, Tables(spark, data_dir)))
 
 
-PRICE_PERIODS_SQL = """WITH days AS (
+def _periods_sql(priced_days: str) -> str:
+    return f"""
+SELECT barcode, store, min(price_date) AS valid_from, max(price_date) AS valid_to, current_price,
+    on_sale AS is_on_sale, valid_to = max(valid_to) OVER (PARTITION BY barcode, store) AS is_latest
+FROM (
     SELECT barcode, store, price_date, current_price, is_on_sale IS TRUE AS on_sale,
         price_date - (row_number() OVER (
             PARTITION BY barcode, store, current_price, on_sale ORDER BY price_date))::INT AS island
-    FROM store_prices WHERE current_price IS NOT NULL
-)
-SELECT barcode, store, min(price_date) AS valid_from, max(price_date) AS valid_to, current_price,
-    on_sale AS is_on_sale, valid_to = max(valid_to) OVER (PARTITION BY barcode, store) AS is_latest
-FROM days GROUP BY barcode, store, current_price, on_sale, island"""
+    FROM {priced_days})
+GROUP BY barcode, store, current_price, on_sale, island"""
+
+
+PRICE_PERIODS_SQL = _periods_sql("store_prices WHERE current_price IS NOT NULL")
+
+
+def price_period_extension(
+    spark: SparkSession, data_dir: str, today: date = EXPORT_DAY
+) -> DataFrame:
+    """Extend the stored periods with the daily prices, and only then delete the expired days.
+
+    Where stored periods overlap, the later compaction wins, and a daily price wins over both on its
+    own day. No priced day is lost, and a second run changes nothing.
+    """
+    tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
+    import_prices(tables["store_prices"], warehouse)
+    periods = compact_history(warehouse, tables["stored_periods"])
+    apply_retention(warehouse, today)
+    return periods
+
+
+_WITH_PRICED_DAYS_SQL = """WITH priced_days AS (
+    SELECT * FROM (
+        SELECT *, valid_from + unnest(range(valid_to - valid_from + 1))::INT AS price_date
+        FROM stored_periods UNION ALL BY NAME SELECT * FROM store_prices)
+    WHERE current_price IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY barcode, store, price_date
+        ORDER BY id NULLS LAST, compacted_at DESC, period_id DESC) = 1)"""
+
+PRICE_PERIOD_EXTENSION_SQL = f"{_WITH_PRICED_DAYS_SQL} {_periods_sql('priced_days')}"
+
+
+def monthly_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price at each store month by month, from periods and daily prices together.
+
+    Only positive prices count. `price_ratio` holds the month's mean against that of the calendar
+    month before, and is null after a gap.
+    """
+    tables = Tables(spark, data_dir)
+    stretches = history.priced_stretches(tables["stored_periods"], tables["store_prices"])
+    return history.monthly_prices(stretches)
+
+
+MONTHLY_PRICE_HISTORY_SQL = f"""{_WITH_PRICED_DAYS_SQL}, months AS (
+    SELECT barcode, store, date_trunc('month', price_date)::DATE AS month_start,
+        count(*) AS priced_days, count(*) FILTER (is_on_sale) AS sale_days,
+        min(current_price) AS low_price, max(current_price) AS high_price,
+        (((200 * sum(current_price))::BIGINT + count(*)) // (2 * count(*)) * 0.01)::DECIMAL(12,2)
+            AS mean_price,
+        arg_max(current_price, price_date) AS closing_price
+    FROM priced_days WHERE current_price > 0 GROUP BY 1, 2, 3)
+SELECT now.*, now.mean_price::DOUBLE / past.mean_price::DOUBLE AS price_ratio
+FROM months now LEFT JOIN months past ON now.barcode = past.barcode AND now.store = past.store
+    AND now.month_start = past.month_start + INTERVAL 1 MONTH"""
 
 
 def sale_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -16,21 +18,39 @@ STARTUP_SETTINGS = {
 # A session on one machine talks to itself over the loopback interface only.
 LOCAL_SETTINGS = {"spark.driver.host": "127.0.0.1", "spark.driver.bindAddress": "127.0.0.1"}
 
-# These apply unless the cluster or the caller has chosen otherwise.
-SQL_DEFAULTS = {
-    # Split a hot join partition even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams remember every barcode, run event and scan, which outgrows the heap.
+# The streams remember every barcode, run event and scan, which outgrows the heap. They start with
+# these in any session that has not chosen otherwise.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
+    # Split a hot join partition even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark describes the plan anew after every stage, whether or not anything shows it.
     "spark.sql.ui.explainMode": "simple",
-    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_changing_settings = Lock()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the session has those of the settings that nobody has made."""
+    with _changing_settings:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

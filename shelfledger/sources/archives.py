@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions import named
 from shelfledger.functions.encodings import repaired_utf8
 from shelfledger.sources.delimited_files import with_records
-from shelfledger.sources.zip_members import zip_members
+from shelfledger.sources.zip_members import in_parts_of, zip_members
 
 # The files of a complete folder, and the columns that are read from each.
 FOLDER_FILES = {
@@ -29,7 +29,8 @@ def archive_members(archives: DataFrame, unpack: tuple[str, ...] = ()) -> DataFr
     An unreadable archive gives one row with a null folder and an `error`.
     """
     unpacked = rf"\A[^/]*/(?:{'|'.join(map(re.escape, unpack))})\Z" if unpack else None
-    return zip_members(archives, "archive_id", F.lit("/"), unpacked, PART_BYTES).selectExpr(
+    members = zip_members(archives, "archive_id", F.lit("/"), in_parts_of(PART_BYTES), unpacked)
+    return members.selectExpr(
         "*",
         "substring_index(member, '/', 1) AS folder",
         "substr(member, instr(member, '/') + 1) AS file",

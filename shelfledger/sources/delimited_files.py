@@ -37,20 +37,24 @@ def with_records(texts: DataFrame) -> DataFrame:
     return texts.withColumns(written).withColumns(split).drop("text", *written)
 
 
-def split_files(files: DataFrame, separator: Column | None = None) -> DataFrame:
+def split_files(
+    files: DataFrame, separator: Column | None = None, tidied: Column | None = None
+) -> DataFrame:
     """Each file's `content` decoded by its detected `encoding`, and split as in `with_records`.
 
     `separator` may refer to the decoded `text`. By default it is sniffed from the first line.
+    `tidied` is what to split instead of that text, and may refer to it and to the separator.
     """
     content = F.col("content")
     if separator is None:
         separator = delimited.sniffed_separator("text")
-    return with_records(
+    texts = (
         files.withColumn("encoding", detected_encoding(content))
         .withColumn("text", decoded(content, F.col("encoding")))
         .withColumn("separator", separator)
         .drop("content")
     )
+    return with_records(texts if tidied is None else texts.withColumn("text", tidied))
 
 
 def file_dialects(files: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ class Dialect:
 
     separator:          fixed, or None to take the commonest one in the first line
     utf8_only:          whether bytes that are not UTF-8 fail the file
+    unmarked_utf16:     whether a zero among the first two bytes means UTF-16 without its mark
+    skips_blanks:       whether blanks at the start of a field are dropped, also before a quote
     trims_header:       whether white space around a header is ignored
     places:             finds the standard fields in the header
     required:           fields without which the file fails
@@ -35,6 +37,8 @@ class Dialect:
     name: str
     separator: str | None = None
     utf8_only: bool = False
+    unmarked_utf16: bool = False
+    skips_blanks: bool = False
     trims_header: bool = True
     places: Callable[[str], Column] = places_by_hints
     required: tuple[str, ...] = ("barcode",)

@@ -4,9 +4,13 @@ A file is a row with its bytes in `content`; its other columns are carried along
 plain file or one member of an archive. Reading gives one row per line of each document. A document
 without lines gives one row with a null `line_no`, and a failed one has its reason in `error`, so a
 bad file is data and never an exception.
+
+The readers write the lines down with their `stage` and return them as written. Documents over
+`PART_BYTES` are left out of that first pass. If there are any, a second pass reads them in parts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +18,27 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions import computed_once, named
 from shelfledger.functions.barcodes import clean_barcode, filled_cell
-from shelfledger.functions.delimited import sniffed_separator
+from shelfledger.functions.delimited import sniffed_separator, without_leading_blanks
+from shelfledger.functions.encodings import with_utf16_mark
 from shelfledger.functions.file_names import file_format
 from shelfledger.functions.headers import STANDARD_FIELDS, fields_without_place, trimmed_header
 from shelfledger.operators.cleaning import IS_OBSERVATION, Rule, cleaned
 from shelfledger.sources.delimited_files import HAS_LONG_RECORD, split_files
 from shelfledger.sources.dialects import ANY_CSV, ANY_XML, Dialect
+from shelfledger.sources.long_lists import long_list_parts
 from shelfledger.sources.xml_items import XmlLayout, xml_items
-from shelfledger.sources.zip_members import zip_members
+from shelfledger.sources.zip_members import whole_up_to, zip_members
+from shelfledger.storage.scratch import Stage, materialize
+
+# A longer document is read in parts of about this size, with the same result.
+PART_BYTES = 8 * 2**20
+
+DOCUMENT = ["file_id", "member_no"]
+
+# What a list must be cut by, of all that its dialect says.
+_SYNTAX_RULES = {"separator": "string", "unmarked_utf16": "boolean", "skips_blanks": "boolean"}
+
+_UNCLOSED = "unclosed quote"
 
 # The members of an archive that are lists: those with the right ending, in any case, unless an
 # archiver added them under a path that starts with two underscores.
@@ -33,14 +50,22 @@ def of_format(files: DataFrame, name: str) -> DataFrame:
     return files.where(file_format("file_name") == name)
 
 
-def read_delimited(files: DataFrame, dialects: Sequence[Dialect] = (ANY_CSV,)) -> DataFrame:
-    """The lines of delimited files, without Python. Several dialects need a `dialect` column."""
-    no_xml = named(items="CAST(NULL AS array<array<string>>)", error="string(NULL)")
-    return _lines(_whole_files(files).select("*", *no_xml), dialects)
+def read_delimited(
+    files: DataFrame, dialects: Sequence[Dialect] = (ANY_CSV,), stage: Stage = materialize
+) -> DataFrame:
+    """The lines of delimited files. Several dialects need a `dialect` column."""
+    lines = stage(_lines(_plain_lists(files), dialects))
+    if not _has_long_lists(lines):
+        return lines
+    parts = _parts(files, lines, F.expr("string(NULL)"), F.lit(False), dialects)
+    return _with_long_lists(lines, parts, dialects, stage)
 
 
 def read_xml(
-    files: DataFrame, layout: XmlLayout = ANY_XML, barcode: Rule = clean_barcode
+    files: DataFrame,
+    layout: XmlLayout = ANY_XML,
+    barcode: Rule = clean_barcode,
+    stage: Stage = materialize,
 ) -> DataFrame:
     """The lines of XML files: one per item, in document order."""
     documents = _whole_files(files).withColumn("xml", computed_once(xml_items("content", layout)))
@@ -53,39 +78,56 @@ def read_xml(
         "place + 1 AS line_no",
         *(f"item[{index}] AS {field}" for index, field in enumerate(STANDARD_FIELDS)),
     )
-    return cleaned(published, barcode=barcode)
+    lines = stage(cleaned(published, barcode=barcode))
+    if not _has_long_lists(lines):
+        return lines
+    cleaning = [replace(ANY_CSV, barcode=barcode)]
+    parts = _parts(files, lines, F.expr("string(NULL)"), F.lit(True), cleaning, layout)
+    return _with_long_lists(lines, parts, cleaning, stage)
 
 
 def read_any(
-    files: DataFrame, xml_chains: Sequence[str], dialects: Sequence[Dialect] = (ANY_CSV,)
+    files: DataFrame,
+    xml_chains: Sequence[str],
+    dialects: Sequence[Dialect] = (ANY_CSV,),
+    stage: Stage = materialize,
+    per_document: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The lines of CSV, XML and ZIP files: `documents_of` and `read_documents` in one step."""
-    return read_documents(documents_of(files, xml_chains), dialects)
-
-
-def documents_of(files: DataFrame, xml_chains: Sequence[str]) -> DataFrame:
-    """The documents in files of any format, routed by a `file_format` column or else by name.
+    """The lines of CSV, XML and ZIP files, routed by a `file_format` column or else by name.
 
     Archives of `xml_chains` are opened for their XML members, all others for their CSV members.
+    Only archives and XML go through Python. `per_document` are further columns for the lines, which
+    may refer to the `member` and are computed once for each document.
     """
     if "file_format" not in files.columns:
         files = files.withColumn("file_format", file_format("file_name"))
     is_archive, holds_xml = F.expr("file_format = 'zip'"), F.col("chain").isin(list(xml_chains))
     wanted = F.when(holds_xml, _WANTED_MEMBER.format("xml")).otherwise(_WANTED_MEMBER.format("csv"))
-    documents = zip_members(files, "file_id", listed=F.when(is_archive, wanted)).drop("part_no")
-    return documents.withColumn("is_xml", F.expr("file_format = 'xml'") | (is_archive & holds_xml))
-
-
-def read_documents(documents: DataFrame, dialects: Sequence[Dialect] = (ANY_CSV,)) -> DataFrame:
-    """The lines of what `documents_of` gives."""
-    xml = computed_once(xml_items(F.expr("if(is_xml, content, NULL)"), ANY_XML))
-    routed = documents.withColumn("xml", xml).selectExpr(
-        "* EXCEPT (content, error, is_xml, xml)",
-        "if(is_xml, NULL, content) AS content",
-        "xml.items",
-        "coalesce(error, xml.error) AS error",
+    listed = F.when(is_archive, wanted)
+    is_xml = F.expr("file_format = 'xml'") | (is_archive & holds_xml)
+
+    xml = xml_items(F.when(is_xml, _short_content()), ANY_XML)
+    opened = (
+        zip_members(files.where("file_format != 'csv'"), "file_id", listed, whole_up_to(PART_BYTES))
+        .withColumn("xml", computed_once(xml))
+        .withColumn("content", F.when(~is_xml, F.col("content")))
+        .selectExpr(
+            "* EXCEPT (part_no, error, xml)", "xml.items", "coalesce(error, xml.error) AS error"
+        )
     )
-    return _lines(routed, dialects)
+    # A day's files lie close together, so the scan alone would leave them to a few tasks.
+    plain = _plain_lists(files.where("file_format = 'csv'").hint("rebalance", "file_id"))
+    added = dict(per_document or {})
+    lines = stage(_lines(opened.unionByName(plain).withColumns(added), dialects))
+    if not _has_long_lists(lines):
+        return lines
+    parts = _parts(files, lines, listed, is_xml, dialects).withColumns(added)
+    return _with_long_lists(lines, parts, dialects, stage)
+
+
+def without(fields: Sequence[str], stage: Stage = materialize) -> Stage:
+    """A stage for the readers that leaves fields out, so that they are never computed."""
+    return lambda lines: stage(lines.drop(*fields))
 
 
 def document_outcomes(lines: DataFrame, *carried: str) -> DataFrame:
@@ -107,10 +149,69 @@ def file_outcomes(documents: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def _is_long() -> Column:
+    return F.expr(f"coalesce(size_bytes, 0) > {PART_BYTES}")
+
+
+def _short_content() -> Column:
+    return F.when(~_is_long(), F.col("content"))
+
+
 def _whole_files(files: DataFrame) -> DataFrame:
-    """Each file as a document of its own."""
+    """Each file as a document of its own. A long one has no content."""
     own = named(member_no="0", member="string(NULL)", size_bytes="bigint(length(content))")
-    return files.select("*", *own)
+    return files.select("*", *own).withColumn("content", _short_content())
+
+
+def _plain_lists(files: DataFrame) -> DataFrame:
+    no_xml = named(items="CAST(NULL AS array<array<string>>)", error="string(NULL)")
+    return _whole_files(files).select("*", *no_xml)
+
+
+def _has_long_lists(lines: DataFrame) -> bool:
+    """The statistics of the written files answer this without their rows being read."""
+    return lines.where(f"size_bytes > {PART_BYTES}").count() > 0
+
+
+def _parts(
+    files: DataFrame,
+    lines: DataFrame,
+    listed: Column,
+    is_xml: Column,
+    dialects: Sequence[Dialect],
+    layout: XmlLayout = ANY_XML,
+) -> DataFrame:
+    holders = files.join(lines.where(_is_long()), "file_id", "left_semi")
+    syntax = F.struct(
+        *(
+            _by_dialect(dialects, rule, F.lit).cast(data_type).alias(rule)
+            for rule, data_type in _SYNTAX_RULES.items()
+        )
+    )
+    return long_list_parts(holders, listed, is_xml, syntax, layout, PART_BYTES)
+
+
+def _with_long_lists(
+    lines: DataFrame, parts: DataFrame, dialects: Sequence[Dialect], stage: Stage
+) -> DataFrame:
+    """Put the lines of the parts in place of the one empty row that each long document has.
+
+    If any part fails, the document keeps that row and gets the reason. An open quote counts before
+    other faults of its records, as it does in a document that is read whole.
+    """
+    read = stage(_lines(parts, dialects))
+    gravity = f"struct(error LIKE 'unreadable%', error = '{_UNCLOSED}', error)"
+    lacks = "if(lines_before IS NULL, NULL, missing_fields)"
+    reasons = named(fault=f"max_by(error, {gravity})", lacks=f"max_by({lacks}, {gravity})")
+    faults = stage(read.where("error IS NOT NULL").groupBy(*DOCUMENT).agg(*reasons))
+    failed = (
+        lines.join(faults, DOCUMENT)
+        .withColumn("error", F.col("fault"))
+        .withColumn("missing_fields", F.coalesce("lacks", "missing_fields"))
+        .select(*lines.columns)
+    )
+    sound = read.join(faults, DOCUMENT, "left_anti").select(*lines.columns)
+    return lines.where(~_is_long()).union(failed).union(sound)
 
 
 def _by_dialect(dialects: Sequence[Dialect], rule: str, apply: Callable[[Any], Column]) -> Column:
@@ -143,7 +244,7 @@ def _has_unreadable_price(dialect: Dialect) -> Column:
 def _fault(dialect: Dialect) -> Column:
     """Why a split document fails as a whole, or null."""
     faults = {"bytes that are not UTF-8": "encoding NOT LIKE 'utf-8%'"} if dialect.utf8_only else {}
-    faults["unclosed quote"] = "unclosed"
+    faults[_UNCLOSED] = "unclosed"
     for field in dialect.required:
         faults[f"no {field} column"] = f"{_place_sql(field)} = 0"
     if not dialect.skips_long_records:
@@ -155,12 +256,26 @@ def _fault(dialect: Dialect) -> Column:
     return fault
 
 
-def _judged(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
-    """The documents split into records, with the `places` of the standard fields and any fault."""
-    by_name = {dialect.name: dialect for dialect in dialects}
+def _split(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
+    """The documents split into records. A part keeps the `encoding` that its document had."""
     separator = _by_dialect(
         dialects, "separator", lambda fixed: F.lit(fixed) if fixed else sniffed_separator("text")
     )
+    content, text, tidied = F.col("content"), F.col("text"), None
+    if any(dialect.unmarked_utf16 for dialect in dialects):
+        marked = F.when(_by_dialect(dialects, "unmarked_utf16", F.lit), with_utf16_mark(content))
+        documents = documents.withColumn("content", marked.otherwise(content))
+    if any(dialect.skips_blanks for dialect in dialects):
+        skips = _by_dialect(dialects, "skips_blanks", F.lit)
+        tidied = F.when(skips, without_leading_blanks(text, "separator")).otherwise(text)
+    split = split_files(documents, separator, tidied)
+    is_in_parts = "source_encoding" in documents.columns
+    return split.withColumn("encoding", F.col("source_encoding")) if is_in_parts else split
+
+
+def _judged(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
+    """The documents split into records, with the `places` of the standard fields and any fault."""
+    by_name = {dialect.name: dialect for dialect in dialects}
     header = _by_dialect(
         dialects, "trims_header", lambda trims: (trimmed_header if trims else F.col)("header")
     )
@@ -170,7 +285,7 @@ def _judged(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
     fault = _by_dialect(dialects, "name", lambda name: _fault(by_name[name]))
     error = F.coalesce("error", F.when(F.isnotnull("records"), fault))
     return (
-        split_files(documents, separator)
+        _split(documents, dialects)
         .withColumn("header", header)
         .withColumn("places", places)
         .withColumn("error", computed_once(error))
@@ -192,9 +307,10 @@ def _lines(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
     numbered = records.selectExpr(
         "* EXCEPT (records)", "posexplode_outer(records) AS (place, record)"
     ).withColumn("record", F.expr("if(size(record) > width, NULL, record)"))
+    lines_before = "lines_before" if "lines_before" in carried else "0"
     published = numbered.selectExpr(
         "* EXCEPT (places, width, place, record)",
-        "place + 1 AS line_no",
+        f"{lines_before} + place + 1 AS line_no",
         *(f"get(record, {_place_sql(field)} - 1) AS {field}" for field in STANDARD_FIELDS),
     )
     return cleaned(

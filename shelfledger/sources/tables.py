@@ -36,11 +36,11 @@ SCHEMAS = {
         message string""",
     "app_lookups": """lookup_id bigint, visit_id bigint, asked_at timestamp_ntz, barcode string,
         search_text string""",
+    "stored_periods": """period_id bigint, barcode string, store string, valid_from date,
+        valid_to date, current_price decimal(12,2), is_on_sale boolean, is_latest boolean,
+        compacted_at timestamp_ntz""",
 }
 
-# The chains are configuration, and plans are built from them. More rows than this are a mistake.
-MAX_CHAINS = 500
-
 # The usual size of a Parquet row group, which is the least that a task can read.
 ROW_GROUP_BYTES = 128 * 2**20
 
@@ -91,11 +91,8 @@ class Tables:
     @cached_property
     def chains(self) -> list[Chain]:
         """The configured chains, in the order of the daily run."""
-        rows = self["chains"].limit(MAX_CHAINS + 1).collect()
-        if len(rows) > MAX_CHAINS:
-            raise ValueError(f"{self.path('chains')} has more than {MAX_CHAINS} chains")
         return sorted(
-            (Chain(*row) for row in rows),
+            (Chain(*row) for row in self["chains"].collect()),
             key=lambda chain: (chain.run_order is None, chain.run_order or 0, chain.name),
         )
 

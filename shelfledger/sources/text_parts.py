@@ -1,30 +1,97 @@
-"""Cutting a long comma-separated text into parts that tasks can parse on their own."""
+"""Cutting a long delimited text into parts that tasks can parse on their own."""
 
+import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
-# A field that starts with a quote may hold commas and line breaks until the quote is closed.
-_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
-_RECORD = _FIELD + rb"(?:," + _FIELD + rb")*+\n"
+from shelfledger.functions.delimited import SEPARATORS
+
+# In these patterns, ~ stands for the separator and _ for any blanks that are skipped. A field that
+# starts with a quote may hold separators and line breaks until the quote is closed.
+_FIELD = rb'_(?:"(?:[^"]++|"")*+"|(?!"))[^~\n]*+'
+_RECORD = _FIELD + rb"(?:~" + _FIELD + rb")*+\n"
 _WHOLE_RECORDS = rb"(?:" + _RECORD + rb")*+"
 
 # The first record, after a byte order mark and any empty lines.
-_HEADER = rb"(?:\xEF\xBB\xBF)?+(?:\r?\n)*+" + _RECORD
+_HEADER = rb"(?:\xEF\xBB\xBF)?+(?:_\r?\n)*+" + _RECORD
+
+# Opens a text at its start, as often as it is called.
+Opener = Callable[[], BinaryIO]
+
+
+def blocks_of(opener: Opener, size: int) -> Iterator[bytes]:
+    """All bytes of a text, the given number at a time."""
+    with opener() as text:
+        while block := text.read(size):
+            yield block
+
 
+def text_parts(
+    blocks: Iterable[bytes], separator: str = ",", skips_blanks: bool = False
+) -> Iterator[tuple[int, bytes]]:
+    """UTF-8 text in about one part per block, each with the number of records before it.
 
-def text_parts(text: BinaryIO, part_bytes: int) -> Iterator[bytes]:
-    """UTF-8 text in parts of about the given size. Each has the header and only whole records."""
-    header, pending = b"", b""
-    while block := text.read(part_bytes):
+    Each part has the header and only whole records. Empty lines are no records.
+    """
+    blanks, mark = b" *+" if skips_blanks else b"", re.escape(separator.encode())
+    first, record, whole = (
+        re.compile(pattern.replace(b"_", blanks).replace(b"~", mark))
+        for pattern in (_HEADER, _RECORD, _WHOLE_RECORDS)
+    )
+    header, pending, records_before = b"", b"", 0
+    for block in blocks:
         pending += block
-        if not header and (found := re.match(_HEADER, pending)):
+        if not header and (found := first.match(pending)):
             header, pending = found[0], pending[found.end() :]
-        if header and (end := _end_of_whole_records(pending)):
-            yield header + pending[:end]
-            pending = pending[end:]
-    yield header + pending
+        has_quotes = b'"' in pending
+        end = whole.match(pending).end() if has_quotes else pending.rfind(b"\n") + 1
+        if header and end:
+            done, pending = pending[:end], pending[end:]
+            lines = record.findall(done) if has_quotes else done.split(b"\n")
+            lines = [line.lstrip(b" ") for line in lines] if skips_blanks else lines
+            if records := len(lines) - sum(map(lines.count, (b"", b"\r", b"\n", b"\r\n"))):
+                yield records_before, header + done
+                records_before += records
+    if pending or not records_before:
+        yield records_before, header + pending
+
+
+def streamed_encoding(opener: Opener, block_bytes: int, unmarked_utf16: bool) -> str:
+    """What `functions.encodings.detected_encoding` says, for a text too long to hold at once."""
+    start = next(blocks_of(opener, len(codecs.BOM_UTF8)), b"")
+    is_utf16 = start.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
+    unicode = "utf-8-sig" if start == codecs.BOM_UTF8 else "utf-16" if is_utf16 else "utf-8"
+    if unmarked_utf16 and 0 in start[:2]:
+        unicode = "utf-16-le" if start[1:2] == b"\0" else "utf-16-be"
+    for encoding in (unicode, "windows-1250"):
+        try:
+            for _ in codecs.iterdecode(blocks_of(opener, block_bytes), encoding):
+                pass
+        except UnicodeDecodeError:
+            continue
+        return encoding
+    return "latin-1"
+
+
+def list_parts(
+    opener: Opener, part_bytes: int, separator: str | None, unmarked_utf16: bool, skips_blanks: bool
+) -> Iterator[dict]:
+    """A list in any `source_encoding` as parts of UTF-8 `content`, with the `lines_before` each.
+
+    The options are those of a `Dialect`.
+    """
+    encoding = streamed_encoding(opener, part_bytes, unmarked_utf16)
 
+    def texts() -> Iterator[str]:
+        return codecs.iterdecode(blocks_of(opener, part_bytes), encoding)
 
-def _end_of_whole_records(text: bytes) -> int:
-    return re.match(_WHOLE_RECORDS, text).end() if b'"' in text else text.rfind(b"\n") + 1
+    first_line = ""
+    for text in texts():
+        first_line += text.partition("\n")[0]
+        if "\n" in text:
+            break
+    separator = separator or max(SEPARATORS.values(), key=first_line.count)
+    blocks = codecs.iterencode(texts(), "utf-8-sig")
+    for lines_before, content in text_parts(blocks, separator, skips_blanks):
+        yield {"lines_before": lines_before, "content": content, "source_encoding": encoding}

@@ -4,7 +4,8 @@ Spark's XML reader needs the row tag beforehand, but here it depends on what eac
 Python only finds the items and their texts; all values are cleaned in Spark.
 """
 
-from collections.abc import Mapping
+import codecs
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from xml.etree import ElementTree
 
@@ -13,6 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfledger.functions.headers import STANDARD_FIELDS
+from shelfledger.sources.text_parts import Opener, blocks_of
+
+XML_ERRORS = (ElementTree.ParseError, LookupError, ValueError)
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,7 @@ def _read(content: bytes, layout: XmlLayout) -> dict:
     document = content if layout.strict else content.decode(errors="replace")
     try:
         root = ElementTree.fromstring(document)
-    except (ElementTree.ParseError, LookupError, ValueError) as error:
+    except XML_ERRORS as error:
         return {"error": f"malformed XML: {error}"}
     if layout.shop_tag and root.find(layout.shop_tag) is not None:
         paths = [f"{layout.shop_tag}/{layout.shop_item_path}"]
@@ -44,14 +48,74 @@ def _read(content: bytes, layout: XmlLayout) -> dict:
     items = next(filter(None, map(root.findall, paths)), None)
     if items is None:
         return {"error": f"no product elements under <{root.tag}>"}
+    return {"items": _fields(items, layout)}
+
+
+def _fields(items: Iterable[ElementTree.Element], layout: XmlLayout) -> list[list[str | None]]:
     has_text = (lambda text: text and text.strip()) if layout.strict else bool
     tags_by_field = [layout.field_tags.get(field, ()) for field in STANDARD_FIELDS]
-    return {
-        "items": [
-            [next(filter(has_text, map(item.findtext, tags)), None) for tags in tags_by_field]
-            for item in items
-        ]
-    }
+    return [
+        [next(filter(has_text, map(item.findtext, tags)), None) for tags in tags_by_field]
+        for item in items
+    ]
+
+
+def _ended_elements(
+    opener: Opener, block_bytes: int, layout: XmlLayout, kept_tag: str | None = None
+) -> Iterator[list[tuple[tuple[str, ...], ElementTree.Element]]]:
+    """For each block of a document, the elements that end in it, each with its path of tags.
+
+    An element leaves the tree when it ends, unless it lies within one of the `kept_tag`.
+    """
+    blocks = blocks_of(opener, block_bytes)
+    parser, open_elements, path = ElementTree.XMLPullParser(("start", "end")), [], ()
+
+    def ended() -> Iterator[tuple[tuple[str, ...], ElementTree.Element]]:
+        nonlocal path
+        for event, element in parser.read_events():
+            if event == "start":
+                open_elements.append(element)
+                path += (element.tag,)
+                continue
+            yield path, open_elements.pop()
+            path = path[:-1]
+            if path and kept_tag not in path[1:]:
+                open_elements[-1].remove(element)
+
+    for block in blocks if layout.strict else codecs.iterdecode(blocks, "utf-8", "replace"):
+        parser.feed(block)
+        yield list(ended())
+    parser.close()
+    yield list(ended())
+
+
+def item_parts(opener: Opener, part_bytes: int, layout: XmlLayout) -> Iterator[dict]:
+    """A long document's `items` in parts, with the `lines_before` each; or its `error`.
+
+    A first pass checks the document and finds out which elements are its items.
+    """
+    try:
+        paths = {path for part in _ended_elements(opener, part_bytes, layout) for path, _ in part}
+    except XML_ERRORS as error:
+        yield {"error": f"malformed XML: {error}"}
+        return
+    (root,) = min(paths, key=len)
+    if is_nested := (root, layout.shop_tag) in paths:
+        wanted = {(root, layout.shop_tag, *layout.shop_item_path.split("/"))} & paths
+    else:
+        below_root = {path[-1] for path in paths if len(path) > 1}
+        tag = next((tag for tag in layout.item_tags if tag in below_root), None)
+        wanted = {path for path in paths if path[1:].count(tag) == 1 and path[-1] == tag}
+    if not wanted:
+        yield {"error": f"no product elements under <{root}>"}
+        return
+    tag, lines_before = min(wanted)[-1], 0
+    for part in _ended_elements(opener, part_bytes, layout, tag):
+        outermost = [element for path, element in part if path in wanted]
+        items = outermost if is_nested else [item for top in outermost for item in top.iter(tag)]
+        if items:
+            yield {"lines_before": lines_before, "items": _fields(items, layout)}
+            lines_before += len(items)
 
 
 def xml_items(content: Column | str, layout: XmlLayout) -> Column:

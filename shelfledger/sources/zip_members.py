@@ -9,14 +9,16 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfledger.sources.text_parts import text_parts
+from shelfledger.sources.text_parts import blocks_of, text_parts
 
 MEMBER_SCHEMA = """member_no int, member string, size_bytes bigint, part_no int, content binary,
     error string"""
@@ -33,17 +35,49 @@ ZIP_ERRORS = (
     ValueError,
 )
 
-# Spark holds no value of 2 GiB or more, and decoding may double a text. A larger member that is
-# not cut into parts is reported as failed instead of bringing its executor down.
-MAX_MEMBER_BYTES = 2**30
-
 # Members are handed to Spark in batches of about this size, so that a task never holds a whole
 # unpacked archive.
 BATCH_BYTES = 16 * 2**20
 
+# Gives the `content` of an archive's member, in one or more parts.
+Unpack = Callable[[zipfile.ZipFile, zipfile.ZipInfo], Iterator[dict]]
+
+
+def whole_up_to(most_bytes: int) -> Unpack:
+    """Unpack a member in one piece. A longer one is only listed, for `long_lists` to read."""
+
+    def unpack(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
+        is_short = entry.file_size <= most_bytes
+        yield {"part_no": 0, "content": archive.read(entry)} if is_short else {}
+
+    return unpack
+
+
+def in_parts_of(part_bytes: int) -> Unpack:
+    """Unpack a member of UTF-8 comma text, with a row per `part_no` if it is longer than that."""
+
+    def unpack(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
+        if entry.file_size <= part_bytes:
+            yield {"part_no": 0, "content": archive.read(entry)}
+            return
+        # Damage shows only at the end, so the member is read through before any part counts.
+        opener = partial(archive.open, entry)
+        for _ in blocks_of(opener, part_bytes):
+            pass
+        for number, (_, part) in enumerate(text_parts(blocks_of(opener, part_bytes))):
+            yield {"part_no": number, "content": part}
+
+    return unpack
+
+
+def member_fields(number: int, entry: zipfile.ZipInfo) -> dict:
+    """What names a member. A damaged directory can claim a size that no bigint holds."""
+    size = min(entry.file_size, 2**63 - 1)
+    return {"member_no": number, "member": entry.filename, "size_bytes": size}
+
 
 def _members(
-    content: bytes, listed: str | None, unpacked: str | None, part_bytes: int | None
+    content: bytes, listed: str | None, unpacked: str | None, unpack: Unpack
 ) -> Iterator[dict]:
     if listed is None:
         yield {"member_no": 0, "size_bytes": len(content), "content": content}
@@ -57,77 +91,67 @@ def _members(
     if not entries:
         yield {"member_no": 0}
     for number, entry in enumerate(entries, 1):
-        # A damaged directory can claim a size that no bigint holds.
-        size = min(entry.file_size, 2**63 - 1)
-        member = {"member_no": number, "member": entry.filename, "size_bytes": size}
-        if unpacked is not None and re.search(unpacked, entry.filename):
-            yield from (member | part for part in _unpack(archive, entry, part_bytes))
-        else:
+        member = member_fields(number, entry)
+        if unpacked is None or not re.search(unpacked, entry.filename):
             yield member
+            continue
+        try:
+            yield from (member | part for part in unpack(archive, entry))
+        except ZIP_ERRORS as error:
+            yield member | {"error": f"unreadable member: {error}"}
 
 
-def _unpack(
-    archive: zipfile.ZipFile, entry: zipfile.ZipInfo, part_bytes: int | None
-) -> Iterator[dict]:
-    try:
-        if part_bytes and entry.file_size > part_bytes:
-            # Damage shows only at the end, so the member is read through before any part counts.
-            with archive.open(entry) as text:
-                while text.read(part_bytes):
-                    pass
-            with archive.open(entry) as text:
-                for number, part in enumerate(text_parts(text, part_bytes)):
-                    yield {"part_no": number, "content": part}
-        elif entry.file_size > MAX_MEMBER_BYTES:
-            yield {"error": f"member is larger than {MAX_MEMBER_BYTES} bytes"}
-        else:
-            yield {"part_no": 0, "content": archive.read(entry)}
-    except ZIP_ERRORS as error:
-        yield {"error": f"unreadable member: {error}"}
-
-
-def zip_members(
+def expanded(
     files: DataFrame,
-    id_column: str,
-    listed: Column,
-    unpacked: str | None = "",
-    part_bytes: int | None = None,
+    expand: Callable[..., Iterator[dict]],
+    schema: str,
+    *options: Column,
+    rows_per_batch: int | None = None,
 ) -> DataFrame:
-    """One row per listed member of each archive in `content`; other columns are carried along.
+    """The rows of `schema` that `expand` makes of each file's `content` and the `options`.
 
-    Members are numbered from 1 in archive order, and one that cannot be unpacked has an `error`.
-    An archive without listed members gives a single member 0 without a size, which has an error if
-    the archive does not open.
-
-    listed:     a pattern for the paths of the members to list. Where it is null, the row is no
-                archive and becomes its own member 0.
-    unpacked:   a pattern for the paths of those to unpack: all by default, and none if it is None
-    part_bytes: for members that are UTF-8 comma text. A larger one gives a row per `part_no`.
+    The files' other columns are carried along.
     """
-    carried, added = files.drop("content").schema, StructType.fromDDL(MEMBER_SCHEMA)
+    carried, added = files.drop("content").schema, StructType.fromDDL(schema)
     carried_names, added_in_arrow = carried.names, to_arrow_schema(added)
 
-    def joined(batch: pa.RecordBatch, rows: list[int], members: list[dict]) -> pa.RecordBatch:
+    def joined(batch: pa.RecordBatch, rows: list[int], pieces: list[dict]) -> pa.RecordBatch:
         old = batch.select(carried_names).take(rows)
-        new = pa.RecordBatch.from_pylist(members, added_in_arrow)
+        new = pa.RecordBatch.from_pylist(pieces, added_in_arrow)
         return pa.record_batch(old.columns + new.columns, carried_names + new.schema.names)
 
-    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, members, size = [], [], 0
-            for row, (content, pattern) in enumerate(zip(batch["content"], batch["listed"])):
-                for member in _members(content.as_py(), pattern.as_py(), unpacked, part_bytes):
+            rows, pieces, size = [], [], 0
+            for row, (content, chosen) in enumerate(zip(batch["content"], batch["options"])):
+                for piece in expand(content.as_py(), *chosen.as_py().values()):
                     rows.append(row)
-                    members.append(member)
-                    size += len(member.get("content", b""))
-                    if size >= BATCH_BYTES:
-                        yield joined(batch, rows, members)
-                        rows, members, size = [], [], 0
-            if members:
-                yield joined(batch, rows, members)
-
-    return (
-        files.withColumn("listed", listed)
-        .mapInArrow(unzip, StructType(carried.fields + added.fields))
-        .hint("rebalance", id_column, "member_no", "part_no")
-    )
+                    pieces.append(piece)
+                    size += len(piece.get("content", b""))
+                    if size >= BATCH_BYTES or len(rows) == rows_per_batch:
+                        yield joined(batch, rows, pieces)
+                        rows, pieces, size = [], [], 0
+            if pieces:
+                yield joined(batch, rows, pieces)
+
+    packed = F.struct(*(option.alias(f"option_{at}") for at, option in enumerate(options)))
+    result = StructType(carried.fields + added.fields)
+    return files.withColumn("options", packed).mapInArrow(expand_all, result)
+
+
+def zip_members(
+    files: DataFrame, id_column: str, listed: Column, unpack: Unpack, unpacked: str | None = ""
+) -> DataFrame:
+    """One row per listed member of each archive in `content`; other columns are carried along.
+
+    Members are numbered from 1 in archive order, and one that cannot be unpacked has an `error`.
+    An archive without listed members gives a single member 0 without a size, which has an error if
+    the archive does not open.
+
+    listed:   a pattern for the paths of the members to list. Where it is null, the row is no
+              archive and becomes its own member 0.
+    unpacked: a pattern for the paths of those to `unpack`: all by default, and none if it is None
+    """
+    members = partial(_members, unpacked=unpacked, unpack=unpack)
+    rows = expanded(files, members, MEMBER_SCHEMA, listed)
+    return rows.hint("rebalance", id_column, "member_no", "part_no")

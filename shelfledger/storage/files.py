@@ -57,6 +57,6 @@ class OwnFolder(Folder):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._folder)
 
-    def remove(self) -> None:
-        """Remove the folder with all that was written into it."""
-        self._files.delete(self._folder, True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or the one of that name inside, with all that was written into it."""
+        self._files.delete(self._as_path(self._folder, name) if name else self._folder, True)

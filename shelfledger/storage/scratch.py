@@ -5,12 +5,14 @@ size, so that it is broadcast only if it is below the session's threshold.
 """
 
 import atexit
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import cache
 
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.storage.files import OwnFolder
@@ -23,18 +25,25 @@ _own_root: ContextVar[str | None] = ContextVar("own_root", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names.
 
-    Only a local session may leave it unset, and then gets a temporary one until the process ends.
+    Where that is unset, it is a new one under `spark.sql.warehouse.dir` until the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    own = tempfile.TemporaryDirectory(prefix="shelfledger-", ignore_cleanup_errors=True)
-    atexit.register(own.cleanup)
-    context.setCheckpointDir(own.name)
-    return context.getCheckpointDir()
+    return folder.rstrip("/") if folder else _own_warehouse_folder(context)
+
+
+@cache
+def _own_warehouse_folder(context: SparkContext) -> str:
+    spark = SparkSession.active()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    folder = OwnFolder(spark, f"{warehouse}/scratch-{context.applicationId}-{uuid.uuid4().hex}")
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, ConnectionError):
+            folder.remove()
+
+    return folder.path
 
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -1,9 +1,9 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting Parquet in place loses rows if a job stops halfway. Here each change is an ordinary
-Spark write of the days it touches into a new folder, followed by one small version file that lists
-the current folders. Nothing is overwritten or deleted, so a stopped job can simply be run again,
-and a DataFrame keeps reading the version it was made from. A table takes one writer at a time.
+Spark write of the partitions it touches into a new folder, followed by one small version file that
+lists the current folders. Nothing is overwritten, so a stopped job can simply be run again, and a
+DataFrame keeps reading the version it was made from. A table takes one writer at a time.
 """
 
 import uuid
@@ -16,11 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfledger.operators.days import days_of, on_days
+from shelfledger.operators.days import on_days
 from shelfledger.operators.merge import merge
-from shelfledger.storage.files import Folder
+from shelfledger.storage.files import Folder, OwnFolder
 from shelfledger.storage.versions import WHOLE_TABLE, Version, latest_version, publish_next
 
+# Days or bucket numbers.
+Partitions = Iterable[date | int]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -29,7 +32,7 @@ class TableSpec:
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    day_column: str | None = None
+    partition_column: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
     changed_at_column: str | None = None
 
@@ -39,6 +42,7 @@ class Batch(NamedTuple):
 
     stream: str
     number: int
+    query_id: str = ""
 
 
 @cache
@@ -46,12 +50,12 @@ def _column_types(schema: str) -> dict[str, str]:
     return {each.name: each.dataType.simpleString() for each in StructType.fromDDL(schema)}
 
 
-def _iso_days(days: Iterable[date] | None) -> set[str] | None:
-    return None if days is None else {day.isoformat() for day in days}
+def _names(partitions: Partitions | None) -> set[str] | None:
+    return None if partitions is None else set(map(str, partitions))
 
 
 class Table:
-    """A table under `path`, partitioned by day if its spec has a day column.
+    """A table under `path`, partitioned by a day or a bucket if its spec names such a column.
 
     A new table with an `export` starts with the rows of that Parquet table. The export is never
     changed, and a day is copied out of it only when that day changes.
@@ -63,6 +67,7 @@ class Table:
         self._export = export
         self._data = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
+        self._own_writes: dict[str, OwnFolder] = {}
 
     @classmethod
     def as_written(cls, spark: SparkSession, path: str) -> "Table":
@@ -70,7 +75,7 @@ class Table:
         version = latest_version(Folder(spark, f"{path}/versions"))
         if version is None:
             raise FileNotFoundError(f"There is no table at {path}")
-        return cls(spark, path, TableSpec(path, version.schema, day_column=version.day_column))
+        return cls(spark, path, TableSpec(path, version.schema, (), version.partition_column))
 
     def exists(self) -> bool:
         """Whether the table was ever written, or has an export to start from."""
@@ -80,9 +85,13 @@ class Table:
         """The days that have rows in the table's own folders."""
         return sorted(date.fromisoformat(day) for day in self._current().folders)
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The current rows, of all days or of the given ones."""
-        return self._read(self._current(), _iso_days(days))
+    def partitions_of(self, rows: DataFrame) -> list[date | int]:
+        """The partitions that the rows belong to."""
+        return [value for (value,) in rows.select(self.spec.partition_column).distinct().collect()]
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones."""
+        return self._read(self._current(), _names(partitions))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, with defaults or nulls in the columns they lack, and return them as stored."""
@@ -93,12 +102,12 @@ class Table:
         return self._scan(written, self.spec.schema)
 
     def replace(
-        self, rows: DataFrame, days: Iterable[date] | None = None, batch: Batch | None = None
+        self, rows: DataFrame, partitions: Partitions | None = None, batch: Batch | None = None
     ) -> None:
-        """Put rows in place of the whole table, or of the given days."""
+        """Put rows in place of the whole table, or of the given partitions."""
         version = self._current()
         if not self._is_replay(version, batch):
-            version.drop(_iso_days(days))
+            version.drop(_names(partitions))
             self._write(version, self._completed(rows))
             self._publish(version, batch)
 
@@ -106,15 +115,15 @@ class Table:
         self,
         rows: DataFrame,
         *,
-        days: Iterable[date] | None = None,
+        partitions: Partitions | None = None,
         withdrawn: DataFrame | None = None,
         expire_before: date | None = None,
         batch: Batch | None = None,
     ) -> DataFrame:
-        """Merge rows with unique keys into the table, rewriting only the `days` they belong to.
+        """Merge rows with unique keys into the table, rewriting only their `partitions`.
 
-        Returns all rows of those days, each with its `outcome`: inserted, updated or kept. Unless
-        the days are given, the rows are evaluated once more to find them. In the same change, the
+        Returns all rows of those, each with its `outcome`: inserted, updated or kept. Unless the
+        partitions are given, the rows are evaluated once more to find them. In the same change, the
         keys in `withdrawn` that get no new row leave the table, and so do all days before
         `expire_before`.
         """
@@ -122,9 +131,9 @@ class Table:
         with_outcome = f"{spec.schema}, outcome string"
         if self._is_replay(version, batch):
             return self._scan([], with_outcome)
-        if spec.day_column and days is None:
-            days = days_of(rows, spec.day_column)
-        touched = _iso_days(days)
+        if spec.partition_column and partitions is None:
+            partitions = self.partitions_of(rows)
+        touched = _names(partitions)
         stored = self._read(version, touched)
         merged = merge(stored, rows, spec.key, spec.defaults, spec.changed_at_column)
         if withdrawn is not None:
@@ -143,25 +152,46 @@ class Table:
         version.drop_before(before.isoformat())
         self._publish(version, None)
 
+    def purge(self) -> None:
+        """Delete the folders that were written through this object and are no longer current.
+
+        DataFrames of earlier versions cannot be read afterwards. What earlier runs wrote is never
+        touched; `unused_folders` lists it.
+        """
+        current = set(self._current().folders_of())
+        for write, own in self._own_writes.items():
+            for folder in set(self._folders_of(write).values()) - current:
+                own.remove(folder.partition("/")[2])
+
     def unused_folders(self) -> list[str]:
         """The folders that the current version no longer reads, for the store's own clean-up."""
         writes = Folder(self.spark, self._data).names()
-        present = {folder for write in writes for folder in self._folders_by_day(write).values()}
+        present = {folder for write in writes for folder in self._folders_of(write).values()}
         unused = present.difference(self._current().folders_of())
         return sorted(f"{self._data}/{folder}" for folder in unused)
 
     def _current(self) -> Version:
-        first = Version(self.spec.schema, self.spec.day_column, export=self._export)
-        return latest_version(self._versions) or first
-
-    @staticmethod
-    def _is_replay(version: Version, batch: Batch | None) -> bool:
-        return batch is not None and version.batches.get(batch.stream, -1) >= batch.number
+        first = Version(self.spec.schema, self.spec.partition_column, export=self._export)
+        version = latest_version(self._versions) or first
+        if version.partition_column != self.spec.partition_column:
+            raise ValueError(f"{self.spec.name} was written with other partitions; rebuild it.")
+        return version
+
+    def _is_replay(self, version: Version, batch: Batch | None) -> bool:
+        if batch is None:
+            return False
+        if version.queries.get(batch.stream, batch.query_id) != batch.query_id:
+            raise RuntimeError(
+                f"{self.spec.name} was filled from another checkpoint of the stream "
+                f"{batch.stream}. Restore that checkpoint, or stream into a new warehouse."
+            )
+        return version.batches.get(batch.stream, -1) >= batch.number
 
     def _publish(self, version: Version, batch: Batch | None) -> None:
         version.schema = self.spec.schema
         if batch:
             version.batches[batch.stream] = batch.number
+            version.queries[batch.stream] = batch.query_id
         publish_next(self._versions, version)
 
     def _completed(self, rows: DataFrame) -> DataFrame:
@@ -174,21 +204,23 @@ class Table:
 
     def _write(self, version: Version, rows: DataFrame) -> list[str]:
         """Write the rows to new folders, add these to the version, and return their names."""
-        write, day_column = f"write=v{version.number + 1}-{uuid.uuid4().hex}", self.spec.day_column
-        if day_column:
-            # Sorted by key, a day's files let Parquet skip row groups when one barcode is asked.
-            order = dict.fromkeys((day_column, *self.spec.key))
-            writer = rows.sortWithinPartitions(*order).write.partitionBy(day_column)
+        write = f"write=v{version.number + 1}-{uuid.uuid4().hex}"
+        if column := self.spec.partition_column:
+            # Sorted by key, the files let Parquet skip row groups when one barcode is asked.
+            order = dict.fromkeys((column, *self.spec.key))
+            writer = rows.sortWithinPartitions(*order).write.partitionBy(column)
         else:
             writer = rows.write
-        writer.parquet(f"{self._data}/{write}")
-        written = self._folders_by_day(write)
-        for day, folder in written.items():
-            version.folders.setdefault(day, []).append(folder)
+        self._own_writes[write] = OwnFolder(self.spark, f"{self._data}/{write}")
+        writer.parquet(self._own_writes[write].path, mode="append")
+        written = self._folders_of(write)
+        for partition, folder in written.items():
+            version.folders.setdefault(partition, []).append(folder)
         return list(written.values())
 
-    def _folders_by_day(self, write: str) -> dict[str, str]:
-        if not self.spec.day_column:
+    def _folders_of(self, write: str) -> dict[str, str]:
+        """The folder of each partition of one write."""
+        if not self.spec.partition_column:
             return {WHOLE_TABLE: write}
         names = Folder(self.spark, f"{self._data}/{write}").names()
         return {name.partition("=")[2]: f"{write}/{name}" for name in names if "=" in name}
@@ -201,14 +233,14 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).selectExpr(*types)
 
-    def _read(self, version: Version, days: set[str] | None) -> DataFrame:
-        own = self._scan(version.folders_of(days), self.spec.schema)
+    def _read(self, version: Version, partitions: set[str] | None) -> DataFrame:
+        own = self._scan(version.folders_of(partitions), self.spec.schema)
         if version.export is None:
             return own
-        day_column = self.spec.day_column
+        day_column = self.spec.partition_column
         exported = self.spark.read.schema(self.spec.schema).parquet(version.export)
-        if days is not None:
-            exported = exported.where(on_days(days, day_column))
+        if partitions is not None:
+            exported = exported.where(on_days(partitions, day_column))
         if version.export_days_replaced:
             exported = exported.where(~on_days(version.export_days_replaced, day_column))
         if version.export_first_day:

@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass, field
 
 from shelfledger.storage.files import Folder
 
-# The only partition of a table that has no day column.
+# The only partition of a table that has no partition column.
 WHOLE_TABLE = ""
 
 
@@ -13,34 +13,36 @@ WHOLE_TABLE = ""
 class Version:
     """A table at one moment. Days are written as yyyy-MM-dd.
 
-    folders: the table's own Parquet folders, by day
+    folders: the table's own Parquet folders, by partition
     batches: for each stream, the number of the last batch that changed the table
+    queries: for each stream, the id of the streaming query that those batches belong to
     export:  Parquet that the table started from. Its rows count from `export_first_day` on, except
              on `export_days_replaced`.
     """
 
     schema: str
-    day_column: str | None
+    partition_column: str | None
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    queries: dict[str, str] = field(default_factory=dict)
     export: str | None = None
     export_first_day: str | None = None
     export_days_replaced: list[str] = field(default_factory=list)
 
-    def folders_of(self, days: set[str] | None = None) -> list[str]:
-        """The folders of the given days, or of all."""
-        wanted = [day for day in self.folders if days is None or day in days]
-        return [folder for day in wanted for folder in self.folders[day]]
+    def folders_of(self, partitions: set[str] | None = None) -> list[str]:
+        """The folders of the given partitions, or of all."""
+        wanted = [name for name in self.folders if partitions is None or name in partitions]
+        return [folder for name in wanted for folder in self.folders[name]]
 
-    def drop(self, days: set[str] | None = None) -> None:
-        """Leave out the rows of the given days, or all rows."""
-        if days is None:
+    def drop(self, partitions: set[str] | None = None) -> None:
+        """Leave out the rows of the given partitions, or all rows."""
+        if partitions is None:
             self.folders, self.export = {}, None
             return
-        self.folders = {day: kept for day, kept in self.folders.items() if day not in days}
+        self.folders = {name: kept for name, kept in self.folders.items() if name not in partitions}
         if self.export:
-            self.export_days_replaced = sorted(days.union(self.export_days_replaced))
+            self.export_days_replaced = sorted(partitions.union(self.export_days_replaced))
 
     def drop_before(self, first_day: str) -> None:
         """Leave out the rows of all days before the given one."""
@@ -57,7 +59,12 @@ def latest_version(folder: Folder) -> Version | None:
             number, step = number + step, step * 2
         else:
             step //= 2
-    return Version(**json.loads(folder.read_text(f"{number}.json"))) if number else None
+    if not number:
+        return None
+    written = json.loads(folder.read_text(f"{number}.json"))
+    # Release 0.1 knew no other partitions than days.
+    written.setdefault("partition_column", written.pop("day_column", None))
+    return Version(**written)
 
 
 def publish_next(folder: Folder, version: Version) -> None:

@@ -27,7 +27,7 @@ PRICES = TableSpec(
     "store_prices",
     SCHEMAS["store_prices"],
     key=PRICE_KEY,
-    day_column="price_date",
+    partition_column="price_date",
     defaults={"id": _PRICE_ID, "is_on_sale": "false", "created_at": "localtimestamp()"},
 )
 

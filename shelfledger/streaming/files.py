@@ -9,20 +9,22 @@ from shelfledger.functions.file_names import list_day
 from shelfledger.operators.cleaning import IS_OBSERVATION, TEXT_FIELDS
 from shelfledger.operators.days import days_of
 from shelfledger.operators.rollup import TOTALS_SCHEMA, combined_totals, prices_from_totals, totals
-from shelfledger.sources.price_lists import document_outcomes, file_outcomes, read_any
+from shelfledger.sources.price_lists import document_outcomes, file_outcomes, read_any, without
 from shelfledger.storage.scratch import Stage
 from shelfledger.storage.table import Batch, TableSpec
 from shelfledger.storage.warehouse import Warehouse
 from shelfledger.streaming.runner import run_available
 
-FILE_TOTALS = TableSpec("file_totals", f"{TOTALS_SCHEMA}, file_id bigint", day_column="price_date")
+FILE_TOTALS = TableSpec(
+    "file_totals", f"{TOTALS_SCHEMA}, file_id bigint", partition_column="price_date"
+)
 
 INGESTED_FILES = TableSpec(
     "ingested_files",
     """file_id bigint, chain string, url string, file_name string, landed_at timestamp_ntz,
     price_date date, file_format string, processed bigint, errors bigint, observations bigint,
     status string, message string""",
-    day_column="price_date",
+    partition_column="price_date",
 )
 
 _FILE = ("url", "file_name", "landed_at", "price_date")
@@ -39,7 +41,7 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, xml_chains: Sequence[st
 
     def take(landing: DataFrame, batch: Batch, stage: Stage) -> None:
         unused = (*TEXT_FIELDS, "lowest_30d_price", "anchor_price")
-        lines = stage(read_any(landing, xml_chains).drop(*unused))
+        lines = read_any(landing, xml_chains, stage=without(unused, stage))
         documents = document_outcomes(lines, "chain", "file_format", *_FILE)
         landed = stage(file_outcomes(documents, *_FILE))
         file_totals.append(totals(lines.where(IS_OBSERVATION), also_by=["file_id"]), batch)
@@ -51,7 +53,7 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, xml_chains: Sequence[st
         superseded = stage(_superseded_files(file_log.read(), file_log.read(days)))
         warehouse.prices.upsert(
             prices_from_totals(combined_totals(parts.join(superseded, "file_id", "left_anti"))),
-            days=days,
+            partitions=days,
             withdrawn=parts.join(superseded, "file_id", "left_semi"),
             batch=batch,
         )

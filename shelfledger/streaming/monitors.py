@@ -9,29 +9,40 @@ from shelfledger.functions import named
 from shelfledger.operators import runs
 from shelfledger.operators.days import days_of, on_days
 from shelfledger.operators.history import SERIES
-from shelfledger.operators.picking import first_per_key
+from shelfledger.operators.picking import first_per_key, last_per_key
 from shelfledger.operators.rollup import PRICE_KEY, PRODUCT_DAY
 from shelfledger.operators.scans import scans_with_copies
 from shelfledger.storage.scratch import Stage
 from shelfledger.storage.table import Batch, TableSpec
 from shelfledger.storage.warehouse import Warehouse
-from shelfledger.streaming.runner import keep_current, run_available
+from shelfledger.streaming.runner import bucket_of, keep_current, run_available
 
 RUN_STATUS = TableSpec(
     "run_status",
     """run_id bigint, running boolean, processed bigint, rows_read bigint, errors bigint,
-    current_chain string, current_file string, last_event_at timestamp_ntz""",
+    current_chain string, current_file string, last_event_at timestamp_ntz, bucket int""",
     key=("run_id",),
+    partition_column="bucket",
+)
+
+CHAIN_STATUS = TableSpec(
+    "chain_status",
+    """run_id bigint, chain string, was_pending boolean, running boolean, lists_loaded bigint,
+    rows_read bigint, errors bigint, bucket int""",
+    key=("run_id", "chain"),
+    partition_column="bucket",
 )
 
 HOURLY_LANDINGS = TableSpec(
     "hourly_landings",
     """hour_start timestamp_ntz, chain string, files bigint, uploads bigint, empty_files bigint,
-    size_bytes bigint""",
+    size_bytes bigint, landing_date date""",
+    key=("hour_start", "chain"),
+    partition_column="landing_date",
 )
 
 _PRICE = "barcode string, store string, price_date date, current_price decimal(12,2)"
-RECORD_LOWS = TableSpec("record_lows", _PRICE, key=SERIES)
+RECORD_LOWS = TableSpec("record_lows", f"{_PRICE}, bucket int", SERIES, "bucket")
 LOW_ALERTS = TableSpec(
     "record_low_alerts", f"{_PRICE}, previous_low decimal(12,2), previous_low_date date", PRICE_KEY
 )
@@ -41,12 +52,9 @@ SCAN_COVERAGE = TableSpec(
     """hour_start timestamp_ntz, category string, scans bigint, known bigint, priced bigint,
     price_date date""",
     key=("hour_start", "category"),
-    day_column="price_date",
+    partition_column="price_date",
 )
 
-# How long after later landings a file may still show up in the landed table.
-LANDING_DELAY = "2 hours"
-
 # Local times are only ever subtracted from and added to this one, never cast, so that the session's
 # time zone cannot shift or skip an hour.
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -62,37 +70,47 @@ def _hour_start_sql(seconds: str) -> str:
 
 def track_runs(run_events: DataFrame, warehouse: Warehouse) -> None:
     """Keep `run_status` current: each run's files, rows, errors and the file in hand."""
-    keep_current(runs.progress(run_events.dropDuplicates(["event_id"])), warehouse, RUN_STATUS)
+    status = runs.progress(run_events.dropDuplicates(["event_id"]))
+    keep_current(status.select("*", bucket_of("run_id")), warehouse, RUN_STATUS)
+
+
+def track_chains(run_events: DataFrame, warehouse: Warehouse) -> None:
+    """Keep `chain_status` current: the lists, rows and errors of each chain in each run."""
+    table = warehouse.table(CHAIN_STATUS)
+
+    def take(new_events: DataFrame, batch: Batch, stage: Stage) -> None:
+        news = stage(runs.chain_news(new_events).select("*", bucket_of("run_id")))
+        buckets = table.partitions_of(news)
+        so_far = table.read(buckets).join(news, "run_id", "left_semi")
+        status = runs.chain_progress(news.unionByName(so_far)).select("*", bucket_of("run_id"))
+        table.upsert(status, partitions=buckets, batch=batch)
 
+    run_available(run_events.dropDuplicates(["event_id"]), warehouse, CHAIN_STATUS.name, take)
 
-def count_landings(files: DataFrame, warehouse: Warehouse, delay: str = LANDING_DELAY) -> None:
-    """Append to `hourly_landings` what each chain delivered in each hour, once the hour is final.
 
-    An hour is final when a file has landed `delay` after its end. A file that shows up later still
-    is loaded like any other, but is not counted here.
+def latest_chain_status(warehouse: Warehouse) -> DataFrame:
+    """The status of each chain in the latest run that set out to load it."""
+    status = warehouse.table(CHAIN_STATUS).read().where("was_pending")
+    return last_per_key(status, ["chain"], ["run_id"]).drop("run_id", "was_pending", "bucket")
+
+
+def count_landings(files: DataFrame, warehouse: Warehouse) -> None:
+    """Keep `hourly_landings` current: what each chain delivered in each hour.
+
+    A file counts in its own hour however late it shows up. That needs no watermark, as the state is
+    only one row per chain and hour.
     """
-    table = warehouse.table(HOURLY_LANDINGS)
-    instant = F.expr(f"timestamp_seconds({_seconds_sql('landed_at')})")
-    hour_start = F.expr(_hour_start_sql("unix_seconds(window.start)"))
-    hourly = (
-        files.withColumn("instant", instant)
-        .withWatermark("instant", delay)
-        .groupBy(F.window("instant", "1 hour"), "chain")
-        .agg(
-            *named(
-                files="count(*)",
-                uploads="count_if(url IS NULL)",
-                empty_files="count_if(length(content) = 0)",
-                size_bytes="sum(length(content))",
-            )
+    hour_start = _hour_start_sql(_seconds_sql("landed_at"))
+    hourly = files.groupBy(*named(hour_start=hour_start), "chain").agg(
+        *named(
+            files="count(*)",
+            uploads="count_if(url IS NULL)",
+            empty_files="count_if(length(content) = 0)",
+            size_bytes="sum(length(content))",
         )
-        .withColumn("hour_start", hour_start)
     )
-
-    def take(final_hours: DataFrame, batch: Batch, stage: Stage) -> None:
-        table.append(stage(final_hours), batch)
-
-    run_available(hourly, warehouse, HOURLY_LANDINGS.name, take)
+    dated = hourly.withColumn("landing_date", F.to_date("hour_start"))
+    keep_current(dated, warehouse, HOURLY_LANDINGS)
 
 
 def alert_record_lows(prices: DataFrame, warehouse: Warehouse) -> None:
@@ -106,7 +124,8 @@ def alert_record_lows(prices: DataFrame, warehouse: Warehouse) -> None:
         ORDER BY price_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
     def take(new: DataFrame, batch: Batch, stage: Stage) -> None:
-        known = new.unionByName(lows.read(), allowMissingColumns=True)
+        earlier = lows.read(lows.partitions_of(new)).join(new, list(SERIES), "left_semi")
+        known = new.unionByName(earlier, allowMissingColumns=True)
         records = (
             known.withColumn("low", F.expr(lowest_before))
             .where("is_new AND current_price < low.current_price")
@@ -115,10 +134,11 @@ def alert_record_lows(prices: DataFrame, warehouse: Warehouse) -> None:
         )
         # Alerts go first, so that a replay still finds the lows from before the batch.
         alerts.append(records, batch)
-        lows.replace(first_per_key(known, SERIES, ["current_price", "price_date"]), batch=batch)
+        lowest = first_per_key(known, SERIES, ["current_price", "price_date"])
+        lows.upsert(stage(lowest.where("is_new")), batch=batch)
 
     priced = prices.where("current_price > 0")
-    stream = priced.selectExpr(*PRICE_KEY, "current_price", "true AS is_new")
+    stream = priced.select(*PRICE_KEY, "current_price", *named(is_new="true"), bucket_of("barcode"))
     run_available(stream, warehouse, RECORD_LOWS.name, take)
 
 

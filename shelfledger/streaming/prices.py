@@ -40,11 +40,13 @@ _OBSERVATION = """file_id bigint, line_no int, chain string, price_date date, ba
     is_on_sale boolean"""
 
 SEEN_LINES = TableSpec(
-    "seen_lines", "file_id bigint, block int, bits bigint, price_date date", day_column="price_date"
+    "seen_lines",
+    "file_id bigint, block int, bits bigint, price_date date",
+    partition_column="price_date",
 )
 PRICE_TOTALS = TableSpec("price_totals", TOTALS_SCHEMA, PRICE_KEY, "price_date")
 
-OPEN_DAYS = TableSpec("open_days", _OBSERVATION, day_column="price_date")
+OPEN_DAYS = TableSpec("open_days", _OBSERVATION, partition_column="price_date")
 CLOSED_DAYS = TableSpec("closed_days", PRICES.schema, PRICE_KEY, "price_date", PRICES.defaults)
 LATE_OBSERVATIONS = TableSpec(
     "late_observations", f"{_OBSERVATION}, landed_at timestamp_ntz", LINE_KEY, "price_date"
@@ -54,7 +56,8 @@ LATE_OBSERVATIONS = TableSpec(
 def upsert_prices(price_rows: DataFrame, warehouse: Warehouse) -> None:
     """Keep the price table current as lines come in, however late and however often.
 
-    New lines are added to unrounded totals, so each price covers all batches and not just the last.
+    Each batch appends the unrounded totals of its new lines. The prices that it changes are added
+    up again from these, so each covers all batches and not just the last.
     """
     seen, price_totals = warehouse.table(SEEN_LINES), warehouse.table(PRICE_TOTALS)
     was_seen = f"line.file_id = seen.file_id AND {LINE_BLOCK} = block AND ({LINE_BIT} & bits) != 0"
@@ -63,9 +66,12 @@ def upsert_prices(price_rows: DataFrame, warehouse: Warehouse) -> None:
         days = days_of(rows)
         lines = observations(rows, *_ORIGIN).alias("line")
         new = stage(lines.join(seen.read(days).alias("seen"), F.expr(was_seen), "left_anti"))
-        added_up = combined_totals(price_totals.read(days).unionByName(totals(new)))
-        price_totals.replace(added_up, days, batch)
-        warehouse.prices.upsert(prices_from_totals(price_totals.read(days)), days=days, batch=batch)
+        price_totals.append(totals(new), batch)
+        new_days, chains = new.selectExpr("collect_set(price_date)", "collect_set(chain)").first()
+        parts = price_totals.read(new_days).where(F.col("store").isin(chains))
+        keys = new.selectExpr("barcode", "chain AS store", "price_date").distinct()
+        changed = combined_totals(parts.join(keys, list(PRICE_KEY), "left_semi"))
+        warehouse.prices.upsert(prices_from_totals(changed), partitions=new_days, batch=batch)
         # Last, so that a replay still finds the batch's lines new.
         blocks = new.groupBy("file_id", "price_date", *named(block=LINE_BLOCK))
         seen.append(blocks.agg(*named(bits=f"bit_or({LINE_BIT})")), batch)

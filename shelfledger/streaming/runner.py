@@ -2,14 +2,19 @@
 
 The checkpoint remembers which files were read, and replays an unfinished batch after a stop. Each
 table remembers the last batch that changed it, and ignores the replay. Together, no row is lost or
-doubled wherever the stop falls.
+doubled wherever the stop falls. A table refuses the batches of any other checkpoint, as their
+numbers say nothing about what it holds.
 """
 
+import json
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelfledger.session import STREAM_DEFAULTS, with_defaults
+from shelfledger.storage.files import Folder
 from shelfledger.storage.scratch import Stage, staging
 from shelfledger.storage.table import Batch, TableSpec
 from shelfledger.storage.warehouse import Warehouse
@@ -18,6 +23,14 @@ log = logging.getLogger(__name__)
 
 TakeBatch = Callable[[DataFrame, Batch, Stage], None]
 
+# Tables without a day are cut into this many buckets, and a batch rewrites only those it changes.
+BUCKETS = 16
+
+
+def bucket_of(key: str) -> Column:
+    """The `bucket` of a row, from the hash of one of its key columns."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket")
+
 
 def run_available(
     stream: DataFrame, warehouse: Warehouse, name: str, take: TakeBatch, output_mode: str = "append"
@@ -26,18 +39,21 @@ def run_available(
 
     `take` must stage the batch of a stateful stream, so that its state is updated exactly once.
     """
+    checkpoint = Folder(warehouse.spark, f"{warehouse.root}/checkpoints/{name}")
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
         with staging(warehouse.spark) as stage:
-            take(rows, Batch(name, number), stage)
-
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+            take(rows, Batch(name, number, query_id), stage)
+
+    with with_defaults(warehouse.spark, STREAM_DEFAULTS):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", checkpoint.path)
+            .foreachBatch(on_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:

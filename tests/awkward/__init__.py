@@ -18,6 +18,7 @@ def awkward_rows() -> dict[str, list[dict]]:
         "site_pages": listing_pages + pages.price_pages() + pages.robots_and_sitemaps(),
         "master_products": lines.products(),
         "store_prices": lines.prices(),
+        "stored_periods": lines.periods(),
         "run_events": activity.run_events(),
         "app_lookups": activity.lookups(),
     }

@@ -95,3 +95,33 @@ def prices():
             rows += [price(barcode, store, days_ago, amount) for days_ago in (0, earlier)]
     tomorrows = price(VALID, "jantor", -1, 9)
     return [*rows, tomorrows, price("1", "norvat", 1, None), price("only", "y", 0, 0.5)]
+
+
+def periods():
+    """Overlapping, repeated, adjoining and invalid periods, as days ago and across months."""
+    spans = [
+        (VALID, 400, 35, "2", None, 50),
+        (VALID, 100, 90, "3", True, 50),
+        (VALID, 100, 90, "3", True, 50),
+        (VALID, 95, 60, "0", False, 60),
+        (VALID, 34, 28, "2", False, 20),
+        (VALID, 29, 5, "2.01", True, 50),
+        (VALID, 20, 10, None, False, 1),
+        (VALID, 10, 20, "7", False, 1),
+        ("ended", 130, 125, "1", None, 50),
+        ("ended", 62, 58, "1.01", None, 50),
+        ("ended", 57, 56, "0", None, 50),
+    ]
+    return [
+        {
+            "period_id": number,
+            "barcode": barcode,
+            "store": "borvik",
+            "valid_from": day(first),
+            "valid_to": day(last),
+            "current_price": amount and Decimal(amount),
+            "is_on_sale": flag,
+            "compacted_at": at(compacted),
+        }
+        for number, (barcode, first, last, amount, flag, compacted) in enumerate(spans)
+    ]

@@ -2,10 +2,13 @@
 
 import csv
 import io
+from collections import defaultdict
 
+from shelfledger.plans.merges import DAILY_PRICE_ROLLUP_SQL
+from shelfledger.plans.syncs import FEED_PRICE_SYNC_SQL
 from tests.brute_force import documents, values
 from tests.brute_force.loads import key_of
-from tests.comparing import table_rows
+from tests.comparing import run_sql, table_rows
 
 FILES = ("prices.csv", "products.csv", "stores.csv")
 
@@ -119,3 +122,31 @@ def barcode_families(data_dir):
         families |= dict.fromkeys(family, family)
     for barcode, family in families.items():
         yield {"barcode": barcode, "family": min(family), "family_size": len(family)}
+
+
+def source_reconciliation(data_dir):
+    sources = {
+        "list": run_sql(data_dir, DAILY_PRICE_ROLLUP_SQL),
+        "archive": archive_sync_by_city(data_dir),
+        "feed": run_sql(data_dir, FEED_PRICE_SYNC_SQL),
+    }
+    seen = defaultdict(lambda: defaultdict(list))
+    for source, rows in sources.items():
+        for row in rows:
+            if row["current_price"] > 0 and row["barcode"] != "2000000000008":
+                key = row["barcode"], row["store"].partition(" - ")[0].lower(), row["price_date"]
+                columns = ("min_price", "max_price") if source == "list" else ("current_price",)
+                seen[key][source] += [row[column] for column in columns]
+    for key, prices in seen.items():
+        own, backups = prices.get("list"), [prices[name] for name in prices.keys() - {"list"}]
+        if not own or not backups:
+            verdict = "lists_only" if own else "backup_only"
+        else:
+            apart = any(min(each) > max(own) or max(each) < min(own) for each in backups)
+            verdict = "conflict" if apart else "agree"
+        ranges = {
+            f"{source}_{end}": pick(prices.get(source, []), default=None)
+            for source in sources
+            for end, pick in (("low", min), ("high", max))
+        }
+        yield dict(zip(("barcode", "chain", "price_date"), key), **ranges, verdict=verdict)

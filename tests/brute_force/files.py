@@ -1,11 +1,17 @@
 """The queries that look into landed files."""
 
+import re
 from collections import defaultdict
 from operator import itemgetter
 
 from tests.brute_force import documents, values
 from tests.comparing import table_rows
 
+_LANDING = itemgetter("landed_at", "file_id")
+_DATE_OR_ENDING = re.compile(
+    r"(?<!\d)(\d{4}-\d\d-\d\d|\d\d([_.])\d\d\2\d{4}|\d{8})(?!\d)|\.[A-Za-z]+$"
+)
+
 
 def chains_with(data_dir, *loaders):
     return {row["chain"]: row for row in table_rows(data_dir, "chains") if row["loader"] in loaders}
@@ -76,20 +82,26 @@ def header_layouts(data_dir):
 
 
 def location_price_spread(data_dir):
-    latest = defaultdict(dict)
-    for file in sorted(table_rows(data_dir, "price_files"), key=itemgetter("landed_at", "file_id")):
+    current, latest = {}, defaultdict(dict)
+    for file in sorted(table_rows(data_dir, "price_files"), key=_LANDING):
         day = values.file_date(file["file_name"]) or file["landed_at"].date()
+        current[file["url"] or (file["chain"], file["file_name"], day)] = file | {"day": day}
+    for file in sorted(current.values(), key=_LANDING):
         for member, _, lines in documents.documents_of(file, chains_with(data_dir, "zip_xml")):
-            location = values.location(member or file["file_name"])
+            name = member or file["file_name"]
+            shop, location = (file["site"], _DATE_OR_ENDING.sub("", name)), values.location(name)
             for line in values.observed(lines):
-                latest[line["barcode"], file["chain"], day][location] = line["current_price"]
-    for key, prices in latest.items():
+                if line["current_price"] > 0 and line["barcode"] != "2000000000008":
+                    key = line["barcode"], file["chain"], file["day"]
+                    latest[key][shop] = location, line["current_price"]
+    for key, shops in latest.items():
+        low, high = (pick(sorted(shops.values()), key=itemgetter(1)) for pick in (min, max))
         yield dict(zip(("barcode", "chain", "price_date"), key)) | {
-            "locations": len(prices),
-            "low_price": min(prices.values()),
-            "high_price": max(prices.values()),
-            "cheapest_location": min(sorted(prices), key=prices.get),
-            "dearest_location": max(sorted(prices), key=prices.get),
+            "locations": len(shops),
+            "low_price": low[1],
+            "high_price": high[1],
+            "cheapest_location": low[0],
+            "dearest_location": high[0],
         }
 
 

@@ -144,6 +144,17 @@ def daily_price_run(data_dir):
     return [row for row in table.values() if (TODAY - row["price_date"]).days <= 7]
 
 
+def daily_run_progress(data_dir):
+    """Without the counts of lists and errors, which the tests of the jobs cover."""
+    done = {store for _, store, day in _stored(data_dir) if day == TODAY}
+    lines = Counter()
+    for load in LOADERS.values():
+        for row in load(data_dir):
+            lines[row["store"]] += row["locations_count"]
+    for chain in chains_with(data_dir, *LOADERS).keys() - done:
+        yield {"chain": chain, "running": False, "rows_read": lines[chain]}
+
+
 def manual_chain_reload(data_dir):
     table, counts = _stored(data_dir), Counter()
     for load in LOADERS.values():

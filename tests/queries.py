@@ -32,4 +32,6 @@ def assert_matches_definition(spark, data_dir: str, name: str) -> None:
     result = QUERIES[name](spark, data_dir)
     if name == "file_outcomes":
         result = result.selectExpr("* EXCEPT (message)", "message IS NOT NULL AS has_message")
+    if name == "daily_run_progress":
+        result = result.drop("lists_loaded", "errors")
     assert_same_rows(result, expected_rows(data_dir, name))

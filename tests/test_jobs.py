@@ -20,13 +20,15 @@ from shelfledger.jobs import (
     run_log,
     site_scan,
     table_setup,
+    uploads,
 )
 from shelfledger.operators.rollup import DAILY_PRICE_COLUMNS
 from shelfledger.sources.tables import Tables
 from shelfledger.storage.warehouse import Warehouse
-from tests.awkward.lines import VALID
+from shelfledger.streaming import monitors
+from tests.awkward.lines import IN_STORE, VALID
 from tests.comparing import assert_same_rows, rows_of
-from tests.queries import expected_rows
+from tests.queries import QUERIES, expected_rows
 from tests.stopping import StoppingWarehouse, restart_until_done
 from tests.tables import (
     CHAINS,
@@ -95,6 +97,32 @@ def test_a_daily_run_that_stops_after_any_change_ends_with_the_same_table(spark,
     assert_same_rows(table, expected_rows(morning.folder, "daily_price_run"))
     assert rows_of(run_log.logged_runs(warehouse), "status") == [("failed",)] * 3 + [("partial",)]
 
+    watching = Warehouse(spark, str(tmp_path))
+    monitors.track_chains(run_log.own_events(watching, as_stream=True), watching)
+    assert rows_of(monitors.latest_chain_status(watching)) == [
+        ("dravel", False, 1, 1, 2),
+        ("jantor", False, 0, 0, 2),
+    ]
+
+
+def test_a_run_can_be_watched_through_its_own_events(spark, warehouse):
+    def status():
+        monitors.track_chains(run_log.own_events(warehouse, as_stream=True), warehouse)
+        return rows_of(monitors.latest_chain_status(warehouse))
+
+    results = [("a", 5, None), ("a", 5, None), ("a", 0, None), ("a", None, "cut off")]
+    read = frame(spark, "chain string, lines int, error string", results)
+    with run_log.Run(warehouse, ["a", "b"], "daily") as run:
+        run.record(run_log.as_outcomes(read, rows_read="lines"))
+        assert status() == [("a", True, 2, 10, 1), ("b", True, 0, 0, 0)]
+    assert status() == [("a", False, 2, 10, 1), ("b", False, 0, 0, 0)]
+
+    monitors.track_runs(run_log.own_events(warehouse, as_stream=True), warehouse)
+    assert rows_of(warehouse.read("run_status"), "running", "processed") == [(False, 3)]
+    ledger = run_log.keep_ledger(warehouse, run_log.own_events(warehouse))
+    columns = ("run_id", "stores", "notes", "status", "files", "rows_read", "errors")
+    assert rows_of(ledger, *columns) == rows_of(run_log.logged_runs(warehouse), *columns)
+
 
 def test_without_a_pending_chain_nothing_is_written(landed):
     stored = [price("1", "borvik", days_ago, 3) for days_ago in (0, 30)]
@@ -157,6 +185,42 @@ def test_a_corrected_list_restates_and_withdraws_prices(landed):
     ]
 
 
+def test_a_restatement_removes_what_only_the_earliest_version_had(spark, warehouse):
+    first = [line(barcode, "1", file_id=1) for barcode in ("kept", "gone")]
+    rows = frame(spark, "price_rows", [*first, line("kept", "2", file_id=2, landed_at=at(0, 9))])
+    restatement.load_earliest_versions(rows, warehouse)
+    assert rows_of(warehouse.prices.read(), "barcode", "max_price") == [("gone", 1), ("kept", 1)]
+    restatement.restate_corrected_lists(rows, warehouse)
+    assert rows_of(warehouse.prices.read(), "barcode", "max_price") == [("kept", 2)]
+
+
+def test_a_declared_ingest_leaves_its_preview_and_counts(spark, warehouse):
+    items = "<item><ean>1</ean><price>2</price></item>" * 7
+    files = [price_file("a.xml", f"<list>{items}</list>"), price_file("b.xml", "Not found")]
+    uploads.ingest_declared(frame(spark, "price_files", files), "xml", warehouse)
+    assert rows_of(warehouse.read("ingest_preview"), "line_no") == [(1,), (2,), (3,), (4,), (5,)]
+    assert rows_of(warehouse.read("ingest_counts"), "total_rows", "with_barcode") == [(7, 7)]
+    assert rows_of(warehouse.read("ingest_failures"), "file_name") == [("b.xml",)]
+
+
+def test_shops_are_compared_by_their_current_lists_and_real_prices(spark, landed):
+    def listed(number: int, lines: str, hour: int) -> dict:
+        name = f"market_morvica_trg_{number}_{TODAY}.csv"
+        url = f"{site_of('borvik')}/{name}"
+        return price_file(name, f"ean;mpc\n{lines}", url=url, landed_at=at(0, hour))
+
+    files = [
+        listed(1, "both;5\nwithdrawn;3", 7),
+        listed(1, f"both;1\nfree;0\n{IN_STORE};2", 8),
+        listed(22, "both;7\nfree;4", 7),
+    ]
+    spread = QUERIES["location_price_spread"](spark, landed(price_files=files).folder)
+    assert rows_of(spread, "barcode", "locations", "low_price", "high_price") == [
+        ("both", 2, 1, 7),
+        ("free", 1, 4, 4),
+    ]
+
+
 def test_an_archive_sync_leaves_other_columns_and_logs_each_folder(landed):
     folder = {
         "a/products.csv": "product_id,barcode,name\np,1,Sok 500 ml",
@@ -191,6 +255,7 @@ def test_a_feed_sync_reports_by_chain_and_skips_failed_responses(spark, warehous
         ("products", None, 1),
     ]
     assert rows_of(warehouse.read("run_outcomes"), "message")[-1] == ("status 503",)
+    assert rows_of(run_log.logged_runs(warehouse), "stores") == [(["Pelvun", "Rujnok"],)]
 
 
 def test_scanned_files_keep_their_shop_and_day(spark, warehouse):
@@ -285,6 +350,35 @@ def test_price_periods_outlive_retention(spark, landed):
     assert rows_of(cleanup.compact_history(warehouse), *columns) == expected
 
 
+def test_a_back_dated_price_changes_only_its_own_day_of_the_history(spark, landed):
+    stored = [price(barcode, "a", ago, 1) for barcode in "12" for ago in range(30)]
+    warehouse = _over(landed(store_prices=stored))
+    cleanup.compact_history(warehouse)
+    cleanup.apply_retention(warehouse, TODAY)
+    warehouse.prices.upsert(frame(spark, "store_prices", [price("1", "a", 20, 9)]))
+    periods = cleanup.compact_history(warehouse)
+    assert rows_of(periods, "barcode", "valid_from", "valid_to", "current_price") == [
+        ("1", day(29), day(21), 1),
+        ("1", day(20), day(20), 9),
+        ("1", day(19), day(0), 1),
+        ("2", day(29), day(0), 1),
+    ]
+
+
+def test_an_extension_that_stops_after_any_change_loses_no_history(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    warehouse = StoppingWarehouse(spark, str(tmp_path), tables)
+
+    def extend():
+        cleanup.compact_history(warehouse, tables["stored_periods"])
+        cleanup.apply_retention(warehouse, TODAY)
+
+    restart_until_done(extend)
+    expected = expected_rows(awkward_dir, "price_period_extension")
+    assert_same_rows(warehouse.read("price_periods"), expected)
+    assert warehouse.read("invalid_periods").count() == 2
+
+
 def test_an_open_ledger_entry_is_completed_in_place(spark, warehouse):
     opened = [event(1, "started", 7), event(2, "started", 7)]
     run_log.keep_ledger(warehouse, frame(spark, "run_events", opened))

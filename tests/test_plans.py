@@ -1,12 +1,15 @@
 """The physical plans do what the code counts on: prune, push down, and stay in the JVM."""
 
 import re
+from functools import partial
 
 import pytest
 
+from shelfledger.jobs.loaders import candidate_files
 from shelfledger.operators import offers, scans
-from shelfledger.sources.price_lists import read_delimited
+from shelfledger.sources.price_lists import read_any, read_delimited
 from shelfledger.sources.tables import Tables
+from shelfledger.storage.scratch import materialize
 from tests.queries import QUERIES
 from tests.tables import TODAY
 
@@ -23,6 +26,23 @@ def plan_of(spark, awkward_dir, capsys):
     return plan_of
 
 
+@pytest.fixture
+def steps_of_reader(spark, awkward_dir, plan_of):
+    """Gives the steps of what a reader stages from the landed files."""
+
+    def steps_of_reader(read) -> list[str]:
+        steps = []
+
+        def stage(lines):
+            steps.extend(_steps(plan_of(lines)))
+            return materialize(lines)
+
+        read(Tables(spark, awkward_dir)["price_files"], stage=stage)
+        return steps
+
+    return steps_of_reader
+
+
 def _steps(plan: str) -> list[str]:
     return re.findall(r"(?m)^\(\d+\) (\w+)", plan)
 
@@ -64,9 +84,29 @@ def test_ranks_are_limited_before_the_shuffle(plan_of, name):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-def test_delimited_files_are_read_without_python_or_a_shuffle(spark, awkward_dir, plan_of):
-    steps = _steps(plan_of(read_delimited(Tables(spark, awkward_dir)["price_files"])))
-    assert set(steps) <= {"Scan", "ColumnarToRow", "Project", "Generate"}
+def test_delimited_files_are_read_without_python_or_a_shuffle(steps_of_reader):
+    assert set(steps_of_reader(read_delimited)) <= {"Scan", "ColumnarToRow", "Project", "Generate"}
+
+
+def test_only_archives_and_xml_go_through_python_and_only_once(steps_of_reader):
+    steps = steps_of_reader(partial(read_any, xml_chains=["lumbrek"]))
+    in_python = [step for step in steps if "Arrow" in step]
+    assert in_python == ["MapInArrow", "ArrowEvalPython"]
+    plain_branch = steps[steps.index("Scan", 1) : steps.index("Union")]
+    assert plain_branch and not set(plain_branch) & set(in_python)
+
+
+@pytest.mark.parametrize("loader", ["api_csv", "listing_csv"])
+def test_only_recent_good_pages_of_one_kind_are_read_whole(spark, awkward_dir, plan_of, loader):
+    tables = Tables(spark, awkward_dir)
+    plan = plan_of(candidate_files(tables, tables.chains_loaded_by(loader), TODAY))
+    body_scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*body", plan)
+    assert body_scans
+    assert all(name in scan for scan in body_scans for name in ("kind", "status", str(TODAY)))
+
+
+def test_claims_are_checked_against_their_thirty_days_only(plan_of):
+    assert "GreaterThanOrEqual(price_date" in plan_of("lowest_30d_check")
 
 
 def test_only_a_small_table_is_shuffled_to_use_all_cores(spark, awkward_dir, plan_of, monkeypatch):
@@ -76,8 +116,8 @@ def test_only_a_small_table_is_shuffled_to_use_all_cores(spark, awkward_dir, pla
     assert "Exchange" not in _steps(plan_of(tables.spread("price_files")))
 
 
-@pytest.mark.parametrize("name", ["zip_member_scan", "sitemap_csv_links"])
-def test_xml_is_parsed_once(plan_of, name):
+@pytest.mark.parametrize("name", ["manifest_files", "feed_chain_list", "sitemap_csv_links"])
+def test_a_page_meets_python_once(plan_of, name):
     assert _steps(plan_of(name)).count("ArrowEvalPython") == 1
 
 

@@ -6,7 +6,7 @@ import random
 import zipfile
 from dataclasses import replace
 from decimal import Decimal
-from itertools import product
+from itertools import accumulate, batched, product
 from xml.sax.saxutils import escape
 
 import pytest
@@ -14,14 +14,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfledger.discovery.manifests import manifest_files
 from shelfledger.functions.prices import grouped_number
-from shelfledger.sources import archives, tables, zip_members
-from shelfledger.sources.dialects import ANY_CSV
-from shelfledger.sources.price_lists import document_outcomes, read_any, read_delimited
+from shelfledger.sources import archives, price_lists, zip_members
+from shelfledger.sources.dialects import ANY_CSV, FLAT_XML, RAGGED_CSV, UTF8_TSV
+from shelfledger.sources.feed import feed_items
+from shelfledger.sources.price_lists import document_outcomes, read_any, read_delimited, read_xml
 from shelfledger.sources.text_parts import text_parts
+from tests.awkward import awkward_rows
 from tests.brute_force import documents
 from tests.comparing import rows_of
-from tests.tables import archive, frame, price_file, zipped
+from tests.tables import CHAINS, archive, frame, page, price_file, response, zipped
 
 LINES = [("0038500", 'Čaj "đumbir"; 20,5 g', "1,99"), ("96385074", "Žele\tu\ndva reda", "0.5")]
 READ_BACK = [
@@ -91,19 +94,29 @@ def test_a_new_dialect_is_only_configuration(spark):
     assert rows_of(lines, "barcode", "current_price") == [("1", Decimal("1234.5"))] * 2
 
 
-def test_members_survive_small_batches_and_a_huge_one_fails_alone(spark, monkeypatch):
+@pytest.mark.parametrize("part_bytes", [9, price_lists.PART_BYTES])
+def test_a_dialect_may_skip_blanks_and_read_utf16_without_its_mark(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(price_lists, "PART_BYTES", part_bytes)
+    lenient = replace(ANY_CSV, name="lenient", unmarked_utf16=True, skips_blanks=True)
+    text = 'ean; naziv; mpc\n1;  "Čaj; ""a""\nb"; 2\n  \n 3;Sok; 4'
+    files = [price_file("a.csv", text.encode(code)) for code in ("utf-8", "utf-16-le", "utf-16-be")]
+    lines = read_delimited(frame(spark, "price_files", files), [lenient])
+    expected = [(1, "1", 'Čaj; "a"\nb', 2), (2, "3", "Sok", 4)]
+    assert rows_of(lines, "line_no", "barcode", "name", "current_price") == sorted(expected * 3)
+
+
+def test_members_survive_small_batches_and_a_long_one_is_only_listed(spark, monkeypatch):
     monkeypatch.setattr(zip_members, "BATCH_BYTES", 5)
-    monkeypatch.setattr(zip_members, "MAX_MEMBER_BYTES", 100)
     content = zipped({"a": "1" * 4, "b": "2" * 4, "c": "3" * 101, "d": "4"})
     files = frame(spark, "id int, content binary", [(1, content), (2, content)])
-    members = zip_members.zip_members(files, "id", F.lit(""))
+    members = zip_members.zip_members(files, "id", F.lit(""), zip_members.whole_up_to(100))
     assert rows_of(members.selectExpr("id", "member", "string(content)", "error IS NULL")) == [
         (file_id, *member)
         for file_id in (1, 2)
         for member in [
             ("a", "1111", True),
             ("b", "2222", True),
-            ("c", None, False),
+            ("c", None, True),
             ("d", "4", True),
         ]
     ]
@@ -112,9 +125,8 @@ def test_members_survive_small_batches_and_a_huge_one_fails_alone(spark, monkeyp
 def test_the_members_of_one_archive_are_shared_among_tasks(spark, spark_settings):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     content = zipped({f"{shop}.csv": "ean;mpc" for shop in range(200)})
-    members = zip_members.zip_members(
-        frame(spark, "id int, content binary", [(1, content)]), "id", F.lit("")
-    )
+    files = frame(spark, "id int, content binary", [(1, content)])
+    members = zip_members.zip_members(files, "id", F.lit(""), zip_members.whole_up_to(100))
     assert max(rows_of(members.groupBy(F.spark_partition_id()).count(), "count")) < (50,)
 
 
@@ -125,10 +137,11 @@ def test_the_members_of_one_archive_are_shared_among_tasks(spark, spark_settings
 @settings(max_examples=2_000, derandomize=True, deadline=None)
 def test_parts_of_a_text_hold_exactly_its_records(text, part_bytes):
     whole, _ = documents.split(text, ",")
-    parts = text_parts(io.BytesIO(text.encode("utf-8-sig")), part_bytes)
+    offsets, parts = zip(*text_parts(map(bytes, batched(text.encode("utf-8-sig"), part_bytes))))
     tables = [documents.split(part.decode("utf-8-sig"), ",")[0] for part in parts]
     assert all(table[:1] == whole[:1] for table in tables)
     assert [record for table in tables for record in table[1:]] == whole[1:]
+    assert list(offsets) == list(accumulate((len(table[1:]) for table in tables[:-1]), initial=0))
 
 
 def test_a_long_member_is_read_in_order_and_a_damaged_one_not_at_all(spark, monkeypatch):
@@ -142,7 +155,73 @@ def test_a_long_member_is_read_in_order_and_a_damaged_one_not_at_all(spark, monk
     assert lines.where("error LIKE 'unreadable member%'").count() == 1
 
 
-def test_too_many_chains_are_refused(landed, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHAINS", 3)
-    with pytest.raises(ValueError, match="more than 3 chains"):
-        landed().chains_loaded_by("zip_csv")
+def _lists_of_every_kind() -> list[dict]:
+    """The corner cases, all encodings, and lists that are damaged on purpose near their end."""
+    encodings = ("utf-8", "utf-8-sig", "utf-16", "windows-1250")
+    lists = {f"{no}.csv": _as_csv(*each) for no, each in enumerate(product(encodings, ";\t,"))}
+    good = "Barcode,MPC\n" + "1,2\r\n\n" * 40
+    endings = ("", "1,2,3", '1,2,3\n1,"2', "1,two")
+    lists |= {f"ending {no}.csv": good + ending for no, ending in enumerate(endings)}
+    nested = "<item><item><ean>1</ean><item><ean>2</ean></item></item><x><item/></x></item>"
+    return [
+        *awkward_rows()["price_files"],
+        *(price_file(name, content) for name, content in lists.items()),
+        *(price_file("a.xml", content) for content in (nested, _as_xml(), _as_xml()[:-3])),
+        price_file("a.zip", zipped(lists)),
+        price_file("a.zip", zipped({"a.csv": good + "3,4"}).replace(b"3,4", b"5,6")),
+    ]
+
+
+def _read_in_strict_dialects(files):
+    dialects = [RAGGED_CSV, UTF8_TSV]
+    twice = files.withColumn("dialect", F.explode(F.lit([dialect.name for dialect in dialects])))
+    numbered = twice.withColumn("file_id", F.xxhash64("file_id", "dialect"))
+    return read_delimited(price_lists.of_format(numbered, "csv"), dialects)
+
+
+@pytest.mark.parametrize(
+    "read",
+    [
+        lambda files: read_any(files, ["lumbrek"]),
+        lambda files: read_xml(price_lists.of_format(files, "xml"), FLAT_XML),
+        _read_in_strict_dialects,
+    ],
+    ids=["any format", "strict XML", "strict dialects"],
+)
+def test_lists_read_in_parts_give_the_same_lines_and_failures(spark, monkeypatch, read):
+    files = frame(spark, "price_files", _lists_of_every_kind())
+    whole = rows_of(read(files))
+    monkeypatch.setattr(price_lists, "PART_BYTES", 31)
+    assert rows_of(read(files)) == whole
+
+
+def test_the_parts_of_one_long_list_are_shared_among_tasks(spark, spark_settings, monkeypatch):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(price_lists, "PART_BYTES", 100)
+    long_list = price_file("a.zip", zipped({"a.csv": "ean;mpc\n" + "1;2\n" * 5_000}))
+    lines = read_any(frame(spark, "price_files", [long_list]), [])
+    assert rows_of(lines, "line_no") == [(number,) for number in range(1, 5_001)]
+    assert len(lines.inputFiles()) >= 8
+
+
+def test_json_may_repeat_a_key_but_not_go_on_after_its_end(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    bodies = [
+        '[{"ean": "0", "ean": 38500000000150000000001, "price": 1.00499999999999999999}]',
+        '[{"ean": "1"}],"end":1} junk',
+        '[{"ean": "1"}],"x"] junk',
+        '[{"ean": "1", "ean": "1", "price": NaN}]',
+    ]
+    items = feed_items(frame(spark, "feed_pages", list(map(response, bodies))))
+    assert rows_of(items, "barcode", "price", "error") == [
+        *[(None, None, "no JSON array")] * 3,
+        ("38500000000150000000001", Decimal("1.00499999999999999999"), None),
+    ]
+    index = page("index", '{"files": [], "files": ["http://a/1.csv"]}')
+    listed = manifest_files(frame(spark, "site_pages", [index]))
+    assert rows_of(listed, "file_url") == [("http://a/1.csv",)]
+
+
+def test_any_number_of_chains_is_read(landed):
+    chains = [CHAINS[0] | {"chain": f"chain {number}"} for number in range(600)]
+    assert len(landed(chains=chains).chains) == 600

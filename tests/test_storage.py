@@ -1,13 +1,12 @@
 """Tables change all at once or not at all, and scratch space is shared and tidy."""
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.storage.files import Folder, OwnFolder
-from shelfledger.storage.scratch import materialize, shared_folder, staging
+from shelfledger.storage.scratch import materialize, staging
 from shelfledger.storage.table import Batch, TableSpec
 from shelfledger.storage.versions import Version, latest_version, publish_next
 from shelfledger.storage.warehouse import Warehouse
@@ -18,7 +17,7 @@ NOTES = TableSpec(
     "notes",
     "key string, day date, value int, origin string",
     key=("key", "day"),
-    day_column="day",
+    partition_column="day",
     defaults={"origin": "'default'"},
 )
 
@@ -68,7 +67,7 @@ def test_a_failed_write_changes_nothing(table, notes):
 
 def test_a_reader_keeps_its_version_and_old_folders_are_listed(warehouse, table, notes):
     earlier = table.read()
-    table.replace(notes(("z", 0, 0)), days=[day(0)])
+    table.replace(notes(("z", 0, 0)), partitions=[day(0)])
     assert rows_of(earlier, "value") == [(1,), (2,), (3,)]
     assert rows_of(warehouse.read("notes"), "value") == [(0,), (1,)]
     (unused,) = warehouse.unused_folders()
@@ -118,7 +117,10 @@ def test_an_existing_folder_is_never_taken_as_own(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_a_purge_deletes_expired_rows_but_none_of_an_earlier_run(spark, warehouse, table):
+    table.expire(day(0))
+    warehouse.table(NOTES).purge()
+    assert len(warehouse.unused_folders()) == 1
+    table.purge()
+    assert warehouse.unused_folders() == []
+    assert rows_of(spark.read.parquet(f"{warehouse.root}/notes/data"), "value") == [(2,), (3,)]

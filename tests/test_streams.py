@@ -1,9 +1,11 @@
 """However a stream is cut into batches and wherever it stops, it ends with the same table."""
 
 import random
+import shutil
 from operator import itemgetter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfledger.storage.warehouse import Warehouse
 from shelfledger.streaming import files, monitors, prices
@@ -13,12 +15,12 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.queries import expected_rows
 from tests.sessions import started_early
 from tests.stopping import StoppingWarehouse, restart_until_done
-from tests.tables import at, day, land, line, price_file, write_tables
+from tests.tables import at, day, event, land, line, price, price_file, write_tables
 
 # For each stream: the query that defines its result, the table it keeps, and the order it needs.
 CASES = {
     "files": ("stream_file_ingest", "store_prices", None),
-    "landings": ("stream_hourly_landings", "hourly_landings", "landed_at"),
+    "landings": ("stream_hourly_landings", "hourly_landings", None),
     "prices": ("stream_price_upsert", "store_prices", None),
     "daily-close": ("stream_daily_close", "closed_days", "landed_at"),
     "products": ("stream_product_master", "seen_products", None),
@@ -117,4 +119,35 @@ def test_an_hour_that_the_sessions_zone_skips_is_counted(spark_settings, landed,
     landings = [price_file("a.csv", "", landed_at=when) for when in (clocks_go_forward, at(0))]
     tables = landed(price_files=landings)
     monitors.count_landings(tables.stream("price_files"), warehouse)
-    assert rows_of(warehouse.read("hourly_landings"), "hour_start", "files") == [(at(4, 2), 1)]
+    hours = rows_of(warehouse.read("hourly_landings"), "hour_start", "files")
+    assert hours == [(at(4, 2), 1), (at(0), 1)]
+
+
+def test_a_new_checkpoint_over_filled_tables_is_refused(spark, landed, warehouse, tmp_path):
+    tables = landed(price_rows=[line("1")])
+    prices.upsert_prices(tables.stream("price_rows"), warehouse)
+    shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
+    land(tables, "price_rows", [line("2")])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="another checkpoint"):
+            prices.upsert_prices(tables.stream("price_rows"), Warehouse(spark, tmp_path / "copy"))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [
+        ("products", "seen_products", lambda key, step: line(str(key), landed_at=at(0, step))),
+        ("run-progress", "run_status", lambda key, step: event(key, "file_ok", step)),
+        ("record-lows", "record_lows", lambda key, step: price(str(key), "a", -step, 5 - step)),
+    ],
+)
+def test_a_batch_of_one_row_rewrites_one_bucket(landed, warehouse, name, table, row):
+    source, run = STREAMS[name]
+    tables = landed(**{source: [row(key, 0) for key in range(100)]})
+    run(tables.stream(source), tables, warehouse)
+    before = set(warehouse.read(table).inputFiles())
+    land(tables, source, [row(7, 1)])
+    run(tables.stream(source), tables, warehouse)
+    changed = before.symmetric_difference(warehouse.read(table).inputFiles())
+    assert len({path.split("/")[-2] for path in changed}) == 1
+    assert warehouse.read(table).count() == 100
