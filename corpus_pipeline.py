@@ -2,8 +2,12 @@
 
 Each stage takes (spark, docs, sf_dir). All but the last return `DOCUMENT_COLUMNS` and ignore any
 other column. An empty table passes through every stage as an empty table.
+
+    spark-submit corpus_pipeline.py FOLDER_OF_TABLES NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,8 @@ from shelfledger.llm.mixing import mix_sources
 from shelfledger.llm.near_dedup import drop_near_duplicates
 from shelfledger.llm.quality import judge_quality
 from shelfledger.llm.vocabulary import tokenizer_file
-from shelfledger.storage.scratch import materialize, staging
+from shelfledger.session import build_session
+from shelfledger.storage.scratch import materialize, own_scratch, staging
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -69,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, function in earlier:
             docs = stage(function(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and leave no scratch files behind."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the tokenised corpus")
+    arguments, spark = parser.parse_args(), build_session()
+    with own_scratch(spark):
+        run(spark, arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
