@@ -6,13 +6,13 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 # Temporary arrays are many times the size of their text, so texts are taken in slices of this size.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 def text_or_empty(column: Column | str) -> Column:
@@ -27,6 +27,13 @@ def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     return [F.col(f"`{name}`") for name in kept]
 
 
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a local relation: its size is known, and no Python worker is started to read it."""
+    declared = StructType.fromDDL(schema)
+    named = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of at most `SLICE_BYTES`. A longer text is a run of its own, and whole."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
@@ -56,6 +63,8 @@ def with_computed(
                 values = compute(*batch[part].flatten())
                 arrays = [pa.array(values[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker lives on for later tasks, and would otherwise keep its peak memory.
+        pa.default_memory_pool().release_unused()
 
     packed = F.struct(*(column.alias(f"input_{at}") for at, column in enumerate(inputs)))
     # A generator keeps the optimizer from copying the call into a later filter.

@@ -63,19 +63,28 @@ class Decoder:
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
-def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, text: str = "text", with_decoded: bool = False
+) -> DataFrame:
     """The documents with their packed `token_ids` and `n_tokens`.
 
     The ids equal those of the `tokenizers` library without added tokens, truncation or padding. A
-    special string inside a text becomes its id. A null or empty text has no ids.
+    special string inside a text becomes its id. A null or empty text has no ids. `with_decoded`
+    adds what `decode` would, without a second Python worker for each task.
     """
-    encoder = Encoder(Vocabulary(tokenizer_path))
+    vocabulary = Vocabulary(tokenizer_path)
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary) if with_decoded else None
 
     def encoded(texts: pa.Array) -> dict:
-        packed = encoder.encode(texts)
-        return {"token_ids": packed, "n_tokens": [len(ids) // ID_TYPE.itemsize for ids in packed]}
-
-    return with_computed(docs, encoded, "token_ids binary, n_tokens long", text_or_empty(text))
+        packed = pa.array(encoder.encode(texts), pa.binary())
+        return {
+            "token_ids": packed,
+            "n_tokens": pc.binary_length(packed).to_numpy() // ID_TYPE.itemsize,
+            "decoded": decoder and decoder.decode(packed),
+        }
+
+    schema = "token_ids binary, n_tokens long" + (", decoded string" if with_decoded else "")
+    return with_computed(docs, encoded, schema, text_or_empty(text))
 
 
 def decode(rows: DataFrame, tokenizer_path: str, token_ids: str = "token_ids") -> DataFrame:

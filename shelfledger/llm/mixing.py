@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from shelfledger.llm.batches import columns_except
+from shelfledger.llm.batches import columns_except, small_frame
 from shelfledger.llm.flows import FlowNetwork
 
 Source = str | None
@@ -213,7 +213,7 @@ def mix_sources(
     plan_schema = "pattern array<string>, amounts array<long>, pool_size long, blocks long"
     no_sources = F.lit(None).cast(ArrayType(StringType())).alias("taken_for")
     drawn = (
-        entries.join(F.broadcast(spark.createDataFrame(plan, plan_schema)), "pattern")
+        entries.join(F.broadcast(small_frame(spark, plan, plan_schema)), "pattern")
         .withColumn("block", F.pmod("lot", "blocks"))
         .groupBy("pattern", "block")
         .applyInArrow(_draw_block, entries.select("document", "size", no_sources).schema)
@@ -223,5 +223,5 @@ def mix_sources(
     report = [(each, sizes[each], float(targets[each]), routed[each]) for each in sizes]
     return Mix(
         drawn.select("document.*", "size", "taken_for", copies, taken),
-        spark.createDataFrame(report, REPORT_SCHEMA),
+        small_frame(spark, report, REPORT_SCHEMA),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm import bpe
+from shelfledger.llm.batches import small_frame
 from shelfledger.llm.line_dedup import drop_repeated_lines
 from shelfledger.llm.main_text import extract_main_text, fit_shape_weights
 from shelfledger.llm.mixing import Source, Weights, mix_sources, word_count
@@ -56,7 +57,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's url judged by `URL_RULES`. What no rule fits is allowed."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rules = small_frame(spark, URL_RULES, "host string, path string, verdict string")
     return judge_urls(pages, rules).drop("url")
 
 
@@ -110,7 +111,7 @@ def round_trip_digests(docs: DataFrame) -> DataFrame:
     """The documents encoded and decoded, with SHA-256 digests of the ids and the decoded text."""
     path = tokenizer_file(ENCODING_VOCABULARY)
     digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
-    return bpe.decode(bpe.encode(docs, path), path).withColumns(digests)
+    return bpe.encode(docs, path, with_decoded=True).withColumns(digests)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
