@@ -170,7 +170,8 @@ def _plain_lists(files: DataFrame) -> DataFrame:
 
 def _has_long_lists(lines: DataFrame) -> bool:
     """The statistics of the written files answer this without their rows being read."""
-    return lines.where(f"size_bytes > {PART_BYTES}").count() > 0
+    sizes = lines.select("size_bytes").where(f"size_bytes > {PART_BYTES}")
+    return sizes.orderBy("size_bytes").first() is not None
 
 
 def _parts(
