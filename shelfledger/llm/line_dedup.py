@@ -26,6 +26,7 @@ from shelfledger.llm.perfect_hash import NO_SLOT, PerfectHash
 from shelfledger.storage.scratch import materialize, staging
 
 KEYS_PER_SHARD = 250_000
+MIN_SHARDS = 32
 BYTES_PER_KEY = 21
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -38,22 +39,26 @@ RESULT_SCHEMA = "kept_text string, n_lines long, n_dropped long"
 
 
 class Lines(NamedTuple):
-    """The lines of several texts. Those at the positions `keyed` are long enough to have `keys`."""
+    """The lines of several texts, and the text that each belongs to."""
 
     by_text: pa.ListArray
     owners: np.ndarray
-    keyed: np.ndarray
-    keys: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, min_chars: int) -> "Lines":
-        """Split the texts, and hash each line without outer white space and with A-Z lowered."""
+    def of(cls, texts: pa.Array) -> "Lines":
+        """Split the texts at line feeds."""
         by_text = pc.split_pattern(texts, "\n")
-        plain = pc.ascii_lower(pc.ascii_trim_whitespace(by_text.flatten()))
+        return cls(by_text, pc.list_parent_indices(by_text).to_numpy())
+
+    def hashed(self, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and keys of the lines that are long enough without outer white space.
+
+        A key is the 128-bit hash of such a trimmed line with A-Z in lower case.
+        """
+        plain = pc.ascii_lower(pc.ascii_trim_whitespace(self.by_text.flatten()))
         keyed = np.flatnonzero(pc.utf8_length(plain).to_numpy() >= min_chars)
         digests = b"".join(map(xxh3_128_digest, plain.take(keyed).cast(pa.binary()).to_pylist()))
-        keys = np.frombuffer(digests, "<u8").reshape(-1, 2)
-        return cls(by_text, pc.list_parent_indices(by_text).to_numpy(), keyed, keys)
+        return keyed, np.frombuffer(digests, "<u8").reshape(-1, 2)
 
     def without(self, dropped: np.ndarray) -> dict:
         """The columns of `RESULT_SCHEMA` when the lines at these positions go."""
@@ -128,10 +133,10 @@ def _line_hashes(docs: DataFrame, min_chars: int, doc_id: str, text: str) -> Dat
     """One row of (document, text_key, line_no, high, low) for each line that has a key."""
 
     def hashed(texts: pa.Array) -> dict:
-        lines = Lines.of(texts, min_chars)
-        owners = lines.owners[lines.keyed]
-        numbers = lines.keyed - lines.by_text.offsets.to_numpy()[owners]
-        parts = [numbers, *lines.keys.view(np.int64).T]
+        lines = Lines.of(texts)
+        keyed, keys = lines.hashed(min_chars)
+        owners = lines.owners[keyed]
+        parts = [keyed - lines.by_text.offsets.to_numpy()[owners], *keys.view(np.int64).T]
         rows = pa.StructArray.from_arrays(parts, ["line_no", "high", "low"])
         return {"lines": lists_of(rows, owners, len(texts))}
 
@@ -163,8 +168,7 @@ def index_lines(
             .where(F.col("documents") >= min_documents)
         )
         key_count = frequent.count()
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        shard_count = max(ceil(key_count / KEYS_PER_SHARD), min(tasks, 64))
+        shard_count = max(ceil(key_count / KEYS_PER_SHARD), MIN_SHARDS)
         shards = (
             frequent.withColumn("shard", F.pmod("high", F.lit(shard_count)))
             .groupBy("shard")
@@ -181,13 +185,14 @@ def _probe_in_place(docs: DataFrame, index: LineIndex, doc_id: str, text: str) -
     def probed(texts: pa.Array, ids: pa.Array) -> dict:
         if not shards:
             shards.update({at: Shard.from_bytes(data) for at, data in packed.value.items()})
-        lines = Lines.of(texts, min_chars)
-        homes = lines.keys[:, 0].view(np.int64) % shard_count
-        documents, surplus = ids.to_numpy()[lines.owners[lines.keyed]], np.zeros(len(homes), bool)
+        lines = Lines.of(texts)
+        keyed, keys = lines.hashed(min_chars)
+        homes = keys[:, 0].view(np.int64) % shard_count
+        documents, surplus = ids.to_numpy()[lines.owners[keyed]], np.zeros(len(keys), bool)
         for number, shard in shards.items():
             at = np.flatnonzero(homes == number)
-            surplus[at] = shard.is_surplus(lines.keys[at], documents[at], min_documents)
-        return lines.without(lines.keyed[surplus])
+            surplus[at] = shard.is_surplus(keys[at], documents[at], min_documents)
+        return lines.without(keyed[surplus])
 
     return with_computed(docs, probed, RESULT_SCHEMA, text_or_empty(text), _document(doc_id))
 
@@ -229,10 +234,8 @@ def _surplus_line_numbers(docs: DataFrame, index: LineIndex, doc_id: str, text:
 
 
 def _probe_at_shards(docs: DataFrame, index: LineIndex, doc_id: str, text: str) -> DataFrame:
-    min_chars = index.min_chars
-
     def rewritten(texts: pa.Array, numbers: pa.ListArray) -> dict:
-        lines = Lines.of(texts, min_chars)
+        lines = Lines.of(texts)
         firsts = lines.by_text.offsets.to_numpy()[pc.list_parent_indices(numbers).to_numpy()]
         return lines.without(firsts + numbers.flatten().to_numpy())
 
