@@ -10,9 +10,7 @@ The shape weights need no hand labels. Pages that mark their article and their f
 the pages that do not.
 """
 
-import re
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,25 +21,10 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import text_or_empty, with_computed
 from shelfledger.llm.flows import FlowNetwork
-from shelfledger.llm.page_blocks import Block, Element, Page
-
-# Tags, and words in a class, id or role, that commonly mark what surrounds an article.
-FRAME_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
-FRAME_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion disqus foot footer gdpr login masthead menu modal nav
-    navbar navigation newsletter notice notification overlay pager pagination popup promo
-    recommended related replies reply respond search share sharing side sidebar signup skip social
-    sponsor sponsored subscribe toolbar topbar trending widget""".split()
-)
-NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
-SENTENCE_ENDS = ".!?…。\"”»"
+from shelfledger.llm.page_blocks import Block, Page
+from shelfledger.llm.page_layout import HEADINGS, Layout
 
-# An element with the title and more text than this is the page's subject, whatever its name.
-SUBJECT_CHARS = 500
+SENTENCE_ENDS = ".!?…。\"”»"
 
 # Log odds that the markup adds to those of a block's shape, which are kept within the limit.
 SHAPE_LIMIT = 5.0
@@ -66,114 +49,42 @@ class Shape(NamedTuple):
 
 
 # The weights before any training, to which a fit is drawn with this strength per example.
-PRIOR_WEIGHTS = Shape(-5.0, 0.4, -1.25, 0.5, 0.5, 1.0, 4.5)
+PRIOR_WEIGHTS = Shape(-5.0, 0.3, -1.25, 0.5, 0.5, 1.0, 5.0)
 PRIOR_STRENGTH = 0.05
 
 
-def _plain_chars(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _weightiest(chars: Mapping[Element, float], titled: Counter) -> Element | None:
-    """The element with the most text. That of one which holds the title counts three times."""
-    return max(chars, key=lambda each: chars[each] * (3 if each in titled else 1), default=None)
-
-
-class Layout:
-    """Which elements of a page lie in its frame, its declared article and its densest container."""
-
-    def __init__(self, page: Page):
-        self._page, self._root = page, page.elements[0]
-        self.in_frame = self._frame()
-        blocks = [block for block in page.blocks if block.element not in self.in_frame]
-        titled = self._totals(Counter(b.element for b in blocks if b.element.tag == "h1"))
-        self.article = self._declared_article(self._chars(blocks), titled)
-        self.in_article = self._within({self.article})
-        self.in_densest = self._within(self._densest_containers(blocks, titled))
-
-    def _totals(self, own: Counter) -> Counter:
-        """Each element's value together with those of all elements inside it."""
-        for element in reversed(self._page.elements):
-            if element in own and element.parent:
-                own[element.parent] += own[element]
-        return own
-
-    def _chars(self, blocks: Sequence[Block]) -> Counter:
-        own = Counter()
-        for block in blocks:
-            own[block.element] += _plain_chars(block)
-        return self._totals(own)
-
-    def _within(self, tops: set[Element | None]) -> set[Element]:
-        found = tops - {None}
-        for element in self._page.elements:
-            if element.parent in found:
-                found.add(element)
-        return found
-
-    def _frame(self) -> set[Element]:
-        """A form or a name such as "has-sidebar" does not count if it wraps the page's subject."""
-        elements, chars = self._page.elements, self._chars(self._page.blocks)
-        titled = self._totals(Counter(each for each in elements if each.tag in ("h1", "main")))
-        in_content = self._within({each for each in elements if each.tag in ("article", "main")})
-        frame = set()
-        for element in elements:
-            names = " ".join(NAMING_ATTRIBUTE.findall(element.attributes))
-            words = {element.tag, *map(str.lower, NAME_WORD.findall(names))}
-            is_header = "header" in words and element not in in_content
-            is_named = is_header or "form" in words or not FRAME_WORDS.isdisjoint(words)
-            has_prose = chars[element] > min(chars[self._root] / 2, SUBJECT_CHARS)
-            is_wrapper = element in titled and (has_prose or element.tag == "article")
-            if element.tag in FRAME_TAGS or element.tag == "header" and is_header:
-                frame.add(element)
-            elif element.tag != "main" and (element.parent in frame or is_named and not is_wrapper):
-                frame.add(element)
-        return frame
-
-    def _declared_article(self, chars: Counter, titled: Counter) -> Element | None:
-        """The `article`, or else `main`, with the title or with a good part of the text."""
-        for tag in ("article", "main"):
-            best = _weightiest({each: chars[each] for each in chars if each.tag == tag}, titled)
-            if best and (best in titled or 3 * chars[best] >= chars[self._root]):
-                return best
-        return None
-
-    def _densest_containers(self, blocks: Sequence[Block], titled: Counter) -> set[Element]:
-        """The element with the most text right below it, and its siblings of the same kind."""
-        density = Counter()
-        for block in blocks:
-            parent = block.element.parent or self._root
-            density[parent] += _plain_chars(block)
-            density[parent.parent or self._root] += _plain_chars(block) / 3
-            if block.distance == 0:
-                density[block.element] += 2 * _plain_chars(block)
-        if not density:
-            return set()
-        best = _weightiest(density, titled)
-        if not best.attributes and best.tag not in ("section", "p"):
-            return {best}
-        return {element for element in self._page.elements if element.kind == best.kind}
-
-    def shape(self, block: Block) -> tuple[int, ...]:
-        """The values of `Shape`."""
-        return (
-            1,
-            min(len(block.text).bit_length(), 10),
-            round(4 * block.link_share),
-            int(block.text[-1] in SENTENCE_ENDS),
-            int(block.element.tag == "p"),
-            int(block.element.tag in HEADINGS),
-            int(block.element in self.in_densest or block.element.tag == "h1"),
-        )
+def _shape(block: Block, is_central: bool) -> tuple[int, ...]:
+    """The values of `Shape`."""
+    return (
+        1,
+        min(len(block.text).bit_length(), 10),
+        round(4 * block.link_share),
+        int(block.text[-1] in SENTENCE_ENDS),
+        int(block.element.tag == "p"),
+        int(block.element.tag in HEADINGS),
+        int(is_central),
+    )
 
-    def markup_odds(self, block: Block) -> float:
-        """The log odds that the markup adds; 0 where it says nothing."""
-        if block.element in self.in_frame:
-            return IN_FRAME
-        if block.element in self.in_article:
-            odds = IN_ARTICLE if self.article.tag == "article" else IN_MAIN
-            return odds * (1 - block.link_share)
-        return OUTSIDE if self.article and block.element.tag != "h1" else 0.0
+
+def _markup_odds(block: Block, layout: Layout, is_headline: bool) -> float:
+    if block.element in layout.in_frame:
+        return IN_FRAME
+    if block.element in layout.in_article:
+        odds = IN_ARTICLE if layout.article.tag == "article" else IN_MAIN
+        return odds * (1 - block.link_share)
+    return OUTSIDE if layout.article and not is_headline else 0.0
+
+
+def evidence(page: Page) -> list[tuple[tuple[int, ...], float]]:
+    """For each block its shape, and the log odds that the markup adds; 0 where it says nothing."""
+    layout = Layout(page)
+    return [
+        (
+            _shape(block, at in layout.densest or at == layout.headline),
+            _markup_odds(block, layout, at == layout.headline),
+        )
+        for at, block in enumerate(page.blocks)
+    ]
 
 
 def smoothness_edges(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:
@@ -204,19 +115,15 @@ def main_text(html: str, weights: Shape = PRIOR_WEIGHTS) -> str:
     page = Page(html)
     if not page.blocks:
         return ""
-    layout = Layout(page)
-    by_shape = np.dot([layout.shape(block) for block in page.blocks], weights)
-    odds = by_shape.clip(-SHAPE_LIMIT, SHAPE_LIMIT) + [layout.markup_odds(b) for b in page.blocks]
+    shapes, by_markup = zip(*evidence(page))
+    odds = np.dot(shapes, weights).clip(-SHAPE_LIMIT, SHAPE_LIMIT) + by_markup
     content = cheapest_labelling(odds.tolist(), smoothness_edges(page.blocks))
     return "\n".join(page.blocks[at].text for at in content)
 
 
 def _marked_shapes(html: str) -> list[tuple[int, ...]]:
     """The shapes of the blocks that the markup speaks of, each followed by 1 if it is content."""
-    page = Page(html)
-    layout = Layout(page)
-    marked = ((block, layout.markup_odds(block)) for block in page.blocks)
-    return [(*layout.shape(block), int(odds > 0)) for block, odds in marked if odds]
+    return [(*shape, int(odds > 0)) for shape, odds in evidence(Page(html)) if odds]
 
 
 def fit_shape_weights(pages: DataFrame, max_pages: int = 2_000, html: str = "html") -> Shape:

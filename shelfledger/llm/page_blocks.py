@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea)(?=[\s>]).*?(?:</\1\s*>|\Z)
+           | (script|style|title|textarea)(?=[\s>])[^>]*+>?(.*?)(?:</\1\s*>|\Z)
            | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
            | [!?/][^>]*+>?
            | \Z )""",
@@ -73,28 +73,34 @@ class Block(NamedTuple):
     distance: int
 
 
+def _decoded(text: str) -> str:
+    return unescape(LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 class Page:
-    """The `elements` in the order of their start tags, from the root on, and the text `blocks`."""
+    """The `title`, the `elements` in the order of their start tags, and the text `blocks`."""
 
     def __init__(self, html: str):
-        self.elements, self.blocks = [Element("body")], []
+        self.title, self.elements, self.blocks = "", [Element("body")], []
         self._current, self._open_tags = self.elements[0], Counter()
         self._pieces: list[str] = []
         self._link_chars, self._link_depth, self._shallowest = 0, None, 0
         parts = MARKUP.split(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
         self._add_text(parts[0])
-        for _, is_end, tag, attributes, text in batched(parts[1:], MARKUP.groups + 1):
+        for raw_tag, raw, is_end, tag, attributes, text in batched(parts[1:], MARKUP.groups + 1):
             if is_end:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
+            elif raw and raw_tag.lower() == "title":
+                self.title = self.title or " ".join(_decoded(raw).split())
             if text:
                 self._add_text(text)
         self._finish_block()
 
     def _add_text(self, text: str) -> None:
         if not self._current.is_hidden:
-            self._pieces.append(unescape(LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
+            self._pieces.append(_decoded(text))
             if self._link_depth is not None:
                 self._link_chars += len(" ".join(self._pieces[-1].split()))
 

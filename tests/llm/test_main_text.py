@@ -71,6 +71,16 @@ def test_markup_within_an_article(html, text):
     assert main_text(f"<title>Site</title><article>{html}") == text
 
 
+@pytest.mark.parametrize(
+    "paragraph", ["<p>{}</p>", "<div>{}</div>", "{}<br><br>", '<div class="x"><p>{}</div>']
+)
+def test_the_title_tells_a_short_article_from_longer_unnamed_text(paragraph):
+    story = "".join(map(paragraph.format, ["The first short line.", "And the second one."]))
+    html = f"""<title>Big news | Site</title><div><h1>Site</h1><p>Our motto</div>
+        <div><div><h2>Big news</h2><div>{story}</div></div><div>{COMMENTS}</div></div>"""
+    assert main_text(html) == "Big news\nThe first short line.\nAnd the second one."
+
+
 def test_a_page_of_boilerplate_has_no_text():
     assert main_text(f"<header><h1>Site</h1></header><ul>{MENU}</ul><footer>{OTHER}") == ""
 
