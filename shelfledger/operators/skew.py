@@ -22,25 +22,29 @@ MAX_SALTS = 4096
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(
-    rows: DataFrame, key: Sequence[str], fan_out: int = 1, **aggregates: str
-) -> DataFrame:
-    """The keys with too many rows for one task, each with the number of `salts` it needs.
+def hottest(counts: DataFrame, fan_out: int = 1) -> DataFrame:
+    """Of keys with their `key_rows`, those with too many for one task, and the `salts` they need.
 
     `fan_out` says how many rows each row is expected to turn into.
     """
     rows_per_salt = max(ROWS_PER_SALT // fan_out, 1)
     salts = f"int(least(ceil(key_rows / {rows_per_salt}), {MAX_SALTS}))"
+    others = counts.drop("key_rows").columns
     return (
-        rows.groupBy(*key)
-        .agg(*named(key_rows="count(*)", **aggregates))
-        .where(f"key_rows > {rows_per_salt}")
-        .orderBy(F.desc("key_rows"), *key)
+        counts.where(f"key_rows > {rows_per_salt}")
+        .orderBy(F.desc("key_rows"), *others)
         .limit(MAX_HOT_KEYS)
-        .selectExpr(*key, f"{salts} AS salts", *aggregates)
+        .selectExpr(*others, f"{salts} AS salts")
     )
 
 
+def hot_keys(
+    rows: DataFrame, key: Sequence[str], fan_out: int = 1, **aggregates: str
+) -> DataFrame:
+    """The `hottest` keys of the rows, with any SQL aggregates over them."""
+    return hottest(rows.groupBy(*key).agg(*named(key_rows="count(*)", **aggregates)), fan_out)
+
+
 def salted(
     rows: DataFrame, hot: DataFrame, key: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
@@ -59,12 +63,14 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     fan_out: int = 1,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads the `rows` of each hot key over many tasks.
 
-    Only the hot keys of `lookup` are repeated, once for each salt.
+    Only the hot keys of `lookup` are repeated, once for each salt. Where the rows have been counted
+    already, `hot` takes their `hottest` keys.
     """
-    hot = hot_keys(rows, key, fan_out)
+    hot = hot_keys(rows, key, fan_out) if hot is None else hot
     repeated = lookup.join(F.broadcast(hot), list(key), "left").selectExpr(
         "* EXCEPT (salts)", "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
     )
