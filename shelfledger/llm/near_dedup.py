@@ -30,10 +30,12 @@ BLOCK_TEXTS = 500
 BLOCK_SHINGLES = 400_000
 
 # A written table of ids with up to this many rows is broadcast, which spares the texts a shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 NO_ID = 2**63 - 1
 
+TILE = ("bucket", "block", "other_block")
+
 _LOT = "xxhash64(node, bucket)"
 
 
@@ -88,11 +90,13 @@ def _bucket_members(nodes: DataFrame, stage: Stage) -> DataFrame:
         )
     )
     shared = stage(buckets.where("size > 1"))
-    return members.join(shared, "band_key").select("bucket", "blocks", "anchor", "node").distinct()
+    hot = skew.hottest(shared.selectExpr("band_key", "size AS key_rows"))
+    joined = skew.salted_join(members, shared, ["band_key"], ["node"], hot=hot)
+    return joined.select("bucket", "blocks", "anchor", "node").distinct()
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify each (bucket, block, other_block) of (node, label) rows, and link labels as (a, b)."""
+    """Verify each `TILE` of (node, label) rows, and link labels as (a, b)."""
 
     def verify(tile: pa.Table) -> pa.Table:
         shingles = shingles_of(tile["text"].combine_chunks(), similarity.shingle_words)
@@ -100,7 +104,7 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         lowest = connect(shingles, labels, similarity.threshold)
         return pa.table({"a": labels, "b": lowest}).filter(labels != lowest)
 
-    grouped = tiles.join(texts, "node").groupBy("bucket", "block", "other_block")
+    grouped = skew.salted_join(tiles, texts, ["node"], TILE).groupBy(*TILE)
     return grouped.applyInArrow(verify, "a long, b long").distinct()
 
 
@@ -151,7 +155,7 @@ def _cross_block_tiles(members: DataFrame, stage: Stage) -> DataFrame:
     own = f"if(label = main, outer_blocks + pmod({_LOT}, main_blocks), pmod({_LOT}, outer_blocks))"
     partners = "sequence(0L, outer_blocks + if(label = main, 0, main_blocks) - 1)"
     return (
-        members.join(stage(layouts.where("outer_blocks > 0")), "bucket")
+        skew.salted_join(members, stage(layouts.where("outer_blocks > 0")), ["bucket"], ["node"])
         .selectExpr("bucket", "node", "label", f"{own} AS own", f"explode({partners}) AS partner")
         .withColumn("block", F.least("own", "partner"))
         .withColumn("other_block", F.greatest("own", "partner"))
@@ -177,8 +181,8 @@ def _roots(rows: DataFrame, nodes: DataFrame, similarity: Similarity, stage: Sta
         .join(roots, "node", "left")
         .selectExpr("node", "load", "coalesce(root, node) AS label")
     )
-    tiles = _cross_block_tiles(crowded.join(labels, "node"), stage)
-    more = stage(_links(tiles, crowd, similarity))
+    tiles = _cross_block_tiles(stage(crowded.join(labels, "node")), stage)
+    more = stage(_links(stage(tiles), crowd, similarity))
     return roots if more.isEmpty() else smallest_connected(more.union(roots), stage)
 
 
