@@ -41,6 +41,7 @@ class Call(argparse.Namespace):
     """The parsed arguments, and the session, tables and warehouse that they name."""
 
     until_done: ExitStack
+    store_buckets = 1
 
     @cached_property
     def spark(self) -> SparkSession:
@@ -54,7 +55,7 @@ class Call(argparse.Namespace):
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.warehouse_dir)
+        return Warehouse(self.spark, self.warehouse_dir, store_buckets=self.store_buckets)
 
     @property
     def now(self) -> datetime:
@@ -93,7 +94,13 @@ CHAIN = _option("--chain", required=True, help="the chain that the files belong
 FILES = _option("files", nargs="+", help="files, folders or globs on any store that Spark can read")
 
 
-@_command("setup", LANDED, WAREHOUSE, TODAY)
+@_command(
+    "setup",
+    LANDED,
+    WAREHOUSE,
+    TODAY,
+    _option("--store-buckets", type=int, default=1, metavar="N", help="price partitions per day"),
+)
 def _setup(call: Call) -> None:
     """Create the product and price tables from the exports, unless they exist."""
     products, prices = call.tables["master_products"], call.tables["store_prices"]

@@ -68,7 +68,7 @@ def sync_by_city(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
         lines = stage(archive_lines(archives))
         warehouse.products.upsert(_sized_products(lines))
         days = days_of(archives, _UPLOAD_DAY)
-        merged = warehouse.prices.upsert(city_prices(lines), partitions=days)
+        merged = warehouse.prices.upsert(city_prices(lines), days=days)
         run.record(_outcomes(lines, _folders(lines, "prices.csv"), error=_INCOMPLETE))
     return merged.where(WAS_UPSERTED)
 
@@ -94,7 +94,7 @@ def sync_by_shop(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
         warehouse.products.upsert(last_per_key(described, ["barcode"], _LATEST_ARCHIVE_LAST_LINE))
         sound = joined.join(folders.where("fault IS NULL"), list(FOLDER), "left_semi")
         days = days_of(archives, _UPLOAD_DAY)
-        merged = warehouse.prices.upsert(_shop_prices(sound), partitions=days)
+        merged = warehouse.prices.upsert(_shop_prices(sound), days=days)
         run.record(_outcomes(lines, folders, error=f"coalesce({_INCOMPLETE}, fault)"))
     return merged.where(WAS_UPSERTED)
 

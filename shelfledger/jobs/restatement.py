@@ -25,7 +25,7 @@ def load_earliest_versions(price_rows: DataFrame, warehouse: Warehouse) -> None:
         versions = price_rows.join(stage(_corrected_lists(price_rows)), PRICE_LIST, "left")
         earliest = versions.where("earliest IS NULL OR file_id = earliest")
         prices = daily_rollup(observations(earliest, "chain", "price_date"))
-        warehouse.prices.upsert(prices, partitions=days_of(price_rows))
+        warehouse.prices.upsert(prices, days=days_of(price_rows))
 
 
 def restate_corrected_lists(price_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -38,7 +38,7 @@ def restate_corrected_lists(price_rows: DataFrame, warehouse: Warehouse) -> Data
         parts = materialize(_totals_by_version(price_rows, stage))
     restated = prices_from_totals(combined_totals(parts.where("in_new")))
     superseded = parts.where("NOT in_new")
-    warehouse.prices.upsert(restated, partitions=days_of(parts), withdrawn=superseded)
+    warehouse.prices.upsert(restated, days=days_of(parts), withdrawn=superseded)
     return _changes(parts)
 
 

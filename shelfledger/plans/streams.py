@@ -10,6 +10,7 @@ from shelfledger.plans import sql_parts as sql
 from shelfledger.plans.merges import PRODUCT_MASTER_BUILD_SQL, UPSERT_PRICES_SQL
 from shelfledger.settings import EXPORT_DAY
 from shelfledger.sources.tables import Tables
+from shelfledger.storage.table import BUCKETS
 from shelfledger.storage.warehouse import Warehouse
 from shelfledger.streaming import files, monitors, prices, products
 
@@ -32,7 +33,7 @@ def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     twice.
     """
     tables = Tables(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, tables)
+    warehouse = Warehouse.scratch(spark, tables, store_buckets=BUCKETS)
     prices.upsert_prices(tables.stream("price_rows"), warehouse)
     return warehouse.prices.read().select(*DAILY_PRICE_COLUMNS)
 
@@ -64,7 +65,7 @@ def stream_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     products.track_products(Tables(spark, data_dir).stream("price_rows"), warehouse)
-    return warehouse.table(products.SEEN_PRODUCTS).read().drop("bucket")
+    return warehouse.table(products.SEEN_PRODUCTS).read()
 
 
 STREAM_PRODUCT_MASTER_SQL = f"""
@@ -83,7 +84,7 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     monitors.track_runs(Tables(spark, data_dir).stream("run_events"), warehouse)
-    return warehouse.table(monitors.RUN_STATUS).read().drop("bucket")
+    return warehouse.table(monitors.RUN_STATUS).read()
 
 
 STREAM_RUN_PROGRESS_SQL = """

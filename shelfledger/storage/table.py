@@ -7,34 +7,41 @@ DataFrame keeps reading the version it was made from. A table takes one writer a
 """
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfledger.operators.days import on_days
 from shelfledger.operators.merge import merge
 from shelfledger.storage.files import Folder, OwnFolder
-from shelfledger.storage.versions import WHOLE_TABLE, Version, latest_version, publish_next
+from shelfledger.storage.versions import Version, latest_version, publish_next
 
-# Days or bucket numbers.
-Partitions = Iterable[date | int]
+# The buckets of a table that asks for them, unless it names a number.
+BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. `defaults` are SQL expressions for the columns that new rows lack."""
+    """What a table holds. `defaults` are SQL expressions for the columns that new rows lack.
+
+    With `bucket_by`, rows are also partitioned by the hash of that key column, so that a small
+    change rewrites little. A table keeps the buckets that it was first written with.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    partition_column: str | None = None
+    day_column: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
     changed_at_column: str | None = None
+    bucket_by: str | None = None
+    buckets: int = BUCKETS
 
 
 class Batch(NamedTuple):
@@ -50,15 +57,21 @@ def _column_types(schema: str) -> dict[str, str]:
     return {each.name: each.dataType.simpleString() for each in StructType.fromDDL(schema)}
 
 
-def _names(partitions: Partitions | None) -> set[str] | None:
-    return None if partitions is None else set(map(str, partitions))
+def _day_of(partition: str) -> str:
+    return partition.partition("/")[0]
+
+
+def _partitions_of(rows: DataFrame, version: Version) -> set[str] | None:
+    if not version.partition_sql():
+        return None
+    return {name for (name,) in rows.selectExpr(version.name_sql()).distinct().collect()}
 
 
 class Table:
-    """A table under `path`, partitioned by a day or a bucket if its spec names such a column.
+    """A table under `path`, partitioned by day and by bucket as far as its spec says so.
 
     A new table with an `export` starts with the rows of that Parquet table. The export is never
-    changed, and a day is copied out of it only when that day changes.
+    changed, and a partition is copied out of it only when that partition changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, export: str | None = None):
@@ -75,7 +88,7 @@ class Table:
         version = latest_version(Folder(spark, f"{path}/versions"))
         if version is None:
             raise FileNotFoundError(f"There is no table at {path}")
-        return cls(spark, path, TableSpec(path, version.schema, (), version.partition_column))
+        return cls(spark, path, TableSpec(path, version.schema, (), version.day_column))
 
     def exists(self) -> bool:
         """Whether the table was ever written, or has an export to start from."""
@@ -83,15 +96,18 @@ class Table:
 
     def written_days(self) -> list[date]:
         """The days that have rows in the table's own folders."""
-        return sorted(date.fromisoformat(day) for day in self._current().folders)
+        return sorted({date.fromisoformat(_day_of(name)) for name in self._current().folders})
 
-    def partitions_of(self, rows: DataFrame) -> list[date | int]:
-        """The partitions that the rows belong to."""
-        return [value for (value,) in rows.select(self.spec.partition_column).distinct().collect()]
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The current rows, of all days or of the given ones."""
+        version = self._current()
+        return self._read(version, version.partitions_on(days))
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
-        return self._read(self._current(), _names(partitions))
+    def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The current rows that equal one of `rows` in the columns, which decide the partition."""
+        version = self._current()
+        nearby = self._read(version, _partitions_of(rows, version))
+        return nearby.join(rows.select(*columns).distinct(), list(columns), "left_semi")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, with defaults or nulls in the columns they lack, and return them as stored."""
@@ -102,12 +118,12 @@ class Table:
         return self._scan(written, self.spec.schema)
 
     def replace(
-        self, rows: DataFrame, partitions: Partitions | None = None, batch: Batch | None = None
+        self, rows: DataFrame, days: Iterable[date] | None = None, batch: Batch | None = None
     ) -> None:
-        """Put rows in place of the whole table, or of the given partitions."""
+        """Put rows in place of the whole table, or of the given days."""
         version = self._current()
         if not self._is_replay(version, batch):
-            version.drop(_names(partitions))
+            version.drop(version.partitions_on(days))
             self._write(version, self._completed(rows))
             self._publish(version, batch)
 
@@ -115,25 +131,23 @@ class Table:
         self,
         rows: DataFrame,
         *,
-        partitions: Partitions | None = None,
+        days: Iterable[date] | None = None,
         withdrawn: DataFrame | None = None,
         expire_before: date | None = None,
         batch: Batch | None = None,
     ) -> DataFrame:
-        """Merge rows with unique keys into the table, rewriting only their `partitions`.
+        """Merge rows with unique keys into the table, rewriting only their partitions.
 
-        Returns all rows of those, each with its `outcome`: inserted, updated or kept. Unless the
-        partitions are given, the rows are evaluated once more to find them. In the same change, the
-        keys in `withdrawn` that get no new row leave the table, and so do all days before
-        `expire_before`.
+        Returns all rows of those, each with its `outcome`: inserted, updated or kept. The rows are
+        evaluated once more to find them, unless whole `days` are named. In the same change, the
+        keys in `withdrawn` that get no new row leave those days, and all days before
+        `expire_before` leave the table.
         """
         spec, version = self.spec, self._current()
         with_outcome = f"{spec.schema}, outcome string"
         if self._is_replay(version, batch):
             return self._scan([], with_outcome)
-        if spec.partition_column and partitions is None:
-            partitions = self.partitions_of(rows)
-        touched = _names(partitions)
+        touched = _partitions_of(rows, version) if days is None else version.partitions_on(days)
         stored = self._read(version, touched)
         merged = merge(stored, rows, spec.key, spec.defaults, spec.changed_at_column)
         if withdrawn is not None:
@@ -158,24 +172,23 @@ class Table:
         DataFrames of earlier versions cannot be read afterwards. What earlier runs wrote is never
         touched; `unused_folders` lists it.
         """
-        current = set(self._current().folders_of())
+        version = self._current()
         for write, own in self._own_writes.items():
-            for folder in set(self._folders_of(write).values()) - current:
+            for folder in set(self._folders_of(write, version)).difference(version.folders_of()):
                 own.remove(folder.partition("/")[2])
 
     def unused_folders(self) -> list[str]:
         """The folders that the current version no longer reads, for the store's own clean-up."""
-        writes = Folder(self.spark, self._data).names()
-        present = {folder for write in writes for folder in self._folders_of(write).values()}
-        unused = present.difference(self._current().folders_of())
+        version, writes = self._current(), Folder(self.spark, self._data).names()
+        present = {folder for write in writes for folder in self._folders_of(write, version)}
+        unused = present.difference(version.folders_of())
         return sorted(f"{self._data}/{folder}" for folder in unused)
 
     def _current(self) -> Version:
-        first = Version(self.spec.schema, self.spec.partition_column, export=self._export)
-        version = latest_version(self._versions) or first
-        if version.partition_column != self.spec.partition_column:
-            raise ValueError(f"{self.spec.name} was written with other partitions; rebuild it.")
-        return version
+        spec = self.spec
+        buckets = spec.buckets if spec.bucket_by else 1
+        first = Version(spec.schema, spec.day_column, spec.bucket_by, buckets, export=self._export)
+        return latest_version(self._versions) or first
 
     def _is_replay(self, version: Version, batch: Batch | None) -> bool:
         if batch is None:
@@ -205,25 +218,32 @@ class Table:
     def _write(self, version: Version, rows: DataFrame) -> list[str]:
         """Write the rows to new folders, add these to the version, and return their names."""
         write = f"write=v{version.number + 1}-{uuid.uuid4().hex}"
-        if column := self.spec.partition_column:
+        if columns := version.partition_sql():
+            placed = rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
             # Sorted by key, the files let Parquet skip row groups when one barcode is asked.
-            order = dict.fromkeys((column, *self.spec.key))
-            writer = rows.sortWithinPartitions(*order).write.partitionBy(column)
+            order = dict.fromkeys((*columns, *self.spec.key))
+            writer = placed.sortWithinPartitions(*order).write.partitionBy(*columns)
         else:
             writer = rows.write
         self._own_writes[write] = OwnFolder(self.spark, f"{self._data}/{write}")
         writer.parquet(self._own_writes[write].path, mode="append")
-        written = self._folders_of(write)
-        for partition, folder in written.items():
+        written = self._folders_of(write, version)
+        for folder in written:
+            partition = "/".join(level.partition("=")[2] for level in folder.split("/")[1:])
             version.folders.setdefault(partition, []).append(folder)
-        return list(written.values())
+        return written
 
-    def _folders_of(self, write: str) -> dict[str, str]:
+    def _folders_of(self, write: str, version: Version) -> list[str]:
         """The folder of each partition of one write."""
-        if not self.spec.partition_column:
-            return {WHOLE_TABLE: write}
-        names = Folder(self.spark, f"{self._data}/{write}").names()
-        return {name.partition("=")[2]: f"{write}/{name}" for name in names if "=" in name}
+        folders = [write]
+        for column in version.partition_sql():
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in Folder(self.spark, f"{self._data}/{folder}").names()
+                if name.startswith(f"{column}=")
+            ]
+        return folders
 
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
         types = _column_types(schema)
@@ -237,12 +257,18 @@ class Table:
         own = self._scan(version.folders_of(partitions), self.spec.schema)
         if version.export is None:
             return own
-        day_column = self.spec.partition_column
+        day_column = self.spec.day_column
+
+        def is_in(names: Collection[str]) -> Column:
+            on_their_days = on_days(set(map(_day_of, names)), day_column)
+            in_their_buckets = F.expr(version.name_sql()).isin(list(names))
+            return on_their_days & in_their_buckets if version.buckets > 1 else on_their_days
+
         exported = self.spark.read.schema(self.spec.schema).parquet(version.export)
         if partitions is not None:
-            exported = exported.where(on_days(partitions, day_column))
+            exported = exported.where(is_in(partitions))
         if version.export_days_replaced:
-            exported = exported.where(~on_days(version.export_days_replaced, day_column))
+            exported = exported.where(~is_in(version.export_days_replaced))
         if version.export_first_day:
             exported = exported.where(f"{day_column} >= DATE '{version.export_first_day}'")
         return own.unionByName(exported)

@@ -1,27 +1,31 @@
 """The small JSON files that say which Parquet folders make up a table."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from shelfledger.storage.files import Folder
 
-# The only partition of a table that has no partition column.
-WHOLE_TABLE = ""
-
 
 @dataclass
 class Version:
-    """A table at one moment. Days are written as yyyy-MM-dd.
+    """A table at one moment.
+
+    A partition is named `day/bucket`, with the day as yyyy-MM-dd. Either part is left out if the
+    table has no days, or only one bucket.
 
     folders: the table's own Parquet folders, by partition
     batches: for each stream, the number of the last batch that changed the table
     queries: for each stream, the id of the streaming query that those batches belong to
     export:  Parquet that the table started from. Its rows count from `export_first_day` on, except
-             on `export_days_replaced`.
+             in the partitions in `export_days_replaced`.
     """
 
     schema: str
-    partition_column: str | None
+    day_column: str | None
+    bucket_by: str | None = None
+    buckets: int = 1
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
@@ -30,6 +34,22 @@ class Version:
     export_first_day: str | None = None
     export_days_replaced: list[str] = field(default_factory=list)
 
+    def partition_sql(self) -> dict[str, str]:
+        """The columns that folders are named by, each with the SQL that gives a row's value."""
+        day = {self.day_column: self.day_column} if self.day_column else {}
+        bucket = f"pmod(xxhash64({self.bucket_by}), {self.buckets})"
+        return day | ({"bucket": bucket} if self.buckets > 1 else {})
+
+    def name_sql(self) -> str:
+        """SQL for the name of a row's partition."""
+        values = "".join(f", string({sql})" for sql in self.partition_sql().values())
+        return f"concat_ws('/'{values})"
+
+    def partitions_on(self, days: Iterable[date] | None) -> set[str] | None:
+        """The names of all partitions of the days. None stands for the whole table."""
+        endings = [f"/{bucket}" for bucket in range(self.buckets)] if self.buckets > 1 else [""]
+        return None if days is None else {f"{day}{ending}" for day in days for ending in endings}
+
     def folders_of(self, partitions: set[str] | None = None) -> list[str]:
         """The folders of the given partitions, or of all."""
         wanted = [name for name in self.folders if partitions is None or name in partitions]
@@ -46,7 +66,7 @@ class Version:
 
     def drop_before(self, first_day: str) -> None:
         """Leave out the rows of all days before the given one."""
-        self.folders = {day: kept for day, kept in self.folders.items() if day >= first_day}
+        self.folders = {name: kept for name, kept in self.folders.items() if name >= first_day}
         self.export_first_day = max(first_day, self.export_first_day or first_day)
         self.export_days_replaced = [day for day in self.export_days_replaced if day >= first_day]
 
@@ -59,12 +79,7 @@ def latest_version(folder: Folder) -> Version | None:
             number, step = number + step, step * 2
         else:
             step //= 2
-    if not number:
-        return None
-    written = json.loads(folder.read_text(f"{number}.json"))
-    # Release 0.1 knew no other partitions than days.
-    written.setdefault("partition_column", written.pop("day_column", None))
-    return Version(**written)
+    return Version(**json.loads(folder.read_text(f"{number}.json"))) if number else None
 
 
 def publish_next(folder: Folder, version: Version) -> None:

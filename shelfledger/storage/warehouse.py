@@ -1,5 +1,6 @@
 """The tables that the jobs keep, under one folder."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ PRICES = TableSpec(
     "store_prices",
     SCHEMAS["store_prices"],
     key=PRICE_KEY,
-    partition_column="price_date",
+    day_column="price_date",
     defaults={"id": _PRICE_ID, "is_on_sale": "false", "created_at": "localtimestamp()"},
 )
 
@@ -35,18 +36,25 @@ PRICES = TableSpec(
 class Warehouse:
     """The product and price tables, and whatever else jobs write, under `root`.
 
-    With `exports`, the two tables start with the rows of that folder's tables of the same names.
+    With `exports`, the two tables start with the rows of that folder's tables of the same names. A
+    new price table has `store_buckets` partitions per day. Several suit small, frequent changes, as
+    one chain's prices then leave most of the day's files alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str, exports: Tables | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, exports: Tables | None = None, store_buckets: int = 1
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._exports = exports
+        self._price_spec = replace(PRICES, bucket_by="store", buckets=store_buckets)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, exports: Tables | None = None) -> "Warehouse":
+    def scratch(
+        cls, spark: SparkSession, exports: Tables | None = None, store_buckets: int = 1
+    ) -> "Warehouse":
         """A new warehouse in the shared checkpoint folder, for a job that works on its own copy."""
-        return cls(spark, new_scratch_path(spark, "warehouse"), exports)
+        return cls(spark, new_scratch_path(spark, "warehouse"), exports, store_buckets)
 
     @cached_property
     def products(self) -> Table:
@@ -56,7 +64,7 @@ class Warehouse:
     @cached_property
     def prices(self) -> Table:
         """One row per barcode, store and day."""
-        return self.table(PRICES, self._exports and self._exports.path(PRICES.name))
+        return self.table(self._price_spec, self._exports and self._exports.path(PRICES.name))
 
     def table(self, spec: TableSpec, export: str | None = None) -> Table:
         """The table of that spec, which is created by its first change."""

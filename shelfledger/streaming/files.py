@@ -16,7 +16,7 @@ from shelfledger.storage.warehouse import Warehouse
 from shelfledger.streaming.runner import run_available
 
 FILE_TOTALS = TableSpec(
-    "file_totals", f"{TOTALS_SCHEMA}, file_id bigint", partition_column="price_date"
+    "file_totals", f"{TOTALS_SCHEMA}, file_id bigint", day_column="price_date"
 )
 
 INGESTED_FILES = TableSpec(
@@ -24,7 +24,7 @@ INGESTED_FILES = TableSpec(
     """file_id bigint, chain string, url string, file_name string, landed_at timestamp_ntz,
     price_date date, file_format string, processed bigint, errors bigint, observations bigint,
     status string, message string""",
-    partition_column="price_date",
+    day_column="price_date",
 )
 
 _FILE = ("url", "file_name", "landed_at", "price_date")
@@ -53,7 +53,7 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, xml_chains: Sequence[st
         superseded = stage(_superseded_files(file_log.read(), file_log.read(days)))
         warehouse.prices.upsert(
             prices_from_totals(combined_totals(parts.join(superseded, "file_id", "left_anti"))),
-            partitions=days,
+            days=days,
             withdrawn=parts.join(superseded, "file_id", "left_semi"),
             batch=batch,
         )

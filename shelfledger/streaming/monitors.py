@@ -15,22 +15,22 @@ from shelfledger.operators.scans import scans_with_copies
 from shelfledger.storage.scratch import Stage
 from shelfledger.storage.table import Batch, TableSpec
 from shelfledger.storage.warehouse import Warehouse
-from shelfledger.streaming.runner import bucket_of, keep_current, run_available
+from shelfledger.streaming.runner import keep_current, run_available
 
 RUN_STATUS = TableSpec(
     "run_status",
     """run_id bigint, running boolean, processed bigint, rows_read bigint, errors bigint,
-    current_chain string, current_file string, last_event_at timestamp_ntz, bucket int""",
+    current_chain string, current_file string, last_event_at timestamp_ntz""",
     key=("run_id",),
-    partition_column="bucket",
+    bucket_by="run_id",
 )
 
 CHAIN_STATUS = TableSpec(
     "chain_status",
     """run_id bigint, chain string, was_pending boolean, running boolean, lists_loaded bigint,
-    rows_read bigint, errors bigint, bucket int""",
+    rows_read bigint, errors bigint""",
     key=("run_id", "chain"),
-    partition_column="bucket",
+    bucket_by="run_id",
 )
 
 HOURLY_LANDINGS = TableSpec(
@@ -38,11 +38,11 @@ HOURLY_LANDINGS = TableSpec(
     """hour_start timestamp_ntz, chain string, files bigint, uploads bigint, empty_files bigint,
     size_bytes bigint, landing_date date""",
     key=("hour_start", "chain"),
-    partition_column="landing_date",
+    day_column="landing_date",
 )
 
 _PRICE = "barcode string, store string, price_date date, current_price decimal(12,2)"
-RECORD_LOWS = TableSpec("record_lows", f"{_PRICE}, bucket int", SERIES, "bucket")
+RECORD_LOWS = TableSpec("record_lows", _PRICE, key=SERIES, bucket_by="barcode")
 LOW_ALERTS = TableSpec(
     "record_low_alerts", f"{_PRICE}, previous_low decimal(12,2), previous_low_date date", PRICE_KEY
 )
@@ -52,7 +52,7 @@ SCAN_COVERAGE = TableSpec(
     """hour_start timestamp_ntz, category string, scans bigint, known bigint, priced bigint,
     price_date date""",
     key=("hour_start", "category"),
-    partition_column="price_date",
+    day_column="price_date",
 )
 
 # Local times are only ever subtracted from and added to this one, never cast, so that the session's
@@ -71,7 +71,7 @@ def _hour_start_sql(seconds: str) -> str:
 def track_runs(run_events: DataFrame, warehouse: Warehouse) -> None:
     """Keep `run_status` current: each run's files, rows, errors and the file in hand."""
     status = runs.progress(run_events.dropDuplicates(["event_id"]))
-    keep_current(status.select("*", bucket_of("run_id")), warehouse, RUN_STATUS)
+    keep_current(status, warehouse, RUN_STATUS)
 
 
 def track_chains(run_events: DataFrame, warehouse: Warehouse) -> None:
@@ -79,11 +79,9 @@ def track_chains(run_events: DataFrame, warehouse: Warehouse) -> None:
     table = warehouse.table(CHAIN_STATUS)
 
     def take(new_events: DataFrame, batch: Batch, stage: Stage) -> None:
-        news = stage(runs.chain_news(new_events).select("*", bucket_of("run_id")))
-        buckets = table.partitions_of(news)
-        so_far = table.read(buckets).join(news, "run_id", "left_semi")
-        status = runs.chain_progress(news.unionByName(so_far)).select("*", bucket_of("run_id"))
-        table.upsert(status, partitions=buckets, batch=batch)
+        news = stage(runs.chain_news(new_events))
+        so_far = table.read_matching(news, ["run_id"])
+        table.upsert(runs.chain_progress(news.unionByName(so_far)), batch=batch)
 
     run_available(run_events.dropDuplicates(["event_id"]), warehouse, CHAIN_STATUS.name, take)
 
@@ -91,7 +89,7 @@ def track_chains(run_events: DataFrame, warehouse: Warehouse) -> None:
 def latest_chain_status(warehouse: Warehouse) -> DataFrame:
     """The status of each chain in the latest run that set out to load it."""
     status = warehouse.table(CHAIN_STATUS).read().where("was_pending")
-    return last_per_key(status, ["chain"], ["run_id"]).drop("run_id", "was_pending", "bucket")
+    return last_per_key(status, ["chain"], ["run_id"]).drop("run_id", "was_pending")
 
 
 def count_landings(files: DataFrame, warehouse: Warehouse) -> None:
@@ -124,8 +122,7 @@ def alert_record_lows(prices: DataFrame, warehouse: Warehouse) -> None:
         ORDER BY price_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
     def take(new: DataFrame, batch: Batch, stage: Stage) -> None:
-        earlier = lows.read(lows.partitions_of(new)).join(new, list(SERIES), "left_semi")
-        known = new.unionByName(earlier, allowMissingColumns=True)
+        known = new.unionByName(lows.read_matching(new, SERIES), allowMissingColumns=True)
         records = (
             known.withColumn("low", F.expr(lowest_before))
             .where("is_new AND current_price < low.current_price")
@@ -138,7 +135,7 @@ def alert_record_lows(prices: DataFrame, warehouse: Warehouse) -> None:
         lows.upsert(stage(lowest.where("is_new")), batch=batch)
 
     priced = prices.where("current_price > 0")
-    stream = priced.select(*PRICE_KEY, "current_price", *named(is_new="true"), bucket_of("barcode"))
+    stream = priced.selectExpr(*PRICE_KEY, "current_price", "true AS is_new")
     run_available(stream, warehouse, RECORD_LOWS.name, take)
 
 

@@ -42,11 +42,11 @@ _OBSERVATION = """file_id bigint, line_no int, chain string, price_date date, ba
 SEEN_LINES = TableSpec(
     "seen_lines",
     "file_id bigint, block int, bits bigint, price_date date",
-    partition_column="price_date",
+    day_column="price_date",
 )
-PRICE_TOTALS = TableSpec("price_totals", TOTALS_SCHEMA, PRICE_KEY, "price_date")
+PRICE_TOTALS = TableSpec("price_totals", TOTALS_SCHEMA, PRICE_KEY, "price_date", bucket_by="store")
 
-OPEN_DAYS = TableSpec("open_days", _OBSERVATION, partition_column="price_date")
+OPEN_DAYS = TableSpec("open_days", _OBSERVATION, day_column="price_date")
 CLOSED_DAYS = TableSpec("closed_days", PRICES.schema, PRICE_KEY, "price_date", PRICES.defaults)
 LATE_OBSERVATIONS = TableSpec(
     "late_observations", f"{_OBSERVATION}, landed_at timestamp_ntz", LINE_KEY, "price_date"
@@ -67,11 +67,8 @@ def upsert_prices(price_rows: DataFrame, warehouse: Warehouse) -> None:
         lines = observations(rows, *_ORIGIN).alias("line")
         new = stage(lines.join(seen.read(days).alias("seen"), F.expr(was_seen), "left_anti"))
         price_totals.append(totals(new), batch)
-        new_days, chains = new.selectExpr("collect_set(price_date)", "collect_set(chain)").first()
-        parts = price_totals.read(new_days).where(F.col("store").isin(chains))
-        keys = new.selectExpr("barcode", "chain AS store", "price_date").distinct()
-        changed = combined_totals(parts.join(keys, list(PRICE_KEY), "left_semi"))
-        warehouse.prices.upsert(prices_from_totals(changed), partitions=new_days, batch=batch)
+        parts = price_totals.read_matching(new.withColumnRenamed("chain", "store"), PRICE_KEY)
+        warehouse.prices.upsert(stage(prices_from_totals(combined_totals(parts))), batch=batch)
         # Last, so that a replay still finds the batch's lines new.
         blocks = new.groupBy("file_id", "price_date", *named(block=LINE_BLOCK))
         seen.append(blocks.agg(*named(bits=f"bit_or({LINE_BIT})")), batch)

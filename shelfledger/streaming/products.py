@@ -11,14 +11,14 @@ from shelfledger.operators.products import (
 )
 from shelfledger.storage.table import TableSpec
 from shelfledger.storage.warehouse import Warehouse
-from shelfledger.streaming.runner import bucket_of, keep_current
+from shelfledger.streaming.runner import keep_current
 
 SEEN_PRODUCTS = TableSpec(
     "seen_products",
     """barcode string, name string, brand string, category string, unit string,
-    first_seen timestamp_ntz, last_seen timestamp_ntz, chain_count bigint, bucket int""",
+    first_seen timestamp_ntz, last_seen timestamp_ntz, chain_count bigint""",
     key=("barcode",),
-    partition_column="bucket",
+    bucket_by="barcode",
 )
 
 
@@ -42,5 +42,4 @@ def track_products(price_rows: DataFrame, warehouse: Warehouse) -> None:
         )
         .select("barcode", "latest.*", "first_seen", "last_seen", "chain_count")
     )
-    described = with_stored_texts(products).select("*", bucket_of("barcode"))
-    keep_current(described, warehouse, SEEN_PRODUCTS)
+    keep_current(with_stored_texts(products), warehouse, SEEN_PRODUCTS)

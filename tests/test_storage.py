@@ -17,7 +17,7 @@ NOTES = TableSpec(
     "notes",
     "key string, day date, value int, origin string",
     key=("key", "day"),
-    partition_column="day",
+    day_column="day",
     defaults={"origin": "'default'"},
 )
 
@@ -67,7 +67,7 @@ def test_a_failed_write_changes_nothing(table, notes):
 
 def test_a_reader_keeps_its_version_and_old_folders_are_listed(warehouse, table, notes):
     earlier = table.read()
-    table.replace(notes(("z", 0, 0)), partitions=[day(0)])
+    table.replace(notes(("z", 0, 0)), days=[day(0)])
     assert rows_of(earlier, "value") == [(1,), (2,), (3,)]
     assert rows_of(warehouse.read("notes"), "value") == [(0,), (1,)]
     (unused,) = warehouse.unused_folders()
@@ -80,9 +80,10 @@ def test_a_replayed_batch_is_ignored(table, notes):
     assert rows_of(table.read().where("key = 'new'"), "value") == [(0,), (0,), (1,)]
 
 
-def test_an_export_is_read_through_but_never_changed(spark, landed, tmp_path):
+@pytest.mark.parametrize("store_buckets", [1, 3])
+def test_an_export_is_read_through_but_never_changed(spark, landed, tmp_path, store_buckets):
     exports = landed(store_prices=[price("1", "a", days_ago, 1) for days_ago in range(4)])
-    prices = Warehouse(spark, str(tmp_path), exports).prices
+    prices = Warehouse(spark, str(tmp_path), exports, store_buckets).prices
     prices.upsert(frame(spark, "store_prices", [price("1", "a", 1, 2)]), expire_before=day(2))
     reopened = Warehouse(spark, str(tmp_path)).prices.read()
     assert rows_of(reopened, "price_date", "current_price") == [

@@ -48,7 +48,7 @@ def interrupted(request, spark, tmp_path_factory):
         (source, run), (query, table, order) = STREAMS[name], CASES[name]
         first, second, third = _in_three_batches(rows[source], order)
         tables = write_tables(spark, folder / name / "landed", rows | {source: first})
-        place = spark, str(folder / name / "warehouse"), None if name == "files" else tables
+        place = spark, str(folder / name / "warehouse"), None if name == "files" else tables, 2
         warehouse, stopping = Warehouse(*place), StoppingWarehouse(*place)
 
         run(tables.stream(source), tables, warehouse)
@@ -133,6 +133,18 @@ def test_a_new_checkpoint_over_filled_tables_is_refused(spark, landed, warehouse
             prices.upsert_prices(tables.stream("price_rows"), Warehouse(spark, tmp_path / "copy"))
 
 
+def test_a_line_of_one_chain_leaves_most_of_its_day_alone(spark, landed, tmp_path):
+    tables = landed(price_rows=[line("1", "2", chain=f"chain {number}") for number in range(40)])
+    prices.upsert_prices(tables.stream("price_rows"), Warehouse(spark, tmp_path, store_buckets=4))
+    reopened = Warehouse(spark, tmp_path)
+    before = set(reopened.prices.read().inputFiles())
+    land(tables, "price_rows", [line("1", "4", chain="chain 7")])
+    prices.upsert_prices(tables.stream("price_rows"), reopened)
+    changed = before.symmetric_difference(reopened.prices.read().inputFiles())
+    assert len({path.split("/")[-2] for path in changed}) == 1
+    assert rows_of(reopened.prices.read(), "current_price") == [(2,)] * 39 + [(3,)]
+
+
 @pytest.mark.parametrize(
     ("name", "table", "row"),
     [
