@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.discovery.listings import walked_links
-from shelfledger.discovery.manifests import manifest_entries
+from shelfledger.discovery.manifests import manifest_files
 from shelfledger.functions import looked_up, named
 from shelfledger.functions.file_names import city_slug, file_date
 from shelfledger.operators.picking import last_per_key
@@ -92,7 +92,7 @@ def listed_file_gaps(
 ) -> DataFrame:
     """Each url that a site listed or that landed for one of the chains, and which of the two."""
     listed = (
-        manifest_entries(site_pages)
+        manifest_files(site_pages)
         .select("file_url")
         .unionByName(walked_links(site_pages).select("file_url"))
         .where("file_url ILIKE '%.csv'")
