@@ -10,6 +10,7 @@ drawn from each pool in a seeded order.
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -21,19 +22,21 @@ from pyspark.sql.types import ArrayType, StringType
 
 from shelfledger.llm.batches import columns_except, small_frame
 from shelfledger.llm.flows import FlowNetwork
+from shelfledger.operators.ranks import with_weight_before
+from shelfledger.storage.scratch import materialize, staging
 
 Source = str | None
 Pattern = tuple[Source, ...]
 Weights = Mapping[Source, float]
 
 RESULT_COLUMNS = ("size", "taken_for", "copies", "taken")
+PLAN_SCHEMA = "pattern array<string>, amounts array<long>, pool_size long, blocks long"
 REPORT_SCHEMA = "source string, source_size long, target double, routed long"
 
 # The cost of a pool's words rises this many times per pass, which evens out the use of pools.
 COST_STEPS = 4
 
-# A pool is drawn from in blocks of about this size. Each block meets its share of every quota on
-# its own, so no task sees a whole pool.
+# A pool is drawn from in blocks of about this size, so no task sees a whole pool.
 BLOCK_DOCUMENTS = 1_000
 BLOCK_WORDS = 500_000
 
@@ -141,13 +144,25 @@ def draw(sizes: np.ndarray, demands: Sequence[int], passes: int) -> list[np.ndar
     return drawn
 
 
+def block_demands(amounts: Sequence[int], pool_size: int, start: int, size: int) -> list[int]:
+    """What each source takes of the block that begins `start` words into its pool.
+
+    The sources take turns along the pool, and go round it again when they reach its end. So most
+    blocks are taken a whole number of times, and errors of rounding cannot add up over blocks.
+    """
+    rounds = (divmod(end, max(pool_size, 1)) for end in accumulate(amounts, initial=0))
+    taken = [whole * size + min(max(rest - start, 0), size) for whole, rest in rounds]
+    return [after - before for before, after in pairwise(taken)]
+
+
 def _draw_block(block: pa.Table) -> pa.Table:
     block = block.sort_by("lot")
-    pattern, amounts, pool_size = (block[n][0].as_py() for n in ("pattern", "amounts", "pool_size"))
-    sizes, whole = block["size"].to_numpy(), max(pool_size, 1)
-    demands = [round(Fraction(amount * int(sizes.sum()), whole)) for amount in amounts]
+    (plan,) = block.select(["pattern", "amounts", "pool_size", "start"]).slice(0, 1).to_pylist()
+    sizes = block["size"].to_numpy()
+    demands = block_demands(plan["amounts"], plan["pool_size"], plan["start"], int(sizes.sum()))
+    passes = ceil(sum(demands) / max(sizes.sum(), 1))
     taken_for: list[list[Source]] = [[] for _ in sizes]
-    for source, copies in zip(pattern, draw(sizes, demands, ceil(Fraction(sum(amounts), whole)))):
+    for source, copies in zip(plan["pattern"], draw(sizes, demands, passes)):
         for sources, count in zip(taken_for, copies.tolist()):
             sources += [source] * count
     column = pa.array(taken_for, pa.list_(pa.string()))
@@ -162,6 +177,41 @@ def _pools(entries: DataFrame) -> dict[Pattern, Pool]:
     return {tuple(pattern): Pool(documents, size) for pattern, documents, size in found}
 
 
+def _plan(
+    pools: Mapping[Pattern, Pool],
+    weights: Weights | Callable[[list[Source]], Weights],
+    budget: float | None,
+    max_repeats: int,
+) -> tuple[list[tuple], list[tuple]]:
+    """The rows of `PLAN_SCHEMA`, and those of `REPORT_SCHEMA`."""
+    sizes, routed, plan = Counter(), Counter(), []
+    for pattern, pool in pools.items():
+        sizes.update(dict.fromkeys(pattern, pool.size))
+    if callable(weights):
+        weights = weights(sorted(sizes, key=source_order))
+    if budget is None:
+        budget = sum(pool.size for pool in pools.values())
+    targets = capped_targets(sizes, weights, budget, max_repeats)
+    amounts = route(pools, {source: round(each) for source, each in targets.items()}, max_repeats)
+    for pattern, pool in pools.items():
+        routed.update(dict(zip(pattern, amounts[pattern])))
+        blocks = ceil(max(pool.documents / BLOCK_DOCUMENTS, pool.size / BLOCK_WORDS))
+        plan.append((list(pattern), amounts[pattern], pool.size, blocks))
+    return plan, [(each, sizes[each], float(targets[each]), routed[each]) for each in sizes]
+
+
+def _in_blocks(entries: DataFrame, plans: DataFrame) -> DataFrame:
+    return entries.join(plans, "pattern").withColumn("block", F.pmod("lot", "blocks"))
+
+
+def _block_starts(entries: DataFrame) -> DataFrame:
+    """For each block, the words in the earlier blocks of its pool."""
+    sizes = entries.groupBy("pattern", "block").agg(F.sum("size").alias("size"))
+    in_runs = sizes.selectExpr("*", "block DIV 4096 AS run")
+    placed = with_weight_before(in_runs, ["pattern"], "block", "size", block="run")
+    return placed.selectExpr("pattern", "block", "weight_before AS start")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Weights | Callable[[list[Source]], Weights],
@@ -195,32 +245,21 @@ def mix_sources(
         F.struct(*columns_except(docs, RESULT_COLUMNS)).alias("document"),
     )
 
-    pools, sizes, routed = _pools(entries), Counter(), Counter()
-    for pattern, pool in pools.items():
-        sizes.update(dict.fromkeys(pattern, pool.size))
-    if callable(weights):
-        weights = weights(sorted(sizes, key=source_order))
-    if budget is None:
-        budget = sum(pool.size for pool in pools.values())
-    targets = capped_targets(sizes, weights, budget, max_repeats)
-    amounts = route(pools, {source: round(each) for source, each in targets.items()}, max_repeats)
+    with staging(spark) as stage:
+        narrow = stage(entries.drop("document"))
+        plan, report = _plan(_pools(narrow), weights, budget, max_repeats)
+        plans = F.broadcast(small_frame(spark, plan, PLAN_SCHEMA))
+        starts = materialize(_block_starts(_in_blocks(narrow, plans)))
 
-    plan = []
-    for pattern, pool in pools.items():
-        routed.update(dict(zip(pattern, amounts[pattern])))
-        blocks = ceil(max(pool.documents / BLOCK_DOCUMENTS, pool.size / BLOCK_WORDS))
-        plan.append((list(pattern), amounts[pattern], pool.size, blocks))
-    plan_schema = "pattern array<string>, amounts array<long>, pool_size long, blocks long"
     no_sources = F.lit(None).cast(ArrayType(StringType())).alias("taken_for")
     drawn = (
-        entries.join(F.broadcast(small_frame(spark, plan, plan_schema)), "pattern")
-        .withColumn("block", F.pmod("lot", "blocks"))
+        _in_blocks(entries, plans)
+        .join(starts, ["pattern", "block"])
         .groupBy("pattern", "block")
         .applyInArrow(_draw_block, entries.select("document", "size", no_sources).schema)
     )
     copies = F.size("taken_for").alias("copies")
     taken = (copies * F.col("size")).alias("taken")
-    report = [(each, sizes[each], float(targets[each]), routed[each]) for each in sizes]
     return Mix(
         drawn.select("document.*", "size", "taken_for", copies, taken),
         small_frame(spark, report, REPORT_SCHEMA),

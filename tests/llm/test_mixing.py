@@ -61,6 +61,12 @@ def test_a_hot_source_is_drawn_in_blocks_by_the_seed_alone(spark):
     assert words == pytest.approx({"0": total / 4, "1": total / 2, "2": total / 4}, abs=10)
 
 
+def test_a_small_share_of_very_long_documents_is_met(spark):
+    books = spark.range(400).selectExpr("id AS doc_id", "'books' AS source", "200000 AS words")
+    mix = mix_sources(books, {"books": 1}, budget=4_000_000, size=F.col("words"), key=["doc_id"])
+    assert mix.rows().count() == 20
+
+
 def _targets(sizes):
     weights = queries.rotating_weights(sorted(sizes, key=lambda name: (name is None, name or "")))
     full = set()
