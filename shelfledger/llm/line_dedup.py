@@ -1,9 +1,9 @@
 """Removing lines that many documents share, by probing a sharded perfect-hash index.
 
-The distinct line hashes are counted over the whole corpus. Those that are frequent enough to matter
-are dealt into shards, and in each shard a minimal perfect hash indexes three plain arrays: a
-fingerprint, a document count and the document that keeps the line. That is 21 bytes per line. No
-line text is ever shuffled or joined.
+The distinct line hashes are counted over the whole corpus and dealt into shards. In each shard, a
+minimal perfect hash indexes three plain arrays: a fingerprint, a document count and the document
+that keeps the line. That is 21 bytes per line at most. A line of a single document needs no slot,
+as a fingerprint that does not match says as much. No line text is ever shuffled or joined.
 
 An index below `max_broadcast_bytes` goes to every task, and documents probe it where they are. A
 larger one stays in its shards, and the documents send their line hashes there.
@@ -108,13 +108,12 @@ class Shard(NamedTuple):
 
 
 class LineIndex(NamedTuple):
-    """The written (shard, arrays) rows for the lines of `min_chars` in `min_documents` or more."""
+    """The written (shard, arrays) rows for the lines of at least `min_chars` code points."""
 
     shards: DataFrame
     shard_count: int
     key_count: int
     min_chars: int
-    min_documents: int
 
 
 def _document(doc_id: str) -> Column:
@@ -152,20 +151,16 @@ def _build_shard(rows: pa.Table) -> pa.Table:
 
 
 def index_lines(
-    docs: DataFrame,
-    min_chars: int = 20,
-    min_documents: int = 3,
-    doc_id: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, min_chars: int = 20, doc_id: str = "doc_id", text: str = "text"
 ) -> LineIndex:
-    """Count the documents of every distinct line, and index the lines with enough of them."""
+    """Count the documents of every distinct line. The index then serves any threshold."""
     spark = docs.sparkSession
     with staging(spark) as stage:
         frequent = stage(
             _line_hashes(docs, min_chars, doc_id, text)
             .groupBy("high", "low")
             .agg(F.count_distinct("document").alias("documents"), F.max("document").alias("keeper"))
-            .where(F.col("documents") >= min_documents)
+            .where("documents > 1")
         )
         key_count = frequent.count()
         shard_count = max(ceil(key_count / KEYS_PER_SHARD), MIN_SHARDS)
@@ -174,12 +169,14 @@ def index_lines(
             .groupBy("shard")
             .applyInArrow(_build_shard, "shard long, arrays binary")
         )
-        return LineIndex(materialize(shards), shard_count, key_count, min_chars, min_documents)
+        return LineIndex(materialize(shards), shard_count, key_count, min_chars)
 
 
-def _probe_in_place(docs: DataFrame, index: LineIndex, doc_id: str, text: str) -> DataFrame:
+def _probe_in_place(
+    docs: DataFrame, index: LineIndex, min_documents: int, doc_id: str, text: str
+) -> DataFrame:
     packed = docs.sparkSession.sparkContext.broadcast(dict(index.shards.collect()))
-    _, shard_count, _, min_chars, min_documents = index
+    shard_count, min_chars = index.shard_count, index.min_chars
     shards: dict[int, Shard] = {}
 
     def probed(texts: pa.Array, ids: pa.Array) -> dict:
@@ -206,10 +203,9 @@ def _answering(min_documents: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return answer
 
 
-def _surplus_line_numbers(docs: DataFrame, index: LineIndex, doc_id: str, text: str) -> DataFrame:
+def _surplus_line_numbers(hashes: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
     """Send each line's hash to its shard, and gather (document, text_key, line_numbers) that go."""
-    with staging(docs.sparkSession) as stage:
-        hashes = _line_hashes(docs, index.min_chars, doc_id, text)
+    with staging(hashes.sparkSession) as stage:
         probes = stage(hashes.withColumn("shard", F.pmod("high", F.lit(index.shard_count))))
         copies = stage(
             probes.groupBy("shard")
@@ -225,25 +221,24 @@ def _surplus_line_numbers(docs: DataFrame, index: LineIndex, doc_id: str, text:
         return materialize(
             spread.groupBy("shard", "copy")
             .cogroup(copied.groupBy("home", "home_copy"))
-            .applyInArrow(
-                _answering(index.min_documents), "document long, text_key long, line_no long"
-            )
+            .applyInArrow(_answering(min_documents), "document long, text_key long, line_no long")
             .groupBy("document", "text_key")
             .agg(F.collect_set("line_no").alias("line_numbers"))
         )
 
 
-def _probe_at_shards(docs: DataFrame, index: LineIndex, doc_id: str, text: str) -> DataFrame:
+def _probe_at_shards(
+    docs: DataFrame, index: LineIndex, min_documents: int, doc_id: str, text: str
+) -> DataFrame:
     def rewritten(texts: pa.Array, numbers: pa.ListArray) -> dict:
         lines = Lines.of(texts)
         firsts = lines.by_text.offsets.to_numpy()[pc.list_parent_indices(numbers).to_numpy()]
         return lines.without(firsts + numbers.flatten().to_numpy())
 
+    hashes = _line_hashes(docs, index.min_chars, doc_id, text)
     rows = docs.select(
-        _document(doc_id),
-        _text_key(text),
-        F.struct(*columns_except(docs, [])).alias("row"),
-    ).join(_surplus_line_numbers(docs, index, doc_id, text), ["document", "text_key"], "left")
+        _document(doc_id), _text_key(text), F.struct(*columns_except(docs, [])).alias("row")
+    ).join(_surplus_line_numbers(hashes, index, min_documents), ["document", "text_key"], "left")
     inputs = text_or_empty(F.col("row")[text]), F.col("line_numbers")
     done = with_computed(rows, rewritten, RESULT_SCHEMA, *inputs)
     own = (F.col("row")[name].alias(name) for name in docs.drop(*RESULT_COLUMNS).columns)
@@ -253,16 +248,18 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, doc_id: str, text: str)
 def drop_repeated_lines(
     docs: DataFrame,
     index: LineIndex | None = None,
+    min_documents: int = 3,
     doc_id: str = "doc_id",
     text: str = "text",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The documents with their `kept_text`, their `n_lines` before, and the `n_dropped` of those.
 
-    Every line of the `index`, by default that of these documents, stays only in the highest id that
-    holds it, as often as it stands there. A null or empty text is one empty line. Rows with the
-    same id count as one document, and so do all with a null id, which is the lowest.
+    A line that the `index`, by default that of these documents, has seen in `min_documents` or more
+    stays only in the highest id that holds it, as often as it stands there. A null or empty text is
+    one empty line. Rows with the same id count as one document, and so do all with a null id, which
+    is the lowest.
     """
     index = index or index_lines(docs, doc_id=doc_id, text=text)
     fits = index.key_count * BYTES_PER_KEY <= max_broadcast_bytes
-    return (_probe_in_place if fits else _probe_at_shards)(docs, index, doc_id, text)
+    return (_probe_in_place if fits else _probe_at_shards)(docs, index, min_documents, doc_id, text)

@@ -56,7 +56,9 @@ def test_a_frequent_line_stays_only_in_the_highest_id(spark, max_broadcast_bytes
 
 def test_an_index_of_one_crawl_cleans_the_next_without_a_join(spark):
     index = index_lines(documents(spark, [FOOTER] * 3))
-    cleaned = drop_repeated_lines(documents(spark, [f"news\n{FOOTER}"], ids=[50]), index)
+    later = documents(spark, [f"news\n{FOOTER}"], ids=[50])
+    assert drop_repeated_lines(later, index, min_documents=4).first().n_dropped == 0
+    cleaned = drop_repeated_lines(later, index)
     assert [row.kept_text for row in cleaned.collect()] == ["news"]
     assert "Exchange" not in cleaned._jdf.queryExecution().executedPlan().toString()
 
