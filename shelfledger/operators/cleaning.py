@@ -4,6 +4,7 @@ An observation is a cleaned line with a usable barcode and a price to pay.
 """
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ LINE_BIT = "shiftleft(1L, line_no & 63)"
 Rule = Callable[[Column | str], Column]
 
 
+@lru_cache(maxsize=256)
+def _applied(rule: Rule, name: str) -> Column:
+    """Building a column takes many calls into the JVM, so each is built once and used again."""
+    return rule(name)
+
+
 def cleaned(
     lines: DataFrame,
     price: Rule = digits_only,
@@ -44,7 +51,8 @@ def cleaned(
     rules.update(dict.fromkeys(TEXT_FIELDS, clean_text))
     rules.update(dict.fromkeys(PRICE_FIELDS, price))
     present = lines.columns
-    lines = lines.withColumns({name: rules[name](name) for name in present if name in rules})
+    readings = {name: _applied(rules[name], name) for name in present if name in rules}
+    lines = lines.withColumns(readings)
     derived = {}
     if "sale_price" in present:
         if "regular_price" in present:

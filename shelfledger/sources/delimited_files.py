@@ -1,5 +1,7 @@
 """Delimited files as they are written: their encoding, separator, header and cells."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,9 @@ from shelfledger.functions.headers import (
 HAS_LONG_RECORD = "exists(records, record -> size(record) > size(header))"
 
 
-def with_records(texts: DataFrame) -> DataFrame:
-    """Each `text` split at its `separator` into a `header` and the `records` after it.
-
-    `unclosed` tells whether a quote is left open.
-    """
+@cache
+def _splitting() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The columns that cut a text into records as written, and those that cut them into fields."""
     separator = F.col("separator")
 
     def fields(record: Column) -> Column:
@@ -34,6 +34,15 @@ def with_records(texts: DataFrame) -> DataFrame:
         "header": F.coalesce(fields(F.get("written", 0)), F.array()),
         "records": F.transform(F.expr("slice(written, 2, greatest(size(written), 0))"), fields),
     }
+    return written, split
+
+
+def with_records(texts: DataFrame) -> DataFrame:
+    """Each `text` split at its `separator` into a `header` and the `records` after it.
+
+    `unclosed` tells whether a quote is left open.
+    """
+    written, split = _splitting()
     return texts.withColumns(written).withColumns(split).drop("text", *written)
 
 

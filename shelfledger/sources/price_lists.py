@@ -11,6 +11,7 @@ The readers write the lines down with their `stage` and return them as written.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -274,8 +275,9 @@ def _split(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
     return split.withColumn("encoding", F.col("source_encoding")) if is_in_parts else split
 
 
-def _judged(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
-    """The documents split into records, with the `places` of the standard fields and any fault."""
+@cache
+def _judging(dialects: tuple[Dialect, ...]) -> dict[str, Column]:
+    """The `places` of the standard fields in a split document and any fault, step by step."""
     by_name = {dialect.name: dialect for dialect in dialects}
     header = _by_dialect(
         dialects, "trims_header", lambda trims: (trimmed_header if trims else F.col)("header")
@@ -285,19 +287,27 @@ def _judged(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
     places = F.when(F.isnull("items"), in_header).otherwise(in_standard_order)
     fault = _by_dialect(dialects, "name", lambda name: _fault(by_name[name]))
     error = F.coalesce("error", F.when(F.isnotnull("records"), fault))
-    return (
-        _split(documents, dialects)
-        .withColumn("header", header)
-        .withColumn("places", places)
-        .withColumn("error", computed_once(error))
-        .withColumn("missing_fields", F.array_join(fields_without_place("places"), ", "))
-    )
+    return {
+        "header": header,
+        "places": places,
+        "error": computed_once(error),
+        "missing_fields": F.array_join(fields_without_place("places"), ", "),
+    }
+
+
+@cache
+def _cell_rule(dialects: tuple[Dialect, ...], kind: str) -> Rule:
+    """Reads a "price" or a "barcode" as each row's dialect says."""
+    return lambda name: _by_dialect(dialects, kind, lambda read: read(name))
 
 
 def _lines(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
     """The cleaned lines of documents that have delimited `content`, XML `items` or an `error`."""
     carried = [name for name in documents.columns if name not in ("content", "items")]
-    records = _judged(documents, dialects).selectExpr(
+    dialects, judged = tuple(dialects), _split(documents, dialects)
+    for name, column in _judging(dialects).items():
+        judged = judged.withColumn(name, column)
+    records = judged.selectExpr(
         *carried,
         "missing_fields",
         "places",
@@ -314,8 +324,4 @@ def _lines(documents: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
         f"{lines_before} + place + 1 AS line_no",
         *(f"get(record, {_place_sql(field)} - 1) AS {field}" for field in STANDARD_FIELDS),
     )
-    return cleaned(
-        published,
-        price=lambda name: _by_dialect(dialects, "price", lambda read: read(name)),
-        barcode=lambda name: _by_dialect(dialects, "barcode", lambda read: read(name)),
-    )
+    return cleaned(published, _cell_rule(dialects, "price"), _cell_rule(dialects, "barcode"))

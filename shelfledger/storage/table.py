@@ -220,6 +220,9 @@ class Table:
         write = f"write=v{version.number + 1}-{uuid.uuid4().hex}"
         if columns := version.partition_sql():
             placed = rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+            if version.buckets > 1:
+                # Otherwise every task would write a small file into every bucket.
+                placed = placed.hint("rebalance", *columns)
             # Sorted by key, the files let Parquet skip row groups when one barcode is asked.
             order = dict.fromkeys((*columns, *self.spec.key))
             writer = placed.sortWithinPartitions(*order).write.partitionBy(*columns)
