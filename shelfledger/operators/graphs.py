@@ -12,6 +12,9 @@ from shelfledger.storage.scratch import Stage
 # through a few nodes again.
 STEPS_PER_PASS = 4
 
+# A hub has more than twice a task's fair share of all edges, and a share is at least this many.
+LEAST_HUB_EDGES = 100
+
 
 def reachable(starts: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
     """Every (origin, node) that `starts` leads to along `links` (node, target), at any depth.
@@ -39,13 +42,17 @@ def reachable(starts: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
     return reached
 
 
-def _star_pass(edges: DataFrame, has_hub: bool) -> DataFrame:
-    """One large-star and one small-star step on edges that point from `high` to `low`."""
+def _star_pass(edges: DataFrame, hub_edges: int | None) -> DataFrame:
+    """One large-star and one small-star step on edges that point from `high` to `low`.
+
+    With `hub_edges`, the edges of a node that has more are spread over tasks in lots of that size.
+    """
 
     def with_least_neighbour(rows: DataFrame, of: str) -> DataFrame:
         least = rows.groupBy("high").agg(*named(least="min(low)")).withColumnRenamed("high", of)
-        if has_hub:
-            return skew.salted_join(rows, least, [of], ["high", "low"], "left")
+        if hub_edges:
+            fan_out = max(skew.ROWS_PER_SALT // hub_edges, 1)
+            return skew.salted_join(rows, least, [of], ["high", "low"], "left", fan_out)
         return rows.join(least, of, "left")
 
     lifted = with_least_neighbour(edges, "low").selectExpr("high", "coalesce(least, low) AS low")
@@ -64,15 +71,17 @@ def smallest_connected(pairs: DataFrame, stage: Stage) -> DataFrame:
     """
     ordered = pairs.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = stage(ordered.distinct())
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         # In a forest of stars, a node that points down has no other edge.
-        unsettled, top_degree = (
+        unsettled, top_degree, count = (
             edges.selectExpr("stack(2, high, 1, low, 0) AS (node, points_down)")
             .groupBy("node")
             .agg(*named(degree="count(*)", down="sum(points_down)"))
-            .selectExpr("count_if(down > 0 AND degree > 1)", "max(degree)")
+            .selectExpr("count_if(down > 0 AND degree > 1)", "max(degree)", "sum(down)")
             .first()
         )
         if not unsettled:
             return edges.selectExpr("high AS node", "low AS root")
-        edges = stage(_star_pass(edges, has_hub=top_degree > skew.ROWS_PER_SALT))
+        fair_share = min(max(count // tasks, LEAST_HUB_EDGES), skew.ROWS_PER_SALT)
+        edges = stage(_star_pass(edges, fair_share if top_degree > 2 * fair_share else None))
