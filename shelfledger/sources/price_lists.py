@@ -183,7 +183,9 @@ def _parts(
     dialects: Sequence[Dialect],
     layout: XmlLayout = ANY_XML,
 ) -> DataFrame:
-    holders = files.join(lines.where(_is_long()), "file_id", "left_semi")
+    """The parts of the long documents. Their ids are written down, to be broadcast if few."""
+    ids = materialize(lines.where(_is_long()).select("file_id").distinct())
+    holders = files.join(ids, "file_id", "left_semi")
     syntax = F.struct(
         *(
             _by_dialect(dialects, rule, F.lit).cast(data_type).alias(rule)
