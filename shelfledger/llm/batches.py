@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 # Temporary arrays are many times the size of their text, so texts are taken in slices of this size.
 SLICE_BYTES = 2**20
 
+# Spark and Python each hold several copies of a batch outside the heap, and by default a batch of
+# texts is tens of megabytes. A session that has not made this setting gets the smaller size.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * SLICE_BYTES
+
 
 def text_or_empty(column: Column | str) -> Column:
     """The text with null as empty, and with bytes that are no UTF-8 as replacement characters."""
@@ -53,6 +57,8 @@ def with_computed(
     `compute` gets one Arrow array for each input. The first input is a text or binary column
     without nulls, by which the rows are sliced. Only the inputs travel to Python.
     """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
