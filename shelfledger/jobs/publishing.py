@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfledger.jobs.run_log import as_outcomes
+from shelfledger.jobs.run_log import Run, as_outcomes
 from shelfledger.operators.cleaning import IS_OBSERVATION
 from shelfledger.operators.products import DESCRIPTION, IS_PRODUCT, latest_products
 from shelfledger.operators.rollup import daily_rollup
 from shelfledger.sources.price_lists import document_outcomes
+from shelfledger.storage.turns import publish_in_order
 from shelfledger.storage.warehouse import Warehouse
 
 # Standard fields that reach neither table. Dropped before lines are staged, they are never read.
@@ -17,19 +18,31 @@ UNPUBLISHED_FIELDS = ("quantity", "lowest_30d_price", "anchor_price")
 WAS_UPSERTED = "outcome != 'kept'"
 
 
-def publish_lines(warehouse: Warehouse, lines: DataFrame, expire_before: date | None) -> DataFrame:
-    """Upsert the products of staged lines, then their daily prices; return the upserted prices.
+def publish_lines(
+    warehouse: Warehouse,
+    run: Run,
+    lines: DataFrame,
+    outcomes: DataFrame,
+    expire_before: date | None,
+) -> DataFrame:
+    """Publish the outcomes, products and daily prices of staged lines; return the upserted prices.
 
-    Products go first, so that no reader sees a price before its product. New prices and retention
-    are one change of the price table, so a run that stops has done both or neither.
+    Outcomes go first, as a chain is not read again once its prices are out. Products follow, so
+    that no reader sees a price before its product. New prices and retention are one change of the
+    price table, so a run that stops has done both or neither.
     """
     described = lines.where(IS_PRODUCT).select(
         "barcode", *DESCRIPTION, "landed_at", "file_id", "member_no", "line_no"
     )
     latest_document_first_line = ("landed_at", "file_id", "member_no", "~line_no")
-    warehouse.products.upsert(latest_products(described, latest_document_first_line))
     prices = daily_rollup(lines.where(IS_OBSERVATION))
-    return warehouse.prices.upsert(prices, expire_before=expire_before).where(WAS_UPSERTED)
+    *_, merged = publish_in_order(
+        warehouse.spark,
+        lambda: run.record(outcomes),
+        lambda: warehouse.products.upsert(latest_products(described, latest_document_first_line)),
+        lambda: warehouse.prices.upsert(prices, expire_before=expire_before),
+    )
+    return merged.where(WAS_UPSERTED)
 
 
 def outcomes_of_documents(lines: DataFrame) -> DataFrame:

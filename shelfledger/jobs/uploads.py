@@ -53,8 +53,8 @@ def ingest_uploads(
     """
     with Run(warehouse, _chains_of(files), "upload") as run, staging(warehouse.spark) as stage:
         lines = read_any(_dated(files), xml_chains, stage=without(UNPUBLISHED_FIELDS, stage))
-        run.record(outcomes_of_documents(lines))
-        return publish_lines(warehouse, lines, today - timedelta(days=retention_days))
+        expire_before = today - timedelta(days=retention_days)
+        return publish_lines(warehouse, run, lines, outcomes_of_documents(lines), expire_before)
 
 
 def ingest_declared(

@@ -1,0 +1,45 @@
+"""Changing several tables at the same time, while readers see the changes in a fixed order.
+
+Writing takes nearly all of a change's time and nobody sees it, so the writes can share the cluster.
+Only the publishing of the version files takes turns.
+"""
+
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+_previous_change: ContextVar[Future | None] = ContextVar("previous_change", default=None)
+
+
+def publish_in_order(spark: SparkSession, *changes: Callable[[], Any]) -> list[Any]:
+    """Run the changes side by side, each of a different table, and return their results.
+
+    A change is published once those before it have ended. If one fails, no later one is published,
+    and its error is raised when all have stopped working.
+    """
+
+    def take_turn(change: Callable[[], Any], previous: Future | None) -> Any:
+        _previous_change.set(previous)
+        result = change()
+        # A change that had nothing to publish must still hand an earlier failure on.
+        wait_for_turn()
+        return result
+
+    started, previous = [], _previous_change.get()
+    with ThreadPoolExecutor(max(len(changes), 1)) as pool:
+        for change in changes:
+            # Each thread needs its own copy of the caller's job group and scheduler pool.
+            target = inheritable_thread_target(spark)(take_turn)
+            previous = pool.submit(copy_context().run, target, change, previous)
+            started.append(previous)
+    return [each.result() for each in started]
+
+
+def wait_for_turn() -> None:
+    """Within `publish_in_order`, wait for the earlier changes, and raise if one has failed."""
+    if previous := _previous_change.get():
+        previous.result()

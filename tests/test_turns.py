@@ -1,0 +1,55 @@
+from threading import Barrier
+
+import pytest
+
+from shelfledger.storage.scratch import new_scratch_path, own_scratch
+from shelfledger.storage.table import TableSpec
+from shelfledger.storage.turns import publish_in_order
+
+
+@pytest.fixture
+def tables(warehouse):
+    return [warehouse.table(TableSpec(name, "id bigint")) for name in ("first", "second")]
+
+
+def test_a_change_is_written_at_once_but_seen_only_after_the_earlier_one(spark, tables):
+    first, second = tables
+    both_running = Barrier(2, timeout=60)
+
+    def slow():
+        both_running.wait()
+        for _ in range(3):
+            first.append(spark.range(1))
+        return second.exists()
+
+    def quick():
+        both_running.wait()
+        return second.append(spark.range(2)).count()
+
+    assert publish_in_order(spark, slow, quick) == [False, 2]
+    assert [table.read().count() for table in tables] == [3, 2]
+
+
+def test_nothing_is_published_after_a_failed_change(spark, tables):
+    first, second = tables
+    with pytest.raises(ZeroDivisionError):
+        publish_in_order(
+            spark,
+            lambda: first.append(spark.range(1)),
+            lambda: 1 / 0,
+            lambda: None,
+            lambda: second.append(spark.range(1)),
+        )
+    assert [table.exists() for table in tables] == [True, False]
+
+
+def test_changes_keep_the_job_tags_and_the_scratch_folder_of_the_caller(spark):
+    def surroundings():
+        return spark.sparkContext.getJobTags(), new_scratch_path(spark, "any").rpartition("/")[0]
+
+    spark.sparkContext.addJobTag("load")
+    try:
+        with own_scratch(spark):
+            assert publish_in_order(spark, surroundings, surroundings) == [surroundings()] * 2
+    finally:
+        spark.sparkContext.removeJobTag("load")
