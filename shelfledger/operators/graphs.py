@@ -20,14 +20,22 @@ def reachable(starts: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
     """Every (origin, node) that `starts` leads to along `links` (node, target), at any depth.
 
     `depth` is the least number of steps, counting the start as 1. Only newly reached nodes are
-    walked on from, so cycles end.
+    walked on from, so cycles end. The links of a node that has very many are spread over tasks.
     """
+    hubs = stage(skew.hot_keys(links, ["node"]))
+    has_hubs = not hubs.isEmpty()
+
+    def with_links(nodes: DataFrame) -> DataFrame:
+        if has_hubs:
+            return skew.salted_join(links, nodes, ["node"], ["target"], hot=hubs)
+        return links.join(nodes, "node")
+
     frontier = stage(starts.distinct().selectExpr("origin", "node", "1 AS depth"))
     reached, depth = frontier, 1
     while not frontier.isEmpty():
         steps = []
         for _ in range(STEPS_PER_PASS):
-            onward = frontier.join(links, "node").selectExpr("origin", "target AS node")
+            onward = with_links(frontier).selectExpr("origin", "target AS node")
             depth += 1
             frontier = onward.distinct().selectExpr("origin", "node", f"{depth} AS depth")
             steps.append(frontier)

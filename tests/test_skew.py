@@ -19,6 +19,7 @@ SALTED_QUERIES = (
     "product_pages",
     "scan_price_lookup",
     "similar_product_names",
+    "sitemap_crawl",
     "store_price_levels",
     "unbarcoded_line_matching",
 )
