@@ -5,6 +5,9 @@ membership pattern. A minimum-cost flow then routes the pools' words to the sour
 further pass over a pool costs more than the one before, so a source takes fresh text before it
 repeats any, and leaves shared text to the sources that have nothing else. Last, documents are
 drawn from each pool in a seeded order.
+
+That order is cut into blocks. Only a block in which a source's share ends is gathered and drawn
+from. All other blocks are taken a whole number of times, and their documents are never shuffled.
 """
 
 from collections import Counter
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from shelfledger.functions import named
 from shelfledger.llm.batches import columns_except, small_frame
 from shelfledger.llm.flows import FlowNetwork
 from shelfledger.operators.ranks import with_weight_before
@@ -30,7 +34,7 @@ Pattern = tuple[Source, ...]
 Weights = Mapping[Source, float]
 
 RESULT_COLUMNS = ("size", "taken_for", "copies", "taken")
-PLAN_SCHEMA = "pattern array<string>, amounts array<long>, pool_size long, blocks long"
+PLAN_SCHEMA = "pattern array<string>, ends array<long>, pool_size long, blocks long"
 REPORT_SCHEMA = "source string, source_size long, target double, routed long"
 
 # The cost of a pool's words rises this many times per pass, which evens out the use of pools.
@@ -40,6 +44,9 @@ COST_STEPS = 4
 BLOCK_DOCUMENTS = 1_000
 BLOCK_WORDS = 500_000
 
+# Running totals are summed in runs of this many rows.
+RUN_ROWS = 4096
+
 # Pools are collected and broadcast. More than this many raise an error; none is ever left out.
 MAX_POOLS = 200_000
 
@@ -144,23 +151,23 @@ def draw(sizes: np.ndarray, demands: Sequence[int], passes: int) -> list[np.ndar
     return drawn
 
 
-def block_demands(amounts: Sequence[int], pool_size: int, start: int, size: int) -> list[int]:
+def block_demands(ends: Sequence[int], pool_size: int, start: int, size: int) -> list[int]:
     """What each source takes of the block that begins `start` words into its pool.
 
-    The sources take turns along the pool, and go round it again when they reach its end. So most
-    blocks are taken a whole number of times, and errors of rounding cannot add up over blocks.
+    The sources take turns along the pool, going round it as often as needed, and each turn `ends`
+    after so many words in all. Errors of rounding therefore cannot add up over blocks.
     """
-    rounds = (divmod(end, max(pool_size, 1)) for end in accumulate(amounts, initial=0))
+    rounds = (divmod(end, pool_size) for end in (0, *ends))
     taken = [whole * size + min(max(rest - start, 0), size) for whole, rest in rounds]
     return [after - before for before, after in pairwise(taken)]
 
 
 def _draw_block(block: pa.Table) -> pa.Table:
-    block = block.sort_by("lot")
-    (plan,) = block.select(["pattern", "amounts", "pool_size", "start"]).slice(0, 1).to_pylist()
+    block = block.sort_by([("lot", "ascending"), ("size", "ascending")])
+    (plan,) = block.select(["pattern", "ends", "pool_size", "start"]).slice(0, 1).to_pylist()
     sizes = block["size"].to_numpy()
-    demands = block_demands(plan["amounts"], plan["pool_size"], plan["start"], int(sizes.sum()))
-    passes = ceil(sum(demands) / max(sizes.sum(), 1))
+    demands = block_demands(plan["ends"], plan["pool_size"], plan["start"], int(sizes.sum()))
+    passes = ceil(sum(demands) / sizes.sum())
     taken_for: list[list[Source]] = [[] for _ in sizes]
     for source, copies in zip(plan["pattern"], draw(sizes, demands, passes)):
         for sources, count in zip(taken_for, copies.tolist()):
@@ -196,20 +203,69 @@ def _plan(
     for pattern, pool in pools.items():
         routed.update(dict(zip(pattern, amounts[pattern])))
         blocks = ceil(max(pool.documents / BLOCK_DOCUMENTS, pool.size / BLOCK_WORDS))
-        plan.append((list(pattern), amounts[pattern], pool.size, blocks))
+        plan.append((list(pattern), list(accumulate(amounts[pattern])), pool.size, blocks))
     return plan, [(each, sizes[each], float(targets[each]), routed[each]) for each in sizes]
 
 
+def _crowded_lots(entries: DataFrame) -> DataFrame:
+    """The lots whose repeated rows alone would overfill a block."""
+    return (
+        entries.groupBy("lot")
+        .agg(*named(repeats="count(*)", words="sum(size)"))
+        .where(f"repeats > {BLOCK_DOCUMENTS} OR (repeats > 1 AND words > {BLOCK_WORDS})")
+        .select("lot")
+    )
+
+
+def _with_own_lots(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The entries, where each row of a `crowded` lot is numbered and so gets a lot of its own."""
+    repeated = entries.join(crowded, "lot", "left_semi")
+    # Once written, the serials cannot change in a retried task.
+    serials = materialize(repeated.withColumn("serial", F.monotonically_increasing_id()))
+    in_runs = serials.selectExpr("*", f"serial DIV {RUN_ROWS} AS run")
+    numbered = with_weight_before(in_runs, ["lot", "pattern", "size"], "serial", block="run")
+    spread = numbered.withColumn("lot", F.xxhash64("lot", "size", "weight_before"))
+    return entries.join(crowded, "lot", "left_anti").unionByName(spread.select(entries.columns))
+
+
 def _in_blocks(entries: DataFrame, plans: DataFrame) -> DataFrame:
-    return entries.join(plans, "pattern").withColumn("block", F.pmod("lot", "blocks"))
+    return entries.join(F.broadcast(plans), "pattern").withColumn("block", F.pmod("lot", "blocks"))
 
 
-def _block_starts(entries: DataFrame) -> DataFrame:
-    """For each block, the words in the earlier blocks of its pool."""
-    sizes = entries.groupBy("pattern", "block").agg(F.sum("size").alias("size"))
-    in_runs = sizes.selectExpr("*", "block DIV 4096 AS run")
-    placed = with_weight_before(in_runs, ["pattern"], "block", "size", block="run")
-    return placed.selectExpr("pattern", "block", "weight_before AS start")
+def _cuts(entries: DataFrame, plans: DataFrame) -> DataFrame:
+    """For each pool with words, the `cuts` at which the turns of its sources end.
+
+    A cut lies after some full `rounds` of the pool, in the `block` that begins at the word `start`.
+    """
+    sizes = _in_blocks(entries, plans).groupBy("pattern", "block").agg(*named(size="sum(size)"))
+    in_runs = sizes.selectExpr("*", f"block DIV {RUN_ROWS} AS run")
+    cut = "struct(turn, turn_end DIV pool_size AS rounds, block, weight_before AS start)"
+    return (
+        with_weight_before(in_runs, ["pattern"], "block", "size", block="run")
+        .join(F.broadcast(plans), "pattern")
+        .selectExpr("*", "posexplode(ends) AS (turn, turn_end)")
+        .where("try_mod(turn_end, pool_size) - weight_before BETWEEN 0 AND size - 1")
+        .groupBy("pattern")
+        .agg(*named(cuts=f"sort_array(collect_list({cut}))"))
+    )
+
+
+def _taken(entries: DataFrame, plans: DataFrame) -> DataFrame:
+    """(document, size, taken_for): drawn in the blocks with a cut, and counted in all others."""
+    start = F.expr("get(cuts.start, int(array_position(cuts.block, block)) - 1)")
+    placed = _in_blocks(entries, plans).withColumn("start", start)
+    passes = "transform(cuts, cut -> int(cut.rounds) + int(block < cut.block))"
+    copies = "array_repeat(source, passes[turn] - coalesce(get(passes, turn - 1), 0))"
+    taken_for = f"if(size > 0, flatten(transform(pattern, (source, turn) -> {copies})), array())"
+    whole = (
+        placed.where("start IS NULL")
+        .withColumn("passes", F.expr(passes))
+        .select("document", "size", *named(taken_for=taken_for))
+    )
+    cut = placed.where("start IS NOT NULL").drop("cuts").groupBy("pattern", "block")
+    no_sources = F.lit(None).cast(ArrayType(StringType()))
+    schema = whole.withColumn("taken_for", no_sources).schema
+    return whole.union(cut.applyInArrow(_draw_block, schema))
 
 
 def mix_sources(
@@ -231,15 +287,16 @@ def mix_sources(
 
     Each document gains its `size`, the source that each copy is `taken_for`, the number of
     `copies`, and the words `taken`. One without words or with no source in its array is never
-    taken. Repeated rows count as separate documents. The draw depends only on `seed`, the sizes
-    and the `key` columns, which may be null, and not on the order or partitioning of the rows.
+    taken. Repeated rows count as separate documents, and many of them are spread over tasks. The
+    draw depends only on `seed`, the sizes and the `key` columns, which may be null, and not on the
+    order or partitioning of the rows. Rows equal in key, size and sources are interchangeable.
     """
     spark = docs.sparkSession
     is_array = isinstance(docs.select(sources).schema[0].dataType, ArrayType)
     members = (F.col(sources) if is_array else F.array(sources)).cast("array<string>")
     words = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
     entries = docs.select(
-        F.array_sort(F.array_distinct(F.coalesce(members, F.array()))).alias("pattern"),
+        F.sort_array(F.array_distinct(F.coalesce(members, F.array()))).alias("pattern"),
         words.alias("size"),
         F.xxhash64(F.lit(seed), *key).alias("lot"),
         F.struct(*columns_except(docs, RESULT_COLUMNS)).alias("document"),
@@ -247,17 +304,14 @@ def mix_sources(
 
     with staging(spark) as stage:
         narrow = stage(entries.drop("document"))
+        crowded = stage(_crowded_lots(narrow))
+        if not crowded.isEmpty():
+            entries = _with_own_lots(entries, materialize(crowded))
+            narrow = stage(entries.drop("document"))
         plan, report = _plan(_pools(narrow), weights, budget, max_repeats)
-        plans = F.broadcast(small_frame(spark, plan, PLAN_SCHEMA))
-        starts = materialize(_block_starts(_in_blocks(narrow, plans)))
-
-    no_sources = F.lit(None).cast(ArrayType(StringType())).alias("taken_for")
-    drawn = (
-        _in_blocks(entries, plans)
-        .join(starts, ["pattern", "block"])
-        .groupBy("pattern", "block")
-        .applyInArrow(_draw_block, entries.select("document", "size", no_sources).schema)
-    )
+        plans = small_frame(spark, plan, PLAN_SCHEMA)
+        drawn = _taken(entries, materialize(plans.join(_cuts(narrow, plans), "pattern", "left")))
+
     copies = F.size("taken_for").alias("copies")
     taken = (copies * F.col("size")).alias("taken")
     return Mix(

@@ -61,6 +61,47 @@ def test_a_hot_source_is_drawn_in_blocks_by_the_seed_alone(spark):
     assert words == pytest.approx({"0": total / 4, "1": total / 2, "2": total / 4}, abs=10)
 
 
+@pytest.fixture
+def gathered(spark, monkeypatch):
+    """Makes blocks small, and counts the rows that are gathered to be drawn from."""
+    count, draw_block = spark.sparkContext.accumulator(0), mixing._draw_block
+
+    def counting(block):
+        count.add(len(block))
+        return draw_block(block)
+
+    monkeypatch.setattr(mixing, "BLOCK_DOCUMENTS", 50)
+    monkeypatch.setattr(mixing, "_draw_block", counting)
+    return count
+
+
+def test_only_the_blocks_in_which_a_share_ends_are_gathered(spark, gathered):
+    docs = spark.range(3_000).selectExpr(
+        "id AS doc_id", "if(id % 3 = 0, '', 'word') AS text", "array('a', 'b', 'c', NULL) AS tags"
+    )
+    mix = mix_sources(docs, {"a": 3, "c": 6, None: 2}, budget=5_500, sources="tags")
+    rows = mix.documents.collect()
+    words = Counter(source for row in rows for source in row.taken_for)
+    assert words == {"a": 1_500, "c": 3_000, None: 1_000}
+    assert Counter(row.copies for row in rows) == {0: 1_000, 2: 500, 3: 1_500}
+    assert 0 < gathered.value < 300
+
+
+def test_a_row_that_is_repeated_very_often_is_spread_over_blocks(spark, gathered):
+    docs = spark.range(3_000).selectExpr(
+        "if(id < 100, id, NULL) AS doc_id", "'word' AS text", "'web' AS source"
+    )
+
+    def taken(rows):
+        mix = mix_sources(rows, {"web": 1}, budget=4_500)
+        return Counter((row.doc_id, row.copies) for row in mix.documents.collect())
+
+    first = taken(docs)
+    assert 0 < gathered.value < 100
+    assert Counter(copies for _, copies in first.elements()) == {1: 1_500, 2: 1_500}
+    assert first == taken(docs.repartition(7))
+
+
 def test_a_small_share_of_very_long_documents_is_met(spark):
     books = spark.range(400).selectExpr("id AS doc_id", "'books' AS source", "200000 AS words")
     mix = mix_sources(books, {"books": 1}, budget=4_000_000, size=F.col("words"), key=["doc_id"])
