@@ -28,13 +28,12 @@ class Training(NamedTuple):
     """The bounds and settings of a fit.
 
     At most `max_positives` and `max_unlabelled` distinct texts are drawn, by their hash, and each
-    is read whole. The model has at most `max_terms` terms: those most over-represented among the
-    positives, with a log-likelihood ratio of at least `min_evidence`.
+    is read whole. The model has every term that is over-represented among the positives with a
+    log-likelihood ratio of at least `min_evidence`; `sparsity` prices the needless ones down.
     """
 
     max_positives: int = 5_000
     max_unlabelled: int = 20_000
-    max_terms: int = 1_000
     min_evidence: float = 3.0
     sparsity: float = 0.05
     steps: int = 400
@@ -147,15 +146,15 @@ def _telling_terms(sample: DataFrame, counts: dict[bool, int], training: Trainin
     seen, elsewhere = F.count_if("is_positive"), F.count_if(~F.col("is_positive"))
     expected = F.greatest(elsewhere, F.lit(1)) * counts[True] / counts[False]
     evidence = seen * F.log(seen / expected) - seen + expected
-    ranked = (
+    telling = (
         with_computed(sample, listed, "terms array<string>", F.col("text"))
         .select("is_positive", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.when(seen > 2 * expected, evidence).alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
-        .orderBy(F.desc("evidence"), "term")
     )
-    return [row.term for row in ranked.take(training.max_terms)]
+    ranked = telling.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])
+    return ranked["term"].to_pylist()
 
 
 def _examples(sample: DataFrame, terms: list[str]) -> Examples:
