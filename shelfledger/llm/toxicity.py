@@ -9,6 +9,7 @@ The floor applies to each group of texts with the same most telling term. With a
 all, the gain from memorising one group would pay for false alarms in another.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,12 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.batches import Words, lists_of, text_or_empty, with_computed
-from shelfledger.storage.scratch import staging
+from shelfledger.llm.batches import Words, lists_of, slices, text_or_empty, with_computed
+from shelfledger.storage.scratch import Stage, staging
 
 # A word's first letters are terms too, so that what is learned carries over to its other forms.
 STEM_LENGTHS = (4, 5, 6)
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 class Training(NamedTuple):
     """The bounds and settings of a fit.
@@ -30,6 +33,7 @@ class Training(NamedTuple):
     At most `max_positives` and `max_unlabelled` distinct texts are drawn, by their hash, and each
     is read whole. The model has every term that is over-represented among the positives with a
     log-likelihood ratio of at least `min_evidence`; `sparsity` prices the needless ones down.
+    A term's rate is counted on all distinct unlabelled texts; those drawn only fit the weights.
     """
 
     max_positives: int = 5_000
@@ -129,32 +133,70 @@ def minimise_risk(
     return np.exp(log_weights)
 
 
+def _hashed(docs: DataFrame, text: str) -> DataFrame:
+    return docs.select(text_or_empty(text).alias("text")).withColumn("lot", F.xxhash64("text"))
+
+
 def _sample(docs: DataFrame, text: str, limit: int) -> DataFrame:
     """The `limit` distinct texts with the lowest hashes."""
-    hashed = docs.select(text_or_empty(text).alias("text")).withColumn("lot", F.xxhash64("text"))
+    hashed = _hashed(docs, text)
     last = hashed.select("lot").distinct().orderBy("lot").limit(limit).agg(F.max("lot")).first()[0]
     return hashed.where(F.col("lot") <= F.lit(last)).select("text").distinct()
 
 
-def _telling_terms(sample: DataFrame, counts: dict[bool, int], training: Training) -> list[str]:
-    """The terms that more positives hold than their unlabelled rate explains, best first."""
+def _distinct_texts(docs: DataFrame, text: str, stage: Stage) -> DataFrame:
+    """Every text once. Only those that have copies are shuffled, unless they are very many."""
+    hashed = _hashed(docs, text)
+    repeated = stage(hashed.groupBy("lot").count().where("count > 1").select("lot"))
+    if repeated.count() > MAX_BROADCAST_ROWS:
+        return hashed.select("text").distinct()
+    single, copied = (hashed.join(F.broadcast(repeated), "lot", how) for how in ("anti", "semi"))
+    return single.select("text").union(copied.select("text").distinct())
 
-    def listed(texts: pa.Array) -> dict:
-        terms, found = find_terms(texts)
+
+def _term_rates(texts: DataFrame, known: pa.Array) -> np.ndarray:
+    """The share of the texts that holds each term. A term that none holds counts as held by one."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last place counts the texts themselves.
+        counts = np.zeros(len(known) + 1, np.int64)
+        for batch in batches:
+            for part in slices(batch["text"]):
+                _, found = find_terms(batch["text"][part], known)
+                counts += np.append(np.bincount(found.terms, minlength=len(known)), found.count)
+        pa.default_memory_pool().release_unused()
+        yield pa.record_batch({"term": np.flatnonzero(counts), "texts": counts[counts > 0]})
+
+    by_task = texts.mapInArrow(counted, "term long, texts long")
+    totals = by_task.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
+    holders = np.ones(len(known) + 1)
+    holders[totals["term"].to_numpy()] = totals["texts"].to_numpy()
+    return holders[:-1] / holders[-1]
+
+
+def _telling_terms(toxic: DataFrame, count: int, texts: DataFrame, training: Training) -> list[str]:
+    """The terms that more of `count` positives hold than their rate in all `texts` explains.
+
+    The most telling come first.
+    """
+
+    def listed(values: pa.Array) -> dict:
+        terms, found = find_terms(values)
         return {"terms": lists_of(terms.take(found.terms), found.texts, found.count)}
 
-    seen, elsewhere = F.count_if("is_positive"), F.count_if(~F.col("is_positive"))
-    expected = F.greatest(elsewhere, F.lit(1)) * counts[True] / counts[False]
-    evidence = seen * F.log(seen / expected) - seen + expected
-    telling = (
-        with_computed(sample, listed, "terms array<string>", F.col("text"))
-        .select("is_positive", F.explode("terms").alias("term"))
+    held = (
+        with_computed(toxic, listed, "terms array<string>", F.col("text"))
+        .select(F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.when(seen > 2 * expected, evidence).alias("evidence"))
-        .where(F.col("evidence") >= training.min_evidence)
+        .count()
+        .toArrow()
     )
-    ranked = telling.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])
-    return ranked["term"].to_pylist()
+    terms, seen = held["term"].combine_chunks().cast(pa.string()), held["count"].to_numpy()
+    expected = _term_rates(texts, terms) * count
+    evidence = seen * np.log(seen / expected) - seen + expected
+    is_telling = (seen > 2 * expected) & (evidence >= training.min_evidence)
+    telling = pa.table({"term": terms, "evidence": evidence}).filter(is_telling)
+    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def _examples(sample: DataFrame, terms: list[str]) -> Examples:
@@ -198,7 +240,8 @@ def fit_toxicity(
         counts = dict(sample.groupBy("is_positive").count().collect())
         if len(counts) < 2:
             return ToxicityModel([], -np.log1p([-prior]))
-        terms = _telling_terms(sample, counts, training)
+        texts = _distinct_texts(unlabelled, text, stage)
+        terms = _telling_terms(sample.where("is_positive"), counts[True], texts, training)
         toxic = _examples(sample.where("is_positive"), terms)
         mixed = _examples(sample.where("NOT is_positive"), terms)
     return ToxicityModel(terms, minimise_risk(toxic, mixed, len(terms) + 1, prior, training))
