@@ -7,6 +7,7 @@ practice, but not ones that somebody constructs.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ PRIMES_AND_BASES = ((4_294_967_291, 2_654_435_761), (4_294_967_279, 2_246_822_51
 # Powers are tabulated up to this exponent, and in steps of it up to its square.
 STRIDE = 2**16
 
+# After a difference, two texts are back in step where this many code points are equal. Unrelated
+# texts share shorter spans, such as single words, by chance.
+ANCHOR = 16
+
 
 def _reduced(values: np.ndarray, prime: int) -> np.ndarray:
     """`values % prime`. NumPy vectorises the division by a constant, but not the remainder."""
@@ -60,12 +65,69 @@ class Polynomial:
         to_front = self._inverse_strides[strides] * self._inverse_powers[rest] % prime
         return (prefixes[stops] + prime - prefixes[starts]) % prime * to_front % prime
 
+    def sliding(self, prefixes: np.ndarray, length: int) -> np.ndarray:
+        """Like `spans`, for the span of this length at every position."""
+        prime, hashes = self._prime, np.empty(max(len(prefixes) - length, 0), np.uint64)
+        for stride, start in enumerate(range(0, len(hashes), STRIDE)):
+            stops = prefixes[start + length : start + length + STRIDE] + np.uint64(prime)
+            sums = _reduced(stops - prefixes[start : start + len(stops)], prime)
+            sums = _reduced(sums * self._inverse_powers[: len(stops)], prime)
+            hashes[start : start + STRIDE] = _reduced(sums * self._inverse_strides[stride], prime)
+        return hashes
+
 
 def polynomials() -> list[Polynomial]:
     """The two polynomials behind every fingerprint."""
     return [Polynomial(prime, base) for prime, base in PRIMES_AND_BASES]
 
 
+def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return ascending.take(ascending.searchsorted(values), mode="clip") == values
+
+
+def _first_places(shared: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Where each distinct one of the ascending `shared` hashes first stands among the anchors."""
+    places = np.flatnonzero(_among(anchors, shared))
+    return places[np.unique(anchors[places], return_index=True)[1]]
+
+
+def _next_match(own: np.ndarray, other: np.ndarray) -> tuple[int, int] | None:
+    """The places of the equal anchors that skip the least text; on a tie, of the lowest hash.
+
+    The search widens until it covers both texts, so its time follows the length that it skips.
+    """
+    reach = 16 * ANCHOR
+    while len(own) and len(other):
+        is_whole = reach >= max(len(own), len(other))
+        ascending = np.sort(own[:reach])
+        shared = ascending[_among(ascending, np.sort(other[:reach]))]
+        if len(shared):
+            here, there = _first_places(shared, own[:reach]), _first_places(shared, other[:reach])
+            best = np.argmin(here + there)
+            if is_whole or here[best] + there[best] < reach:
+                return here[best], there[best]
+            reach = here[best] + there[best] + 1
+        elif is_whole:
+            break
+        else:
+            reach *= 4
+    return None
+
+
+def _common_passages(own: np.ndarray, other: np.ndarray) -> int:
+    """How many code points two texts share in the same order, from the anchors of both."""
+    common = 0
+    while match := _next_match(own, other):
+        own, other = own[match[0] :], other[match[1] :]
+        last, room = 0, min(len(own), len(other))
+        for step in (ANCHOR, 1):
+            while last + step < room and own[last + step] == other[last + step]:
+                last += step
+        length = last + ANCHOR
+        common, own, other = common + length, own[length:], other[length:]
+    return common
+
+
 class PrefixHashes:
     """The prefix arrays of several texts. Methods take and return one value for each text."""
 
@@ -81,6 +143,16 @@ class PrefixHashes:
         high, low = (each.spans(array, first, first + lengths) for each, array in self._arrays)
         return high << np.uint64(32) | low
 
+    @cached_property
+    def _anchors(self) -> np.ndarray:
+        high, low = (each.sliding(array, ANCHOR) for each, array in self._arrays)
+        return high << np.uint64(32) | low
+
+    def anchors(self, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
+        """For each text, the hashes of all spans of `ANCHOR` code points between two positions."""
+        firsts, counts = self._offsets + starts, np.maximum(stops - starts - ANCHOR + 1, 0)
+        return [self._anchors[first : first + count] for first, count in zip(firsts, counts)]
+
     def fingerprints(self) -> list[str]:
         """24 hexadecimal digits for each text: its length and its hash."""
         hashes = self.span_hashes(0, self.lengths).tolist()
@@ -104,10 +176,15 @@ class PrefixHashes:
         return known
 
     def likeness(self, other: "PrefixHashes") -> np.ndarray:
-        """The common start and the common end together, as a share of the longer text."""
+        """The common start, the common end and the passages between, as a share of the longer text.
+
+        After each difference, the next passage begins at the nearest `ANCHOR` equal code points.
+        """
         start = self.common_extension(other, 0, 0)
         end = self.common_extension(other, self.lengths, other.lengths, backwards=True)
         common = np.minimum(start + end, np.minimum(self.lengths, other.lengths))
+        middles = (texts.anchors(start, texts.lengths - end) for texts in (self, other))
+        common += np.fromiter(map(_common_passages, *middles), np.int64)
         longer = np.maximum(self.lengths, other.lengths)
         return np.where(longer == 0, 1.0, common / np.maximum(longer, 1))
 
@@ -118,8 +195,9 @@ def fingerprint(
     """The documents with `n_chars` and `fingerprint`, and their likeness to other text columns.
 
     Each entry NAME of `compare_with` adds `NAME_fingerprint` and `near_NAME`, the share of the
-    longer text that both have in common at their start and end. That is 1 for equal texts, two
-    empty ones included. A null text is an empty one.
+    longer text that both have in common: at their start, at their end, and between in passages of
+    at least `ANCHOR` code points that keep their order. That is 1 only for equal texts, two empty
+    ones included. A null text is an empty one.
     """
     others, hashing = dict(compare_with or {}), polynomials()
     names = list(others)

@@ -6,27 +6,14 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfledger.llm.fingerprints import (
-    PRIMES_AND_BASES,
-    PrefixHashes,
-    extend_matches,
-    fingerprint,
-    polynomials,
-)
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
+from shelfledger.llm.fingerprints import PrefixHashes, extend_matches, fingerprint, polynomials
+from tests.brute_force.likeness import fingerprint_of, likeness_of
+from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose
 
 HASHING = polynomials()
 TEXTS = st.text("ab\x00\U0010ffff", max_size=12)
-
-
-def _fingerprint(text: str) -> str:
-    halves = []
-    for prime, base in PRIMES_AND_BASES:
-        value = 0
-        for character in reversed(text):
-            value = (value * base + ord(character) + 1) % prime
-        halves.append(value)
-    return "".join(f"{part:08x}" for part in (len(text), *halves))
+PASSAGES = ["a", "b", "a" * 15, "ab" * 20, "\U0010ffff" * 16, prose(5, 1), prose(70, 2)]
+PATCHWORKS = st.lists(st.sampled_from(PASSAGES), max_size=12).map("".join)
 
 
 def _likeness(one: str, other: str) -> float:
@@ -37,7 +24,7 @@ def _likeness(one: str, other: str) -> float:
 def test_fingerprints_are_the_polynomial_wherever_a_text_stands_in_its_batch(spark):
     texts = [*ODD_TEXTS, prose(30_000, "long"), *ODD_TEXTS]
     rows = in_order(fingerprint(documents(spark, texts).coalesce(1)))
-    expected = [(len(text or ""), _fingerprint(text or "")) for text in texts]
+    expected = [(len(text or ""), fingerprint_of(text or "")) for text in texts]
     assert [(row.n_chars, row.fingerprint) for row in rows] == expected
 
 
@@ -53,11 +40,33 @@ def test_spans_have_equal_hashes_exactly_if_they_are_equal(text):
 
 @settings(deadline=None)
 @given(st.lists(st.tuples(TEXTS, TEXTS), min_size=1))
-def test_likeness_is_the_common_start_and_end(pairs):
+def test_likeness_of_short_texts_is_the_common_start_and_end(pairs):
     ones, others = (PrefixHashes(side, HASHING) for side in zip(*pairs))
     assert ones.likeness(others).tolist() == [_likeness(*pair) for pair in pairs]
 
 
+def test_the_text_between_scattered_edits_counts():
+    text = prose(20_000, "scattered")
+    changed = f"#{text[1:500]}{'#' * 3_000}{text[500:70_000]}{text[70_100:-1]}#"
+    ones, others = (PrefixHashes([each], HASHING) for each in (text, changed))
+    assert ones.likeness(others).tolist() == [(len(text) - 102) / len(changed)]
+
+
+def test_near_copies_are_alike_and_unrelated_texts_are_not():
+    text = prose(1_000, "original")
+    others = PrefixHashes([edited(text, 20, 1), prose(1_000, "unrelated")], HASHING)
+    near, unrelated = PrefixHashes([text, text], HASHING).likeness(others)
+    assert unrelated < 0.05 and 0.9 < near < 1
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(PATCHWORKS, PATCHWORKS), min_size=1))
+def test_likeness_counts_the_common_passages_from_either_side(pairs):
+    ones, others = (PrefixHashes(side, HASHING) for side in zip(*pairs))
+    expected = [likeness_of(*pair) for pair in pairs]
+    assert ones.likeness(others).tolist() == others.likeness(ones).tolist() == expected
+
+
 def test_documents_are_compared_with_other_columns(spark):
     pairs = [(0, "abcd", "abxd"), (1, None, ""), (2, "same", "same"), (3, "text", None)]
     revisions = spark.createDataFrame(pairs, "doc_id long, text string, earlier string")
