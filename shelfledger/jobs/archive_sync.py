@@ -27,7 +27,6 @@ from shelfledger.sources.archives import (
     missing_files_sql,
 )
 from shelfledger.storage.scratch import staging
-from shelfledger.storage.turns import publish_in_order
 from shelfledger.storage.warehouse import Warehouse
 
 _POSITION = ("uploaded_at", "archive_id", "folder", "member_no", "line_no")
@@ -68,12 +67,9 @@ def sync_by_city(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     with Run(warehouse, [], "upload") as run, staging(warehouse.spark) as stage:
         lines = stage(archive_lines(archives))
         days = days_of(archives, _UPLOAD_DAY)
-        _, merged, _ = publish_in_order(
-            warehouse.spark,
-            lambda: warehouse.products.upsert(_sized_products(lines)),
-            lambda: warehouse.prices.upsert(city_prices(lines), days=days),
-            lambda: run.record(_outcomes(lines, _folders(lines, "prices.csv"), error=_INCOMPLETE)),
-        )
+        warehouse.products.upsert(_sized_products(lines))
+        merged = warehouse.prices.upsert(city_prices(lines), days=days)
+        run.record(_outcomes(lines, _folders(lines, "prices.csv"), error=_INCOMPLETE))
     return merged.where(WAS_UPSERTED)
 
 
@@ -98,12 +94,9 @@ def sync_by_shop(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
         products = last_per_key(described, ["barcode"], _LATEST_ARCHIVE_LAST_LINE)
         sound = joined.join(folders.where("fault IS NULL"), list(FOLDER), "left_semi")
         days = days_of(archives, _UPLOAD_DAY)
-        _, merged, _ = publish_in_order(
-            warehouse.spark,
-            lambda: warehouse.products.upsert(products),
-            lambda: warehouse.prices.upsert(_shop_prices(sound), days=days),
-            lambda: run.record(_outcomes(lines, folders, error=f"coalesce({_INCOMPLETE}, fault)")),
-        )
+        warehouse.products.upsert(products)
+        merged = warehouse.prices.upsert(_shop_prices(sound), days=days)
+        run.record(_outcomes(lines, folders, error=f"coalesce({_INCOMPLETE}, fault)"))
     return merged.where(WAS_UPSERTED)
 
 

@@ -9,7 +9,6 @@ from shelfledger.operators.cleaning import IS_OBSERVATION
 from shelfledger.operators.products import DESCRIPTION, IS_PRODUCT, latest_products
 from shelfledger.operators.rollup import daily_rollup
 from shelfledger.sources.price_lists import document_outcomes
-from shelfledger.storage.turns import publish_in_order
 from shelfledger.storage.warehouse import Warehouse
 
 # Standard fields that reach neither table. Dropped before lines are staged, they are never read.
@@ -36,13 +35,9 @@ def publish_lines(
     )
     latest_document_first_line = ("landed_at", "file_id", "member_no", "~line_no")
     prices = daily_rollup(lines.where(IS_OBSERVATION))
-    *_, merged = publish_in_order(
-        warehouse.spark,
-        lambda: run.record(outcomes),
-        lambda: warehouse.products.upsert(latest_products(described, latest_document_first_line)),
-        lambda: warehouse.prices.upsert(prices, expire_before=expire_before),
-    )
-    return merged.where(WAS_UPSERTED)
+    run.record(outcomes)
+    warehouse.products.upsert(latest_products(described, latest_document_first_line))
+    return warehouse.prices.upsert(prices, expire_before=expire_before).where(WAS_UPSERTED)
 
 
 def outcomes_of_documents(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from shelfledger.operators.days import on_days
 from shelfledger.operators.merge import merge
 from shelfledger.storage.files import Folder, OwnFolder
-from shelfledger.storage.turns import wait_for_turn
 from shelfledger.storage.versions import Version, latest_version, publish_next
 
 # The buckets of a table that asks for them, unless it names a number.
@@ -206,7 +205,6 @@ class Table:
         if batch:
             version.batches[batch.stream] = batch.number
             version.queries[batch.stream] = batch.query_id
-        wait_for_turn()
         publish_next(self._versions, version)
 
     def _completed(self, rows: DataFrame) -> DataFrame:

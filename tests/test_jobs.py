@@ -24,12 +24,13 @@ from shelfledger.jobs import (
 )
 from shelfledger.operators.rollup import DAILY_PRICE_COLUMNS
 from shelfledger.sources.tables import Tables
+from shelfledger.storage.table import Table
 from shelfledger.storage.warehouse import Warehouse
 from shelfledger.streaming import monitors
 from tests.awkward.lines import IN_STORE, VALID
 from tests.comparing import assert_same_rows, rows_of
 from tests.queries import QUERIES, expected_rows
-from tests.stopping import StoppingWarehouse, restart_until_done
+from tests.stopping import Stopped, StoppingWarehouse, restart_until_done
 from tests.tables import (
     CHAINS,
     TODAY,
@@ -105,6 +106,27 @@ def test_a_daily_run_that_stops_after_any_change_ends_with_the_same_table(spark,
     ]
 
 
+@pytest.mark.parametrize("job", ["daily_run", "sync_by_city", "sync_by_shop"])
+def test_no_price_is_written_unless_the_products_are_published(
+    spark, data_dir, warehouse, monkeypatch, job
+):
+    tables, publish = Tables(spark, data_dir), Table._publish
+
+    def publish_all_but_products(table, version, batch):
+        if table.spec.name == "master_products":
+            raise Stopped
+        publish(table, version, batch)
+
+    monkeypatch.setattr(Table, "_publish", publish_all_but_products)
+    with pytest.raises(Stopped):
+        if job == "daily_run":
+            daily.daily_run(tables, warehouse, TODAY)
+        else:
+            getattr(archive_sync, job)(tables["master_archives"], warehouse)
+    written = {folder.name for folder in Path(warehouse.root).iterdir()}
+    assert written & {"master_products", "store_prices"} == {"master_products"}
+
+
 def test_a_run_can_be_watched_through_its_own_events(spark, warehouse):
     def status():
         monitors.track_chains(run_log.own_events(warehouse, as_stream=True), warehouse)
