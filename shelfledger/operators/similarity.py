@@ -5,6 +5,9 @@ they have a large enough subset of words in common. A wording of ordinary length
 subsets, so they serve as join keys, and every pair that meets is a result: no common word can flood
 the join. Long wordings have too many subsets. They meet on their rarest words instead (prefix
 filtering, Chaudhuri et al. 2006) and are then verified.
+
+Subsets and words far outnumber their wordings, but Spark estimates them at the wordings' size and
+would broadcast them whole to every task. So all joins on them are merge joins.
 """
 
 from fractions import Fraction
@@ -30,6 +33,9 @@ COMMON_WORDS = 100_000
 # How many partners a row with a much-used join key is expected to meet.
 PARTNERS_PER_ROW = 200
 
+# How many subsets one task lists and sorts when products are counted per subset.
+SUBSETS_PER_TASK = 1_000_000
+
 
 def with_word_frequency(rows: DataFrame, postings: DataFrame) -> DataFrame:
     """The rows with the `frequency` of their `word` among the postings."""
@@ -71,14 +77,32 @@ def _subsets(wordings: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _largest_partner(threshold: Fraction) -> str:
+    """SQL for the most words that a similar wording can have, given the words `shared` with it."""
+    return f"int(shared * {threshold.denominator} div {threshold.numerator}) + shared - size"
+
+
+def _spread_subsets(wordings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Like `_subsets`, in as many tasks as their number calls for, however few files they fill."""
+    cores = wordings.sparkSession.sparkContext.defaultParallelism
+    tasks = _subsets(wordings, threshold).count() // SUBSETS_PER_TASK + 1
+    return _subsets(wordings.repartition(max(tasks, cores), "wording"), threshold)
+
+
 def _size_class(size: str) -> str:
     """SQL that puts sizes into classes, three per doubling. Ordinary sizes are in negative ones."""
     return f"floor(3 * log2({size} / {ORDINARY_WORDS + 0.5}))"
 
 
-def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs (wording, other) in which at least one is longer than ordinary."""
+def _long_candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs (wording, other) with a long wording that could be similar, some repeatedly.
+
+    A similar pair meets on the rarest word that it shares. All its shared words are then among the
+    `rest` of either wording: that word and the more common ones.
+    """
     could_match_long = _at_least("size", str(ORDINARY_WORDS + 1), threshold)
+    # An ordinary wording needs a long partner, so it must share more than the threshold alone asks.
+    fewest_in_either = f"if(size > {ORDINARY_WORDS}, size, size + {ORDINARY_WORDS + 1} - rest)"
 
     def postings(wordings: DataFrame) -> DataFrame:
         each_word = "explode(split(wording, ' ')) AS word"
@@ -88,8 +112,8 @@ def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataF
         place = F.expr("row_number() OVER (PARTITION BY wording ORDER BY frequency, word)")
         return (
             with_word_frequency(postings(wordings), postings(right))
-            .withColumn("place", place)
-            .where(_at_least("size - place + 1", "size", threshold))
+            .withColumn("rest", F.col("size") - place + 1)
+            .where(_at_least("rest", fewest_in_either, threshold))
         )
 
     # The left side's size class is part of the join key. The right side offers itself to the
@@ -101,12 +125,20 @@ def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataF
         "word",
         "wording AS other",
         "size AS other_size",
+        "rest AS other_rest",
         f"explode(sequence({_size_class(fewest)}, {_size_class(most)})) AS size_class",
     )
+    key = ["word", "size_class"]
+    met = salted_join(lefts, rights, key, ["wording"], fan_out=PARTNERS_PER_ROW, exploded=True)
+    most_shared = "least(rest, other_rest)"
+    return met.where(_at_least(most_shared, f"size + other_size - {most_shared}", threshold))
+
+
+def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs (wording, other) in which at least one is longer than ordinary."""
     shared = "size(array_intersect(split(wording, ' '), split(other, ' ')))"
     return (
-        salted_join(lefts, rights, ["word", "size_class"], ["wording"], fan_out=PARTNERS_PER_ROW)
-        .where(_at_least("least(size, other_size)", "greatest(size, other_size)", threshold))
+        _long_candidates(left, right, threshold)
         .withColumn("shared", F.expr(shared))
         .where(_at_least("shared", "size + other_size - shared", threshold))
         .selectExpr("wording", "other", "shared / (size + other_size - shared) AS similarity")
@@ -120,14 +152,14 @@ def _ordinary_pairs(wordings: DataFrame, threshold: Fraction) -> DataFrame:
     The shorter one names the sizes that a partner may have, given the words they would share.
     """
     subsets = _subsets(wordings, threshold)
-    largest = f"int(shared * {threshold.denominator} div {threshold.numerator}) + shared - size"
+    largest = _largest_partner(threshold)
     shorter = subsets.where(f"{largest} >= size").selectExpr(
         "*", f"explode(sequence(size, {largest})) AS other_size"
     )
     partners = subsets.selectExpr("subset", "size AS other_size", "wording AS other")
     key = ["subset", "other_size"]
     return (
-        salted_join(shorter, partners, key, ["wording"], fan_out=PARTNERS_PER_ROW)
+        salted_join(shorter, partners, key, ["wording"], fan_out=PARTNERS_PER_ROW, exploded=True)
         .where("size < other_size OR wording < other")
         .groupBy("wording", "other")
         .agg(*named(similarity="max(shared / (size + other_size - shared))"))
@@ -173,12 +205,16 @@ def best_matches(
         .groupBy("wording", "size")
         .agg(*tally)
     )
-    per_subset = _subsets(known, threshold).groupBy("subset", *named(other_size="size")).agg(*tally)
+    # A name asks for each size that a partner may have, so the counts are joined where they are.
+    key = ["subset", "other_size"]
+    offered = _spread_subsets(known, threshold).withColumnRenamed("size", "other_size")
+    per_subset = offered.groupBy(*key).agg(*tally)
+    partner_sizes = f"sequence(shared, least({_largest_partner(threshold)}, {ORDINARY_WORDS}))"
     match = ("wording", "similarity", "candidates", "barcode")
     ordinary = (
         _subsets(asked, threshold)
-        .join(per_subset, "subset")
-        .where(_at_least("shared", "size + other_size - shared", threshold))
+        .withColumn("other_size", F.explode(F.expr(partner_sizes)))
+        .join(per_subset.hint("merge"), key)
         .withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
     )
     others = known.withColumnRenamed("wording", "other")

@@ -1,11 +1,13 @@
 """The operators with the least obvious algorithms, against brute force on random input."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfledger.functions import named
 from shelfledger.operators import graphs, ranks, search, similarity
@@ -57,6 +59,43 @@ def test_best_matches_count_each_product_once(spark, dice):
     assert rows_of(matches.drop("name")) == expected
 
 
+@pytest.mark.parametrize("operator", ["best_matches", "similar_products"])
+def test_subsets_and_rarest_words_are_never_broadcast(spark, dice, monkeypatch, capsys, operator):
+    monkeypatch.setattr(similarity, "materialize", lambda rows: rows)
+    with staging(spark) as stage:
+        products = stage(_products(spark, _names(dice, 40)))
+        names = [products.select("name")] if operator == "best_matches" else []
+        result = getattr(similarity, operator)(*names, products)
+        assert result.collect()
+        result.explain()
+    # The outer joins on these keys only look up the bounded list of hot keys.
+    joins = re.findall(r"(\w+Join) \[[^\]]*(subset|size_class)#.*, Inner", capsys.readouterr().out)
+    assert set(joins) == {("SortMergeJoin", "subset"), ("SortMergeJoin", "size_class")}
+
+
+def test_more_subsets_are_listed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SUBSETS_PER_TASK", 1_000)
+    wordings = spark.range(1_000, numPartitions=1).selectExpr(
+        "concat(id, ' a b c d') AS wording", "5 AS size"
+    )
+    subsets = similarity._spread_subsets(wordings, Fraction(3, 5))
+    per_task = [count for _, count in subsets.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 16_000
+    assert max(per_task) < 2_000
+
+
+def test_common_words_alone_pair_no_ordinary_name_with_a_long_one(spark):
+    def wordings(common):
+        return spark.range(50).selectExpr(
+            f"concat(id, ' {' '.join(common)}') AS wording", f"{len(common) + 1} AS size"
+        )
+
+    met = similarity._long_candidates(wordings("abcdef"), wordings("abcdefghij"), Fraction(3, 5))
+    assert sorted(map(tuple, met.select("wording", "other").collect())) == sorted(
+        (f"{number} a b c d e f", f"{number} a b c d e f g h i j") for number in range(50)
+    )
+
+
 def test_connected_components(spark, dice):
     path = dice.sample(range(100), 100)
     pairs = [*zip(path, path[1:]), *(tuple(dice.choices(range(100, 300), k=2)) for _ in range(120))]
